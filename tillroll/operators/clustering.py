@@ -32,51 +32,59 @@ class _Tally:
     """What one pass learns: the clusters' means, and how the points lay to the given centres."""
 
     means: np.ndarray
-    n_points: int
+    sizes: np.ndarray
     n_moved: int
     squares: float
 
+    @property
+    def n_points(self) -> int:
+        return int(self.sizes.sum())
+
 
 def k_means(
     points: DataFrame, key: str, k: int, seed: int, summary_size: int = SUMMARY_SIZE
 ) -> DataFrame:
     """Replace each row's ``vector`` by its ``cluster`` from 0 and ``distance`` to that one's mean.
 
-    Passes end when at most ``SETTLED_SHARE`` of the points are closer to another cluster's mean.
+    Clusters are numbered from the largest down. Passes end when at most ``SETTLED_SHARE`` of the
+    points are closer to another cluster's mean.
     """
     points = materialize(points)
     first = points.select("vector").first()
     if first is None:
-        centres = means = np.zeros((k, 0))
-    else:
-        centres = _best_start(points, np.array(first.vector), key, k, seed, summary_size)
-        means = _tally(points, centres, centres).means
-        for _ in range(MAX_PASSES):
-            tally = _tally(points, means, centres)
-            if tally.n_moved <= SETTLED_SHARE * tally.n_points:
-                break
-            centres, means = means, tally.means
+        return points.drop("vector").withColumns({"cluster": F.lit(0), "distance": F.lit(0.0)})
+
+    centres = _best_start(points, np.array(first.vector), key, k, seed, summary_size)
+    clusters = _tally(points, centres, centres)
+    for _ in range(MAX_PASSES):
+        refined = _tally(points, clusters.means, centres)
+        if refined.n_moved <= SETTLED_SHARE * refined.n_points:
+            break
+        centres, clusters = clusters.means, refined
+    means = clusters.means
+    numbers = np.argsort(np.argsort(-clusters.sizes, kind="stable")).astype(np.int32)
 
     @F.arrow_udf("cluster int, distance double")
     def place(vectors: pa.Array) -> pa.Array:
         matrix = to_matrix(vectors)
-        cluster = _nearest(matrix, centres).astype(np.int32)
+        cluster = _nearest(matrix, centres)
         gap = np.sqrt(squared_lengths(matrix - means[cluster]))
-        return pa.StructArray.from_arrays([cluster, gap], ["cluster", "distance"])
+        return pa.StructArray.from_arrays([numbers[cluster], gap], ["cluster", "distance"])
 
     kept = [name for name in points.columns if name != "vector"]
     return points.withColumn("place", place("vector")).select(*kept, "place.*")
 
 
 def _tally(points: DataFrame, centres: np.ndarray, earlier: np.ndarray) -> _Tally:
-    """Assign all points to ``centres``; a point has moved if ``earlier`` put it elsewhere."""
+    """Assign all points to ``centres``; one has moved if ``earlier`` chose a worse cluster."""
 
     def tally_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             matrix = to_matrix(batch["vector"])
             cluster = _nearest(matrix, centres)
-            moved = cluster != _nearest(matrix, earlier)
             squares = squared_lengths(matrix - centres[cluster])
+            gain = squared_lengths(matrix - centres[_nearest(matrix, earlier)]) - squares
+            moved = gain > 1e-14 * squared_lengths(matrix)
             facts = np.column_stack([matrix, np.ones(len(matrix)), moved, squares])
             sums = (np.eye(len(centres))[cluster].T @ facts).ravel()
             yield pa.record_batch({"entry": np.arange(len(sums)), "value": sums})
@@ -91,8 +99,8 @@ def _tally(points: DataFrame, centres: np.ndarray, earlier: np.ndarray) -> _Tall
     sums = np.array([value for _, value in sorted(entries)]).reshape(len(centres), -1)
     sizes = sums[:, [-3]]
     means = np.where(sizes > 0, sums[:, :-3] / np.maximum(sizes, 1), centres)
-    n_points, n_moved, squares = sums[:, -3:].sum(axis=0)
-    return _Tally(means, int(n_points), int(n_moved), float(squares))
+    n_moved, squares = sums[:, -2:].sum(axis=0)
+    return _Tally(means, sizes.ravel(), int(n_moved), float(squares))
 
 
 def _best_start(

@@ -124,9 +124,11 @@ def _search_cells(
     at_home = materialize(
         search(seekers.withColumns({"cell": cells.home("series"), "limit": F.lit(np.inf)}))
     )
-    limit = F.coalesce(F.get("squares", depth - 1), F.lit(np.inf)).alias("limit")
+    limits = at_home.groupBy("position").agg(
+        F.coalesce(F.min(F.get("squares", depth - 1)), F.lit(np.inf)).alias("limit")
+    )
     next_door = search(
-        seekers.join(at_home.select("position", limit).hint("merge"), "position").withColumn(
+        seekers.join(limits.hint("merge"), "position").withColumn(
             "cell", F.explode(cells.around("series", F.col("limit") * reach**2))
         )
     )
