@@ -86,7 +86,7 @@ def test_study_reports_what_it_leaves_out(spark, warehouse, tmp_path, caplog):
     with caplog.at_level(logging.WARNING):
         summary = experiments.store_aa_study(spark, folder, design=SHORT, output=tmp_path)
     assert rows(summary) == [("nearest", 2, 4, 0, 0), ("random", 2, 4, 0, 0)]
-    assert rows(spark.read.parquet(str(tmp_path / "left_out"))) == [(5, "null_week")]
+    assert rows(spark.read.parquet(str(tmp_path / "left_out"))) == [(5, [10, 12, 14, 16, 18])]
     assert "size 30" in caplog.text and "null week" in caplog.text
 
 

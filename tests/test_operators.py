@@ -14,8 +14,9 @@ from tillroll.functions.chance import lot
 from tillroll.operators import cells
 from tillroll.operators.clustering import k_means
 from tillroll.operators.components import connected_components
-from tillroll.operators.cooccurrence import frequent_pairs, memberships
+from tillroll.operators.cooccurrence import frequent_pairs, gather_groups
 from tillroll.operators.histogram import density_histogram
+from tillroll.operators.itemsets import frequent_sets
 from tillroll.operators.matching import match_nearest
 from tillroll.operators.mixing import closest_mix
 from tillroll.operators.neighbours import distance_table, nearest_lists, nearest_neighbours
@@ -174,11 +175,25 @@ def test_pair_counts_are_exact_with_wide_groups(spark, min_shared, n_wide):
     frame = spark.createDataFrame(table + table[:50] + [(None, 1), (1, None)], "g bigint, i bigint")
     n = Counter(item for _, item in table)
     shared = Counter(pair for group in groups for pair in combinations(group, 2))
-    assert rows(frequent_pairs(memberships(frame, "g", "i"), min_shared, piece_size=8)) == [
+    gathered = gather_groups(frame, "g", "i", piece_size=8)
+    assert gathered.count() == len(groups)
+    assert rows(frequent_pairs(gathered, min_shared)) == [
         (a, b, count, n[a], n[b]) for (a, b), count in sorted(shared.items()) if count >= min_shared
     ]
 
 
+def test_frequent_sets_of_every_size_are_found(spark):
+    random = np.random.default_rng(6)
+    baskets = [sorted(random.choice(9, size % 10, replace=False).tolist()) for size in range(40)]
+    counts = Counter(
+        items for basket in baskets for size in range(2, 10) for items in combinations(basket, size)
+    )
+    frame = spark.createDataFrame([(basket,) for basket in baskets], "items array<bigint>")
+    expected = sorted((list(items), n) for items, n in counts.items() if n >= 11)
+    assert max(len(items) for items, _ in expected) >= 4
+    assert rows(frequent_sets(frame, 11)) == expected
+
+
 def test_components_of_a_long_chain_a_hub_and_a_loner(spark):
     chain = np.random.default_rng(4).permutation(100).tolist()
     edges = [*zip(chain, chain[1:]), *((150, spoke) for spoke in range(100, 151)), (3, 5), (5, 3)]

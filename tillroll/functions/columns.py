@@ -1,4 +1,4 @@
-"""Lets every expression of the library take a column or its name."""
+"""Helpers for writing column expressions."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -8,3 +8,8 @@ ColumnOrName = Column | str
 
 def as_column(column: ColumnOrName) -> Column:
     return F.col(column) if isinstance(column, str) else column
+
+
+def once(costly: Column) -> Column:
+    """Compute a value once per row. The optimizer would copy it into each filter that uses it."""
+    return F.explode(F.array(costly))

@@ -1,65 +1,99 @@
 """Counts the groups that two items share: products on a receipt, stores of a card."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.placement import join_side, lookup_table, size_in_bytes, spread
+from tillroll.operators.placement import lookup_table, spread
 from tillroll.operators.selection import filled
-from tillroll.sources.scratch import materialize
+from tillroll.sources.scratch import stage
+
+PIECE_SIZE = 256
+
+
+@dataclass(frozen=True)
+class Groups:
+    """The distinct items of each group, laid out so that no row or task holds a giant one.
+
+    A group of up to ``piece_size`` input rows is one row of ``table``, with its ascending
+    ``items``. A larger one is ``wide`` and has a row for each item.
+    """
+
+    table: DataFrame
+    piece_size: int
+
+    def narrow(self) -> DataFrame:
+        return self.table.filter("NOT wide")
 
-PIECE_SIZE = 128
+    def wide(self) -> DataFrame:
+        return self.table.filter("wide").select("group", F.get("items", 0).alias("item"))
 
+    def items(self) -> DataFrame:
+        """``group`` and ``item`` of all groups."""
+        return self.table.select("group", F.explode("items").alias("item"))
 
-def memberships(rows: DataFrame, group: str, item: str) -> DataFrame:
-    """The distinct, non-null ``group`` and ``item`` of ``rows``, materialized."""
+    def count(self) -> int:
+        n_wide = F.count_distinct(F.when(F.col("wide"), F.col("group")))
+        return self.table.agg(F.count_if(~F.col("wide")) + n_wide).first()[0]
+
+
+def gather_groups(rows: DataFrame, group: str, item: str, piece_size: int = PIECE_SIZE) -> Groups:
+    """Gather the non-null items of each non-null group, and stage them for repeated use."""
     named = filled(rows, group, item).select(F.col(group).alias("group"), F.col(item).alias("item"))
-    return materialize(named.distinct())
+    heavy = lookup_table(named.groupBy("group").count().filter(F.col("count") > piece_size))
+    wide = F.col("count").isNotNull()
+    table = (
+        named.join(heavy, "group", "left")
+        .groupBy("group", F.when(wide, F.col("item")).alias("lone_item"))
+        .agg(F.sort_array(F.collect_set("item")).alias("items"))
+        .select("group", F.col("lone_item").isNotNull().alias("wide"), "items")
+    )
+    return Groups(stage(table), piece_size)
 
 
-def frequent_pairs(members: DataFrame, min_shared: int, piece_size: int = PIECE_SIZE) -> DataFrame:
+def frequent_pairs(groups: Groups, min_shared: int) -> DataFrame:
     """The items ``a < b`` with ``n_shared >= min_shared`` groups in common, and ``n_a``, ``n_b``.
 
     The counts are exact, yet a giant group, such as a till card used in every store, is not
     expanded into pairs. A pair that qualifies must also share a group other than the
     ``min_shared - 1`` widest, so it is found there, and the widest are only looked up afterwards.
-    Any further wide group is cut into pieces of about ``piece_size`` items for separate tasks.
+    Any further wide group is cut into pieces for separate tasks. Pairs are counted in the task
+    that finds them; only counts are shuffled.
     """
     if min_shared < 1:
         raise ValueError(f"min_shared must be at least 1, not {min_shared}")
-    wide = materialize(members.groupBy("group").count().filter(F.col("count") > piece_size))
-    widest = [row.group for row in wide.orderBy(F.desc("count"), "group").take(min_shared)]
+    widths = groups.wide().groupBy("group").count()
+    widest = [row.group for row in widths.orderBy(F.desc("count"), "group").take(min_shared)]
     set_aside = widest[: min_shared - 1]
     is_aside = F.col("group").isin(set_aside)
 
+    asides = groups.wide().filter(is_aside).groupBy("item").agg(F.collect_list("group").alias("aside"))
     items = lookup_table(
-        members.groupBy("item")
-        .agg(F.count("*").alias("n"), F.collect_list(F.when(is_aside, F.col("group"))).alias("aside"))
-        .filter(F.col("n") >= min_shared)
+        groups.items()
+        .groupBy("item")
+        .count()
+        .filter(F.col("count") >= min_shared)
+        .join(asides, "item", "left")
     )
-    rest = members.filter(~is_aside).join(items, "item", "left_semi")
-    if widest == set_aside:
-        pairs = _pairs_within(_item_lists(rest, "group"))
-    else:
-        wide = join_side(wide, size_in_bytes(wide))
-        narrow = _item_lists(rest.join(wide, "group", "left_anti"), "group")
-        pairs = _pairs_within(narrow).union(_pairs_by_tile(rest.join(wide, "group"), piece_size))
-
-    n_shared = F.col("count") + F.size(F.array_intersect("aside_a", "aside_b"))
+    pairs = _pairs_within(groups.narrow())
+    if widest != set_aside:
+        rest = groups.wide().filter(~is_aside).join(items, "item", "left_semi")
+        pieces = widths.select("group", F.ceil(F.col("count") / groups.piece_size).alias("pieces"))
+        pairs = pairs.union(_pairs_by_tile(rest.join(lookup_table(pieces), "group")))
+
+    also_shared = F.coalesce(F.array_size(F.array_intersect("aside_a", "aside_b")), F.lit(0))
     return (
         pairs.groupBy("a", "b")
         .count()
         .filter(F.col("count") >= min_shared - len(set_aside))
         .join(items.toDF("a", "n_a", "aside_a"), "a")
         .join(items.toDF("b", "n_b", "aside_b"), "b")
-        .select("a", "b", n_shared.alias("n_shared"), "n_a", "n_b")
+        .select("a", "b", (F.col("count") + also_shared).alias("n_shared"), "n_a", "n_b")
         .filter(F.col("n_shared") >= min_shared)
     )
 
 
-def _item_lists(members: DataFrame, *key: str) -> DataFrame:
-    return members.groupBy(*key).agg(F.sort_array(F.collect_list("item")).alias("items"))
-
-
 def _pairs_within(lists: DataFrame) -> DataFrame:
     later = F.slice("items", F.col("index") + 2, F.size("items"))
     return lists.select("items", F.posexplode("items").alias("index", "a")).select(
@@ -67,11 +101,11 @@ def _pairs_within(lists: DataFrame) -> DataFrame:
     )
 
 
-def _pairs_by_tile(members: DataFrame, piece_size: int) -> DataFrame:
-    """The pairs of wide groups; each tile joins two pieces of a group."""
-    members = members.withColumn("pieces", F.ceil(F.col("count") / piece_size))
-    members = members.withColumn("piece", F.pmod(F.xxhash64("item"), F.col("pieces")))
-    lists = _item_lists(members, "group", "pieces", "piece")
+def _pairs_by_tile(members: DataFrame) -> DataFrame:
+    """The pairs of groups that are hashed into ``pieces``; each tile joins two pieces."""
+    lists = members.groupBy(
+        "group", "pieces", F.pmod(F.xxhash64("item"), F.col("pieces")).alias("piece")
+    ).agg(F.collect_list("item").alias("items"))
     tile = ["group", "row", "column"]
     rows = lists.select(
         "group", "piece", F.explode(F.sequence("piece", F.col("pieces") - 1)), "items"

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
-from tillroll.operators.placement import join_side, size_in_bytes
+from tillroll.operators.placement import lookup_table
 from tillroll.operators.selection import filled
 from tillroll.sources.scratch import materialize
 
@@ -17,40 +17,44 @@ def density_histogram(rows: DataFrame, by: Sequence[str], value: str, bins: int)
 
     The bins cut each series' own minimum to maximum into equal widths, the last one closed; a
     constant series spans its value plus and minus 0.5. Empty bins are kept, nulls are skipped
-    and decimals are binned exactly. ``rows`` is read twice and only counts are shuffled.
+    and decimals are binned exactly. ``rows`` is read once, to count its distinct values.
     """
     if bins < 1:
         raise ValueError(f"a histogram needs at least one bin, not {bins}")
-    values = filled(rows, value).select(F.struct(*by).alias("series"), F.col(value).alias("value"))
+    counts = materialize(
+        filled(rows, value)
+        .groupBy(*by, F.col(value).alias("value"))
+        .agg(F.count("*").alias("n"))
+        .select(F.struct(*by).alias("series"), "value", "n")
+    )
     padding = F.when(F.min("value") == F.max("value"), F.lit(Decimal("0.5"))).otherwise(0)
-    spans = materialize(
-        values.groupBy("series").agg(
+    spans = lookup_table(
+        counts.groupBy("series").agg(
             (F.min("value") - padding).alias("low"),
             (F.max("value") + padding).alias("high"),
-            F.count("*").alias("size"),
+            F.sum("n").alias("size"),
         )
     )
 
     extent = F.col("high") - F.col("low")
     stretched = (F.col("value") - F.col("low")) * bins
-    if isinstance(values.schema["value"].dataType, (DoubleType, FloatType)):
+    if isinstance(counts.schema["value"].dataType, (DoubleType, FloatType)):
         index = F.floor(stretched / extent)
     else:
         index = F.call_function("div", stretched, extent)
-    counts = (
-        values.join(join_side(spans, size_in_bytes(spans)), "series")
-        .groupBy("series", F.least(index, F.lit(bins - 1)).cast("int").alias("bin"))
-        .count()
-    )
 
     def edge(number: Column) -> Column:
         inner = F.col("low").cast("double") + (extent * number).cast("double") / bins
         return F.when(number == bins, F.col("high").cast("double")).otherwise(inner)
 
-    n = F.coalesce("count", F.lit(0))
+    n = F.coalesce(F.try_element_at("filled_bins", "bin"), F.lit(0))
     return (
-        spans.withColumn("bin", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))))
-        .join(counts, ["series", "bin"], "left")
+        counts.join(spans, "series")
+        .groupBy(*spans.columns, F.least(index, F.lit(bins - 1)).cast("int").alias("bin"))
+        .agg(F.sum("n").alias("n"))
+        .groupBy(*spans.columns)
+        .agg(F.map_from_entries(F.collect_list(F.struct("bin", "n"))).alias("filled_bins"))
+        .withColumn("bin", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))))
         .select(
             "series.*",
             "bin",

@@ -54,7 +54,7 @@ def matched_pairs(matched: DataFrame, units: Units) -> DataFrame:
 def _match(groups: DataFrame, units: Units, depth: int) -> DataFrame:
     key = [name for name in groups.columns if name != "members"]
     seats = groups.select(
-        *key, F.size("members").alias("_size"), F.explode("members").alias("position")
+        *key, F.size("members").alias("_size"), F.explode_outer("members").alias("position")
     )
     lists = nearest_lists(units, depth, of=seats.select("position").distinct()).drop("squares")
     wishes = F.slice("neighbours", 1, 2 * F.col("_size") - 1).alias("wishes")

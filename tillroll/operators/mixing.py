@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.vectors import dot, minus, norm
 from tillroll.operators.arrays import squared_lengths, to_matrix
 from tillroll.operators.frequency import top_rows
-from tillroll.operators.placement import lookup_table
+from tillroll.operators.placement import lookup_table, spread
 from tillroll.sources.scratch import materialize
 
 SHORTLIST = 512
@@ -43,13 +43,8 @@ def closest_mix(donors: DataFrame, shortlist: int = SHORTLIST) -> DataFrame:
     for _ in range(MAX_STEPS):
         in_mix = F.col("weight") > 0
         newcomers = top_rows(scored.filter(~in_mix), ["problem"], ["pull", "donor"], shortlist, "n")
-        mixes = (
-            scored.filter(in_mix)
-            .unionByName(newcomers.drop("n"))
-            .select("problem", "donor", "offset")
-            .groupBy("problem")
-            .applyInArrow(_mix, _MIX)
-        )
+        shortlists = scored.filter(in_mix).unionByName(newcomers.drop("n")).select(*offsets.columns)
+        mixes = spread(shortlists, "problem").groupBy("problem").applyInArrow(_mix, _MIX)
         weight = F.try_element_at(F.map_from_arrays("chosen", "weights"), "donor")
         pull = F.try_divide(dot("offset", "miss"), norm("miss"))
         scored = offsets.join(lookup_table(mixes), "problem").select(
@@ -68,7 +63,7 @@ def closest_mix(donors: DataFrame, shortlist: int = SHORTLIST) -> DataFrame:
 def _mix(shortlist: pa.Table) -> pa.Table:
     shortlist = shortlist.sort_by("donor")
     offsets = to_matrix(shortlist["offset"])
-    chosen, weights = _nearest_to_origin(offsets)
+    chosen, weights = _nearest_to_origin(offsets, shortlist["tolerance"][0].as_py() / 10)
     return pa.table(
         {
             "problem": shortlist["problem"][:1],
@@ -79,13 +74,13 @@ def _mix(shortlist: pa.Table) -> pa.Table:
     )
 
 
-def _nearest_to_origin(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Wolfe's method for the shortest vector in a convex hull: the points used and their weights."""
+def _nearest_to_origin(points: np.ndarray, tolerance: float) -> tuple[np.ndarray, np.ndarray]:
+    """Wolfe's method for the shortest vector in a convex hull: its points and their weights."""
     chosen, weights = np.array([np.argmin(squared_lengths(points))]), np.ones(1)
     for _ in range(MAX_STEPS):
         miss = weights @ points[chosen]
-        best = np.argmin(points @ miss)
-        if best in chosen or points[best] @ miss >= (1 - 1e-10) * (miss @ miss) - 1e-10:
+        error, best = np.linalg.norm(miss), np.argmin(points @ miss)
+        if error <= tolerance or error - points[best] @ miss / error <= tolerance:
             break
         chosen, weights = np.append(chosen, best), np.append(weights, 0.0)
         while (free := _free_weights(points[chosen])).min() < 0:

@@ -19,11 +19,11 @@ from tillroll.operators.placement import lookup_table, spread
 from tillroll.operators.units import Units
 from tillroll.sources.scratch import materialize
 
-CELL_SIZE = 2048
+CELL_SIZE = 4096
 TILE_ROWS = 512
+UNITS_PER_TASK = 50_000
 PAIR_BLOCK = 128
 
-_TILE = ("pool", "cell", "row", "column")
 _LISTS = "position bigint, neighbours array<bigint>, squares array<double>"
 
 
@@ -44,9 +44,9 @@ def nearest_lists(
     """
     points = units.table.select("pool", "pool_size", "position", "series")
     if units.count <= cell_size:
-        return _search_whole_pools(points, depth)
+        return _search_whole_pools(points, units.count, depth)
     small = F.col("pool_size") <= cell_size
-    lists = _search_whole_pools(points.filter(small), depth)
+    lists = _search_whole_pools(points.filter(small), units.count, depth)
     n_large = points.filter(~small).count()
     if n_large == 0:
         return lists
@@ -78,15 +78,17 @@ def distance_table(units: Units, block: int = PAIR_BLOCK) -> DataFrame:
     """
     own = F.floor((F.col("position") - F.col("pool")) / block)
     last = F.floor((F.col("pool_size") - 1) / block)
-    tile = ["pool", "row", "column"]
 
     def side(name: str, row: Column, column: Column) -> DataFrame:
-        unit = F.struct("position", "unit", "series").alias(name)
-        return spread(units.table.select("pool", row.alias("row"), column.alias("column"), unit), *tile)
+        placed = units.table.select("*", row.alias("row"), column.alias("column")).select(
+            F.array("pool", "row", "column").alias("tile"),
+            F.struct("position", "unit", "series").alias(name),
+        )
+        return spread(placed, "tile")
 
     return (
         side("a", own, F.explode(F.sequence(own, last)))
-        .join(side("b", F.explode(F.sequence(F.lit(0), own)), own).hint("merge"), tile)
+        .join(side("b", F.explode(F.sequence(F.lit(0), own)), own).hint("merge"), "tile")
         .filter(F.col("a.position") < F.col("b.position"))
         .select(
             F.col("a.unit").alias("unit_a"),
@@ -96,11 +98,11 @@ def distance_table(units: Units, block: int = PAIR_BLOCK) -> DataFrame:
     )
 
 
-def _search_whole_pools(points: DataFrame, depth: int) -> DataFrame:
+def _search_whole_pools(points: DataFrame, count: int, depth: int) -> DataFrame:
     """Pools that fit into one cell need no cuts and no second pass."""
     rows = F.ceil(F.col("pool_size") / TILE_ROWS)
     points = points.withColumns({"cell": F.lit(0), "rows": rows, "columns": F.lit(1)})
-    return _search_tiles(points.withColumn("limit", F.lit(np.inf)), points, depth)
+    return _search_tiles(points.withColumn("limit", F.lit(np.inf)), points, count, depth)
 
 
 def _search_cells(
@@ -119,7 +121,7 @@ def _search_cells(
         grid = lookup_table(
             probes.groupBy(*cell).agg(rows).join(candidates.groupBy(*cell).agg(columns), cell)
         )
-        return _search_tiles(probes.join(grid, cell), candidates.join(grid, cell), depth)
+        return _search_tiles(probes.join(grid, cell), candidates.join(grid, cell), count, depth)
 
     at_home = materialize(
         search(seekers.withColumns({"cell": cells.home("series"), "limit": F.lit(np.inf)}))
@@ -143,7 +145,7 @@ def _search_cells(
     )
 
 
-def _search_tiles(probes: DataFrame, candidates: DataFrame, depth: int) -> DataFrame:
+def _search_tiles(probes: DataFrame, candidates: DataFrame, count: int, depth: int) -> DataFrame:
     """Search each cell as a grid of ``rows`` by ``columns`` tiles, so a crowded one is shared."""
 
     def one_of(count: str) -> Column:
@@ -165,8 +167,11 @@ def _search_tiles(probes: DataFrame, candidates: DataFrame, depth: int) -> DataF
         *unit, one_of("rows").alias("row"), each_of("columns").alias("column"), "limit"
     )
     down = candidates.select(*unit, each_of("rows").alias("row"), one_of("columns").alias("column"))
-    tiles = across.unionByName(down, allowMissingColumns=True).groupBy(*_TILE)
-    return tiles.applyInArrow(search, _LISTS)
+    tiles = across.unionByName(down, allowMissingColumns=True).select(
+        F.array("pool", "cell", "row", "column").alias("tile"), "position", "series", "limit"
+    )
+    dealt = spread(tiles, "tile", min_tasks=count // UNITS_PER_TASK)
+    return dealt.groupBy("tile").applyInArrow(search, _LISTS)
 
 
 def _closest(seeking: pa.Table, offered: pa.Table, depth: int) -> pa.Table:

@@ -39,9 +39,13 @@ def lookup_table(rows: DataFrame) -> DataFrame:
     return join_side(stored, size_in_bytes(stored))
 
 
-def spread(rows: DataFrame, *key: str) -> DataFrame:
-    """Deal few, small rows that each stand for much work out to all cores."""
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *key)
+def spread(rows: DataFrame, *key: str, min_tasks: int = 1) -> DataFrame:
+    """Deal small rows that each stand for much work out to all cores.
+
+    Adaptive execution goes by bytes, and would pack such rows into a single task.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(cores, min_tasks), *key)
 
 
 def _width(value: Column, kind: DataType) -> Column:

@@ -8,7 +8,7 @@ from tillroll.operators.frequency import top_rows
 from tillroll.operators.placement import join_side, lookup_table, size_in_bytes
 from tillroll.operators.selection import card_receipts, filled
 from tillroll.plans.defaults import LOYALTY_YEAR
-from tillroll.sources.scratch import materialize
+from tillroll.sources.scratch import materialize, stage
 from tillroll.sources.warehouse import Source, read_tables
 
 
@@ -29,7 +29,7 @@ def product_recommendations(
     crowd. Only an aisle's most popular unbought products can win, so only those are scored.
     """
     lines, receipts, products = read_tables(spark, source, "receipt_lines", "receipts", "products")
-    bought = materialize(_purchases(lines, card_receipts(receipts, period)))
+    bought = stage(_purchases(lines, card_receipts(receipts, period)))
     catalogue = materialize(_rank_in_aisles(products, bought))
     aisles = catalogue.groupBy("aisle").agg(F.sum("demand").alias("demand"))
     demand_by_aisle = aisles.agg(F.map_from_entries(F.collect_list(F.struct("aisle", "demand"))))

@@ -34,7 +34,7 @@ from tillroll.plans.stores.panel import (
     Scope,
     area_series,
     panel_units,
-    store_week_coverage,
+    series_in_scope,
 )
 from tillroll.sources.scratch import materialize, output_folder
 from tillroll.sources.sinks import write_report
@@ -69,11 +69,13 @@ def store_aa_study(
     but have one without an amount. Sizes too large for the panel are logged and skipped.
     """
     folder = output_folder(spark, output, "store_aa_study")
-    stores = panel_units(spark, source, scope)
+    series = materialize(series_in_scope(spark, source, scope))
+    stores = number_units(series.filter("complete"), "store_id")
     for size in design.sizes_beyond(stores.count):
         log.warning("skipping size %d: two groups do not fit into %d stores", size, stores.count)
-    null_weeks = store_week_coverage(spark, source, scope=scope).filter("status = 'null_week'")
-    left_out = write_report(null_weeks.select("store_id", "status"), f"{folder}/left_out", files=1)
+    null_weeks = F.filter("weeks", lambda _, index: F.get("series", index).isNull())
+    left_out = series.filter("NOT complete").select("store_id", null_weeks.alias("null_weeks"))
+    write_report(left_out, f"{folder}/left_out", files=1)
     if n_left_out := left_out.count():
         log.warning("%d stores are left out for a null week, see %s/left_out", n_left_out, folder)
 

@@ -17,23 +17,17 @@ from tillroll.sources.warehouse import Source, read_table, read_tables
 def receipt_line_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
     """Find the receipts whose header and lines disagree, with the first ``problem`` of each.
 
-    Both tables are reduced to one row per receipt before they meet, so a double delivery shows
-    in the counts instead of multiplying the other side.
+    Both tables are summed per receipt instead of being joined, so a double delivery shows in the
+    counts and never multiplies the other side.
     """
     receipts, lines = read_tables(spark, source, "receipts", "receipt_lines")
-    headers = (
-        filled(receipts, "txn_id")
-        .groupBy("txn_id")
-        .agg(F.count("*").alias("n_headers"), total().alias("header_revenue"))
-    )
-    contents = (
-        filled(lines, "txn_id")
-        .groupBy("txn_id")
-        .agg(
-            F.count("*").alias("n_lines"),
-            total().alias("line_revenue"),
-            (F.count("line_no") > F.count_distinct("line_no")).alias("line_repeats"),
-        )
+    headers = receipts.select("txn_id", F.lit(1).alias("n_headers"), F.col("revenue").alias("header_revenue"))
+    # One bit per line number, 64 to a word: most receipts shuffle a single row for all their lines.
+    n_numbers = F.bit_count(F.bit_or(F.expr("shiftleft(1L, line_no & 63)")))
+    contents = lines.groupBy("txn_id", F.shiftright("line_no", 6).alias("word")).agg(
+        F.count("*").alias("n_lines"),
+        total().alias("line_revenue"),
+        (F.count("line_no") > n_numbers).alias("line_repeats"),
     )
     difference = F.col("header_revenue") - F.col("line_revenue")
     problem = (
@@ -45,8 +39,15 @@ def receipt_line_reconciliation(spark: SparkSession, source: Source) -> DataFram
         .when(difference != 0, "amount_differs")
     )
     return (
-        headers.join(contents, "txn_id", "full")
-        .fillna(0, ["n_headers", "n_lines"])
+        filled(headers.unionByName(contents, allowMissingColumns=True), "txn_id")
+        .groupBy("txn_id")
+        .agg(
+            F.count("n_headers").alias("n_headers"),
+            F.coalesce(F.sum("n_lines"), F.lit(0)).alias("n_lines"),
+            total("header_revenue").alias("header_revenue"),
+            total("line_revenue").alias("line_revenue"),
+            F.bool_or("line_repeats").alias("line_repeats"),
+        )
         .withColumn("problem", problem)
         .filter(F.col("problem").isNotNull())
         .select("txn_id", "problem", "n_headers", "n_lines", "header_revenue", "line_revenue")

@@ -11,7 +11,7 @@ from tillroll.operators.placement import lookup_table
 from tillroll.operators.selection import filled
 from tillroll.sources.ledger import Ledger, StoredTable
 from tillroll.sources.loads import pending_loads
-from tillroll.sources.scratch import materialize, output_folder
+from tillroll.sources.scratch import output_folder, stage
 from tillroll.sources.sinks import write_report, write_table
 from tillroll.sources.warehouse import Source, read_table, read_tables
 
@@ -77,7 +77,7 @@ def with_status(receipts: DataFrame, stores: DataFrame) -> DataFrame:
         .when(F.col("revenue").isNull(), "no_revenue")
     )
     # Exact copies can only be told apart by a row number, which must be stored to stay the same.
-    rows = materialize(
+    rows = stage(
         receipts.join(stores.select("store_id", F.lit(True).alias("known")), "store_id", "left")
         .select(*receipts.columns, fault.alias("fault"))
         .withColumn("row", F.monotonically_increasing_id())

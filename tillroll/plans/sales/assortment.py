@@ -26,9 +26,9 @@ def top_products_per_store(spark: SparkSession, source: Source, *, top: int = 10
         filled(lines, "txn_date", "store_id", "product_id", "revenue")
         .groupBy("store_id", month_start(), "product_id")
         .agg(total().alias("revenue"))
+        .withColumn("whole", F.sum("revenue").over(Window.partitionBy(*shelf)))
     )
-    best = top_rows(sales, shelf, [F.desc("revenue"), "product_id"], top, "product_rank")
-    return best.join(sales.groupBy(*shelf).agg(total().alias("whole")), shelf).select(
+    return top_rows(sales, shelf, [F.desc("revenue"), "product_id"], top, "product_rank").select(
         *shelf, "product_rank", "product_id", "revenue", share("revenue", "whole").alias("share")
     )
 

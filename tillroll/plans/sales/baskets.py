@@ -3,18 +3,19 @@
 import math
 from fractions import Fraction
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import Period
 from tillroll.functions.money import ratio
 from tillroll.functions.retail import mentions
-from tillroll.operators.cooccurrence import frequent_pairs, memberships
+from tillroll.operators.cooccurrence import frequent_pairs, gather_groups
+from tillroll.operators.itemsets import frequent_sets
+from tillroll.operators.ordering import number_rows
 from tillroll.operators.placement import lookup_table
 from tillroll.operators.selection import dated, filled
 from tillroll.plans.defaults import REPORT_KEYWORD, REPORT_PERIOD
-from tillroll.sources.scratch import materialize
+from tillroll.sources.scratch import materialize, stage
 from tillroll.sources.warehouse import Source, read_table, read_tables
 
 
@@ -66,17 +67,16 @@ def product_pair_affinity(
     ``confidence`` is the share of ``product_a``'s baskets that also hold ``product_b``; ``lift``
     compares the shared baskets with what independent choices would give.
     """
-    contents = memberships(read_table(spark, source, "receipt_lines"), "txn_id", "product_id")
-    n_baskets = contents.agg(F.count_distinct("group")).scalar()
+    baskets = gather_groups(read_table(spark, source, "receipt_lines"), "txn_id", "product_id")
     confidence = ratio("n_shared", "n_a")
-    return frequent_pairs(contents, min_baskets).select(
+    return frequent_pairs(baskets, min_baskets).select(
         F.col("a").alias("product_a"),
         F.col("b").alias("product_b"),
         F.col("n_shared").alias("n_both"),
         "n_a",
         "n_b",
         confidence.alias("confidence"),
-        ratio(confidence * n_baskets, "n_b").alias("lift"),
+        ratio(confidence * baskets.count(), "n_b").alias("lift"),
     )
 
 
@@ -86,38 +86,40 @@ def frequent_category_sets(
     """Find all sets of two or more narrow categories that often share a receipt.
 
     Categories are compared in lower case. A set must be in ``min_baskets`` baskets and in the
-    share ``min_support`` of all. Parallel FP-growth extends only sets that are already frequent,
-    so a bulk purchase is never expanded into its subsets.
+    share ``min_support`` of all. A basket cannot outgrow the list of categories, and only
+    frequent sets are extended, so a bulk purchase is never expanded into its subsets.
     """
     lines, products = read_tables(spark, source, "receipt_lines", "products")
+    lines = filled(lines, "txn_id")
     named = products.filter(F.col("category_l4") != "").select(
         "product_id", F.lower("category_l4").alias("category")
     )
-    # Baskets carry a number for each category instead of its text, which can be long.
-    codes = lookup_table(named.groupBy("category").agg(F.min("product_id").alias("code")))
-    baskets = materialize(
-        filled(lines, "txn_id")
-        .join(lookup_table(named.join(codes, "category").drop("category")), "product_id")
+    # Baskets carry a number for each category instead of its text, with the rarest lowest.
+    sold = lines.groupBy("product_id").count().join(named, "product_id")
+    ranked, _ = number_rows(
+        sold.groupBy("category").agg(F.sum("count").alias("n_lines")), "n_lines", "category"
+    )
+    codes = lookup_table(named.join(ranked, "category").select("product_id", "position"))
+    baskets = stage(
+        lines.join(codes, "product_id")
         .groupBy("txn_id")
-        .agg(F.collect_set("code").alias("items"))
+        .agg(F.sort_array(F.collect_set("position")).alias("items"))
         .select("items")
     )
-    n_baskets, n_mixed = baskets.agg(F.count("*"), F.count_if(F.size("items") > 1)).first()
+    n_baskets = baskets.count()
     needed = max(min_baskets, math.ceil(Fraction(str(min_support)) * n_baskets))
-
-    # FP-growth takes a share and rounds its count up; half a basket less hits ``needed`` exactly.
-    miner = FPGrowth(minSupport=(needed - 0.5) / max(n_mixed, needed))
-    sets = miner.fit(baskets.filter(F.size("items") > 1)).freqItemsets
+    n_rare = ranked.filter(F.col("n_lines") < needed).count()
+    common = baskets.select(F.filter("items", lambda code: code >= n_rare).alias("items"))
     return (
-        sets.filter((F.size("items") > 1) & (F.col("freq") >= needed))
-        .withColumn("code", F.explode("items"))
-        .join(codes, "code")
-        .groupBy("items", "freq")
+        frequent_sets(common, needed)
+        .withColumn("position", F.explode("items"))
+        .join(ranked, "position")
+        .groupBy("items", "n_baskets")
         .agg(F.sort_array(F.collect_list("category")).alias("categories"))
         .select(
             "categories",
             F.size("categories").alias("set_size"),
-            F.col("freq").alias("n_baskets"),
-            ratio("freq", F.lit(n_baskets)).alias("support"),
+            "n_baskets",
+            ratio("n_baskets", F.lit(n_baskets)).alias("support"),
         )
     )

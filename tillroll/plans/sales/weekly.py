@@ -36,12 +36,12 @@ def weekly_category_sales(
     keyword: str = REPORT_KEYWORD,
     formats: Sequence[str] = REPORT_FORMATS,
     output: str | None = None,
-    files: int | None = None,
+    files: int = 1,
 ) -> DataFrame:
     """Write the weekly report on loyalty purchases of the keyword's products.
 
-    The rows are those of ``weekly_sales_preview``. They replace ``output`` as one Parquet file,
-    or as ``files`` of them.
+    The rows are those of ``weekly_sales_preview``. They replace ``output`` as ``files`` Parquet
+    files; one will do, since stores, categories and weeks bound the report, not purchases.
     """
     report = weekly_sales_preview(spark, source, period=period, keyword=keyword, formats=formats)
     return write_report(report, output_folder(spark, output, "weekly_category_sales"), files)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.dates import Period
 from tillroll.functions.money import ratio
 from tillroll.operators.components import connected_components
-from tillroll.operators.cooccurrence import frequent_pairs, memberships
+from tillroll.operators.cooccurrence import Groups, frequent_pairs, gather_groups
 from tillroll.operators.placement import lookup_table
 from tillroll.operators.selection import card_receipts
 from tillroll.plans.defaults import LOYALTY_YEAR
@@ -46,15 +46,15 @@ def store_catchment_groups(
     """
     customers = _customers(spark, source, period)
     links = frequent_pairs(customers, min_shared).filter(_jaccard() >= min_jaccard)
-    stores = customers.select(F.col("item").alias("node")).distinct()
+    stores = customers.items().select(F.col("item").alias("node")).distinct()
     groups = materialize(connected_components(stores, links).toDF("store_id", "group_id"))
     sizes = lookup_table(groups.groupBy("group_id").agg(F.count("*").alias("group_size")))
     return groups.join(sizes, "group_id").select("store_id", "group_id", "group_size")
 
 
-def _customers(spark: SparkSession, source: Source, period: Period) -> DataFrame:
+def _customers(spark: SparkSession, source: Source, period: Period) -> Groups:
     receipts = card_receipts(read_table(spark, source, "receipts"), period)
-    return memberships(receipts, "card_no", "store_id")
+    return gather_groups(receipts, "card_no", "store_id")
 
 
 def _jaccard() -> Column:

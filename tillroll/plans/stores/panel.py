@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import Period, iso_week
@@ -108,7 +108,7 @@ def store_week_coverage(spark: SparkSession, source: Source, *, scope: Scope = S
 
 def panel_series(spark: SparkSession, source: Source, scope: Scope) -> DataFrame:
     """The eligible stores of the scope, each with its weekly revenue in cents as ``series``."""
-    return _complete_series(_weekly_in_scope(spark, source, scope), scope.period, scope.n_weeks)
+    return series_in_scope(spark, source, scope).filter("complete")
 
 
 def panel_units(spark: SparkSession, source: Source, scope: Scope) -> Units:
@@ -120,7 +120,8 @@ def area_series(spark: SparkSession, source: Source, period: Period) -> DataFram
     """Like ``panel_series``, for the stores of every known format and area at once."""
     weekly = store_week_revenue(spark, source, period=period)
     stores = filled(read_table(spark, source, "stores"), *AREA_KEY)
-    return _complete_series(weekly, period, len(period.iso_weeks())).join(stores, "store_id")
+    series = _weekly_series(weekly, period, len(period.iso_weeks()))
+    return series.filter("complete").join(stores, "store_id")
 
 
 def receipts_in_period(
@@ -163,23 +164,33 @@ def numeric_panel(spark: SparkSession, source: Source, *, scope: Scope = SCOPE)
     return panel.withColumn("total_rto", F.col("total_rto").cast("double"))
 
 
-def _weekly_in_scope(spark: SparkSession, source: Source, scope: Scope) -> DataFrame:
-    stores = scope.stores(read_table(spark, source, "stores"))
-    return store_week_revenue(spark, source, period=scope.period).join(stores, "store_id", "left_semi")
+def series_in_scope(spark: SparkSession, source: Source, scope: Scope) -> DataFrame:
+    """Like ``panel_series``, but with the stores whose series is not ``complete``."""
+    return _weekly_series(_weekly_in_scope(spark, source, scope), scope.period, scope.n_weeks)
 
 
-def _complete_series(weekly: DataFrame, period: Period, n_weeks: int) -> DataFrame:
-    """``store_id``, ``weeks`` and ``series`` of the stores with ``n_weeks`` weeks, none null."""
+def _weekly_in_scope(spark: SparkSession, source: Source, scope: Scope) -> DataFrame:
+    weekly = store_week_revenue(spark, source, period=scope.period)
+    return weekly.join(scope.stores(read_table(spark, source, "stores")), "store_id", "left_semi")
 
-    def present(values: Column) -> Column:
-        return F.array_compact(series_of("week", period.iso_weeks(), values))
 
+def _weekly_series(weekly: DataFrame, period: Period, n_weeks: int) -> DataFrame:
+    """``weeks`` and ``series`` of the stores with ``n_weeks`` weeks; ``complete`` if none is null."""
+    calendar = period.iso_weeks()
+    entry = F.struct(
+        F.array_position(F.lit(calendar), F.col("week")), "week", to_cents("total_rto").alias("cents")
+    )
+    entries = F.sort_array(F.collect_list(entry))
     series = (
         weekly.groupBy("store_id")
-        .agg(present(F.col("week")).alias("weeks"), present(to_cents("total_rto")).alias("series"))
-        .filter((F.size("weeks") == n_weeks) & (F.size("series") == n_weeks))
+        .agg(
+            entries["week"].alias("weeks"),
+            entries["cents"].alias("series"),
+            (F.count("total_rto") == n_weeks).alias("complete"),
+        )
+        .filter(F.size("weeks") == n_weeks)
     )
-    if n_weeks < len(period.iso_weeks()) and series.select("weeks").distinct().count() > 1:
+    if n_weeks < len(calendar) and series.filter("complete").select("weeks").distinct().count() > 1:
         raise ValueError(
             f"the stores with {n_weeks} weeks in {period} traded in different weeks, "
             "so their series cannot be compared"

@@ -8,8 +8,9 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillroll.functions.columns import once
 from tillroll.functions.dates import Period, week_start
-from tillroll.functions.money import or_zero, ratio, total, total_or_zero
+from tillroll.functions.money import from_cents, or_zero, ratio, total, total_or_zero
 from tillroll.functions.sequences import twice_median
 from tillroll.operators.placement import lookup_table
 from tillroll.operators.selection import dated, filled
@@ -35,27 +36,27 @@ def store_week_anomalies(
         .rangeBetween(-7 * history_weeks, -7)
     )
 
-    def twice_offset(revenue: Column) -> Column:
-        return 2 * revenue - F.col("baseline_x2")
+    def twice_offset(cents: Column) -> Column:
+        return 2 * cents - F.col("baseline_x2")
 
-    # Medians are kept doubled, which keeps the comparison exact.
-    gaps = F.sort_array(F.transform("history", lambda week: F.abs(twice_offset(week))))
-    offset_x4 = 2 * twice_offset(F.col("revenue"))
+    # Medians are kept doubled and in whole cents, which keeps the comparison exact.
+    gaps_x2 = F.sort_array(F.transform("history", lambda cents: F.abs(twice_offset(cents))))
+    offset_x4 = 2 * twice_offset(F.col("cents"))
     return (
         receipts.groupBy("store_id", week_start())
-        .agg(total().alias("revenue"))
-        .withColumn("history", F.sort_array(F.collect_list("revenue").over(recent)))
+        .agg(total().alias("revenue"), (total() * 100).cast("bigint").alias("cents"))
+        .withColumn("history", F.collect_list("cents").over(recent))
         .filter(F.size("history") == history_weeks)
-        .withColumn("baseline_x2", twice_median("history"))
-        .withColumn("gaps_x2", gaps)
+        .withColumn("baseline_x2", once(twice_median(F.sort_array("history"))))
+        .withColumn("gaps_x2", once(gaps_x2))
         .withColumn("spread_x4", twice_median("gaps_x2"))
         .filter((F.col("spread_x4") > 0) & (F.abs(offset_x4) > spreads * F.col("spread_x4")))
         .select(
             "store_id",
             "week_start",
             "revenue",
-            ratio("baseline_x2", F.lit(2)).alias("baseline"),
-            ratio("spread_x4", F.lit(4)).alias("spread"),
+            from_cents(F.col("baseline_x2") / 2).alias("baseline"),
+            from_cents(F.col("spread_x4") / 4).alias("spread"),
             ratio(offset_x4, "spread_x4").alias("score"),
         )
     )

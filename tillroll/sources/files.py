@@ -29,6 +29,10 @@ class Location:
         names = (status.getPath().getName() for status in self._system.listStatus(self._path))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def discard_at_exit(self) -> None:
+        """Have a folder that this application created removed when the application ends."""
+        self._system.deleteOnExit(self._path)
+
     def read_text(self) -> str:
         stream = self._system.open(self._path)
         try:

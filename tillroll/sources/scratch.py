@@ -6,6 +6,8 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll.sources.files import Location
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -32,6 +34,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stage(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, for rows as many as a fact table's: they are stored as Parquet.
+
+    That is several times smaller and quicker to read again. The table gets a new folder of its
+    own, which goes away with the application.
+    """
+    spark = rows.sparkSession
+    folder = f"{shared_folder(spark)}/staged-{uuid4().hex}"
+    rows.write.mode("errorifexists").parquet(folder)
+    Location(spark, folder).discard_at_exit()
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 @cache
 def _local_folder() -> str:
     return tempfile.mkdtemp(prefix="tillroll-")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.sources.files import Location
-from tillroll.sources.scratch import materialize
+from tillroll.sources.scratch import stage
 
 ROWS_PER_FILE = 20_000_000
 
@@ -28,7 +28,7 @@ def write_report(
     file for every ``ROWS_PER_FILE`` rows.
     """
     if files is None:
-        rows = materialize(rows)
+        rows = stage(rows)
         files = max(1, math.ceil(rows.count() / ROWS_PER_FILE))
         return write_table(rows.coalesce(files), folder, file_format)
     return write_table(rows.repartition(files), folder, file_format)
@@ -45,7 +45,7 @@ def write_partitions(
     spark = rows.sparkSession
     if only is not None:
         only = set(only)
-        rows = materialize(rows.filter(F.col(column).isin(sorted(only))))
+        rows = stage(rows.filter(F.col(column).isin(sorted(only))))
         filled = {row[column] for row in rows.select(column).distinct().collect()}
         for day in only - filled:
             partition = f"{folder}/{column}={day}"

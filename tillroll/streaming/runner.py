@@ -6,7 +6,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from tillroll.sources.ledger import Ledger, Load
-from tillroll.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -40,8 +39,12 @@ def run_stream(
     ledger = Ledger(rows.sparkSession, folder)
 
     def take(batch: DataFrame, number: int) -> None:
-        # Also a replayed batch has to be computed, for Spark to bring its own state up to date.
-        ledger.apply(Load("stream", number), store, materialize(batch))
+        # Even a replayed batch has to be computed, for Spark to bring its own state up to date.
+        batch.persist().count()
+        try:
+            ledger.apply(Load("stream", number), store, batch)
+        finally:
+            batch.unpersist()
 
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     query = (
