@@ -64,6 +64,11 @@ def awkward(medium, tmp_path_factory) -> str:
     return write_awkward_copy(medium, tmp_path_factory.mktemp("awkward"))
 
 
+@pytest.fixture(scope="session")
+def empty(tmp_path_factory) -> str:
+    return write_warehouse(tmp_path_factory.mktemp("empty"))
+
+
 @pytest.fixture
 def warehouse(tmp_path_factory):
     """Writes the given rows as a new warehouse; tables that are not given are empty."""

@@ -74,39 +74,35 @@ def pilot_randomization_test(
     stores, pilots = panel_units(spark, source, scope), finished(pilots)
     groups = materialize(
         pilot_groups(listed.join(pilots, "pilot_id", "left_semi"), stores)
-        .withColumn("n_test", F.size("members"))
+        .withColumn("n_test", F.size("members").cast("bigint"))
         .filter("n_test < pool_size")
     )
     everyone = groups.select("pilot_id", F.expr("explode(sequence(0, pool_size - 1)) AS position"))
     changes = materialize(_changes(everyone, stores, pilots, receipts, scope.period))
-
-    # Draw 0 stands for the listed group, so that one aggregation sums all groups alike.
-    trials = draw_positions(
-        spread(groups.withColumn("draw", F.explode(F.sequence(F.lit(0), F.lit(draws)))), "draw"),
-        size=F.col("n_test"),
-        key=lot(seed, "pilot_id", "draw"),
-    )
-    is_listed = F.col("draw") == 0
-    positions = F.when(is_listed, F.col("members")).otherwise(F.col("drawn"))
     overall = changes.groupBy("pilot_id", "scale").agg(F.sum("change").alias("overall"))
+    changes = join_side(changes.drop("scale"), size_in_bytes(changes))
+
+    def contrasts(trials: DataFrame, positions: str, name: str) -> DataFrame:
+        """Each trial's statistic times both group sizes: a whole number, so ties are seen."""
+        contrast = stores.count * F.col("inside") - F.col("n_test") * F.col("overall")
+        return (
+            trials.withColumn("position", F.explode_outer(positions))
+            .join(changes, ["pilot_id", "position"])
+            .groupBy("pilot_id", "n_test", "draw")
+            .agg(F.sum("change").alias("inside"))
+            .join(overall, "pilot_id")
+            .select("pilot_id", "n_test", "scale", contrast.alias(name))
+        )
 
-    # The statistic times n_test * n_others: a whole number, so that ties are seen exactly.
-    contrast = stores.count * F.col("inside") - F.col("n_test") * F.col("overall")
-    contrasts = materialize(
-        trials.withColumn("position", F.explode(positions))
-        .join(join_side(changes, size_in_bytes(changes)), ["pilot_id", "position"])
-        .groupBy("pilot_id", "n_test", "draw")
-        .agg(F.sum("change").alias("inside"))
-        .join(overall, "pilot_id")
-        .select("pilot_id", F.col("n_test").cast("bigint"), "scale", "draw", contrast.alias("contrast"))
-    )
-    own = contrasts.filter(is_listed).select("pilot_id", F.col("contrast").alias("own"))
-    n_pairings = F.col("n_test") * (stores.count - F.col("n_test"))
+    grid = groups.withColumn("draw", F.explode(F.sequence(F.lit(1), F.lit(draws))))
+    trials = draw_positions(spread(grid, "draw"), F.size("members"), lot(seed, "pilot_id", "draw"))
+    own = contrasts(groups.withColumn("draw", F.lit(0)), "members", "own")
+    observed = _in_money(F.col("own")) / (F.col("n_test") * (stores.count - F.col("n_test")))
     return (
-        contrasts.filter(~is_listed)
-        .join(own, "pilot_id")
-        .groupBy("pilot_id", "n_test", (_in_money(F.col("own")) / n_pairings).alias("observed"))
-        .agg((F.count_if(F.abs("contrast") >= F.abs("own")) / draws).alias("p_value"))
+        contrasts(trials, "drawn", "by_chance")
+        .join(own, ["pilot_id", "n_test", "scale"])
+        .groupBy("pilot_id", "n_test", observed.alias("observed"))
+        .agg((F.count_if(F.abs("by_chance") >= F.abs("own")) / draws).alias("p_value"))
     )
 
 

@@ -92,16 +92,12 @@ def stream_shared_card_alerts(
     receipt revises the windows that it falls into; only the months around it are read.
     """
 
-    def store(ledger: Ledger, receipts: DataFrame) -> None:
-        counted = receipts.groupBy("card_no", "store_id", "day").agg(F.count("*").alias("n_receipts"))
-        new = ledger.append(SIGHTINGS, counted)
-        reach = F.sequence(F.date_sub("day", window_days - 1), F.date_add("day", window_days - 1))
-        nearby_days = new.select("day").distinct().select(F.explode(reach).alias("day"))
-        nearby = ledger.read(SIGHTINGS, ledger.partitions_of(SIGHTINGS, nearby_days))
-        new_days = new.select("card_no", "day")
-        cards = lookup_table(new_days.select("card_no").distinct())
-        windows = revised_windows(nearby.join(cards, "card_no", "left_semi"), new_days, window_days)
-        ledger.upsert(ALERTS, windows.filter(F.col("n_stores") >= min_stores), ["card_no", "window_end"])
+    def store(ledger: Ledger, seen: DataFrame) -> None:
+        counted = seen.groupBy(*seen.columns).agg(F.count("*").alias("n_receipts"))
+        new_days = ledger.append(SIGHTINGS, counted).select("card_no", "day")
+        windows = revised_windows(_sightings_near(ledger, new_days, window_days), new_days, window_days)
+        alerts = windows.filter(F.col("n_stores") >= min_stores)
+        ledger.upsert(ALERTS, alerts, ["card_no", "window_end"])
 
     receipts = stream_table(spark, source, "receipts", pace.files_per_batch)
     seen = filled(card_receipts(receipts), "store_id").select(
@@ -118,26 +114,39 @@ def revised_windows(sightings: DataFrame, new_days: DataFrame, window_days: int)
     when the next visit takes over. The running sum of these steps is the number of distinct
     stores, so no set of stores is ever gathered.
     """
+    # Sorting by card alone would do for both windows, but would give one task a shared card whole.
     next_visit = F.lead("day").over(Window.partitionBy("card_no", "store_id").orderBy("day"))
-    enter = F.struct("day", F.lit(1).alias("step"), "n_receipts")
-    leave = F.struct(
-        F.col("until").alias("day"), F.lit(-1).alias("step"), F.lit(0).cast("bigint").alias("n_receipts")
+    stays = sightings.repartition("card_no", "store_id").withColumn(
+        "until", F.least(F.date_add("day", window_days), next_visit)
+    )
+    steps = stays.selectExpr(
+        "card_no", "stack(2, day, 1, n_receipts, until, -1, 0L) AS (day, step, n_receipts)"
     )
     by_day = Window.partitionBy("card_no").orderBy(F.unix_date("day"))
     window = by_day.rangeBetween(1 - window_days, 0)
     return (
-        sightings.withColumn("until", F.least(F.date_add("day", window_days), next_visit))
-        .select("card_no", F.inline(F.array(enter, leave)))
-        .unionByName(new_days.withColumn("is_new", F.lit(True)), allowMissingColumns=True)
+        steps.unionByName(new_days.withColumn("is_new", F.lit(True)), allowMissingColumns=True)
         .groupBy("card_no", "day")
-        .agg(F.sum("step").alias("step"), F.sum("n_receipts").alias("today"), F.max("is_new").alias("is_new"))
+        .agg(
+            F.sum("step").alias("step"),
+            F.sum("n_receipts").alias("n_today"),
+            F.max("is_new").alias("is_new"),
+        )
         .select(
             "card_no",
             F.col("day").alias("window_end"),
             F.sum("step").over(by_day).alias("n_stores"),
-            F.sum("today").over(window).alias("n_receipts"),
-            (F.max("is_new").over(window) & (F.col("today") > 0)).alias("revised"),
+            F.sum("n_today").over(window).alias("n_receipts"),
+            (F.max("is_new").over(window) & (F.col("n_today") > 0)).alias("revised"),
         )
         .filter("revised")
         .drop("revised")
     )
+
+
+def _sightings_near(ledger: Ledger, new_days: DataFrame, window_days: int) -> DataFrame:
+    """The stored sightings of these cards in the months that their revised windows reach."""
+    reach = F.sequence(F.date_sub("day", window_days - 1), F.date_add("day", window_days - 1))
+    days = new_days.select("day").distinct().select(F.explode(reach).alias("day"))
+    nearby = ledger.read(SIGHTINGS, ledger.partitions_of(SIGHTINGS, days))
+    return nearby.join(lookup_table(new_days.select("card_no").distinct()), "card_no", "left_semi")
