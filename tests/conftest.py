@@ -18,6 +18,7 @@ def spark(tmp_path_factory):
     settings = SparkConf().setAll(
         [
             ("spark.driver.memory", "4g"),
+            ("spark.python.sql.dataFrameDebugging.enabled", "false"),
             ("spark.sql.shuffle.partitions", "8"),
             ("spark.sql.warehouse.dir", str(scratch / "catalog")),
             ("spark.ui.enabled", "false"),

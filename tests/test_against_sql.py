@@ -41,8 +41,10 @@ STATEMENTS = {
     pilots.pilot_match_balance: pilots_sql.PILOT_MATCH_BALANCE,
     pilots.pilot_matched_controls: pilots_sql.PILOT_MATCHED_CONTROLS,
     pilots.pilot_pool_difference: pilots_sql.PILOT_POOL_DIFFERENCE,
+    pilots.pilot_spillover_risk: pilots_sql.PILOT_SPILLOVER_RISK,
     quality.export_table: quality_sql.ALL_RECEIPTS,
     quality.late_arrival_report: quality_sql.LATE_ARRIVAL_REPORT,
+    quality.missing_cost_margin: quality_sql.MISSING_COST_MARGIN,
     quality.receipt_line_reconciliation: quality_sql.RECEIPT_LINE_RECONCILIATION,
     quality.receipt_validation: quality_sql.RECEIPT_STATUS_COUNTS,
     quality.receipts_latest_upsert: quality_sql.LATEST_RECEIPTS,

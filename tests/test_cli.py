@@ -1,6 +1,8 @@
 """The command line turns options into a job's arguments."""
 
+import re
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -28,6 +30,11 @@ def test_without_options_every_job_gets_its_defaults():
     assert "weekly_category_sales" in parser.format_help()
 
 
+def test_the_list_of_jobs_is_complete():
+    listing = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text()
+    assert set(re.findall(r"^\| `(\w+)`", listing, re.MULTILINE)) == set(cli.JOBS)
+
+
 def test_grouped_settings_are_set_field_by_field():
     settings = settings_of(
         "store_aa_study --period 2020-03-02..2020-03-29 --area 50 --weeks 4 "
@@ -38,8 +45,8 @@ def test_grouped_settings_are_set_field_by_field():
 
 
 def test_dates_and_switches_are_read():
-    settings = settings_of("receipts_latest_upsert --cutoffs 2020-01-02 --no-final")
-    assert (settings["cutoffs"], settings["final"]) == ([date(2020, 1, 2)], False)
+    settings = settings_of("receipts_latest_upsert --cutoffs 2020-01-02 --no-catch-up")
+    assert (settings["cutoffs"], settings["catch_up"]) == ([date(2020, 1, 2)], False)
 
 
 @pytest.mark.parametrize(
@@ -59,6 +66,6 @@ def test_mistakes_are_reported_before_any_work(capsys, options, complaint):
 def test_any_result_can_be_stored(spark, warehouse, tmp_path, capsys):
     folder = warehouse(stores=STORES, receipts=[receipt(1, "2019-01-01", 1, "A", 5)])
     output = str(tmp_path / "ranking")
-    cli.main(["customer_store_ranking", "--folder", folder, "--store-format", "S", "--output", output])
+    cli.main(f"customer_store_ranking --folder {folder} --store-format S --output {output}".split())
     assert rows(spark.read.parquet(output)) == [("A", 1, 1, 1)]
     assert "store_rank" in capsys.readouterr().out

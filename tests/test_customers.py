@@ -1,9 +1,8 @@
 """The customer jobs on hand-made rows, and those that SQL cannot state."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from datetime import date
 
-import numpy as np
 import pandas as pd
 import pytest
 
@@ -20,7 +19,7 @@ MONTHS = [date(2019, month, 1) for month in range(1, 13)]
 def test_profile_needs_every_month_in_the_format_and_breaks_ties_low(spark, warehouse, tmp_path):
     receipts = [receipt(day.month, day, 4 - day.month % 2, "A", 10) for day in MONTHS]
     receipts += [receipt(13, "2020-01-01", 4, "A", 10)]
-    receipts += [receipt(20 + day.month, day, 3 if day.month < 12 else 1, "B", 10) for day in MONTHS]
+    receipts += [receipt(14, day, 3 if day.month < 12 else 1, "B", 10) for day in MONTHS]
     folder, output = warehouse(receipts=receipts, stores=STORES), tmp_path / "profiles"
     profiles = customers.loyal_customer_profile(spark, folder, output=output)
     assert rows(profiles) == [("A", 120, 12, 2, 10, 10, 1, 2, 3, 6)]
@@ -46,7 +45,8 @@ def test_rolling_windows_are_replaced_without_doubling(spark, warehouse, tmp_pat
     output = tmp_path / "rolling"
     customers.rolling_loyal_profiles(spark, shop(1), output=output)
     january = Period.through("2020-01-10", "2020-01-11")
-    assert rows(customers.rolling_loyal_profiles(spark, shop(2), rebuild=january, output=output)) == [
+    rebuilt = customers.rolling_loyal_profiles(spark, shop(2), rebuild=january, output=output)
+    assert rows(rebuilt) == [
         ("A", date(2019, 12, 1), 12, 12, 1, 3),
         ("A", date(2020, 1, 1), 24, 12, 1, 3),
     ]
@@ -133,10 +133,10 @@ def test_lapse_model_beats_recency_on_the_next_quarter(spark, large):
 def test_lapse_probability_ignores_later_receipts(spark, medium, warehouse):
     earlier = duck(medium).sql("FROM receipts WHERE year(txn_date) < 2020").to_arrow_table()
     seeing, blind = (
-        dict(rows(customers.customer_lapse_prediction(spark, folder).select("card_no", "probability")))
+        customers.customer_lapse_prediction(spark, folder).select("card_no", "probability")
         for folder in (medium, warehouse(receipts=earlier))
     )
-    assert seeing == pytest.approx(blind, rel=1e-9)
+    assert rows(seeing) == rows(blind)
 
 
 def test_recommendations_are_unbought_and_beat_the_best_sellers(spark, large):
@@ -150,8 +150,8 @@ def test_recommendations_are_unbought_and_beat_the_best_sellers(spark, large):
     bought = defaultdict(dict)
     for year, card, products in purchases.fetchall():
         bought[year][card] = set(products)
-    products, buyers = np.unique([p for own in bought[2019].values() for p in own], return_counts=True)
-    best_sellers = products[np.argsort(-buyers, kind="stable")].tolist()
+    buyers = Counter(product for own in bought[2019].values() for product in own)
+    best_sellers = sorted(buyers, key=lambda product: (-buyers[product], product))
 
     recommended = defaultdict(list)
     for card, _, product in rows(customers.product_recommendations(spark, large)):

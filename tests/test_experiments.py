@@ -2,6 +2,7 @@
 
 import logging
 from collections import Counter, defaultdict
+from itertools import product
 
 import numpy as np
 import pytest
@@ -47,7 +48,7 @@ def assert_drawn_evenly(groups: list[list], ids: list) -> None:
 
 
 def test_replicates_are_drawn_evenly_and_matched_exactly(replicates, panel):
-    assert set(replicates) == {(method, k) for method in ("random", "nearest") for k in (5, 20, 100)}
+    assert set(replicates) == set(product(("random", "nearest"), (5, 20, 100)))
     for (method, _), series in replicates.items():
         assert [row.iteration for row in series] == list(range(1000))
         assert_drawn_evenly([row.group1 for row in series], panel.ids)
@@ -68,11 +69,12 @@ def test_study_stores_summary_and_histogram_of_its_replicates(
     scatter = panel.values.mean(axis=1).std(ddof=1) / 100
     for method, k, n_stores, mean, std in summary:
         diffs = [row.diff for row in replicates[method, k]]
-        assert (n_stores, mean, std) == pytest.approx((len(panel.ids), np.mean(diffs), np.std(diffs)))
+        assert n_stores == len(panel.ids)
+        assert (mean, std) == pytest.approx((np.mean(diffs), np.std(diffs)))
 
         densities, edges = np.histogram(diffs, 50, density=True)
-        bins = np.array([row[3:] for row in histogram if row[:2] == (method, k)])
-        np.testing.assert_allclose(bins[:, [0, 1, 3]].T, [edges[:-1], edges[1:], densities], atol=1e-9)
+        lo, hi, _, density = zip(*(row[3:] for row in histogram if row[:2] == (method, k)))
+        np.testing.assert_allclose([lo, hi, density], [edges[:-1], edges[1:], densities], atol=1e-9)
 
         by_chance = scatter * (2 / k) ** 0.5
         if method == "random":
@@ -91,7 +93,8 @@ def test_study_reports_what_it_leaves_out(spark, warehouse, tmp_path, caplog):
 
 
 @pytest.mark.parametrize(
-    "mistake", [{"methods": ("random", "best")}, {"methods": ()}, {"sizes": (0,)}, {"iterations": 0}]
+    "mistake",
+    [{"methods": ("random", "best")}, {"methods": ()}, {"sizes": (0,)}, {"iterations": 0}],
 )
 def test_a_faulty_design_is_refused(mistake):
     with pytest.raises(ValueError):
@@ -143,6 +146,18 @@ def test_holdout_study_matches_on_the_early_weeks_only(spark, awkward):
         assert (row.diff_fit, row.diff_holdout) == (difference(row, fit), difference(row, holdout))
 
 
+def test_power_is_the_share_of_lifted_holdout_differences_beyond_the_noise(spark, medium, panel):
+    curve = rows(experiments.aa_power_curve(spark, medium, design=SHORT, lifts=[0, 0.3]))
+    assert [row[:3] for row in curve] == list(product(("nearest", "random"), (2, 30), (0, 0.3)))
+    replicates = experiments.aa_holdout_study(spark, medium, design=SHORT).collect()
+    level = panel.values[:, 5:].mean() / 100
+    for _, k, lift, *found in curve[:4]:
+        diffs = np.array([row.diff_holdout for row in replicates if row.k == k])
+        threshold = np.quantile(abs(diffs), 0.95)
+        power = np.mean(abs(diffs + lift * level) > threshold)
+        assert found == pytest.approx([lift * level, threshold, power])
+
+
 def test_each_area_gets_the_study_it_would_get_alone(spark, warehouse, tmp_path):
     tables = panel_tables({store: [store**2, 3] for store in range(1, 16)})
     areas = [("D", 77), ("D", 50), ("D", 77), ("D", 50), ("S", None)]
@@ -196,7 +211,7 @@ def test_split_is_even_within_each_favourite_store(spark, awkward):
     assert sum(arm == 1 for *_, arm in found[:400]) == pytest.approx(200, abs=40)
 
 
-def test_sample_takes_twenty_of_each_stores_customers_whatever_their_visits(spark, awkward, warehouse):
+def test_sample_takes_twenty_cards_per_store_whatever_their_visits(spark, awkward, warehouse):
     pairs = duck(awkward).sql(
         """
         SELECT DISTINCT store_id, card_no FROM receipts

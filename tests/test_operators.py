@@ -74,8 +74,8 @@ def test_quantile_scores_count_the_strictly_lower_rows(spark, values):
 
 def test_histogram_closes_its_last_bin_and_widens_a_constant_series(spark):
     values = [("a", x) for x in (-2.0, 0.0, 0.0, 2.0, None)] + [(None, 2.0)] * 2
-    histogram = density_histogram(spark.createDataFrame(values, "s string, x double"), ["s"], "x", 2)
-    assert rows(histogram) == [
+    frame = spark.createDataFrame(values, "s string, x double")
+    assert rows(density_histogram(frame, ["s"], "x", 2)) == [
         (None, 0, 1.5, 2, 0, 0),
         (None, 1, 2, 2.5, 2, 2),
         ("a", 0, -2, 0, 1, 0.125),
@@ -129,7 +129,8 @@ def test_neighbours_stay_within_their_pool(spark):
         for unit in truth.ids:
             ranked = enumerate(truth.neighbours(unit, 12), 1)
             expected += [(unit, rank, other, truth.distance(unit, other)) for rank, other in ranked]
-    assert rows(nearest_neighbours(as_units(spark, series, area), 12, cell_size=30)) == sorted(expected)
+    found = nearest_neighbours(as_units(spark, series, area), 12, cell_size=30)
+    assert rows(found) == sorted(expected)
 
 
 def test_a_shorter_reach_still_finds_most_neighbours(spark):
@@ -153,7 +154,8 @@ def test_distance_table_has_every_pair_once(spark):
 
 def test_groups_that_run_out_of_neighbours_are_still_matched_exactly(spark):
     series, random = crowded_series(60), np.random.default_rng(1)
-    groups = [sorted(random.choice(60, size, replace=False).tolist()) for size in (1, 2, 9, 30, 45, 60)]
+    sizes = (1, 2, 9, 30, 45, 60)
+    groups = [sorted(random.choice(60, size, replace=False).tolist()) for size in sizes]
     frame = spark.createDataFrame(list(enumerate(groups)), "id int, members array<bigint>")
     matched = match_nearest(frame, as_units(spark, series), largest=60, short_list=3)
     truth = Series(series)
@@ -224,7 +226,8 @@ def test_clustering_from_a_small_summary_notices_outliers_in_any_layout(spark):
     frame = spark.createDataFrame(list(enumerate(points.tolist())), "id int, vector array<double>")
     found = np.array(rows(k_means(frame, "id", 4, seed=1, summary_size=100)))
     assert_good_clustering(points, found[:, 1].astype(int), found[:, 2], 4)
-    np.testing.assert_allclose(rows(k_means(frame.repartition(3), "id", 4, 1, 100)), found, atol=1e-9)
+    again = rows(k_means(frame.repartition(3), "id", 4, seed=1, summary_size=100))
+    np.testing.assert_allclose(again, found, atol=1e-9)
 
 
 def test_clustering_copes_with_fewer_distinct_points_than_clusters(spark):
@@ -237,7 +240,7 @@ def test_closest_mix_looks_beyond_its_first_shortlist(spark):
     series = [*near, [-90.0, 100.0], [100.0, -90.0]]
     targets = {1: [0.0, 0.0], 2: [8.0, 7.0]}
     donors = spark.createDataFrame(
-        [(problem, *donor, target) for problem, target in targets.items() for donor in enumerate(series)],
+        [(problem, *donor, targets[problem]) for problem in targets for donor in enumerate(series)],
         "problem bigint, donor bigint, series array<double>, target array<double>",
     )
     found = np.array(rows(closest_mix(donors, shortlist=2))).reshape(2, len(series), 4)

@@ -62,9 +62,10 @@ def test_p_value_agrees_with_all_possible_groups_and_counts_ties(spark, warehous
     during = {1: "0.30", 2: "0.10", 3: "0.20", 4: "0.20", 5: "0.10", 6: None, 7: "0.30"}
     tables = panel_tables({store: ["0.70"] for store in during})
     tables["receipts"] += [receipt(1, "2020-05-05", store, None, x) for store, x in during.items()]
+    three_days = ("2020-05-04", "2020-05-06")
     folder = warehouse(
         **tables,
-        pilots=[(pilot, "", "2020-05-04", "2020-05-06") for pilot in (1, 2)] + [(3, "", None, None)],
+        pilots=[(1, "", *three_days), (2, "", *three_days), (3, "", None, None)],
         pilot_stores=[(1, 1), (1, 3), (3, 1)] + [(2, store) for store in during],
     )
     cents = [round(100 * float(amount or 0)) for amount in during.values()]

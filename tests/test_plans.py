@@ -61,7 +61,7 @@ def test_store_sample_is_cut_before_the_shuffle_by_store(spark, small):
     assert re.search(r"WindowGroupLimit.*20, Partial", plan)
 
 
-@pytest.mark.parametrize(("limit", "join"), [("1MB", "BroadcastHashJoin"), ("50k", "SortMergeJoin")])
+@pytest.mark.parametrize(("limit", "join"), [("1MB", "BroadcastHash"), ("50k", "SortMerge")])
 def test_a_lookup_is_broadcast_only_within_the_limit(spark, settings, limit, join):
     settings("spark.sql.autoBroadcastJoinThreshold", limit)
     lookup = lookup_table(spark.range(100).withColumn("text", F.expr("repeat(string(id), 500)")))
@@ -74,8 +74,8 @@ def test_a_hot_card_is_split_across_tasks(hot_rows, cluster_sized):
 
 
 def test_a_hot_receipt_id_is_split_and_makes_no_product_of_rows(hot_rows, cluster_sized):
-    facts = hot_rows.selectExpr(
-        "key AS txn_id", "1 AS week", "1 AS store_id", "id AS product_id", "1 AS revenue", "0 AS margin"
+    facts = hot_rows.toDF("product_id", "txn_id").withColumns(
+        {name: F.lit(1) for name in ("week", "store_id", "revenue", "margin")}
     )
     result = product_sales(facts.drop("week"), count_headers(facts, "week"), "week")
     assert "skew=true" in final_plan(result)

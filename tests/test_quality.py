@@ -3,7 +3,7 @@
 from datetime import date
 
 from tests.compare import assert_matches_sql, rows
-from tests.warehouses import STORES, receipt
+from tests.warehouses import STORES, add_file, receipt
 from tillroll.plans import quality
 from tillroll.plans.quality.receipts import QUARANTINE, current_receipts_table, upsert_receipts
 from tillroll.plans.quality.sql import LATEST_RECEIPTS
@@ -42,7 +42,7 @@ def test_every_row_is_either_clean_or_quarantined_with_its_first_fault(spark, wa
     ]
 
 
-def test_the_latest_version_wins_whole_and_a_second_run_changes_nothing(spark, warehouse, tmp_path):
+def test_the_latest_version_wins_whole_and_reruns_take_only_new_rows(spark, warehouse, tmp_path):
     folder = warehouse(
         receipts=[
             receipt(1, "2019-01-01", 1, "A", 5, "2019-01-02"),
@@ -61,6 +61,10 @@ def test_the_latest_version_wins_whole_and_a_second_run_changes_nothing(spark, w
         ]
         assert Ledger(spark, str(tmp_path)).read(QUARANTINE).count() == 1
 
+    add_file(folder, "receipts", [receipt(1, None, 3, "B", 6, "2020-02-01 00:00:00.000001")])
+    current = quality.receipts_latest_upsert(spark, folder, output=tmp_path)
+    assert rows(current.select("txn_id", "revenue")) == [(1, 6), (2, 5)]
+
 
 def test_upserts_do_not_depend_on_how_rows_are_cut_into_loads(spark, awkward, tmp_path):
     receipts = read_table(spark, awkward, "receipts")

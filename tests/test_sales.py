@@ -1,7 +1,6 @@
 """The sales jobs on hand-made rows, and those that SQL cannot state."""
 
-from datetime import date, timedelta
-from decimal import Decimal
+from datetime import date
 from pathlib import Path
 
 import numpy as np
@@ -76,7 +75,7 @@ def test_rebuilding_weeks_replaces_them_even_by_nothing_and_keeps_the_rest(spark
     sales.weekly_sales_history(spark, shop(), output=output)
     kept = data_files(output / "week_start=2019-11-04")
 
-    corrected = shop(RECEIPTS, [line(1, "2019-11-04", 1, 10, 1, 1), line(4, "2019-12-09", 1, 10, 7, 1)])
+    corrected = shop(lines=[line(1, "2019-11-04", 1, 10, 1, 1), line(4, "2019-12-09", 1, 10, 7, 1)])
     midweek = Period.through("2019-12-04", "2019-12-11")
     assert rows(sales.weekly_sales_history(spark, corrected, rebuild=midweek, output=output)) == [
         ("Offline", 1, "Snacks", date(2019, 11, 4), 208, 4, 81),
@@ -103,7 +102,9 @@ def test_late_rows_change_only_their_weeks_and_count_once(spark, shop, tmp_path,
     output = str(tmp_path / "report")
 
     def run(day: date):
-        return sales.weekly_sales_late_refresh(spark, folder, cutoffs=[day], final=False, output=output)
+        return sales.weekly_sales_late_refresh(
+            spark, folder, cutoffs=[day], catch_up=False, output=output
+        )
 
     week_45 = ("Offline", 1, "Snacks", 45, 1, 1, None)
     first = run(date(2019, 11, 25))
@@ -117,13 +118,14 @@ def test_late_rows_change_only_their_weeks_and_count_once(spark, shop, tmp_path,
 
     second = run(date(2019, 11, 26))
     assert rows(second) == [week_45, ("Offline", 1, "Snacks", 46, 14, 2, 5)]
-    assert ["part=45" in path for path in set(first.inputFiles()) & set(second.inputFiles())] == [True]
+    (untouched,) = set(first.inputFiles()) & set(second.inputFiles())
+    assert "part=45" in untouched
     assert sorted(run(date(2019, 11, 26)).inputFiles()) == sorted(second.inputFiles())
 
 
 def test_abc_classes_compare_shares_exactly(spark, shop):
     amounts = {10: "0.80", 11: "0.15", 12: "0.05", 13: "-1"}
-    folder = shop([], [line(1, "2019-05-01", 1, product, amount) for product, amount in amounts.items()])
+    folder = shop(lines=[line(1, "2019-05-01", 1, *sale) for sale in amounts.items()])
     classes = sales.product_abc_classes(spark, folder).select("product_id", "abc_class")
     assert rows(classes) == [(10, "A"), (11, "B"), (12, "C")]
 
@@ -165,24 +167,26 @@ def test_bootstrap_interval_agrees_with_plain_resampling(spark, awkward):
         own = cards[row.store_format]
         sums = own[np.random.default_rng(1).integers(len(own), size=(4000, len(own)))].sum(axis=1)
         points = np.quantile(sums[:, 0] / sums[:, 1], [0.005, 0.06, 0.94, 0.995])
-        assert (row.n_cards, row.avg_check) == (len(own), pytest.approx(np.divide(*own.sum(axis=0))))
+        assert row.n_cards == len(own)
+        assert row.avg_check == pytest.approx(np.divide(*own.sum(axis=0)))
         assert points[0] <= row.lo <= points[1] and points[2] <= row.hi <= points[3]
 
 
-def test_promotion_uplift_recovers_a_planted_effect_despite_more_footfall(spark, shop):
-    folder = shop([], [])
-    baskets = {
-        date(2019, 9, 2): (5, {10: 2, 12: 10}),
-        date(2019, 10, 28): (5, {10: 99}),
-        date(2019, 11, 11): (10, {10: 8, 12: 6}),
-    }
-    for first_day, (n_receipts, basket) in baskets.items():
-        days = [first_day + timedelta(days=number % 5) for number in range(n_receipts)]
-        visits = [(first_day.toordinal() * 100 + number, day, 1) for number, day in enumerate(days)]
-        add_file(folder, "receipts", [receipt(*visit, None, 1) for visit in visits])
-        sold = [(*visit, *item) for visit in visits for item in basket.items()]
-        add_file(folder, "receipt_lines", [line(*row, Decimal(row[-1]) / 2) for row in sold])
-    add_file(folder, "receipts", [receipt(1, "2019-11-11", 2, None, 50)])
-
-    (found,) = sales.keyword_promotion_uplift(spark, folder).collect()
-    assert tuple(found) == ("S", 1, 10, 60, 40, 20, 30, 20, 10, None)
+def test_promotion_uplift_recovers_a_planted_effect_despite_footfall_and_prices(spark, shop):
+    # Footfall doubles at store 1. Prices rise by half everywhere, as store 3 shows.
+    trade = [
+        (1, "2019-09-02", 5, {10: 2, 12: 10}),
+        (1, "2019-10-28", 5, {10: 99}),
+        (1, "2019-11-11", 10, {10: 9, 12: 11}),
+        (2, "2019-11-11", 3, {10: 99}),
+        (3, "2019-09-02", 4, {12: 8}),
+        (3, "2019-11-11", 2, {12: 12}),
+    ]
+    receipts, lines = [], []
+    for store, day, n_receipts, basket in trade:
+        for _ in range(n_receipts):
+            visit = (len(receipts), day, store)
+            receipts.append(receipt(*visit, None, 1))
+            lines += [line(*visit, product, price, price / 2) for product, price in basket.items()]
+    found = sales.keyword_promotion_uplift(spark, shop(receipts, lines))
+    assert rows(found) == [("S", 1, 10, 60, 40, 20, 30, 20, 10, None)]

@@ -37,7 +37,8 @@ def test_a_table_may_be_partitioned_by_date(spark, warehouse, tmp_path):
 
 def test_missing_and_mistyped_columns_are_named(spark, tmp_path):
     add_file(tmp_path, "pilot_stores", pa.table({"pilot_id": ["one"]}))
-    with pytest.raises(SchemaError, match="pilot_id is string, not bigint; column store_id is missing"):
+    complaint = "pilot_id is string, not bigint; column store_id is missing"
+    with pytest.raises(SchemaError, match=complaint):
         read_table(spark, tmp_path, "pilot_stores")
 
 
@@ -81,6 +82,7 @@ def test_a_load_applies_once_and_rewrites_only_its_partitions(spark, tmp_path):
     assert not reopened.apply(Load("feed", 0), Ledger.append, NUMBERS, labelled(spark, "old", 1))
     assert rows(reopened.read(NUMBERS)) == [(1, "old"), (2, "old"), (3, "new"), (5, "new")]
     assert reopened.read(NUMBERS, ["0"]).inputFiles() == even_files
+    assert rows(spark.read.parquet(*reopened.unused_folders())) == [(1, "old"), (3, "old")]
 
 
 def test_the_second_of_two_writers_is_refused(spark, tmp_path):
@@ -91,8 +93,10 @@ def test_the_second_of_two_writers_is_refused(spark, tmp_path):
     assert rows(second.read(NUMBERS)) == [(1, "first")]
 
 
-def test_a_stored_table_keeps_its_partitioning(spark, tmp_path):
-    ledger = Ledger(spark, str(tmp_path))
+def test_stored_tables_keep_their_settings_and_partitioning(spark, tmp_path):
+    ledger = Ledger(spark, str(tmp_path), keyword="tea")
     ledger.apply(Load("a"), Ledger.append, NUMBERS, labelled(spark, "first", 1))
+    with pytest.raises(ValueError, match="built with keyword tea"):
+        Ledger(spark, str(tmp_path), keyword="coffee")
     with pytest.raises(ValueError, match="partitioned by id % 2"):
         ledger.read(StoredTable(NUMBERS.name, NUMBERS.columns, "id % 3"))

@@ -25,7 +25,8 @@ def test_panel_needs_format_area_and_every_week_up_to_the_last_saturday(spark, w
 
 def test_null_weeks_stay_null_and_keep_a_store_out_of_the_draw(spark, warehouse):
     folder = warehouse(**panel_tables({1: [10, None], 2: [20, 40], 3: [None]}))
-    assert rows(stores.store_week_pivot(spark, folder)) == [(1, *[10, None] * 5), (2, *[20, 40] * 5)]
+    matrix = stores.store_week_pivot(spark, folder)
+    assert rows(matrix) == [(1, *[10, None] * 5), (2, *[20, 40] * 5)]
     assert rows(stores.panel_stores(spark, folder)) == [(2,)]
 
 
@@ -69,7 +70,8 @@ def test_forecast_beats_the_recent_mean_and_ignores_the_future(spark, large, war
     )
     means = dict(recent_means.fetchall())
     weekly = connection.sql(
-        "SELECT store_id, date_trunc('week', txn_date)::DATE, sum(revenue) FROM receipts GROUP BY ALL"
+        "FROM receipts SELECT store_id, date_trunc('week', txn_date)::DATE, sum(revenue) "
+        "GROUP BY ALL"
     )
     sums = {(store, monday): amount for store, monday, amount in weekly.fetchall()}
 

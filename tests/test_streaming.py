@@ -40,9 +40,10 @@ def test_stream_resumes_after_stops_without_losing_or_doubling_rows(
                 publish(entry, text)
             raise ConnectionError("made-up loss of the cluster")
 
-        with monkeypatch.context() as broken, pytest.raises(StreamingQueryException, match="made-up"):
+        with monkeypatch.context() as broken:
             broken.setattr(Location, "publish_text", stop)
-            run()
+            with pytest.raises(StreamingQueryException, match="made-up"):
+                run()
 
     deliver("< 60")
     run_and_stop(after_publishing=True)

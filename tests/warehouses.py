@@ -76,7 +76,8 @@ def write_awkward_copy(source: str, folder: Path) -> str:
     """
 
     def sometimes(column: str, value: str, one_in: int) -> str:
-        return f"WHEN hash(file_row_number * 977 + {len(column) * one_in}) % {one_in} = 0 THEN {value}"
+        dice = f"hash(file_row_number * 977 + {len(column) * one_in})"
+        return f"WHEN {dice} % {one_in} = 0 THEN {value}"
 
     never_null = {
         "receipts": ["loaded_at"],

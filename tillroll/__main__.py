@@ -1,4 +1,4 @@
-"""Lets ``python -m tillroll`` and ``spark-submit`` start the command line."""
+"""Lets ``python -m tillroll`` start the command line."""
 
 from tillroll.cli import main
 

@@ -28,4 +28,5 @@ def longest_run(values: ColumnOrName) -> Column:
         length = F.when(value == run["last"] + 1, run["length"] + 1).otherwise(1)
         return state(value, length, F.greatest(run["longest"], length))
 
-    return F.aggregate(values, state(F.lit(None).cast("int"), F.lit(0), F.lit(0)), extend)["longest"]
+    start = state(F.lit(None).cast("int"), F.lit(0), F.lit(0))
+    return F.aggregate(values, start, extend)["longest"]

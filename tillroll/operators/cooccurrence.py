@@ -68,7 +68,7 @@ def frequent_pairs(groups: Groups, min_shared: int) -> DataFrame:
     set_aside = widest[: min_shared - 1]
     is_aside = F.col("group").isin(set_aside)
 
-    asides = groups.wide().filter(is_aside).groupBy("item").agg(F.collect_list("group").alias("aside"))
+    asides = groups.wide().filter(is_aside).groupBy("item").agg(F.collect_list("group"))
     items = lookup_table(
         groups.items()
         .groupBy("item")

@@ -4,8 +4,6 @@ MLlib's FP-growth gathers all baskets of an item into one tree in one task's mem
 for an item that is in a third of them. Here baskets stay where they are and counts travel.
 """
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,48 +12,45 @@ from tillroll.sources.scratch import materialize, stage
 
 
 def frequent_sets(baskets: DataFrame, min_baskets: int) -> DataFrame:
-    """All ``items`` sets of two or more that are in ``n_baskets >= min_baskets`` baskets.
+    """All sets of two or more ``items`` that are in ``n_baskets >= min_baskets`` baskets.
 
-    A basket's ``items`` are distinct, ascending integers. Only a frequent set is extended, and
-    only by the later items of its baskets, so the search is fastest if rare items come first.
+    A basket's ``items`` are distinct, ascending integers. Each pass has a row for every frequent
+    set and basket that holds it: the set's id as ``stem``, and the basket's later items as
+    ``tail``. Only those can extend the set, so the search is fastest if rare items come first.
     """
-    # Each row is a set, by its id, and the items that follow it in one basket. An item's id is itself.
-    tails = _split_off_each(baskets.select("items")).toDF("set_id", "items")
-    found: list[DataFrame] = []
-    while True:
-        grown = (
-            tails.select("set_id", F.explode("items").alias("item"))
-            .groupBy("set_id", "item")
-            .agg(F.count("*").alias("n_baskets"))
-            .filter(F.col("n_baskets") >= min_baskets)
-        )
-        if found:
-            grown = grown.join(found[-1].select(F.col("new_id").alias("set_id"), "items"), "set_id")
-        so_far = F.col("items") if found else F.array("set_id")
-        sets = materialize(
-            grown.withColumns(
-                {
-                    "items": F.array_append(so_far, F.col("item")),
-                    "new_id": F.monotonically_increasing_id(),
-                }
-            )
-        )
-        found.append(sets)
-        steps = sets.select("set_id", "item", "new_id")
-        n_bytes = size_in_bytes(steps)
-        if n_bytes == 0:
-            return reduce(DataFrame.union, (level.select("items", "n_baskets") for level in found))
-        tails = stage(
-            _split_off_each(tails)
-            .join(join_side(steps, n_bytes), ["set_id", "item"])
-            .select(F.col("new_id").alias("set_id"), "items")
+    tails = _split_off_each(baskets.select(F.col("items").alias("tail"))).toDF("stem", "tail")
+    sets = _with_ids(_extensions(tails, min_baskets).withColumn("items", F.array("stem", "item")))
+    found = sets
+    while n_bytes := size_in_bytes(sets):
+        steps = join_side(sets.select("stem", "item", "id"), n_bytes)
+        tails = stage(_split_off_each(tails).join(steps, ["stem", "item"]).select("id", "tail"))
+        tails = tails.toDF("stem", "tail")
+        sets = _with_ids(
+            _extensions(tails, min_baskets)
+            .join(sets.select(F.col("id").alias("stem"), "items"), "stem")
+            .withColumn("items", F.array_append("items", F.col("item")))
         )
+        found = found.unionByName(sets)
+    return found.select("items", "n_baskets")
 
 
 def _split_off_each(rows: DataFrame) -> DataFrame:
-    """One row for each ``item`` of ``items`` but the last, with the ``items`` that follow it."""
-    others = [name for name in rows.columns if name != "items"]
-    leaders = F.slice("items", 1, F.greatest(F.size("items") - 1, F.lit(0)))
+    """One row for each ``item`` of ``tail`` but the last, with what follows it as the new tail."""
+    others = [name for name in rows.columns if name != "tail"]
+    leaders = F.slice("tail", 1, F.greatest(F.size("tail") - 1, F.lit(0)))
     return rows.select("*", F.posexplode(leaders).alias("index", "item")).select(
-        *others, "item", F.slice("items", F.col("index") + 2, F.size("items")).alias("items")
+        *others, "item", F.slice("tail", F.col("index") + 2, F.size("tail")).alias("tail")
+    )
+
+
+def _extensions(tails: DataFrame, min_baskets: int) -> DataFrame:
+    return (
+        tails.select("stem", F.explode("tail").alias("item"))
+        .groupBy("stem", "item")
+        .agg(F.count("*").alias("n_baskets"))
+        .filter(F.col("n_baskets") >= min_baskets)
     )
+
+
+def _with_ids(sets: DataFrame) -> DataFrame:
+    return materialize(sets.withColumn("id", F.monotonically_increasing_id()))

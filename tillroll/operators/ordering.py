@@ -30,7 +30,9 @@ def number_rows(rows: DataFrame, *order: ColumnOrName) -> tuple[DataFrame, int]:
 
 def weigh_rows(rows: DataFrame, weight: str, *order: str) -> tuple[DataFrame, int]:
     """``rows`` with ``weight_before``, the integer weight of all earlier rows, and the total."""
-    ranges = materialize(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    ranges = materialize(
+        rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
+    )
     earlier, total = _earlier_ranges(ranges, F.col(weight))
     so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     before = earlier + F.sum(weight).over(so_far) - F.col(weight)

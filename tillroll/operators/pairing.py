@@ -1,5 +1,7 @@
 """Pairs off units, closest pair first."""
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -20,28 +22,26 @@ def pair_off(units: Units, cell_size: int = CELL_SIZE) -> DataFrame:
     whatever happens to the rest, so each pass settles all such pairs at once. A pool is finished
     by a single task only when its free units have shrunk to one search cell.
     """
-    free, n_free, settled = units.table, units.count, []
-    find_twins = _equal_twins
-    while n_free > cell_size:
-        twins = materialize(find_twins(Units(free, n_free), cell_size))
-        settled.append(twins)
-        free = free.join(twins.hint("merge"), "position", "left_anti").drop("pool_size")
-        sizes = lookup_table(free.groupBy("pool").agg(F.count("*").alias("pool_size")))
-        free = materialize(free.join(sizes, "pool"))
-        settled.append(_finish(free.filter(F.col("pool_size") <= cell_size)))
-        free = free.filter(F.col("pool_size") > cell_size)
-        n_free, find_twins = free.count(), _mutual_twins
-    pairs = _finish(free)
-    for twins in settled:
-        pairs = pairs.unionByName(twins)
-    return pairs
-
-
-def _equal_twins(units: Units, cell_size: int) -> DataFrame:
+    free, settled = units, []
+    while free.count > cell_size:
+        twins = materialize(_mutual_twins(free, cell_size) if settled else _equal_twins(free))
+        rest = _without(free, twins)
+        fits = F.col("pool_size") <= cell_size
+        settled += [twins, _finish(rest.filter(fits))]
+        free = Units(rest.filter(~fits), rest.filter(~fits).count())
+    return reduce(DataFrame.unionByName, settled, _finish(free.table))
+
+
+def _without(units: Units, twins: DataFrame) -> DataFrame:
+    rest = units.table.join(twins.hint("merge"), "position", "left_anti").drop("pool_size")
+    sizes = lookup_table(rest.groupBy("pool").agg(F.count("*").alias("pool_size")))
+    return materialize(rest.join(sizes, "pool"))
+
+
+def _equal_twins(units: Units) -> DataFrame:
     """Units with the same series pair up in order; nearest neighbours would do one pair a pass."""
-    copies, _ = number_rows(
-        units.table.select("pool", "series", F.col("position").alias("own")), "pool", "series", "own"
-    )
+    points = units.table.select("pool", "series", F.col("position").alias("own"))
+    copies, _ = number_rows(points, *points.columns)
     starts = copies.groupBy("pool", "series").agg(F.min("position").alias("start"))
     couples = (
         copies.join(lookup_table(starts), ["pool", "series"])

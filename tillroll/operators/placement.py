@@ -8,7 +8,7 @@ import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from tillroll.sources.scratch import materialize
 
@@ -51,10 +51,14 @@ def spread(rows: DataFrame, *key: str, min_tasks: int = 1) -> DataFrame:
 def _width(value: Column, kind: DataType) -> Column:
     if isinstance(kind, StructType):
         return sum((_width(value[field.name], field.dataType) for field in kind), F.lit(WORD_BYTES))
-    if isinstance(kind, StringType):
+    if isinstance(kind, (StringType, BinaryType)):
         return WORD_BYTES + F.coalesce(F.octet_length(value), F.lit(0))
     if isinstance(kind, ArrayType):
-        return WORD_BYTES * (2 + F.coalesce(F.array_size(value), F.lit(0)))
+        items = F.aggregate(value, F.lit(0), lambda n, item: n + _width(item, kind.elementType))
+        return 2 * WORD_BYTES + F.coalesce(items, F.lit(0))
+    if isinstance(kind, MapType):
+        keys = _width(F.map_keys(value), ArrayType(kind.keyType))
+        return keys + _width(F.map_values(value), ArrayType(kind.valueType))
     return F.lit(WORD_BYTES)
 
 

@@ -46,6 +46,7 @@ def card_profiles(summaries: DataFrame) -> DataFrame:
     """One row per card (``zloyid``): months, spend, visits, stores, regions and favourites."""
     visits = sum(F.coalesce(name, F.lit(0)) for name in WEEKDAY_VISITS.values())
     by_weekday = F.array(*map(F.sum, WEEKDAY_VISITS.values()))
+    busiest_weekday = F.array_position(by_weekday, F.array_max(by_weekday)).cast("int")
     return summaries.groupBy(F.col("card_no").alias("zloyid")).agg(
         F.bit_count(F.bit_or("months")).alias("active_months"),
         total().alias("total_rto"),
@@ -53,5 +54,5 @@ def card_profiles(summaries: DataFrame) -> DataFrame:
         F.count("*").alias("n_plants"),
         F.size(F.collect_set("region_name")).cast("bigint").alias("n_regions"),
         most_frequent("plant", visits).alias("most_freq_plant"),
-        F.array_position(by_weekday, F.array_max(by_weekday)).cast("int").alias("most_freq_weekday"),
+        busiest_weekday.alias("most_freq_weekday"),
     )

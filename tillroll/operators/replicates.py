@@ -84,11 +84,10 @@ def draw_replicates(units: Units, design: Design) -> DataFrame:
 def seat_rows(replicates: DataFrame) -> DataFrame:
     """One row per unit of a replicate: its ``arm`` (1 or 2), ``slot`` from 1 and ``position``."""
     key = [name for name in replicates.columns if name not in ("members", "controls")]
-    arms = replicates.select(
-        *key, F.posexplode(F.array("members", "controls")).alias("arm", "positions")
-    )
-    return arms.select(*key, "arm", F.posexplode("positions").alias("slot", "position")).withColumns(
-        {"arm": F.col("arm") + 1, "slot": F.col("slot") + 1}
+    return (
+        replicates.select(*key, F.posexplode(F.array("members", "controls")).alias("arm", "group"))
+        .select(*key, "arm", F.posexplode("group").alias("slot", "position"))
+        .withColumns({"arm": F.col("arm") + 1, "slot": F.col("slot") + 1})
     )
 
 

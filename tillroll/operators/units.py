@@ -29,6 +29,10 @@ class Units:
         """One row per pool."""
         return self.table.filter("position = pool").select(*self.by, "pool", "pool_size")
 
+    def seen_as(self, series: Column) -> "Units":
+        """The same units at the same positions, described by another series."""
+        return Units(self.table.withColumn("series", series), self.count, self.by)
+
     def attach(self, rows: DataFrame, position: str, **columns: ColumnOrName) -> DataFrame:
         """Add to ``rows`` columns of the unit at ``position``; nulls where there is none."""
         wanted = [as_column(column).alias(name) for name, column in columns.items()]

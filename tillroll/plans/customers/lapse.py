@@ -2,8 +2,8 @@
 
 from datetime import date, timedelta
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -72,11 +72,13 @@ def _learn(examples: DataFrame) -> Column:
     n_cards, n_lapsed = examples.agg(F.count("*"), F.count_if("lapsed")).first()
     if n_lapsed in (0, n_cards):
         return F.lit((n_lapsed + 1) / (n_cards + 2))
-    model = LogisticRegression(regParam=1 / n_cards, maxIter=30, tol=1e-5).fit(
+    model = GeneralizedLinearRegression(family="binomial", regParam=1 / n_cards, tol=1e-4).fit(
         examples.select(
             array_to_vector("features").alias("features"),
             F.col("lapsed").cast("double").alias("label"),
         )
     )
-    log_odds = model.intercept + dot("features", F.lit(model.coefficients.toArray().tolist()))
+    # Rounding drops the last digits, which vary with the order in which tasks finish.
+    weights = [round(float(weight), 6) for weight in model.coefficients]
+    log_odds = round(model.intercept, 6) + dot("features", F.lit(weights))
     return 1 / (1 + F.exp(-log_odds))

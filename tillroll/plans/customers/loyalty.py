@@ -158,7 +158,9 @@ def rolling_loyal_profiles(
     return write_partitions(profiles, folder, "last_month", only=last_months)
 
 
-def loyal_card_units(spark: SparkSession, source: Source, period: Period, store_format: str) -> Units:
+def loyal_card_units(
+    spark: SparkSession, source: Source, period: Period, store_format: str
+) -> Units:
     """The cards used in every month of the period, each with its monthly spend in cents."""
     months = list(dict.fromkeys(day.month for day in period.month_starts()))
     series = (

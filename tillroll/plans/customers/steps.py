@@ -1,4 +1,4 @@
-"""The steps of the customer profile as tables of their own, for following a figure to its source."""
+"""The steps of the customer profile as tables of their own, to trace a figure to its source."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

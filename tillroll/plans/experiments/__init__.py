@@ -10,6 +10,7 @@ from tillroll.plans.experiments.card_studies import (
 from tillroll.plans.experiments.store_studies import (
     aa_difference_histogram,
     aa_holdout_study,
+    aa_power_curve,
     aa_replicate_differences,
     aa_study_by_area,
     aa_summary,
@@ -25,6 +26,7 @@ __all__ = [
     "aa_difference_histogram",
     "aa_false_positive_rate",
     "aa_holdout_study",
+    "aa_power_curve",
     "aa_replicate_differences",
     "aa_study_by_area",
     "aa_summary",

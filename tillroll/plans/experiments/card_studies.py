@@ -74,9 +74,10 @@ def aa_false_positive_rate(
         values |= {name: offset, f"{name}_squared": offset * offset}
     both_arms = cards.agg(F.struct(*(F.sum(value).alias(name) for name, value in values.items())))
     first_arm = reweighted_sums(cards, [], values, lot(seed, "card_no"), COIN, splits)
+    rates = [(F.count_if(_differs(name, critical_value)) / splits).alias(name) for name in metrics]
     return (
         first_arm.withColumn("both", both_arms.scalar())
-        .agg(*((F.count_if(_differs(name, critical_value)) / splits).alias(name) for name in metrics))
+        .agg(*rates)
         .unpivot([], list(metrics), "metric", "positive_rate")
         .select("metric", F.lit(overall.n).cast("bigint").alias("n_cards"), "positive_rate")
     )

@@ -8,7 +8,7 @@ tables, all jobs here see the same replicates.
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import Period
@@ -148,14 +148,10 @@ def aa_holdout_study(
     Matched groups are close by construction in the weeks they were matched on (``diff_fit``).
     ``diff_holdout`` shows how much of that would last into a real experiment.
     """
-    if not 0 < fit_weeks < scope.n_weeks:
-        raise ValueError(f"fit_weeks must leave some of the {scope.n_weeks} weeks on each side")
+    fit, holdout = _fit_and_holdout(scope, fit_weeks)
     stores = panel_units(spark, source, scope)
-    fit = F.slice("series", 1, fit_weeks)
-    holdout = F.slice("series", fit_weeks + 1, scope.n_weeks)
-    early = Units(stores.table.withColumn("series", fit), stores.count)
-    compared = compare_groups(nearest_replicates(early, design), stores, fit=fit, holdout=holdout)
-    return compared.select(
+    replicates = nearest_replicates(stores.seen_as(fit), design)
+    return compare_groups(replicates, stores, fit=fit, holdout=holdout).select(
         "k",
         "iteration",
         "group1",
@@ -165,6 +161,39 @@ def aa_holdout_study(
     )
 
 
+def aa_power_curve(
+    spark: SparkSession,
+    source: Source,
+    *,
+    scope: Scope = SCOPE,
+    design: Design = DESIGN,
+    fit_weeks: int = 5,
+    lifts: Sequence[float] = (0.0, 0.02, 0.05, 0.1, 0.2),
+    significance: float = 0.05,
+) -> DataFrame:
+    """Give the chance of detecting each relative lift in revenue, per method and group size.
+
+    Groups are formed on the first ``fit_weeks`` weeks and compared on the rest, as in a real
+    experiment. ``threshold`` is the absolute difference that only the share ``significance`` of
+    untreated replicates exceed. ``power`` is the share that exceed it once ``effect``, the lift
+    times the panel's mean weekly revenue, is added to the first group.
+    """
+    fit, holdout = _fit_and_holdout(scope, fit_weeks)
+    stores = panel_units(spark, source, scope)
+    level = stores.table.agg(from_cents(F.avg(vector_sum(holdout) / F.size(holdout)))).scalar()
+    series = Window.partitionBy("method", "k")
+    detected = F.abs(F.col("diff") + F.col("effect")) > F.col("threshold")
+    return (
+        compare_groups(draw_replicates(stores.seen_as(fit), design), stores, diff=holdout)
+        .withColumn("diff", from_cents("diff"))
+        .withColumn("threshold", F.percentile(F.abs("diff"), 1 - significance).over(series))
+        .withColumn("lift", F.explode(F.lit(sorted(set(map(float, lifts))))))
+        .withColumn("effect", F.col("lift") * level)
+        .groupBy("method", "k", "lift", "effect", "threshold")
+        .agg(F.avg(detected.cast("int")).alias("power"))
+    )
+
+
 def store_samples(
     spark: SparkSession, source: Source, *, scope: Scope = SCOPE, design: Design = DESIGN
 ) -> DataFrame:
@@ -234,6 +263,12 @@ def minimum_detectable_effect(
     )
 
 
+def _fit_and_holdout(scope: Scope, fit_weeks: int) -> tuple[Column, Column]:
+    if not 0 < fit_weeks < scope.n_weeks:
+        raise ValueError(f"fit_weeks must leave some of the {scope.n_weeks} weeks on each side")
+    return F.slice("series", 1, fit_weeks), F.slice("series", fit_weeks + 1, scope.n_weeks)
+
+
 def _summary(differences: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     counted = differences.withColumnRenamed("pool_size", "n_stores")
     return summarise_differences(counted, [*by, "method", "k", "n_stores"])

@@ -5,6 +5,7 @@ from tillroll.plans.pilots.controls import (
     pilot_match_balance,
     pilot_matched_controls,
     pilot_pool_difference,
+    pilot_spillover_risk,
     pilot_synthetic_control,
 )
 from tillroll.plans.pilots.effects import pilot_effect, pilot_randomization_test
@@ -18,5 +19,6 @@ __all__ = [
     "pilot_matched_controls",
     "pilot_pool_difference",
     "pilot_randomization_test",
+    "pilot_spillover_risk",
     "pilot_synthetic_control",
 ]

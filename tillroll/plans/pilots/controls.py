@@ -13,6 +13,7 @@ from tillroll.operators.matching import match_nearest, matched_pairs
 from tillroll.operators.mixing import closest_mix
 from tillroll.operators.placement import lookup_table, spread
 from tillroll.operators.replicates import seat_rows
+from tillroll.operators.selection import card_receipts, filled
 from tillroll.operators.units import Units, number_units
 from tillroll.plans.stores.panel import SCOPE, Scope, panel_series, panel_units, store_week_panel
 from tillroll.sources.scratch import materialize
@@ -64,19 +65,23 @@ def pilot_control_pool(spark: SparkSession, source: Source, *, scope: Scope = SC
         F.coalesce("end_date", F.lit("9999-12-31").cast("date")).alias("last"),
     )
     pilots = pilots.select("pilot_id", F.when(days["first"] <= days["last"], days).alias("days"))
-    bookings = listed.join(pilots, "pilot_id").groupBy("store_id").agg(
-        F.collect_set("days").alias("booked")
+    bookings = (
+        listed.join(pilots, "pilot_id")
+        .groupBy("store_id")
+        .agg(F.collect_set("days").alias("booked"))
     )
 
     def overlaps(other: Column) -> Column:
         return (other["first"] <= F.col("days.last")) & (F.col("days.first") <= other["last"])
 
     pools = _pool_rows(pilots.join(pilot_groups(listed, stores), "pilot_id", "left"), stores)
-    busy = F.coalesce(F.exists("booked", overlaps), F.lit(False))
-    return pools.join(bookings, "store_id", "left").select("pilot_id", "store_id", busy.alias("busy"))
+    busy = F.coalesce(F.exists("booked", overlaps), F.lit(False)).alias("busy")
+    return pools.join(bookings, "store_id", "left").select("pilot_id", "store_id", busy)
 
 
-def pilot_pool_difference(spark: SparkSession, source: Source, *, scope: Scope = SCOPE) -> DataFrame:
+def pilot_pool_difference(
+    spark: SparkSession, source: Source, *, scope: Scope = SCOPE
+) -> DataFrame:
     """Compare each pilot's stores with all other study stores in mean weekly revenue.
 
     A level is the mean over weeks of each week's mean over stores. Both means skip null weeks,
@@ -151,6 +156,38 @@ def pilot_match_balance(spark: SparkSession, source: Source, *, scope: Scope = S
     )
 
 
+def pilot_spillover_risk(spark: SparkSession, source: Source, *, scope: Scope = SCOPE) -> DataFrame:
+    """Show for each matched pair how many of the control's cards also shop at the test store.
+
+    Such cards can carry a pilot's effect into the control, or move their spend out of it.
+    ``exposure`` is their share of the control's cards in the study period.
+    """
+    pair = ["store_id", "control_id"]
+    pairs = materialize(filled(pilot_matched_controls(spark, source, scope=scope), "control_id"))
+    sides = pairs.select(*pair).distinct().withColumn("seen_at", F.explode(F.array(*pair)))
+    customers = (
+        card_receipts(read_table(spark, source, "receipts"), scope.period)
+        .select(F.col("store_id").alias("seen_at"), "card_no")
+        .distinct()
+    )
+    counts = (
+        customers.join(lookup_table(sides), "seen_at")
+        .groupBy(*pair, "card_no")
+        .agg(F.count("*").alias("n_sides"), F.expr("bool_or(seen_at = control_id) AS at_control"))
+        .groupBy(*pair)
+        .agg(
+            F.count_if("at_control").alias("n_control_cards"),
+            F.count_if(F.col("n_sides") == 2).alias("n_shared"),
+        )
+    )
+    return (
+        pairs.join(counts, pair, "left")
+        .select("pilot_id", *pair, "n_control_cards", "n_shared")
+        .fillna(0)
+        .withColumn("exposure", ratio("n_shared", "n_control_cards"))
+    )
+
+
 def pilot_synthetic_control(
     spark: SparkSession, source: Source, *, scope: Scope = SCOPE
 ) -> DataFrame:

@@ -29,7 +29,8 @@ def finished(pilots: DataFrame) -> DataFrame:
 
 def around_pilots(receipts: DataFrame, pilots: DataFrame, days_before: int = 0) -> DataFrame:
     """The receipts that any of the pilots can need, as a date range that reaches the scan."""
-    first, last = pilots.agg(F.date_sub(F.min("start_date"), days_before), F.max("end_date")).first()
+    lead_in = F.date_sub("start_date", days_before)
+    first, last = pilots.agg(F.min(lead_in), F.max("end_date")).first()
     return receipts.limit(0) if first is None else dated(receipts, Period(first, last))
 
 
@@ -114,7 +115,8 @@ def _changes(
     ``change`` is in cents times ``scale``, the product of the two periods' lengths, which makes
     it a whole number.
     """
-    daily = around_pilots(receipts, pilots).groupBy("store_id", "txn_date").agg(total().alias("revenue"))
+    receipts = around_pilots(receipts, pilots)
+    daily = receipts.groupBy("store_id", "txn_date").agg(total().alias("revenue"))
     earlier_cents = vector_sum("series").cast("decimal(22,0)")
     days = F.datediff("end_date", "start_date").cast("bigint") + 1
     during = total_or_zero(where=F.col("txn_date").between(F.col("start_date"), F.col("end_date")))

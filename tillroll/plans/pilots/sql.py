@@ -103,3 +103,18 @@ SELECT pilot_id, count(*) AS n_pairs, avg(gap) AS effect,
 FROM (SELECT pilot_id, pair, sum(sign * change) AS gap FROM changes GROUP BY ALL)
 GROUP BY pilot_id
 """
+
+PILOT_SPILLOVER_RISK = f"""
+WITH customers AS (
+    SELECT DISTINCT store_id, card_no
+    FROM receipts
+    WHERE card_no <> '' AND txn_date BETWEEN DATE '2020-02-24' AND DATE '2020-05-02'
+)
+SELECT pilot_id, p.store_id, control_id, count(c.card_no) AS n_control_cards,
+    count(t.card_no) AS n_shared, count(t.card_no) / nullif(count(c.card_no), 0) AS exposure
+FROM ({PILOT_MATCHED_CONTROLS}) p
+LEFT JOIN customers c ON c.store_id = control_id
+LEFT JOIN customers t ON t.store_id = p.store_id AND t.card_no = c.card_no
+WHERE control_id IS NOT NULL
+GROUP BY ALL
+"""

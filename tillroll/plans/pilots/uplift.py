@@ -13,6 +13,7 @@ from tillroll.sources.scratch import materialize
 from tillroll.sources.warehouse import Source, read_tables
 
 _DATES = ("start_date", "end_date")
+_ONE_CENT = 0.01
 
 
 def pilot_customer_uplift(
@@ -92,7 +93,8 @@ def _band_models(cards: DataFrame, treated: DataFrame, prior_cards: float) -> Da
 
     mean_x, mean_y = control_mean("x"), control_mean("y")
     variance = control_mean("xx") - mean_x * mean_x
-    slope = F.when(variance > 1e-4, (control_mean("xy") - mean_x * mean_y) / variance).otherwise(0.0)
+    covariance = control_mean("xy") - mean_x * mean_y
+    slope = F.when(variance > _ONE_CENT**2, covariance / variance).otherwise(0.0)
     expected = F.col("own.n") * F.col("base") + F.col("slope") * F.col("own.x")
 
     pilot = Window.partitionBy("pilot_id")

@@ -2,6 +2,7 @@
 
 from tillroll.plans.quality.audits import (
     late_arrival_report,
+    missing_cost_margin,
     receipt_line_reconciliation,
     sales_join_audit,
 )
@@ -15,6 +16,7 @@ from tillroll.plans.quality.receipts import (
 __all__ = [
     "export_table",
     "late_arrival_report",
+    "missing_cost_margin",
     "receipt_line_reconciliation",
     "receipt_validation",
     "receipts_latest_upsert",

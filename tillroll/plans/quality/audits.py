@@ -2,11 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import Period, week_start
-from tillroll.functions.money import total, total_or_zero
+from tillroll.functions.money import line_margin, share, total, total_margin, total_or_zero
 from tillroll.functions.retail import has_card, mentions
 from tillroll.operators.selection import dated, filled
 from tillroll.plans.defaults import REPORT_FORMATS, REPORT_KEYWORD, REPORT_PERIOD
@@ -21,7 +21,7 @@ def receipt_line_reconciliation(spark: SparkSession, source: Source) -> DataFram
     counts and never multiplies the other side.
     """
     receipts, lines = read_tables(spark, source, "receipts", "receipt_lines")
-    headers = receipts.select("txn_id", F.lit(1).alias("n_headers"), F.col("revenue").alias("header_revenue"))
+    headers = receipts.selectExpr("txn_id", "1 AS n_headers", "revenue AS header_revenue")
     # One bit per line number, 64 to a word: most receipts shuffle a single row for all their lines.
     n_numbers = F.bit_count(F.bit_or(F.expr("shiftleft(1L, line_no & 63)")))
     contents = lines.groupBy("txn_id", F.shiftright("line_no", 6).alias("word")).agg(
@@ -79,8 +79,8 @@ def sales_join_audit(
     open_id = F.when(F.col("dropped").isNull(), F.col("txn_id")).alias("txn_id")
     sorted_lines = (
         dated(lines, period)
-        .join(products.select("product_id", mentions(keyword).alias("is_keyword")), "product_id", "left")
-        .join(stores.select("store_id", in_formats.alias("in_formats")), "store_id", "left")
+        .join(products.withColumn("is_keyword", mentions(keyword)), "product_id", "left")
+        .join(stores.withColumn("in_formats", in_formats), "store_id", "left")
         .withColumn("dropped", dropped)
         .groupBy("dropped", open_id)
         .agg(F.count("*").alias("n_lines"), total().alias("revenue"))
@@ -107,6 +107,42 @@ def sales_join_audit(
     )
 
 
+def missing_cost_margin(
+    spark: SparkSession, source: Source, *, period: Period = REPORT_PERIOD
+) -> DataFrame:
+    """Estimate per category and week the margin that reports miss because lines lack a cost.
+
+    Such lines add revenue but no margin. ``missing_margin`` values them at the margin rate of the
+    product's other lines in the period or, failing those, of its category's.
+    """
+    lines, products = read_tables(spark, source, "receipt_lines", "products")
+    has_cost = F.col("cost").isNotNull()
+
+    def margin_rate(*among: str) -> Column:
+        peers = Window.partitionBy(*among)
+        return share(F.sum("margin").over(peers), F.sum("costed_revenue").over(peers))
+
+    rate = F.coalesce(margin_rate("category_l2", "product_id"), margin_rate("category_l2"))
+    return (
+        dated(lines, period)
+        .groupBy("product_id", week_start())
+        .agg(
+            total_margin(line_margin()).alias("margin"),
+            total_or_zero(where=has_cost).alias("costed_revenue"),
+            total_or_zero(where=~has_cost).alias("uncosted_revenue"),
+        )
+        .join(products, "product_id")
+        .withColumn("rate", rate)
+        .groupBy("category_l2", "week_start")
+        .agg(
+            total_margin().alias("margin"),
+            total("costed_revenue").alias("costed_revenue"),
+            total("uncosted_revenue").alias("uncosted_revenue"),
+            F.sum(F.col("uncosted_revenue") * F.col("rate")).alias("missing_margin"),
+        )
+    )
+
+
 def late_arrival_report(spark: SparkSession, source: Source, *, due_days: int = 8) -> DataFrame:
     """Show how much of each store's weekly revenue arrives after the week's report has run.
 

@@ -40,8 +40,9 @@ def export_table(
     output: str | None = None,
     files: int | None = None,
 ) -> DataFrame:
-    """Replace ``output`` with a compact Parquet copy of one warehouse table."""
-    return write_report(read_table(spark, source, name), output_folder(spark, output, name), files)
+    """Replace ``output`` with a Parquet copy of a warehouse table, in ``files`` files if given."""
+    rows, folder = read_table(spark, source, name), output_folder(spark, output, name)
+    return write_table(rows, folder) if files is None else write_report(rows, folder, files)
 
 
 def receipt_validation(
@@ -113,7 +114,7 @@ def receipts_latest_upsert(
     source: Source,
     *,
     cutoffs: Sequence[date] = UPSERT_DAYS,
-    final: bool = True,
+    catch_up: bool = True,
     partitions: int = 256,
     ids_per_run: int = 1_000_000,
     output: str | None = None,
@@ -121,14 +122,14 @@ def receipts_latest_upsert(
     """Keep the current version of each receipt in a stored table, merging in load after load.
 
     The row loaded last wins as a whole, and rows without an id go to a quarantine table. Each
-    cutoff ends a load, by ``loaded_at``; with ``final`` the remaining rows form a last one. A load
+    cutoff ends a load, by ``loaded_at``; with ``catch_up`` all newer rows form a last one. A load
     rewrites only the partitions it touches, appears all at once, and is never applied twice. Set
     ``ids_per_run`` to about the number of receipts in a day.
     """
     receipts = read_table(spark, source, "receipts")
     current = current_receipts_table(partitions, ids_per_run)
     ledger = Ledger(spark, output_folder(spark, output, "receipts_latest_upsert"))
-    for load, in_load in pending_loads(ledger, cutoffs, final):
+    for load, in_load in pending_loads(ledger, [receipts], cutoffs, catch_up):
         ledger.apply(load, upsert_receipts, current, receipts.filter(in_load))
     return ledger.read(current)
 

@@ -96,3 +96,26 @@ SELECT store_id, week_start, count(*) AS n_rows, count(*) FILTER (is_late) AS n_
 FROM weeks
 GROUP BY ALL
 """
+
+MISSING_COST_MARGIN = """
+WITH lines AS (
+    SELECT *, revenue - cost AS line_margin, if(cost IS NULL, 0, coalesce(revenue, 0)) AS costed
+    FROM receipt_lines JOIN products USING (product_id)
+    WHERE txn_date BETWEEN DATE '2019-11-04' AND DATE '2019-12-08'
+), rated AS (
+    SELECT *, coalesce(revenue, 0) - costed AS uncosted,
+        CASE WHEN sum(costed) OVER product > 0
+                THEN sum(line_margin) OVER product / sum(costed) OVER product
+             WHEN sum(costed) OVER category > 0
+                THEN sum(line_margin) OVER category / sum(costed) OVER category END AS rate
+    FROM lines
+    WINDOW product AS (PARTITION BY product_id), category AS (PARTITION BY category_l2)
+)
+SELECT category_l2, date_trunc('week', txn_date)::DATE AS week_start,
+    sum(line_margin)::DECIMAL(31, 4) AS margin,
+    sum(costed)::DECIMAL(28, 2) AS costed_revenue,
+    sum(uncosted)::DECIMAL(28, 2) AS uncosted_revenue,
+    sum(uncosted * rate) AS missing_margin
+FROM rated
+GROUP BY ALL
+"""

@@ -33,8 +33,9 @@ def keyword_basket_attachment(
     """
     lines, products = read_tables(spark, source, "receipt_lines", "products")
     products = products.withColumn("is_keyword", mentions(keyword))
-    category = F.struct(F.lit(False).alias("overall"), "category_l2")
-    overall = F.struct(F.lit(True).alias("overall"), F.lit(None).cast("string").alias("category_l2"))
+    # Each basket counts for its categories and for one extra row, which gives the denominators.
+    category = F.expr("struct(false AS overall, category_l2)")
+    overall = F.expr("struct(true AS overall, string(NULL) AS category_l2)")
     counts = materialize(
         filled(dated(lines, period), "txn_id")
         .join(products, "product_id")

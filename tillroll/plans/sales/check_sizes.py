@@ -79,7 +79,10 @@ def avg_check_bootstrap(
     )
     observed = (
         cards.groupBy("store_format")
-        .agg(F.count("*").alias("n_cards"), ratio(F.sum("spend"), F.sum("checks")).alias("avg_check"))
+        .agg(
+            F.count("*").alias("n_cards"),
+            ratio(F.sum("spend"), F.sum("checks")).alias("avg_check"),
+        )
         .filter(F.col("n_cards") >= min_cards)
     )
     return observed.join(intervals, F.expr("store_format <=> resampled_format")).select(

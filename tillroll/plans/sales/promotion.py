@@ -1,17 +1,19 @@
 """What a push of the keyword's products brings: new buyers, and money."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import Period, week_start
-from tillroll.functions.money import line_margin, ratio
+from tillroll.functions.money import line_margin, ratio, share
 from tillroll.functions.retail import mentions
 from tillroll.operators.placement import lookup_table
 from tillroll.operators.selection import card_receipts, filled, keyword_products
-from tillroll.plans.defaults import REPORT_KEYWORD, REPORT_PERIOD
+from tillroll.plans.defaults import REPORT_FORMATS, REPORT_KEYWORD, REPORT_PERIOD
 from tillroll.plans.sales.weekly import SALES_TABLES
+from tillroll.sources.scratch import materialize
 from tillroll.sources.warehouse import Source, read_tables
 
 
@@ -56,15 +58,16 @@ def keyword_promotion_uplift(
     *,
     period: Period = REPORT_PERIOD,
     keyword: str = REPORT_KEYWORD,
+    formats: Sequence[str] = REPORT_FORMATS,
     baseline_days: int = 182,
     run_up_days: int = 14,
 ) -> DataFrame:
-    """Estimate per store format what the keyword's products gained in the period, and from whom.
+    """Estimate per promoted format what the keyword's products gained, net of what they displaced.
 
-    Without a promotion, each store is expected to sell per receipt what it sold per receipt in
-    the baseline. That cancels changes in footfall and in the mix of stores. The baseline ends
-    ``run_up_days`` before the period, since displays tend to go up early. Stores need receipts in
-    both spans.
+    Without the promotion, a store would have sold per receipt what it did in the baseline, times
+    the drift that stores of all other formats saw since. That cancels changes in footfall, prices
+    and season. The baseline ends ``run_up_days`` before the period, since displays tend to go up
+    early. Stores need receipts in both spans.
 
     For revenue and for margin, ``extra`` is what the keyword's products made beyond expectation,
     ``displaced`` what all other products fell short of it, and ``net`` the first minus the second.
@@ -72,41 +75,27 @@ def keyword_promotion_uplift(
     """
     lines, receipts, stores, products = read_tables(spark, source, *SALES_TABLES)
     baseline = Period.before(period.first - timedelta(days=run_up_days), baseline_days)
-    observed, during = baseline.holds() | period.holds(), period.holds().alias("during")
-
-    footfall = (
-        receipts.filter(observed)
-        .groupBy("store_id", during)
-        .agg(F.count_distinct("txn_id").alias("n"))
-        .groupBy("store_id")
-        .agg(
-            F.sum(F.when(F.col("during"), F.col("n"))).alias("n_receipts"),
-            F.sum(F.when(~F.col("during"), F.col("n"))).alias("n_baseline"),
-        )
-        .filter("n_receipts > 0 AND n_baseline > 0")
-    )
-    sales = (
-        lines.filter(observed)
-        .join(products.withColumn("is_keyword", mentions(keyword)), "product_id")
-        .groupBy("store_id", during, "is_keyword")
-        .agg(F.sum("revenue").alias("revenue"), F.sum(line_margin()).alias("margin"))
+    lines = lines.join(products.withColumn("is_keyword", mentions(keyword)), "product_id")
+    sales = materialize(
+        _sales_at_period_footfall(lines, receipts, baseline, period).join(stores, "store_id")
     )
-
-    def beyond_expected(amount: str, of_keyword: bool) -> Column:
-        weight = F.when(F.col("during"), 1.0).otherwise(-ratio("n_receipts", "n_baseline"))
-        gain = F.sum(F.when(F.col("is_keyword") == of_keyword, weight * F.col(amount)))
-        return F.coalesce(gain, F.lit(0.0))
+    promoted = F.coalesce(F.col("store_format").isin(list(formats)), F.lit(False))
 
     effects = {}
     for amount in ("revenue", "margin"):
-        extra, others = beyond_expected(amount, True), beyond_expected(amount, False)
-        effects |= {f"extra_{amount}": extra, f"displaced_{amount}": -others}
-        effects[f"net_{amount}"] = extra + others
+        actual, earlier = (F.when(F.col("during") == side, F.col(amount)) for side in (True, False))
+        (drift,) = sales.filter(~promoted).agg(share(F.sum(actual), F.sum(earlier))).first()
+        gain = F.coalesce(actual, -earlier * (drift or 1.0), F.lit(0.0))
+        extra = F.sum(F.when(F.col("is_keyword"), gain).otherwise(0.0))
+        effects |= {
+            f"extra_{amount}": extra,
+            f"displaced_{amount}": extra - F.sum(gain),
+            f"net_{amount}": F.sum(gain),
+        }
     return (
-        footfall.join(sales, "store_id", "left")
-        .groupBy("store_id", "n_receipts")
+        sales.filter(promoted)
+        .groupBy("store_format", "store_id", "n_receipts")
         .agg(*(effect.alias(name) for name, effect in effects.items()))
-        .join(stores, "store_id")
         .groupBy("store_format")
         .agg(
             F.count("*").alias("n_stores"),
@@ -114,3 +103,25 @@ def keyword_promotion_uplift(
             (F.stddev_samp("net_revenue") * F.sqrt(F.count("*"))).alias("net_revenue_error"),
         )
     )
+
+
+def _sales_at_period_footfall(
+    lines: DataFrame, receipts: DataFrame, baseline: Period, period: Period
+) -> DataFrame:
+    """Revenue and margin per store, span and ``is_keyword``, scaled to the period's receipts."""
+    footfall = (
+        receipts.filter(baseline.holds() | period.holds())
+        .select("store_id", "txn_id", period.holds().alias("during"))
+        .distinct()
+        .groupBy("store_id")
+        .agg(F.count_if("during").alias("n_receipts"), F.count_if(~F.col("during")).alias("n_base"))
+        .filter("n_receipts > 0 AND n_base > 0")
+    )
+    scale = F.when(F.col("during"), 1.0).otherwise(ratio("n_receipts", "n_base"))
+    return (
+        lines.filter(baseline.holds() | period.holds())
+        .groupBy("store_id", period.holds().alias("during"), "is_keyword")
+        .agg(F.sum("revenue").alias("revenue"), F.sum(line_margin()).alias("margin"))
+        .join(footfall, "store_id")
+        .withColumns({"revenue": scale * F.col("revenue"), "margin": scale * F.col("margin")})
+    )

@@ -98,7 +98,7 @@ def weekly_sales_late_refresh(
     source: Source,
     *,
     cutoffs: Sequence[date] = REFRESH_DAYS,
-    final: bool = True,
+    catch_up: bool = True,
     period: Period = REPORT_PERIOD,
     keyword: str = REPORT_KEYWORD,
     formats: Sequence[str] = REPORT_FORMATS,
@@ -106,16 +106,18 @@ def weekly_sales_late_refresh(
 ) -> DataFrame:
     """Merge late headers and lines into the stored weekly keyword report, load by load.
 
-    Each cutoff ends a load, by ``loaded_at``; with ``final`` the remaining rows form a last one.
-    Loads that the ledger in ``output`` already lists are skipped, so the job can be repeated or
+    Each cutoff ends a load, by ``loaded_at``; with ``catch_up`` all newer rows form a last one.
+    Loads that the ledger in ``output`` already covers are skipped, so the job can be repeated or
     restarted at any point. After all loads the report equals one run over all rows.
     """
     lines, receipts = read_tables(spark, source, "receipt_lines", "receipts")
     report = RunningReport.of(spark, source, period, keyword, formats)
-    ledger = Ledger(spark, output_folder(spark, output, "weekly_sales_late_refresh"))
-    for load, in_load in pending_loads(ledger, cutoffs, final):
+    folder = output_folder(spark, output, "weekly_sales_late_refresh")
+    ledger = Ledger(spark, folder, period=period, keyword=keyword, formats=sorted(formats))
+    for load, in_load in pending_loads(ledger, [lines, receipts], cutoffs, catch_up):
         new_lines = report.wanted_lines(lines.filter(in_load))
-        ledger.apply(load, report.absorb, new_lines, report.wanted_headers(receipts.filter(in_load)))
+        new_headers = report.wanted_headers(receipts.filter(in_load))
+        ledger.apply(load, report.absorb, new_lines, new_headers)
     return stored_report(ledger)
 
 

@@ -1,4 +1,4 @@
-"""The steps of the weekly report as tables of their own, for following a figure to its source."""
+"""The steps of the weekly report as tables of their own, to trace a figure to its source."""
 
 from collections.abc import Sequence
 
@@ -41,7 +41,8 @@ def report_stores(
     """List the stores of the report's formats, each with all that it sold in the period."""
     stores = stores_of_format(read_table(spark, source, "stores"), formats)
     sold = _line_totals(lines_in_period(spark, source, period=period), "store_id")
-    return stores.select("store_id", "store_format").join(sold, "store_id", "left").fillna(0, "n_lines")
+    described = stores.select("store_id", "store_format")
+    return described.join(sold, "store_id", "left").fillna(0, "n_lines")
 
 
 def report_products(
@@ -65,8 +66,8 @@ def keyword_coverage(
     keyword: str = REPORT_KEYWORD,
 ) -> DataFrame:
     """Show for each narrow category sold whether the keyword catches it, to spot odd spellings."""
-    lines = lines_in_period(spark, source, period=period)
-    sold = _line_totals(lines.join(read_table(spark, source, "products"), "product_id"), "category_l4")
+    lines, products = read_tables(spark, source, "receipt_lines", "products")
+    sold = _line_totals(dated(lines, period).join(products, "product_id"), "category_l4")
     return sold.withColumn("matches", mentions(keyword))
 
 
@@ -74,8 +75,8 @@ def sales_by_channel(
     spark: SparkSession, source: Source, *, period: Period = REPORT_PERIOD
 ) -> DataFrame:
     """Total the period's lines per channel; null stands for the formats outside the report."""
-    lines = lines_in_period(spark, source, period=period)
-    return _line_totals(lines.join(read_table(spark, source, "stores"), "store_id"), channel_label())
+    lines, stores = read_tables(spark, source, "receipt_lines", "stores")
+    return _line_totals(dated(lines, period).join(stores, "store_id"), channel_label())
 
 
 def sales_by_iso_week(
@@ -137,7 +138,8 @@ def keyword_report_lines(
     """List the lines that enter the report under its own names, with channel, week and margin."""
     lines, receipts, stores, products = read_tables(spark, source, *SALES_TABLES)
     stores, products = stores_of_format(stores, formats), keyword_products(products, keyword)
-    return as_report_lines(pair_with_headers(label_sales(lines, stores, products), receipts, period))
+    labelled = label_sales(lines, stores, products)
+    return as_report_lines(pair_with_headers(labelled, receipts, period))
 
 
 def _line_totals(lines: DataFrame, key: ColumnOrName) -> DataFrame:

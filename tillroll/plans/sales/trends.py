@@ -39,12 +39,13 @@ def sales_rollup(spark: SparkSession, source: Source) -> DataFrame:
     receipts = labelled.rollup(*ROLLUP_LEVELS).agg(
         depth, F.count_distinct("txn_id").alias("n_receipts")
     )
+    measures = ("revenue", "margin", "n_receipts", "n_products")
     no_sales = spark.range(1).selectExpr("0 AS depth", "id AS n_receipts", "id AS n_products")
     return (
         amounts.unionByName(receipts, allowMissingColumns=True)
         .unionByName(no_sales, allowMissingColumns=True)
         .groupBy("depth", *ROLLUP_LEVELS)
-        .agg(*(F.max(name).alias(name) for name in ("revenue", "margin", "n_receipts", "n_products")))
+        .agg(*(F.max(name).alias(name) for name in measures))
     )
 
 

@@ -9,7 +9,7 @@ from tillroll.functions.dates import Period, iso_week
 from tillroll.functions.money import to_cents, total
 from tillroll.operators.coverage import rows_of_covering
 from tillroll.operators.selection import dated, filled, stores_of_format
-from tillroll.operators.units import Units, number_units, series_of
+from tillroll.operators.units import Units, number_units
 from tillroll.plans.defaults import STUDY_AREA, STUDY_FORMAT, STUDY_PERIOD
 from tillroll.sources.warehouse import Source, read_table, read_tables
 
@@ -175,11 +175,10 @@ def _weekly_in_scope(spark: SparkSession, source: Source, scope: Scope) -> DataF
 
 
 def _weekly_series(weekly: DataFrame, period: Period, n_weeks: int) -> DataFrame:
-    """``weeks`` and ``series`` of the stores with ``n_weeks`` weeks; ``complete`` if none is null."""
+    """The stores with ``n_weeks`` weeks: ``weeks``, ``series``, ``complete`` if none is null."""
     calendar = period.iso_weeks()
-    entry = F.struct(
-        F.array_position(F.lit(calendar), F.col("week")), "week", to_cents("total_rto").alias("cents")
-    )
+    place = F.array_position(F.lit(calendar), F.col("week"))
+    entry = F.struct(place, "week", to_cents("total_rto").alias("cents"))
     entries = F.sort_array(F.collect_list(entry))
     series = (
         weekly.groupBy("store_id")

@@ -65,10 +65,11 @@ def store_shape_clusters(
     A shape is the weekly revenue divided by its mean, so size plays no part; stores without a
     positive total have none. ``distance`` is how far a shape is from its cluster's mean.
     """
+    shape = F.transform("series", lambda week: week / F.col("level"))
     shapes = (
         panel_series(spark, source, scope)
         .withColumn("level", vector_sum("series") / F.size("series"))
         .filter(F.col("level") > 0)
-        .select("store_id", F.transform("series", lambda week: week / F.col("level")).alias("vector"))
+        .select("store_id", shape.alias("vector"))
     )
     return k_means(shapes, "store_id", clusters, seed)

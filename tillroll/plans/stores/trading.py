@@ -101,9 +101,10 @@ def store_revenue_forecast(
     span = Period(
         Period.before(start, 7 * history_weeks).first, Period.starting(start, 7 * weeks_ahead).last
     )
+    week = F.floor(F.datediff("txn_date", F.lit(start)) / 7).cast("int")
     weekly = materialize(
         filled(dated(read_table(spark, source, "receipts"), span), "store_id")
-        .groupBy("store_id", F.floor(F.datediff("txn_date", F.lit(start)) / 7).cast("int").alias("week"))
+        .groupBy("store_id", week.alias("week"))
         .agg(total_or_zero().alias("revenue"), F.count("*").alias("n_receipts"))
     )
     history = _seasonally_adjusted(weekly.filter("week < 0"), steady_weeks)
@@ -132,7 +133,8 @@ def _seasonally_adjusted(past: DataFrame, steady_weeks: int) -> DataFrame:
         .filter(F.col("n_recent") == steady_weeks)
         .select("store_id", F.explode(F.sequence("first_week", F.lit(-1))).alias("week"))
         .join(past.join(seasons, "week"), ["store_id", "week"], "left")
-        .select("store_id", "week", F.coalesce(ratio("revenue", "season"), F.lit(0.0)).alias("value"))
+        .select("store_id", "week", ratio("revenue", "season").alias("value"))
+        .fillna(0, "value")
     )
 
 

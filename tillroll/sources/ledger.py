@@ -21,10 +21,10 @@ from tillroll.sources.scratch import materialize
 
 @dataclass(frozen=True)
 class Load:
-    """One delivery. The loads of one ``feed`` come in ascending ``number``."""
+    """One delivery. The loads of a ``feed`` come with ascending ``mark``, a number or a time."""
 
     feed: str
-    number: int = 0
+    mark: int | str = 0
 
 
 @dataclass(frozen=True)
@@ -37,23 +37,32 @@ class StoredTable:
 
 
 class Ledger:
-    """The tables of one job in one folder. One job may write to them at a time."""
+    """The tables of one job in one folder. One job may write to them at a time.
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    A writer names the ``settings`` that its results depend on. They are kept with the tables, so
+    that a later run with other settings is refused instead of adding unlike figures to them.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, **settings: object) -> None:
         self.spark = spark
         self.folder = folder
+        self._settings = {name: str(value) for name, value in settings.items()}
         self._open_newest_entry()
 
+    def has(self, load: Load) -> bool:
+        return load.feed in self.loads and load.mark <= self.loads[load.feed]
+
     def apply(self, load: Load, change: Callable[..., object], *arguments: object) -> bool:
         """Run ``change(ledger, *arguments)`` and publish all its writes together.
 
         Does nothing, and returns False, if the load has been applied before.
         """
-        if load.number <= self.loads.get(load.feed, -1):
+        if self.has(load):
             return False
         try:
             change(self, *arguments)
-            entry = {"loads": self.loads | {load.feed: load.number}, "tables": self._tables}
+            loads = self.loads | {load.feed: load.mark}
+            entry = {"settings": self._settings, "loads": loads, "tables": self._tables}
             self._entry(self._version + 1).publish_text(json.dumps(entry, indent=1))
         finally:
             self._open_newest_entry()
@@ -108,6 +117,19 @@ class Ledger:
             lambda stored, new: stored.join(new, list(key), "left_anti").unionByName(new),
         )
 
+    def unused_folders(self) -> list[str]:
+        """Folders that later loads have replaced or stopped loads left behind, for housekeeping."""
+        unused = []
+        for name, table in self._tables.items():
+            used = {folder for folders in table["partitions"].values() for folder in folders}
+            for write in self._subfolders(name):
+                unused += [folder for folder in self._subfolders(write) if folder not in used]
+        return [f"{self.folder}/{folder}" for folder in unused]
+
+    def _subfolders(self, folder: str) -> list[str]:
+        names = Location(self.spark, f"{self.folder}/{folder}").children()
+        return [f"{folder}/{name}" for name in names]
+
     def _entry(self, version: int) -> Location:
         return Location(self.spark, f"{self.folder}/ledger/{version:010d}.json")
 
@@ -115,7 +137,10 @@ class Ledger:
         names = Location(self.spark, f"{self.folder}/ledger").children()
         self._version = int(names[-1].removesuffix(".json")) if names else 0
         entry = json.loads(self._entry(self._version).read_text()) if names else {}
-        self.loads: dict[str, int] = entry.get("loads", {})
+        for name, value in entry.get("settings", {}).items():
+            if self._settings.setdefault(name, value) != value:
+                raise ValueError(f"the tables in {self.folder} were built with {name} {value}")
+        self.loads: dict[str, int | str] = entry.get("loads", {})
         self._tables: dict[str, dict] = entry.get("tables", {})
 
     def _partitions(self, table: StoredTable) -> dict[str, list[str]]:
@@ -136,8 +161,7 @@ class Ledger:
             .write.partitionBy("part")
             .parquet(f"{self.folder}/{folder}")
         )
-        names = Location(self.spark, f"{self.folder}/{folder}").children()
-        return {name.removeprefix("part="): f"{folder}/{name}" for name in names}
+        return {subfolder.rpartition("=")[2]: subfolder for subfolder in self._subfolders(folder)}
 
     def _read_folders(self, table: StoredTable, folders: Collection[str]) -> DataFrame:
         paths = [f"{self.folder}/{folder}" for folder in folders]

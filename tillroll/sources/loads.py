@@ -1,9 +1,10 @@
-"""Cuts a fact table into the loads in which it reached the warehouse."""
+"""Cuts fact tables into the loads in which they reached the warehouse."""
 
 from collections.abc import Iterator, Sequence
-from datetime import date
+from datetime import date, datetime, time, timedelta
+from functools import reduce
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.sources.ledger import Ledger, Load
@@ -12,23 +13,34 @@ FEED = "loaded_before"
 
 
 def pending_loads(
-    ledger: Ledger, cutoffs: Sequence[date], final: bool
+    ledger: Ledger, tables: Sequence[DataFrame], cutoffs: Sequence[date], catch_up: bool
 ) -> Iterator[tuple[Load, Column]]:
-    """The loads that the ledger lacks, each with the test for its rows.
+    """The loads that the ledger lacks, each with the test for its rows. Apply each in turn.
 
-    A load holds the rows loaded before its cutoff and not before the last cutoff applied, so a
-    nightly run passes just that night's date. With ``final``, a last load takes all the rest.
-    A load's number is its cutoff, written as YYYYMMDD.
+    A load holds the rows loaded before its cutoff that no earlier load took. With ``catch_up``, a
+    last load reaches to the newest row of ``tables``, and the next run carries on from there.
+    That relies on new rows having a later ``loaded_at`` than those that were already there.
     """
-    for cutoff in sorted({*cutoffs, date.max} if final else cutoffs):
-        load = Load(FEED, int(cutoff.strftime("%Y%m%d")))
-        applied = ledger.loads.get(FEED)
-        rows = F.lit(True) if cutoff == date.max else _loaded_before(cutoff)
-        if applied is None:
+    for day in sorted(cutoffs):
+        load, rows = _load_before(ledger, datetime.combine(day, time.min))
+        if not ledger.has(load):
             yield load, rows
-        elif applied < load.number:
-            yield load, rows & ~_loaded_before(date.fromisoformat(str(applied)))
+    if catch_up:
+        times = reduce(DataFrame.union, (table.select("loaded_at") for table in tables))
+        newest = times.filter(_not_yet_taken(ledger)).agg(F.max("loaded_at")).first()[0]
+        if newest is not None:
+            yield _load_before(ledger, newest + timedelta(microseconds=1))
 
 
-def _loaded_before(day: date) -> Column:
-    return F.col("loaded_at") < F.lit(day).cast("timestamp_ntz")
+def _load_before(ledger: Ledger, cutoff: datetime) -> tuple[Load, Column]:
+    mark = cutoff.isoformat(timespec="microseconds")
+    return Load(FEED, mark), _not_yet_taken(ledger) & (F.col("loaded_at") < _instant(mark))
+
+
+def _not_yet_taken(ledger: Ledger) -> Column:
+    mark = ledger.loads.get(FEED)
+    return F.lit(True) if mark is None else F.col("loaded_at") >= _instant(mark)
+
+
+def _instant(mark: str) -> Column:
+    return F.lit(mark).cast("timestamp_ntz")

@@ -21,7 +21,7 @@ from tillroll.plans.defaults import LOYALTY_FORMAT, LOYALTY_MONTHS, LOYALTY_YEAR
 from tillroll.sources.ledger import Ledger, StoredTable
 from tillroll.sources.scratch import output_folder
 from tillroll.sources.warehouse import Source, read_table, stream_table
-from tillroll.streaming.runner import PACE, Pace, run_stream
+from tillroll.streaming.runner import PACE, Pace, follow_rows
 
 SUMMARY_COLUMNS = (
     "card_no string, plant bigint, region_name string, revenue decimal(28,2), months int, "
@@ -73,8 +73,9 @@ def stream_loyal_customer_profile(
     stores = read_table(spark, source, "stores").withColumn("region_name", F.lit(""))
     receipts = stream_table(spark, source, "receipts", pace.files_per_batch)
     folder = output_folder(spark, output, "stream_loyal_customer_profile")
-    visits = card_visits(receipts, stores, period, store_format)
-    return run_stream(visits, folder, store, pace).read(profiles)
+    ledger = Ledger(spark, folder, period=period, months=months, store_format=store_format)
+    follow_rows(card_visits(receipts, stores, period, store_format), ledger, store, pace)
+    return ledger.read(profiles)
 
 
 def stream_shared_card_alerts(
@@ -95,7 +96,8 @@ def stream_shared_card_alerts(
     def store(ledger: Ledger, seen: DataFrame) -> None:
         counted = seen.groupBy(*seen.columns).agg(F.count("*").alias("n_receipts"))
         new_days = ledger.append(SIGHTINGS, counted).select("card_no", "day")
-        windows = revised_windows(_sightings_near(ledger, new_days, window_days), new_days, window_days)
+        sightings = _sightings_near(ledger, new_days, window_days)
+        windows = revised_windows(sightings, new_days, window_days)
         alerts = windows.filter(F.col("n_stores") >= min_stores)
         ledger.upsert(ALERTS, alerts, ["card_no", "window_end"])
 
@@ -104,7 +106,9 @@ def stream_shared_card_alerts(
         "card_no", "store_id", F.col("txn_date").alias("day")
     )
     folder = output_folder(spark, output, "stream_shared_card_alerts")
-    return run_stream(seen, folder, store, pace).read(ALERTS)
+    ledger = Ledger(spark, folder, window_days=window_days, min_stores=min_stores)
+    follow_rows(seen, ledger, store, pace)
+    return ledger.read(ALERTS)
 
 
 def revised_windows(sightings: DataFrame, new_days: DataFrame, window_days: int) -> DataFrame:

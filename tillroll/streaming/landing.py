@@ -8,7 +8,7 @@ from tillroll.plans.quality.receipts import DELIVERY_COLUMNS, QUARANTINE
 from tillroll.sources.ledger import Ledger, StoredTable
 from tillroll.sources.scratch import output_folder
 from tillroll.sources.warehouse import Source, stream_table
-from tillroll.streaming.runner import PACE, Pace, run_stream
+from tillroll.streaming.runner import PACE, Pace, follow_rows
 
 DELIVERIES = StoredTable(
     "deliveries", DELIVERY_COLUMNS, partition="coalesce(year(txn_date) * 100 + month(txn_date), 0)"
@@ -25,8 +25,9 @@ def stream_receipt_dedup(
     state, and only with the months that its own purchase dates fall into.
     """
     receipts = stream_table(spark, source, "receipts", pace.files_per_batch)
-    folder = output_folder(spark, output, "stream_receipt_dedup")
-    return run_stream(receipts, folder, _land, pace).read(DELIVERIES)
+    ledger = Ledger(spark, output_folder(spark, output, "stream_receipt_dedup"))
+    follow_rows(receipts, ledger, _land, pace)
+    return ledger.read(DELIVERIES)
 
 
 def _land(ledger: Ledger, batch: DataFrame) -> None:

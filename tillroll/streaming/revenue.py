@@ -14,7 +14,7 @@ from tillroll.plans.sales.refresh import RunningReport, stored_report
 from tillroll.sources.ledger import Ledger, StoredTable
 from tillroll.sources.scratch import output_folder
 from tillroll.sources.warehouse import Source, read_table, read_tables, stream_table
-from tillroll.streaming.runner import PACE, Pace, run_stream
+from tillroll.streaming.runner import PACE, Pace, follow_rows, follow_totals
 
 STORE_WEEKS = StoredTable(
     "store_weeks",
@@ -48,8 +48,9 @@ def stream_store_week_revenue(
         described = changed.join(read_table(spark, source, "stores"), "store_id", "left")
         ledger.upsert(STORE_WEEKS, described.drop("region_name"), ["store_id", "week_start"])
 
-    folder = output_folder(spark, output, "stream_store_week_revenue")
-    return run_stream(weeks, folder, store, pace, "update").read(STORE_WEEKS)
+    ledger = Ledger(spark, output_folder(spark, output, "stream_store_week_revenue"))
+    follow_totals(weeks, ledger, store, pace)
+    return ledger.read(STORE_WEEKS)
 
 
 def stream_pilot_daily_revenue(
@@ -76,8 +77,9 @@ def stream_pilot_daily_revenue(
     def store(ledger: Ledger, changed: DataFrame) -> None:
         ledger.upsert(PILOT_DAYS, changed, ["pilot_id", "txn_date"])
 
-    folder = output_folder(spark, output, "stream_pilot_daily_revenue")
-    return run_stream(days, folder, store, pace, "update").read(PILOT_DAYS)
+    ledger = Ledger(spark, output_folder(spark, output, "stream_pilot_daily_revenue"))
+    follow_totals(days, ledger, store, pace)
+    return ledger.read(PILOT_DAYS)
 
 
 def stream_weekly_category_sales(
@@ -103,6 +105,7 @@ def stream_weekly_category_sales(
         is_header = F.col("week").isNotNull()
         report.absorb(ledger, batch.filter(~is_header), batch.filter(is_header))
 
-    both = lines.unionByName(headers, allowMissingColumns=True)
     folder = output_folder(spark, output, "stream_weekly_category_sales")
-    return stored_report(run_stream(both, folder, store, pace))
+    ledger = Ledger(spark, folder, period=period, keyword=keyword, formats=sorted(formats))
+    follow_rows(lines.unionByName(headers, allowMissingColumns=True), ledger, store, pace)
+    return stored_report(ledger)

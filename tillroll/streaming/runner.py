@@ -1,12 +1,20 @@
 """Runs a stream into stored tables, exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.sources.ledger import Ledger, Load
 
+Store = Callable[[Ledger, DataFrame], object]
+
+# An aggregation writes a state file per partition and batch. Those here hold one row per store or
+# pilot and date, after summing in the reading tasks, so few partitions do on any cluster.
+STATE_PARTITIONS = 8
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -23,21 +31,23 @@ class Pace:
 PACE = Pace()
 
 
-def run_stream(
-    rows: DataFrame,
-    folder: str,
-    store: Callable[[Ledger, DataFrame], object],
-    pace: Pace,
-    output_mode: str = "append",
-) -> Ledger:
-    """Hand each micro-batch of ``rows`` to ``store(ledger, batch)``, and return the ledger.
+def follow_rows(rows: DataFrame, ledger: Ledger, store: Store, pace: Pace) -> None:
+    """Hand each micro-batch of a stream to ``store(ledger, batch)``, as one load.
 
-    The stream's checkpoint lies in ``folder`` with the tables, so a new run resumes where the
-    last one stopped. Spark may then replay the final batch; the ledger knows its number and
-    ignores it.
+    The stream's checkpoint lies in the ledger's folder, so a new run resumes where the last one
+    stopped. Spark may then replay the final batch; the ledger knows its number and ignores it.
     """
-    ledger = Ledger(rows.sparkSession, folder)
+    _wait_for(_start(rows, "append", ledger, store, pace))
+
 
+def follow_totals(totals: DataFrame, ledger: Ledger, store: Store, pace: Pace) -> None:
+    """Like ``follow_rows``, for a streaming aggregation: a batch is the totals that changed."""
+    with _shuffle_partitions(totals.sparkSession, STATE_PARTITIONS):
+        query = _start(totals, "update", ledger, store, pace)
+    _wait_for(query)
+
+
+def _start(rows: DataFrame, mode: str, ledger: Ledger, store: Store, pace: Pace) -> StreamingQuery:
     def take(batch: DataFrame, number: int) -> None:
         # Even a replayed batch has to be computed, for Spark to bring its own state up to date.
         batch.persist().count()
@@ -47,15 +57,29 @@ def run_stream(
             batch.unpersist()
 
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
-    query = (
-        rows.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", f"{folder}/checkpoint")
+    return (
+        rows.writeStream.outputMode(mode)
+        .option("checkpointLocation", f"{ledger.folder}/checkpoint")
         .trigger(**trigger)
         .foreachBatch(take)
         .start()
     )
+
+
+def _wait_for(query: StreamingQuery) -> None:
     try:
         query.awaitTermination()
     finally:
         query.stop()
-    return ledger
+
+
+@contextmanager
+def _shuffle_partitions(spark: SparkSession, n: int) -> Iterator[None]:
+    """A stream copies the session's settings when it starts, so they can be put back at once."""
+    setting = "spark.sql.shuffle.partitions"
+    earlier = spark.conf.get(setting)
+    spark.conf.set(setting, n)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, earlier)
