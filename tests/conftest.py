@@ -1,6 +1,7 @@
 """The Spark session and the warehouses that tests share."""
 
 import os
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -31,6 +32,19 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def run_side_by_side(request, spark):
+    """Runs, a few at a time, the jobs that the selected cases of a test are parametrized with."""
+
+    def run(test, folder: str) -> dict[object, Future]:
+        cases = [item for item in request.session.items if item.function is test]
+        jobs = [case.callspec.params["job"] for case in cases]
+        with ThreadPoolExecutor(4) as pool:
+            return {job: pool.submit(lambda one: one(spark, folder).toArrow(), job) for job in jobs}
+
+    return run
+
+
 @pytest.fixture
 def settings(spark):
     """Changes session settings for one test."""

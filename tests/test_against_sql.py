@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, assert_same_table, duck
 from tillroll import streaming
 from tillroll.plans import customers, experiments, pilots, quality, sales, stores
 from tillroll.plans.customers import sql as customers_sql
@@ -103,9 +103,16 @@ STATEMENTS = {
 CORE_JOBS = (sales.weekly_category_sales, customers.loyal_customer_profile, stores.store_week_pivot)
 
 
+@pytest.fixture(scope="module")
+def results(run_side_by_side, awkward):
+    return run_side_by_side(test_job_matches_sql_despite_nulls_repeats_and_hot_keys, awkward)
+
+
 @pytest.mark.parametrize("job", STATEMENTS)
-def test_job_matches_sql_despite_nulls_repeats_and_hot_keys(spark, awkward, job):
-    assert assert_matches_sql(job(spark, awkward), awkward, STATEMENTS[job]) > 0
+def test_job_matches_sql_despite_nulls_repeats_and_hot_keys(results, awkward, job):
+    found = results[job].result()
+    assert found.num_rows > 0
+    assert_same_table(found, duck(awkward).sql(STATEMENTS[job]).to_arrow_table())
 
 
 @pytest.mark.parametrize("job", CORE_JOBS)

@@ -13,7 +13,7 @@ from tillroll.operators.sales import count_headers, product_sales
 from tillroll.plans import customers, experiments, sales
 from tillroll.plans.customers.loyalty import loyal_profiles
 
-ROWS_FROM_NOTHING = {"sales_rollup": 1, "aa_false_positive_rate": 2}
+ROWS_FROM_NOTHING = {sales.sales_rollup: 1, experiments.aa_false_positive_rate: 2}
 
 
 def final_plan(result: DataFrame) -> str:
@@ -36,9 +36,14 @@ def hot_rows(spark):
     return spark.range(0, 60_000, 1, 8).withColumn("key", F.expr("IF(id % 3 = 0, 0, id)"))
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_job_copes_with_empty_tables(spark, empty, name):
-    assert len(JOBS[name](spark, empty).collect()) == ROWS_FROM_NOTHING.get(name, 0)
+@pytest.fixture(scope="module")
+def results(run_side_by_side, empty):
+    return run_side_by_side(test_job_copes_with_empty_tables, empty)
+
+
+@pytest.mark.parametrize("job", JOBS.values())
+def test_job_copes_with_empty_tables(results, job):
+    assert results[job].result().num_rows == ROWS_FROM_NOTHING.get(job, 0)
 
 
 def test_weekly_report_filters_and_prunes_in_the_scans(spark, small, settings):

@@ -1,5 +1,6 @@
 """Reading tables by name, writing results, and the ledger of stored tables."""
 
+from datetime import date
 from types import SimpleNamespace
 
 import pyarrow as pa
@@ -56,6 +57,18 @@ def test_a_large_report_is_not_forced_through_one_task(spark, tmp_path, monkeypa
         assert (stored.count(), len(list(tmp_path.glob("part-*")))) == (n_rows, expected)
 
 
+def test_a_folder_with_other_data_is_not_replaced(spark, warehouse):
+    folder = warehouse(stores=STORES)
+    with pytest.raises(FileExistsError, match="not part of an earlier result"):
+        sinks.write_report(spark.range(3), folder, files=1)
+    assert rows(read_table(spark, folder, "stores")) == STORES
+
+
+def test_rebuilding_empty_partitions_of_a_new_table_gives_an_empty_table(spark, tmp_path):
+    nothing = spark.createDataFrame([], "id bigint, day date")
+    assert rows(sinks.write_partitions(nothing, f"{tmp_path}/t", "day", [date(2020, 1, 1)])) == []
+
+
 def test_a_cluster_must_name_its_shared_folder():
     def session(master: str, **settings: str):
         context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)

@@ -1,5 +1,7 @@
 """Streams end with the same tables however their rows are batched, and survive a stop."""
 
+import os
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -50,4 +52,6 @@ def test_stream_resumes_after_stops_without_losing_or_doubling_rows(
     deliver("BETWEEN 60 AND 98")
     run_and_stop(after_publishing=False)
     deliver("= 99")
+    for backdated in folder.glob("*/part-2.parquet"):
+        os.utime(backdated, (0, 0))
     assert assert_matches_sql(run(), str(folder), STATEMENTS[job]) > 0

@@ -13,11 +13,14 @@ from tillroll.operators.placement import WORD_BYTES, join_side
 from tillroll.operators.units import Units
 from tillroll.sources.scratch import materialize
 
-SHORT_LIST = 48
+# Neighbours to try first: a few where a group is a tiny part of the units, more where it is not.
+SPARSE_LIST = 8
+CROWDED_LIST = 48
+SPARSE_RATIO = 50
 
 
 def match_nearest(
-    groups: DataFrame, units: Units, largest: int, short_list: int = SHORT_LIST
+    groups: DataFrame, units: Units, largest: int, short_list: int | None = None
 ) -> DataFrame:
     """Add ``controls`` to groups of at most ``largest`` ascending positions in ``members``.
 
@@ -30,7 +33,9 @@ def match_nearest(
     ``short_list`` neighbours, and only those that run out start over with the full number.
     """
     full_list = max(1, min(2 * largest - 1, units.count - 1))
-    if full_list <= short_list:
+    if short_list is None:
+        short_list = SPARSE_LIST if units.count >= SPARSE_RATIO * largest else CROWDED_LIST
+    if full_list <= 2 * short_list:
         return _match(groups, units, full_list)
     tried = materialize(_match(groups, units, short_list))
     ran_out = F.exists("controls", lambda control: control.isNull())

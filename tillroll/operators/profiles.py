@@ -47,7 +47,9 @@ def card_profiles(summaries: DataFrame) -> DataFrame:
     visits = sum(F.coalesce(name, F.lit(0)) for name in WEEKDAY_VISITS.values())
     by_weekday = F.array(*map(F.sum, WEEKDAY_VISITS.values()))
     busiest_weekday = F.array_position(by_weekday, F.array_max(by_weekday)).cast("int")
-    return summaries.groupBy(F.col("card_no").alias("zloyid")).agg(
+    # A card's summaries lie in different tasks, so combining them before the shuffle gains nothing.
+    by_card = summaries.repartition("card_no").groupBy(F.col("card_no").alias("zloyid"))
+    return by_card.agg(
         F.bit_count(F.bit_or("months")).alias("active_months"),
         total().alias("total_rto"),
         F.sum(visits).alias("total_traffic"),

@@ -55,7 +55,7 @@ def draw_groups(units: Units, design: Design, method: str, n_groups: int = 1) ->
         .select("*", F.lit(method).alias("method"), F.explode(iterations).alias("iteration"))
     )
     drawn = draw_positions(
-        spread(grid, "pool", "k", "iteration"),
+        spread(grid, "k", "iteration"),
         size=n_groups * F.col("k"),
         key=lot(design.seed, "method", "k", "iteration"),
     )

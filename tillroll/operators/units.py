@@ -60,8 +60,3 @@ def number_units(series: DataFrame, unit: str, by: Sequence[str] = ()) -> Units:
         F.min("position").alias("pool"), F.count("*").alias("pool_size")
     )
     return Units(keyed.join(lookup_table(pools), "_pool").drop("_pool"), count, tuple(by))
-
-
-def series_of(period: str, periods: Sequence, value: Column) -> Column:
-    """Aggregate: one value for each of ``periods``, in that order; null where it is missing."""
-    return F.array(*(F.max(F.when(F.col(period) == one, value)) for one in periods)).alias("series")

@@ -11,12 +11,12 @@ from tillroll.functions.dates import (
     month_start,
     shift_month,
 )
-from tillroll.functions.money import or_zero, ratio, to_cents, total
+from tillroll.functions.money import ratio, to_cents, total
 from tillroll.operators.coverage import rows_of_covering
 from tillroll.operators.frequency import count_visits, most_frequent, rank_values
 from tillroll.operators.profiles import card_profiles, summarise_visits
 from tillroll.operators.selection import card_receipts, stores_of_format
-from tillroll.operators.units import Units, number_units, series_of
+from tillroll.operators.units import Units, number_units
 from tillroll.plans.defaults import LOYALTY_FORMAT, LOYALTY_MONTHS, LOYALTY_YEAR
 from tillroll.sources.scratch import output_folder
 from tillroll.sources.sinks import write_partitions, write_report
@@ -162,14 +162,14 @@ def loyal_card_units(
     spark: SparkSession, source: Source, period: Period, store_format: str
 ) -> Units:
     """The cards used in every month of the period, each with its monthly spend in cents."""
-    months = list(dict.fromkeys(day.month for day in period.month_starts()))
+    months = dict.fromkeys(day.month for day in period.month_starts())
+    spend = (F.sum(F.when(F.col("month") == month, F.col("cents"))) for month in months)
     series = (
         loyalty_visits(spark, source, period=period, store_format=store_format)
-        .groupBy("card_no", "month")
-        .agg(to_cents(or_zero(total())).alias("cents"))
+        .withColumn("cents", F.coalesce(to_cents("revenue"), F.lit(0.0)))
         .groupBy("card_no")
-        .agg(F.count("*").alias("n_months"), series_of("month", months, F.col("cents")))
-        .filter(F.col("n_months") == len(months))
+        .agg(F.array(*spend).alias("series"))
+        .filter(F.forall("series", F.isnotnull))
     )
     return number_units(series, "card_no")
 

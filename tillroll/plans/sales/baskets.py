@@ -29,7 +29,8 @@ def keyword_basket_attachment(
     """Find the categories that go into a basket with the keyword's products more than usual.
 
     ``attach_rate`` is the share of keyword baskets that hold another product of the category;
-    ``lift`` divides it by the category's share of all baskets.
+    ``lift`` divides it by the category's share of all baskets. A basket is kept as its set of
+    broad categories, so even a giant one stays small.
     """
     lines, products = read_tables(spark, source, "receipt_lines", "products")
     products = products.withColumn("is_keyword", mentions(keyword))

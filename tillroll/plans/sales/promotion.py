@@ -32,6 +32,7 @@ def keyword_trial_and_repeat(
         .select("txn_id")
         .distinct()
     )
+    # The calendar bounds a card's set of days, however many receipts it has.
     buyers = (
         card_receipts(receipts)
         .join(keyword_receipts, "txn_id", "left_semi")

@@ -15,7 +15,7 @@ from tillroll.plans.defaults import REPORT_FORMATS, REPORT_KEYWORD, REPORT_PERIO
 from tillroll.plans.sales.weekly import REPORT_CELL
 from tillroll.sources.ledger import Ledger, StoredTable
 from tillroll.sources.loads import pending_loads
-from tillroll.sources.scratch import output_folder
+from tillroll.sources.scratch import materialize, output_folder
 from tillroll.sources.warehouse import Source, read_tables
 
 REFRESH_DAYS = (date(2019, 11, 25), date(2019, 12, 10))
@@ -82,7 +82,7 @@ class RunningReport:
             F.array("product_id").alias("products"),
             F.col("margin").alias("front_marginality"),
         )
-        ledger.merge(REPORT, additions, _add_cells)
+        ledger.merge(REPORT, materialize(additions), _add_cells)
 
 
 def stored_report(ledger: Ledger) -> DataFrame:

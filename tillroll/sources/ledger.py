@@ -98,12 +98,9 @@ class Ledger:
         """Replace the partitions that ``changes`` fall into by ``combine(stored, changes)``.
 
         Returns the new content of those partitions. The others are neither read nor written.
+        ``changes`` is read twice, so materialize it if it is costly.
         """
-        if self._partitions(table):
-            changes = materialize(changes)
-            touched = self.partitions_of(table, changes)
-        else:
-            touched = []
+        touched = self.partitions_of(table, changes) if self._partitions(table) else []
         written = self._write(table, combine(self.read(table, touched), changes))
         self._partitions(table).update({partition: [] for partition in touched})
         self._partitions(table).update({part: [folder] for part, folder in written.items()})
@@ -113,7 +110,7 @@ class Ledger:
         """Insert ``changes``, each in place of the stored row with the same non-null key."""
         return self.merge(
             table,
-            changes,
+            materialize(changes),
             lambda stored, new: stored.join(new, list(key), "left_anti").unionByName(new),
         )
 

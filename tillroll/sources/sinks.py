@@ -1,10 +1,14 @@
-"""Writers for finished results. Each returns the rows as they are stored."""
+"""Writers for finished results. Each returns the rows as they are stored.
+
+A result takes the place of the earlier one through Spark's overwrite mode. A folder that holds
+anything else is refused, so that a mistyped path cannot wipe out other data.
+"""
 
 import math
 from collections.abc import Iterable
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.sources.files import Location
@@ -15,6 +19,7 @@ ROWS_PER_FILE = 20_000_000
 
 def write_table(rows: DataFrame, folder: str, file_format: str = "parquet") -> DataFrame:
     """Replace the table in ``folder``; every task writes its own files."""
+    _check_replaceable(rows.sparkSession, folder, "part-")
     rows.write.mode("overwrite").format(file_format).save(folder)
     return rows.sparkSession.read.schema(rows.schema).format(file_format).load(folder)
 
@@ -43,6 +48,7 @@ def write_partitions(
     the files of all others stay as they are. Without it the table is replaced as a whole.
     """
     spark = rows.sparkSession
+    _check_replaceable(spark, folder, f"{column}=")
     if only is not None:
         only = set(only)
         rows = stage(rows.filter(F.col(column).isin(sorted(only))))
@@ -59,3 +65,9 @@ def write_partitions(
         .parquet(folder)
     )
     return spark.read.schema(rows.schema).parquet(folder).select(*rows.columns)
+
+
+def _check_replaceable(spark: SparkSession, folder: str, own_prefix: str) -> None:
+    for name in Location(spark, folder).children():
+        if not name.startswith(own_prefix):
+            raise FileExistsError(f"{folder} holds {name}, which is not part of an earlier result")

@@ -63,7 +63,8 @@ def stream_table(
 ) -> DataFrame:
     """A table as a stream: the files it has now, and then those that are added to it."""
     warehouse, schema = Warehouse.of(source), declared_schema(table)
-    reader = spark.readStream
+    # By default the file source would pass over a new file that is stamped over a week ago.
+    reader = spark.readStream.option("maxFileAge", "36500d")
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if warehouse.folder is None:
