@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from tillroll.cli import JOBS
 from tillroll.operators.coverage import rows_of_covering
 from tillroll.operators.placement import lookup_table
-from tillroll.operators.sales import count_headers, product_sales
-from tillroll.plans import customers, experiments, sales
+from tillroll.operators.sales import count_headers, weigh_by_headers
+from tillroll.plans import customers, experiments, quality, sales
 from tillroll.plans.customers.loyalty import loyal_profiles
 
 ROWS_FROM_NOTHING = {sales.sales_rollup: 1, experiments.aa_false_positive_rate: 2}
@@ -55,6 +55,12 @@ def test_weekly_report_filters_and_prunes_in_the_scans(spark, small, settings):
         assert "GreaterThanOrEqual(txn_date,2019-11-04)" in scan and "loaded_at" not in scan
 
 
+def test_join_audit_limits_the_scan_of_all_headers_by_id(spark, small, settings):
+    settings("spark.sql.maxMetadataStringLength", "2000")
+    plan = final_plan(quality.sales_join_audit(spark, small))
+    assert re.search(r"FileScan.*card_no.*PushedFilters.*LessThanOrEqual\(txn_id,\d+\)", plan)
+
+
 def test_profiles_take_one_scan_of_receipts_and_two_shuffles(spark, small):
     plan = final_plan(loyal_profiles(customers.loyalty_visits(spark, small), 12))
     assert len(re.findall(r"FileScan.*card_no", plan)) == 1
@@ -82,6 +88,6 @@ def test_a_hot_receipt_id_is_split_and_makes_no_product_of_rows(hot_rows, cluste
     facts = hot_rows.toDF("product_id", "txn_id").withColumns(
         {name: F.lit(1) for name in ("week", "store_id", "revenue", "margin")}
     )
-    result = product_sales(facts.drop("week"), count_headers(facts, "week"), "week")
+    result = weigh_by_headers(facts.drop("week"), count_headers(facts, "week"))
     assert "skew=true" in final_plan(result)
     assert result.agg(F.sum("revenue")).first()[0] == 20_000**2 + 40_000

@@ -43,8 +43,8 @@ REPORT = [("Offline", 1, "Snacks", 45, 190, 2, 65), ("Online", 2, "Snacks", 49,
 
 @pytest.fixture
 def shop(warehouse):
-    def build(receipts=RECEIPTS, lines=LINES):
-        return warehouse(receipts=receipts, receipt_lines=lines, stores=STORES, products=PRODUCTS)
+    def build(receipts=RECEIPTS, lines=LINES, stores=STORES):
+        return warehouse(receipts=receipts, receipt_lines=lines, stores=stores, products=PRODUCTS)
 
     return build
 
@@ -70,6 +70,11 @@ def test_a_line_counts_once_per_header_in_the_headers_week_and_its_own_store(spa
     ]
 
 
+def test_a_store_listed_twice_doubles_its_sums_but_not_its_products(spark, shop):
+    report = sales.weekly_sales_preview(spark, shop(stores=[*STORES, STORES[1]]))
+    assert rows(report) == [REPORT[0], ("Online", 2, "Snacks", 49, 40, 1, -10)]
+
+
 def test_rebuilding_weeks_replaces_them_even_by_nothing_and_keeps_the_rest(spark, shop, tmp_path):
     output = tmp_path / "history"
     sales.weekly_sales_history(spark, shop(), output=output)

@@ -2,7 +2,7 @@
 
 A line counts once for every header row of its receipt. Headers are therefore counted first and
 the count multiplies the line, so a receipt id that is repeated on both sides never makes a
-product of rows. Category texts are attached only after the lines have been summed.
+product of rows. Category texts are attached only after that join, to keep its shuffle narrow.
 """
 
 from collections.abc import Sequence
@@ -31,16 +31,10 @@ def sold_lines(lines: DataFrame, stores: DataFrame, products: DataFrame) -> Data
     )
 
 
-def product_sales(lines: DataFrame, headers: DataFrame, week: str) -> DataFrame:
-    """Revenue and margin of ``sold_lines`` per store, product and the counted headers' week."""
-    return (
-        lines.join(headers, "txn_id")
-        .groupBy("store_id", "product_id", week)
-        .agg(
-            total(F.col("revenue") * F.col("copies")).alias("revenue"),
-            total_margin(F.col("margin") * F.col("copies")).alias("margin"),
-        )
-    )
+def weigh_by_headers(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """Join ``sold_lines`` to counted headers, with revenue and margin taken ``copies`` times."""
+    amounts = {name: F.col(name) * F.col("copies") for name in ("revenue", "margin")}
+    return lines.join(headers, "txn_id").withColumns(amounts)
 
 
 def label_sales(sales: DataFrame, stores: DataFrame, products: DataFrame) -> DataFrame:
@@ -53,10 +47,10 @@ def label_sales(sales: DataFrame, stores: DataFrame, products: DataFrame) -> Dat
 
 
 def category_totals(labelled: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Revenue, distinct products and margin of labelled ``product_sales`` per report cell."""
+    """Revenue, distinct products and margin of labelled, weighed lines per report cell."""
     return labelled.groupBy(*key).agg(
         total().alias("total_rto"),
-        F.count("product_id").alias("total_traffic"),
+        F.count_distinct("product_id").alias("total_traffic"),
         total_margin().alias("front_marginality"),
     )
 

@@ -26,6 +26,16 @@ def card_receipts(receipts: DataFrame, period: Period | None = None) -> DataFram
     return dated(receipts, period).filter(has_card())
 
 
+def within_ids_of(rows: DataFrame, others: DataFrame) -> DataFrame:
+    """The rows whose receipt id lies in the range that ``others`` span.
+
+    This loses no join partner. Where ids rise with time, it spares reading the years of history
+    that no date filter could rule out. The two bounds are fetched, as only literals reach the scan.
+    """
+    lowest, highest = others.agg(F.min("txn_id"), F.max("txn_id")).first()
+    return rows.filter(F.col("txn_id").between(lowest, highest))
+
+
 def stores_of_format(
     stores: DataFrame, formats: Sequence[str], area: int | None = None
 ) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.dates import Period, week_start
 from tillroll.functions.money import line_margin, share, total, total_margin, total_or_zero
 from tillroll.functions.retail import has_card, mentions
-from tillroll.operators.selection import dated, filled
+from tillroll.operators.selection import dated, filled, within_ids_of
 from tillroll.plans.defaults import REPORT_FORMATS, REPORT_KEYWORD, REPORT_PERIOD
 from tillroll.plans.sales.weekly import SALES_TABLES
 from tillroll.sources.warehouse import Source, read_table, read_tables
@@ -86,7 +86,7 @@ def sales_join_audit(
         .agg(F.count("*").alias("n_lines"), total().alias("revenue"))
     )
     headers = (
-        filled(receipts, "txn_id")
+        within_ids_of(receipts, dated(lines, period))
         .groupBy("txn_id")
         .agg(
             F.count_if(period.holds()).alias("n_in_period"),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.dates import Period, iso_week
 from tillroll.functions.money import total, total_margin
-from tillroll.operators.sales import count_headers, label_sales, product_sales, sold_lines
+from tillroll.operators.sales import count_headers, label_sales, sold_lines, weigh_by_headers
 from tillroll.operators.selection import card_receipts, dated, keyword_products, stores_of_format
 from tillroll.plans.defaults import REPORT_FORMATS, REPORT_KEYWORD, REPORT_PERIOD
 from tillroll.plans.sales.weekly import REPORT_CELL
@@ -72,15 +72,14 @@ class RunningReport:
         earlier_lines = ledger.read(LINES)
         new_lines = ledger.append(LINES, lines)
         new_headers = ledger.append(HEADERS, count_headers(headers, "week"))
-        sales = product_sales(new_lines, ledger.read(HEADERS), "week").union(
-            product_sales(earlier_lines, new_headers, "week")
+        sales = weigh_by_headers(new_lines, ledger.read(HEADERS)).union(
+            weigh_by_headers(earlier_lines, new_headers)
         )
-        additions = label_sales(sales, self.stores, self.products).select(
-            *REPORT_CELL,
-            "week",
-            F.col("revenue").alias("total_rto"),
-            F.array("product_id").alias("products"),
-            F.col("margin").alias("front_marginality"),
+        cells = label_sales(sales, self.stores, self.products).groupBy(*REPORT_CELL, "week")
+        additions = cells.agg(
+            total().alias("total_rto"),
+            F.collect_set("product_id").alias("products"),
+            total_margin().alias("front_marginality"),
         )
         ledger.merge(REPORT, materialize(additions), _add_cells)
 

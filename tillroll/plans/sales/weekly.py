@@ -12,10 +12,16 @@ from tillroll.operators.sales import (
     category_totals,
     count_headers,
     label_sales,
-    product_sales,
     sold_lines,
+    weigh_by_headers,
+)
+from tillroll.operators.selection import (
+    card_receipts,
+    dated,
+    keyword_products,
+    stores_of_format,
+    within_ids_of,
 )
-from tillroll.operators.selection import card_receipts, dated, keyword_products, stores_of_format
 from tillroll.plans.defaults import REPORT_FORMATS, REPORT_KEYWORD, REPORT_PERIOD
 from tillroll.sources.scratch import output_folder
 from tillroll.sources.sinks import write_partitions, write_report, write_table
@@ -121,8 +127,9 @@ def weekly_sales_history(
     lines, receipts, stores, products = read_tables(spark, source, *SALES_TABLES)
     stores = stores_of_format(stores, formats)
     weeks = rebuild.whole_weeks() if rebuild else None
-    headers = count_headers(card_receipts(receipts, weeks), week_start())
-    sales = product_sales(sold_lines(dated(lines), stores, products), headers, "week_start")
+    receipts = card_receipts(receipts, weeks)
+    lines = sold_lines(dated(within_ids_of(lines, receipts) if weeks else lines), stores, products)
+    sales = weigh_by_headers(lines, count_headers(receipts, week_start()))
     return write_partitions(
         category_totals(label_sales(sales, stores, products), [*REPORT_CELL, "week_start"]),
         output_folder(spark, output, "weekly_sales_history"),
@@ -157,4 +164,4 @@ def _loyalty_sales(
     lines: DataFrame, receipts: DataFrame, stores: DataFrame, products: DataFrame, period: Period
 ) -> DataFrame:
     headers = count_headers(card_receipts(receipts, period), iso_week())
-    return product_sales(sold_lines(dated(lines, period), stores, products), headers, "week")
+    return weigh_by_headers(sold_lines(dated(lines, period), stores, products), headers)
