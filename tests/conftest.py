@@ -20,6 +20,8 @@ def spark(tmp_path_factory):
         [
             ("spark.driver.memory", "4g"),
             ("spark.python.sql.dataFrameDebugging.enabled", "false"),
+            # A join that comes down to a product of two tables then fails its test.
+            ("spark.sql.crossJoin.enabled", "false"),
             ("spark.sql.shuffle.partitions", "8"),
             ("spark.sql.warehouse.dir", str(scratch / "catalog")),
             ("spark.ui.enabled", "false"),

@@ -7,9 +7,10 @@ import numpy as np
 import pytest
 
 from tests.brute_force import store_series
-from tests.compare import duck, rows
+from tests.compare import assert_matches_sql, duck, rows
 from tests.warehouses import panel_tables, receipt
 from tillroll.plans import pilots
+from tillroll.plans.stores.sql import PANEL_STORES
 
 SIX_STORES = {1: [10], 2: [13], 3: [12], 4: [7], 5: [19], 6: [40]}
 
@@ -76,6 +77,26 @@ def test_p_value_agrees_with_all_possible_groups_and_counts_ties(spark, warehous
     ]
 
 
+def test_observed_statistic_compares_test_stores_with_the_rest_of_the_panel(spark, awkward):
+    statement = f"""
+        WITH changes AS (
+            SELECT pilot_id, (pilot_id, store_id) IN (FROM pilot_stores) AS is_test,
+                coalesce(sum(revenue) FILTER (txn_date BETWEEN start_date AND end_date), 0)
+                    / (end_date - start_date + 1)
+                - sum(revenue) FILTER (txn_date BETWEEN '2020-02-24' AND '2020-05-02') / 69
+                    AS change
+            FROM (FROM receipts WHERE store_id IN ({PANEL_STORES}))
+            JOIN pilots ON start_date <= end_date
+            GROUP BY pilot_id, store_id, start_date, end_date
+        )
+        SELECT pilot_id, count(*) FILTER (is_test) AS n_test,
+            avg(change) FILTER (is_test) - avg(change) FILTER (NOT is_test) AS observed
+        FROM changes GROUP BY pilot_id HAVING observed IS NOT NULL
+    """
+    found = pilots.pilot_randomization_test(spark, awkward, draws=10).drop("p_value")
+    assert assert_matches_sql(found, awkward, statement) > 0
+
+
 def test_synthetic_control_is_the_closest_mix(spark, awkward):
     panel = store_series(awkward)
     listed = duck(awkward).sql("SELECT pilot_id, list(store_id) FROM pilot_stores GROUP BY ALL")

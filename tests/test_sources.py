@@ -1,6 +1,7 @@
 """Reading tables by name, writing results, and the ledger of stored tables."""
 
-from datetime import date
+from datetime import date, datetime
+from decimal import Decimal
 from types import SimpleNamespace
 
 import pyarrow as pa
@@ -9,6 +10,7 @@ import pytest
 from tests.compare import rows
 from tests.warehouses import STORES, add_file, receipt
 from tillroll import Warehouse
+from tillroll.plans.quality import receipt_validation
 from tillroll.sources import sinks
 from tillroll.sources.ledger import Ledger, Load, StoredTable
 from tillroll.sources.schemas import SchemaError
@@ -43,6 +45,22 @@ def test_missing_and_mistyped_columns_are_named(spark, tmp_path):
         read_table(spark, tmp_path, "pilot_stores")
 
 
+def test_a_sites_own_column_names_and_types_are_accepted_except_by_validation(spark, tmp_path):
+    theirs = {
+        "receipt_no": pa.array([1], pa.int32()),
+        "txn_date": [datetime(2019, 12, 8, 23, 59)],
+        "store_id": [3],
+        "card_no": ["A"],
+        "revenue": [0.29],
+    }
+    add_file(tmp_path, "receipts", pa.table(theirs))
+    site = Warehouse(str(tmp_path), columns={"txn_id": "receipt_no"})
+    receipts = read_table(spark, site, "receipts")
+    assert rows(receipts) == [(1, date(2019, 12, 8), 3, "A", Decimal("0.29"))]
+    with pytest.raises(SchemaError, match="revenue is double.*loaded_at is missing"):
+        receipt_validation(spark, site)
+
+
 def test_unknown_and_absent_tables_are_named(spark, tmp_path):
     with pytest.raises(ValueError, match="unknown table 'shops'"):
         Warehouse(names={"shops": "site_shops"})

@@ -1,15 +1,18 @@
 """Streams end with the same tables however their rows are batched, and survive a stop."""
 
 import os
+import time
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.compare import assert_matches_sql, duck
+from tests.compare import assert_matches_sql, duck, rows
 from tests.test_against_sql import STATEMENTS
-from tests.warehouses import add_file
+from tests.warehouses import STORES, add_file, receipt
 from tillroll import streaming
 from tillroll.sources.files import Location
+from tillroll.sources.ledger import Ledger, Load
 from tillroll.streaming.runner import Pace
 
 FACTS = ("receipts", "receipt_lines")
@@ -55,3 +58,26 @@ def test_stream_resumes_after_stops_without_losing_or_doubling_rows(
     for backdated in folder.glob("*/part-2.parquet"):
         os.utime(backdated, (0, 0))
     assert assert_matches_sql(run(), str(folder), STATEMENTS[job]) > 0
+
+
+def test_a_running_stream_picks_up_new_files_until_it_is_stopped(spark, warehouse, tmp_path):
+    folder = warehouse(stores=STORES, receipts=[receipt(1, "2019-01-02", 3, "A", 5)])
+
+    def wait_for_batch(number: int) -> None:
+        deadline = time.monotonic() + 120
+        while not Ledger(spark, str(tmp_path)).has(Load("stream", number)):
+            assert time.monotonic() < deadline and not running.done()
+            time.sleep(0.2)
+
+    with ThreadPoolExecutor(1) as pool:
+        job, pace = streaming.stream_store_week_revenue, Pace(every="200 milliseconds")
+        running = pool.submit(job, spark, folder, pace=pace, output=tmp_path)
+        try:
+            wait_for_batch(0)
+            add_file(folder, "receipts", [receipt(2, "2019-01-01", 3, None, 7)])
+            wait_for_batch(1)
+        finally:
+            for query in spark.streams.active:
+                query.processAllAvailable()
+                query.stop()
+    assert rows(running.result().select("n_receipts", "total_rto")) == [(2, 12)]

@@ -65,7 +65,10 @@ def add_file(folder: Path | str, table: str, rows: list[tuple] | pa.Table) -> No
         rows = pa.table(columns, schema)
     directory = Path(folder) / f"{table}.parquet"
     directory.mkdir(exist_ok=True)
-    pq.write_table(rows, directory / f"part-{len(list(directory.iterdir()))}.parquet")
+    name = f"part-{len(list(directory.iterdir()))}.parquet"
+    # Spark ignores the file while its name begins with an underscore and it is being written.
+    pq.write_table(rows, directory / f"_{name}")
+    (directory / f"_{name}").rename(directory / name)
 
 
 def write_awkward_copy(source: str, folder: Path) -> str:

@@ -37,7 +37,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     options = parser.parse_args(argv)
     job = JOBS[options.job]
     try:
-        warehouse = Warehouse(options.folder, dict(options.table))
+        warehouse = Warehouse(options.folder, dict(options.table), dict(options.column))
         settings = job_settings(job, options)
     except ValueError as mistake:
         parser.error(str(mistake))
@@ -60,14 +60,15 @@ def build_parser() -> argparse.ArgumentParser:
             formatter_class=argparse.RawDescriptionHelpFormatter,
         )
         command.add_argument("--folder", help="folder of Parquet tables; default: use the catalog")
-        command.add_argument(
-            "--table",
-            nargs=2,
-            action="append",
-            default=[],
-            metavar=("TABLE", "NAME"),
-            help="read a table under another name; may be repeated",
-        )
+        for thing in ("table", "column"):
+            command.add_argument(
+                f"--{thing}",
+                nargs=2,
+                action="append",
+                default=[],
+                metavar=(thing.upper(), "NAME"),
+                help=f"read a {thing} under another name; may be repeated",
+            )
         command.add_argument("--output", help="folder for the job's result")
         command.add_argument("--show", type=int, default=20, help="rows to print; default: 20")
         for setting, (kind, default) in _keywords(job).items():

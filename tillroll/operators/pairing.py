@@ -33,9 +33,9 @@ def pair_off(units: Units, cell_size: int = CELL_SIZE) -> DataFrame:
 
 
 def _without(units: Units, twins: DataFrame) -> DataFrame:
-    rest = units.table.join(twins.hint("merge"), "position", "left_anti").drop("pool_size")
+    rest = materialize(units.table.join(twins.hint("merge"), "position", "left_anti"))
     sizes = lookup_table(rest.groupBy("pool").agg(F.count("*").alias("pool_size")))
-    return materialize(rest.join(sizes, "pool"))
+    return rest.drop("pool_size").join(sizes, "pool")
 
 
 def _equal_twins(units: Units) -> DataFrame:

@@ -59,28 +59,28 @@ def loyal_cards(
 
 
 def visit_counts(
-    spark: SparkSession, source: Source, *, period: Period = LOYALTY_YEAR, column: str = "weekday"
+    spark: SparkSession, source: Source, *, period: Period = LOYALTY_YEAR, by: str = "weekday"
 ) -> DataFrame:
-    """Count each card's visits per value of a column: weekday, month, plant or region_name."""
-    return count_visits(loyalty_visits(spark, source, period=period), "card_no", column)
+    """Count each card's visits by weekday, or by month, plant or region_name."""
+    return count_visits(loyalty_visits(spark, source, period=period), "card_no", by)
 
 
 def visit_ranking(
-    spark: SparkSession, source: Source, *, period: Period = LOYALTY_YEAR, column: str = "weekday"
+    spark: SparkSession, source: Source, *, period: Period = LOYALTY_YEAR, by: str = "weekday"
 ) -> DataFrame:
-    """Rank each card's values of a column by visits; ties go to the lowest value, null last."""
-    counts = visit_counts(spark, source, period=period, column=column)
-    return rank_values(counts, "card_no", column, "visit_cnt", "value_rank")
+    """Rank each card's weekdays, or other values, by visits; ties go to the lowest, null last."""
+    counts = visit_counts(spark, source, period=period, by=by)
+    return rank_values(counts, "card_no", by, "visit_cnt", "value_rank")
 
 
 def customer_favourite(
-    spark: SparkSession, source: Source, *, period: Period = LOYALTY_YEAR, column: str = "plant"
+    spark: SparkSession, source: Source, *, period: Period = LOYALTY_YEAR, by: str = "plant"
 ) -> DataFrame:
-    """Give each card's most visited value of a column, as ``most_freq_<column>``."""
+    """Give each card's most visited store, or other value, as ``most_freq_<by>``."""
     return (
-        visit_counts(spark, source, period=period, column=column)
+        visit_counts(spark, source, period=period, by=by)
         .groupBy(F.col("card_no").alias("zloyid"))
-        .agg(most_frequent(column, "visit_cnt").alias(f"most_freq_{column}"))
+        .agg(most_frequent(by, "visit_cnt").alias(f"most_freq_{by}"))
     )
 
 
@@ -107,7 +107,7 @@ def customer_features(
     """Join the loyal cards' metrics with their favourite value of any choice of columns."""
     features = customer_metrics(spark, source, period=period, months=months)
     for column in favourites:
-        favourite = customer_favourite(spark, source, period=period, column=column)
+        favourite = customer_favourite(spark, source, period=period, by=column)
         features = features.join(favourite, "zloyid")
     return features
 

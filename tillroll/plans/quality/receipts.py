@@ -13,7 +13,7 @@ from tillroll.sources.ledger import Ledger, StoredTable
 from tillroll.sources.loads import pending_loads
 from tillroll.sources.scratch import output_folder, stage
 from tillroll.sources.sinks import write_report, write_table
-from tillroll.sources.warehouse import Source, read_table, read_tables
+from tillroll.sources.warehouse import Source, read_table
 
 UPSERT_DAYS = (date(2019, 7, 1), date(2020, 1, 1))
 
@@ -29,7 +29,7 @@ PRECEDENCE = ("loaded_at", "revenue", "card_no", "txn_date", "store_id")
 
 def scan_table(spark: SparkSession, source: Source, *, name: str = "receipts") -> DataFrame:
     """Read one warehouse table by name, after checking it against its declared layout."""
-    return read_table(spark, source, name)
+    return read_table(spark, source, name, strict=True)
 
 
 def export_table(
@@ -50,10 +50,11 @@ def receipt_validation(
 ) -> DataFrame:
     """Split raw receipts into clean and quarantined rows, and count each status per load day.
 
-    The tables ``clean`` and ``quarantine`` under ``output`` are replaced; see
-    ``with_status`` for the rules. Every row ends up in exactly one of them.
+    The table must have exactly the declared types. Each of its rows then goes to one of the tables
+    ``clean`` and ``quarantine``, which replace those in ``output``; ``with_status`` has the rules.
     """
-    checked = with_status(*read_tables(spark, source, "receipts", "stores"))
+    receipts = read_table(spark, source, "receipts", strict=True)
+    checked = with_status(receipts, read_table(spark, source, "stores"))
     folder = output_folder(spark, output, "receipt_validation")
     clean = write_table(checked.filter("status = 'clean'").drop("status"), f"{folder}/clean")
     quarantine = write_table(checked.filter("status != 'clean'"), f"{folder}/quarantine")

@@ -1,15 +1,19 @@
 """The declared layout of the warehouse tables."""
 
+from pyspark.sql import DataFrame
 from pyspark.sql.types import (
     DataType,
     DateType,
     DecimalType,
     IntegerType,
+    IntegralType,
     LongType,
+    NumericType,
     StringType,
     StructField,
     StructType,
     TimestampNTZType,
+    TimestampType,
 )
 
 
@@ -53,6 +57,15 @@ SCHEMAS = {
     "pilot_stores": _layout(pilot_id=LongType(), store_id=LongType()),
 }
 
+OPTIONAL_COLUMNS = ("loaded_at", "line_no", "title")
+
+RELATED_TYPES = {
+    LongType: IntegralType,
+    IntegerType: IntegralType,
+    DecimalType: NumericType,
+    DateType: (TimestampType, TimestampNTZType),
+}
+
 
 def declared_schema(table: str) -> StructType:
     if table not in SCHEMAS:
@@ -60,15 +73,30 @@ def declared_schema(table: str) -> StructType:
     return SCHEMAS[table]
 
 
-def check_schema(table: str, found: StructType) -> None:
-    """Raise a ``SchemaError`` that names every missing or mistyped column. Extras are fine."""
-    types = {field.name.lower(): field.dataType for field in found}
-    faults = []
+def conform(rows: DataFrame, table: str, strict: bool = False) -> DataFrame:
+    """The declared columns with their declared types, or a ``SchemaError`` naming every fault.
+
+    Unless ``strict``, a number or a date may be stored as a related type, and the columns that
+    only some jobs use may be absent. Further columns are always dropped.
+    """
+    types = {field.name.lower(): field.dataType for field in rows.schema}
+    columns, faults = [], []
     for field in declared_schema(table):
-        if field.name not in types:
-            faults.append(f"column {field.name} is missing")
-        elif types[field.name] != field.dataType:
-            stored, declared = types[field.name].simpleString(), field.dataType.simpleString()
-            faults.append(f"column {field.name} is {stored}, not {declared}")
+        stored, declared = types.get(field.name), field.dataType.simpleString()
+        if stored is None:
+            if strict or field.name not in OPTIONAL_COLUMNS:
+                faults.append(f"column {field.name} is missing")
+        elif _stands_for(stored, field.dataType, strict):
+            columns.append(f"CAST({field.name} AS {declared}) AS {field.name}")
+        else:
+            faults.append(f"column {field.name} is {stored.simpleString()}, not {declared}")
     if faults:
         raise SchemaError(f"table {table}: {'; '.join(faults)}")
+    return rows.selectExpr(*columns)
+
+
+def _stands_for(stored: DataType, declared: DataType, strict: bool) -> bool:
+    # Whether a stored time is read with a zone depends on the session, so either will always do.
+    if stored == declared or (stored, declared) == (TimestampType(), TimestampNTZType()):
+        return True
+    return not strict and isinstance(stored, RELATED_TYPES.get(type(declared), ()))

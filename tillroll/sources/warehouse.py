@@ -8,22 +8,25 @@ from dataclasses import dataclass, field
 from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tillroll.sources.files import Location
-from tillroll.sources.schemas import check_schema, declared_schema
+from tillroll.sources.schemas import conform, declared_schema
 
 
 @dataclass(frozen=True)
 class Warehouse:
-    """Where the tables are.
+    """Where the tables are, and what they are called there.
 
     With a ``folder``, table ``name`` is the Parquet file or directory ``<folder>/<name>.parquet``.
-    Without one it is the catalog table ``name``. ``names`` gives the tables that go by another
-    name at your site, for example ``{"receipts": "sales.till_headers"}``.
+    Without one it is the catalog table ``name``. ``names`` and ``columns`` give the tables and
+    columns that go by another name at your site, such as ``{"receipts": "sales.till_headers"}``
+    and ``{"txn_id": "receipt_no"}``.
     """
 
     folder: str | None = None
     names: Mapping[str, str] = field(default_factory=dict)
+    columns: Mapping[str, str] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         for table in self.names:
@@ -39,19 +42,22 @@ class Warehouse:
     def path(self, table: str) -> str:
         return f"{self.folder}/{self.name(table)}.parquet"
 
+    def in_our_terms(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumnsRenamed({theirs: ours for ours, theirs in self.columns.items()})
+
 
 Source = Warehouse | str | os.PathLike
 
 
-def read_table(spark: SparkSession, source: Source, table: str) -> DataFrame:
-    """The declared columns of a table. Raises ``SchemaError`` if one is missing or mistyped."""
-    warehouse, schema = Warehouse.of(source), declared_schema(table)
+def read_table(spark: SparkSession, source: Source, table: str, strict: bool = False) -> DataFrame:
+    """A table in its declared layout. Raises ``SchemaError`` if it does not ``conform``."""
+    warehouse = Warehouse.of(source)
     if warehouse.folder is None:
         rows = spark.table(warehouse.name(table))
-        check_schema(table, rows.schema)
     else:
-        rows = spark.read.schema(schema).parquet(_checked_path(spark, warehouse, table))
-    return rows.select(*schema.names)
+        path = warehouse.path(table)
+        rows = spark.read.schema(_stored_schema(spark, table, path)).parquet(path)
+    return conform(warehouse.in_our_terms(rows), table, strict)
 
 
 def read_tables(spark: SparkSession, source: Source, *tables: str) -> list[DataFrame]:
@@ -61,35 +67,33 @@ def read_tables(spark: SparkSession, source: Source, *tables: str) -> list[DataF
 def stream_table(
     spark: SparkSession, source: Source, table: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """A table as a stream: the files it has now, and then those that are added to it."""
-    warehouse, schema = Warehouse.of(source), declared_schema(table)
+    """A table as a stream in its declared layout: its present files, then those that are added."""
+    warehouse = Warehouse.of(source)
     # By default the file source would pass over a new file that is stamped over a week ago.
     reader = spark.readStream.option("maxFileAge", "36500d")
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if warehouse.folder is None:
         rows = reader.table(warehouse.name(table))
-        check_schema(table, rows.schema)
     else:
-        path = _checked_path(spark, warehouse, table)
+        path = warehouse.path(table)
+        reader = reader.schema(_stored_schema(spark, table, path))
         if Location(spark, path).is_file():
             # The file source takes a folder or a pattern, so name the one file by a pattern.
             folder, name = path.rsplit("/", 1)
             path = f"{folder}/{{{name}}}"
-        rows = reader.schema(schema).parquet(path)
-    return rows.select(*schema.names)
+        rows = reader.parquet(path)
+    return conform(warehouse.in_our_terms(rows), table)
 
 
-def _checked_path(spark: SparkSession, warehouse: Warehouse, table: str) -> str:
-    path = warehouse.path(table)
+def _stored_schema(spark: SparkSession, table: str, path: str) -> StructType:
     location = Location(spark, path)
     if not location.exists():
         raise FileNotFoundError(f"table {table}: {path} does not exist")
-    _check_footer(spark, table, path, location.modified_at())
-    return path
+    return _read_footer(spark, path, location.modified_at())
 
 
 @lru_cache(maxsize=256)
-def _check_footer(spark: SparkSession, table: str, path: str, modified_at: int) -> None:
-    """Parquet would fill a missing column with nulls, so look once per state of the table."""
-    check_schema(table, spark.read.parquet(path).schema)
+def _read_footer(spark: SparkSession, path: str, modified_at: int) -> StructType:
+    """This takes a Spark job, so it is done again only when the table has changed."""
+    return spark.read.parquet(path).schema
