@@ -117,6 +117,13 @@ def test_neighbours_are_exact_with_ties_copies_and_an_outlier(spark, monkeypatch
     assert rows(found.drop("squares")) == [(unit, truth.neighbours(unit, depth)) for unit in series]
 
 
+def test_neighbours_are_exact_for_huge_series_that_differ_by_cents(spark):
+    series = {unit: [10**12 + v for v in values] for unit, values in crowded_series(90).items()}
+    truth = Series(series)
+    found = nearest_lists(as_units(spark, series), 3).drop("squares")
+    assert rows(found) == [(unit, truth.neighbours(unit, 3)) for unit in series]
+
+
 def test_neighbours_stay_within_their_pool(spark):
     series = crowded_series(200)
 
@@ -246,3 +253,18 @@ def test_closest_mix_looks_beyond_its_first_shortlist(spark):
     found = np.array(rows(closest_mix(donors, shortlist=2))).reshape(2, len(series), 4)
     np.testing.assert_allclose(found[:, :, 2] @ series, [[5, 5], [8, 7]], atol=1e-6)
     np.testing.assert_allclose(found[:, 0, 3], [50**0.5, 0], atol=1e-6)
+
+
+def test_a_giant_donor_does_not_make_a_mix_worse(spark):
+    random = np.random.default_rng(7)
+    series, targets = random.lognormal(10, 0.6, (80, 12, 10)), random.lognormal(10, 0.5, (80, 10))
+    series[:, 0] *= 1e8
+    donors = spark.createDataFrame(
+        [(p, d, series[p, d].tolist(), targets[p].tolist()) for p, d in np.ndindex(80, 12)],
+        "problem bigint, donor bigint, series array<double>, target array<double>",
+    )
+    with_giant, without = (
+        np.array(rows(closest_mix(offered).select("problem", "error").distinct()))[:, 1]
+        for offered in (donors, donors.filter("donor > 0"))
+    )
+    assert all(with_giant <= without + 1e-4 * np.linalg.norm(targets, axis=1))

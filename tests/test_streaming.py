@@ -3,6 +3,7 @@
 import os
 import time
 from concurrent.futures import ThreadPoolExecutor
+from datetime import date
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -81,3 +82,13 @@ def test_a_running_stream_picks_up_new_files_until_it_is_stopped(spark, warehous
                 query.processAllAvailable()
                 query.stop()
     assert rows(running.result().select("n_receipts", "total_rto")) == [(2, 12)]
+
+
+def test_a_late_receipt_raises_an_alert_in_the_next_month(spark, warehouse, tmp_path):
+    visits = {"2019-01-26": 1, "2019-01-27": 2, "2019-02-01": 3, "2019-02-02": 3}
+    folder = warehouse(receipts=[receipt(1, *visit, "A", 1) for visit in visits.items()])
+    assert rows(streaming.stream_shared_card_alerts(spark, folder, output=tmp_path)) == []
+
+    add_file(folder, "receipts", [receipt(2, "2019-01-28", 4, "A", 1)] * 2)
+    alerts = streaming.stream_shared_card_alerts(spark, folder, output=tmp_path)
+    assert rows(alerts) == [("A", date(2019, 2, 1), 4, 5)]

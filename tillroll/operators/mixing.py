@@ -5,6 +5,9 @@ problem on a shortlist, Spark scores all donors against the error that is left,
 promising ones join the next shortlist, until it is proven that none could help any more.
 """
 
+import logging
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -16,6 +19,8 @@ from tillroll.operators.frequency import top_rows
 from tillroll.operators.placement import lookup_table, spread
 from tillroll.sources.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 SHORTLIST = 512
 TOLERANCE = 1e-4
 MAX_STEPS = 1000
@@ -40,24 +45,38 @@ def closest_mix(donors: DataFrame, shortlist: int = SHORTLIST) -> DataFrame:
         )
     )
     scored = offsets.withColumns({"weight": F.lit(0.0), "pull": norm("offset")})
-    for _ in range(MAX_STEPS):
-        in_mix = F.col("weight") > 0
-        newcomers = top_rows(scored.filter(~in_mix), ["problem"], ["pull", "donor"], shortlist, "n")
-        shortlists = scored.filter(in_mix).unionByName(newcomers.drop("n")).select(*offsets.columns)
-        mixes = spread(shortlists, "problem").groupBy("problem").applyInArrow(_mix, _MIX)
-        weight = F.try_element_at(F.map_from_arrays("chosen", "weights"), "donor")
-        pull = F.try_divide(dot("offset", "miss"), norm("miss"))
-        scored = offsets.join(lookup_table(mixes), "problem").select(
-            *offsets.columns,
-            F.coalesce(weight, F.lit(0.0)).alias("weight"),
-            F.coalesce(pull, F.lit(0.0)).alias("pull"),
-            norm("miss").alias("error"),
-        )
+    earlier_error = math.inf
+    while True:
+        scored = _score(offsets, _solve_shortlists(scored, shortlist))
         # No mix can be closer than the donor that lies least far out in the direction of the miss.
         room = F.col("error") - F.greatest("pull", F.lit(0.0))
-        if scored.filter(room > F.col("tolerance")).isEmpty():
-            return scored.select("problem", "donor", "weight", "error")
-    raise RuntimeError(f"the mixes did not settle in {MAX_STEPS} passes")
+        unproven, error = scored.agg(F.bool_or(room > F.col("tolerance")), F.sum("error")).first()
+        if not unproven or error >= earlier_error:
+            break
+        earlier_error = error
+    if unproven:
+        log.warning("rounding keeps some mixes from improving before they are proven the best")
+    return scored.select("problem", "donor", "weight", "error")
+
+
+def _solve_shortlists(scored: DataFrame, shortlist: int) -> DataFrame:
+    """Each problem's best mix of its present donors and the others with the least ``pull``."""
+    in_mix = F.col("weight") > 0
+    newcomers = top_rows(scored.filter(~in_mix), ["problem"], ["pull", "donor"], shortlist, "n")
+    chosen = scored.filter(in_mix).unionByName(newcomers.drop("n"))
+    return spread(chosen, "problem").groupBy("problem").applyInArrow(_mix, _MIX)
+
+
+def _score(offsets: DataFrame, mixes: DataFrame) -> DataFrame:
+    """Add the mix's ``error``, and each donor's ``weight`` and ``pull`` in that direction."""
+    weight = F.try_element_at(F.map_from_arrays("chosen", "weights"), "donor")
+    pull = F.try_divide(dot("offset", "miss"), norm("miss"))
+    return offsets.join(lookup_table(mixes), "problem").select(
+        *offsets.columns,
+        F.coalesce(weight, F.lit(0.0)).alias("weight"),
+        F.coalesce(pull, F.lit(0.0)).alias("pull"),
+        norm("miss").alias("error"),
+    )
 
 
 def _mix(shortlist: pa.Table) -> pa.Table:
@@ -79,10 +98,11 @@ def _nearest_to_origin(points: np.ndarray, tolerance: float) -> tuple[np.ndarray
     chosen, weights = np.array([np.argmin(squared_lengths(points))]), np.ones(1)
     for _ in range(MAX_STEPS):
         miss = weights @ points[chosen]
-        error, best = np.linalg.norm(miss), np.argmin(points @ miss)
-        if error <= tolerance or error - points[best] @ miss / error <= tolerance:
+        error, pulls = np.linalg.norm(miss), points @ miss
+        pulls[chosen] = np.inf
+        if error <= tolerance or error - pulls.min() / error <= tolerance:
             break
-        chosen, weights = np.append(chosen, best), np.append(weights, 0.0)
+        chosen, weights = np.append(chosen, pulls.argmin()), np.append(weights, 0.0)
         while (free := _free_weights(points[chosen])).min() < 0:
             # Move towards the unconstrained weights until one reaches zero, and drop that point.
             steps = np.where(free < 0, weights / np.where(free < 0, weights - free, 1), np.inf)

@@ -42,6 +42,8 @@ def nearest_lists(
     ``reach`` 1 the lists are exact. A smaller one skips the cells beyond that share of a unit's
     search radius, so that a listed distance is at most ``1 / reach`` times the true one.
     """
+    if depth < 1 or not 0 < reach <= 1:
+        raise ValueError("a search needs at least one neighbour and a reach above 0, up to 1")
     points = units.table.select("pool", "pool_size", "position", "series")
     if units.count <= cell_size:
         return _search_whole_pools(points, units.count, depth)
@@ -108,6 +110,7 @@ def _search_whole_pools(points: DataFrame, count: int, depth: int) -> DataFrame:
 def _search_cells(
     points: DataFrame, count: int, depth: int, of: DataFrame | None, reach: float, cell_size: int
 ) -> DataFrame:
+    """Search the home cell, then the cells within the squared distance ``limit`` found there."""
     # Ties go to the lowest position, so later copies of a series are nobody's neighbour.
     candidates = top_rows(points, ["pool", "series"], ["position"], depth + 1, "copy")
     cells = plan_cells(candidates, count, cell_size)

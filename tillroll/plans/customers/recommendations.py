@@ -32,36 +32,10 @@ def product_recommendations(
     bought = stage(_purchases(lines, card_receipts(receipts, period)))
     catalogue = materialize(_rank_in_aisles(products, bought))
     aisles = catalogue.groupBy("aisle").agg(F.sum("demand").alias("demand"))
-    demand_by_aisle = aisles.agg(F.map_from_entries(F.collect_list(F.struct("aisle", "demand"))))
     catalogue = join_side(catalogue, size_in_bytes(catalogue))
-
-    ranks = F.collect_list("rank")
-    unbought = F.slice(F.array_except(F.sequence(F.lit(1), F.size(ranks) + top), ranks), 1, top)
-    history = F.struct(F.size(ranks).alias("n_bought"), unbought.alias("unbought"))
-    cards = (
-        bought.join(catalogue, "product_id")
-        .repartition("card_no")
-        .groupBy("card_no", "aisle")
-        .agg(history.alias("history"))
-        .groupBy("card_no")
-        .agg(
-            F.sum("history.n_bought").alias("n_bought"),
-            F.map_from_entries(F.collect_list(F.struct("aisle", "history"))).alias("histories"),
-        )
-        .filter(F.col("n_bought") >= min_products)
-    )
-
-    own = F.try_element_at("histories", "aisle")
-    prior = prior_products / aisles.agg(F.sum("demand")).scalar()
+    cards = _histories(bought.join(catalogue, "product_id"), top)
     candidates = (
-        cards.withColumn("aisles", demand_by_aisle.scalar())
-        .select("card_no", "histories", F.explode("aisles").alias("aisle", "aisle_demand"))
-        .select(
-            "card_no",
-            "aisle",
-            (F.coalesce(own["n_bought"], F.lit(0)) / F.col("aisle_demand") + prior).alias("taste"),
-            F.coalesce(own["unbought"], F.sequence(F.lit(1), F.lit(top))).alias("unbought"),
-        )
+        _tastes(cards.filter(F.col("n_bought") >= min_products), aisles, prior_products, top)
         .withColumn("rank", F.explode("unbought"))
         .join(catalogue, ["aisle", "rank"])
         .select("card_no", "product_id", (F.col("taste") * F.col("demand")).alias("score"))
@@ -90,3 +64,38 @@ def _rank_in_aisles(products: DataFrame, bought: DataFrame) -> DataFrame:
         )
         .withColumn("rank", F.row_number().over(by_demand))
     )
+
+
+def _histories(purchases: DataFrame, top: int) -> DataFrame:
+    """One row per card. For each of its aisles: the products bought, and the best ranks left."""
+    ranks = F.collect_list("rank")
+    unbought = F.slice(F.array_except(F.sequence(F.lit(1), F.size(ranks) + top), ranks), 1, top)
+    history = F.struct(F.size(ranks).alias("n_bought"), unbought.alias("unbought"))
+    # Purchases are distinct, so the catalogue bounds the rows of even a shared till card.
+    return (
+        purchases.repartition("card_no")
+        .groupBy("card_no", "aisle")
+        .agg(history.alias("history"))
+        .groupBy("card_no")
+        .agg(
+            F.sum("history.n_bought").alias("n_bought"),
+            F.map_from_entries(F.collect_list(F.struct("aisle", "history"))).alias("histories"),
+        )
+    )
+
+
+def _tastes(cards: DataFrame, aisles: DataFrame, prior_products: float, top: int) -> DataFrame:
+    """Each card's ``taste`` per unit of demand, and its ``unbought`` ranks, in every aisle."""
+    demand_by_aisle = aisles.agg(F.map_from_entries(F.collect_list(F.struct("aisle", "demand"))))
+    prior = prior_products / aisles.agg(F.sum("demand")).scalar()
+    own = F.try_element_at("histories", "aisle")
+    return (
+        cards.withColumn("aisles", demand_by_aisle.scalar())
+        .select("card_no", "histories", F.explode("aisles").alias("aisle", "aisle_demand"))
+        .select(
+            "card_no",
+            "aisle",
+            (F.coalesce(own["n_bought"], F.lit(0)) / F.col("aisle_demand") + prior).alias("taste"),
+            F.coalesce(own["unbought"], F.sequence(F.lit(1), F.lit(top))).alias("unbought"),
+        )
+    )

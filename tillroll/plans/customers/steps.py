@@ -53,7 +53,7 @@ def loyal_cards(
     period: Period = LOYALTY_YEAR,
     months: int = LOYALTY_MONTHS,
 ) -> DataFrame:
-    """List the cards that are seen in exactly ``months`` months of the year."""
+    """List the cards that are seen in exactly the required number of months of the year."""
     visits = loyalty_visits(spark, source, period=period)
     return covering_entities(visits, "card_no", "month", months)
 

@@ -57,6 +57,7 @@ def _spend_around(receipts: DataFrame, periods: DataFrame, days_before: int) ->
     lead_in = F.date_sub("start_date", days_before)
     months = F.sequence(month_start(lead_in), "end_date", F.expr("INTERVAL 1 MONTH"))
     before = F.col("txn_date") < F.col("start_date")
+    binary_digits = F.length(F.bin(F.sum("visits")))
     return (
         receipts.select("*", month_start())
         .join(lookup_table(periods.withColumn("month", F.explode(months))), "month")
@@ -70,7 +71,7 @@ def _spend_around(receipts: DataFrame, periods: DataFrame, days_before: int) ->
         .groupBy(*_DATES, "card_no")
         .agg(
             most_frequent("store_id", "visits").alias("store_id"),
-            F.length(F.bin(F.sum("visits"))).alias("band"),
+            binary_digits.alias("band"),
             total("pre_spend").alias("pre_spend"),
             total("spend").alias("spend"),
         )

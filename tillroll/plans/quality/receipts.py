@@ -40,7 +40,10 @@ def export_table(
     output: str | None = None,
     files: int | None = None,
 ) -> DataFrame:
-    """Replace ``output`` with a Parquet copy of a warehouse table, in ``files`` files if given."""
+    """Replace the output folder with a Parquet copy of one warehouse table.
+
+    All tasks write their own files, unless ``files`` asks for a certain number.
+    """
     rows, folder = read_table(spark, source, name), output_folder(spark, output, name)
     return write_table(rows, folder) if files is None else write_report(rows, folder, files)
 

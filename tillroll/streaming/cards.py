@@ -97,7 +97,12 @@ def stream_shared_card_alerts(
         counted = seen.groupBy(*seen.columns).agg(F.count("*").alias("n_receipts"))
         new_days = ledger.append(SIGHTINGS, counted).select("card_no", "day")
         sightings = _sightings_near(ledger, new_days, window_days)
-        windows = revised_windows(sightings, new_days, window_days)
+        roaming = lookup_table(_roaming_cards(sightings, new_days, min_stores))
+        windows = revised_windows(
+            sightings.join(roaming, "card_no", "left_semi"),
+            new_days.join(roaming, "card_no", "left_semi"),
+            window_days,
+        )
         alerts = windows.filter(F.col("n_stores") >= min_stores)
         ledger.upsert(ALERTS, alerts, ["card_no", "window_end"])
 
@@ -149,8 +154,17 @@ def revised_windows(sightings: DataFrame, new_days: DataFrame, window_days: int)
 
 
 def _sightings_near(ledger: Ledger, new_days: DataFrame, window_days: int) -> DataFrame:
-    """The stored sightings of these cards in the months that their revised windows reach."""
+    """The stored sightings of the months that the windows around ``new_days`` reach."""
     reach = F.sequence(F.date_sub("day", window_days - 1), F.date_add("day", window_days - 1))
     days = new_days.select("day").distinct().select(F.explode(reach).alias("day"))
-    nearby = ledger.read(SIGHTINGS, ledger.partitions_of(SIGHTINGS, days))
-    return nearby.join(lookup_table(new_days.select("card_no").distinct()), "card_no", "left_semi")
+    return ledger.read(SIGHTINGS, ledger.partitions_of(SIGHTINGS, days))
+
+
+def _roaming_cards(sightings: DataFrame, new_days: DataFrame, min_stores: int) -> DataFrame:
+    """The few cards of the batch that are seen in enough stores to raise an alert at all."""
+    return (
+        sightings.groupBy("card_no")
+        .agg(F.count_distinct("store_id").alias("n_stores"))
+        .filter(F.col("n_stores") >= min_stores)
+        .join(new_days.select("card_no").distinct(), "card_no")
+    )
