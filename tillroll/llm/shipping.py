@@ -1,0 +1,21 @@
+"""Broadcasts objects of this package to executors that have no installed copy of it."""
+
+import pickle
+
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import SparkSession
+
+
+def broadcast(spark: SparkSession, value: object) -> Broadcast:
+    """Send ``value``, whose size the caller has bounded, and its classes to each worker once."""
+    return spark.sparkContext.broadcast(_WithClasses(value))
+
+
+class _WithClasses:
+    """Unpickles as the value itself. Plain pickling would send only the names of its classes."""
+
+    def __init__(self, value: object) -> None:
+        self._value = value
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (cloudpickle.dumps(self._value),)
