@@ -137,8 +137,11 @@ def _reduce_tree(rows: DataFrame, n_nodes: int, seed: int) -> DataFrame:
 
 
 def _pivot_nodes(rows: DataFrame, draw: Column) -> DataFrame:
-    """Pair off the rows of each node, the largest first, so that a small one tends to be left."""
-    entry = F.struct("words", draw.alias("draw"), *rows.drop("words").columns)
+    """Pair off the rows of each node, the largest first, so that a small one tends to be left.
+
+    The draws must have no say in the order, or the transfers would not be fair.
+    """
+    entry = F.struct("words", *rows.drop("words").columns, draw.alias("draw"))
     nodes = rows.groupBy("document.source", "node").agg(
         F.sort_array(F.collect_list(entry), asc=False).alias("entries")
     )
