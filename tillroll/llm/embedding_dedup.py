@@ -107,7 +107,7 @@ class _Traversal:
             whole.append(pairs.filter("whole"))
         self._placed = reduce(DataFrame.union, placed)
         self._whole = reduce(DataFrame.union, whole)
-        self._leaf_pairs = pairs.filter("NOT whole").select("x.node", "y.node").toDF("x", "y")
+        self.leaf_pairs = pairs.filter("NOT whole").select("x.node", "y.node").toDF("x", "y")
 
     def in_whole_pairs(self) -> DataFrame:
         """(vec_id, rows near it, an id linked to it) by the pairs that were accepted whole."""
@@ -132,7 +132,7 @@ class _Traversal:
             lambda x, y: list(report(_Tile(x, y, min_cosine))), f"array<struct<{columns}>>"
         )
         return (
-            self._leaf_pairs.join(leaves.toDF("x", "x_leaf").hint("merge"), "x")
+            self.leaf_pairs.join(leaves.toDF("x", "x_leaf").hint("merge"), "x")
             .join(leaves.toDF("y", "y_leaf").hint("merge"), "y")
             .select(F.inline(traverse("x_leaf", "y_leaf")))
         )
