@@ -16,10 +16,10 @@ from tillroll.llm.documents import decode, text_function
 from tillroll.llm.lexicon import HARMLESS_PHRASES, Lexicon, Matcher, fold
 from tillroll.sources.scratch import stage
 
-STEM_LENGTHS = (5, 7)
+STEM_LENGTHS = (4, 5, 6, 7)
 # A term must make its texts this much likelier under "toxic" than by chance, as a logarithm.
-MIN_EVIDENCE = 6.0
-WEIGHT_PENALTY = 0.002
+MIN_EVIDENCE = 4.0
+WEIGHT_PENALTY = 0.005
 FITTING_STEPS = 300
 
 
@@ -74,8 +74,8 @@ def _telling_terms(examples: DataFrame, share_toxic: float, max_terms: int) -> l
     """The words and stems whose texts are toxic more often than chance explains."""
 
     def stems(length: int) -> Column:
-        longer = F.filter("words", lambda word: F.length(word) > length)
-        return F.transform(longer, lambda word: F.concat(F.substring(word, 1, length), F.lit("*")))
+        long = F.filter("words", lambda word: F.length(word) >= length)
+        return F.transform(long, lambda word: F.concat(F.substring(word, 1, length), F.lit("*")))
 
     def evidence(count: Column, share: float) -> Column:
         return F.when(count > 0, count * F.log(count / (share * F.col("n")))).otherwise(0.0)
@@ -111,8 +111,8 @@ def _fit_weights(
             yield [(numbers[term], density) for term, density in found.items()]
 
     hits = text_function(match, "array<struct<term int, density double>>")("text")
-    table = examples.select(F.xxhash64("text"), "toxic", hits).toDF("key", "toxic", "hits").toArrow()
-    table = table.sort_by("key")
+    matched = examples.select(F.xxhash64("text").alias("key"), "toxic", hits.alias("hits"))
+    table = matched.toArrow().sort_by("key")
     toxic = table["toxic"].to_numpy() > 0
     text = pc.list_parent_indices(table["hits"]).to_numpy()
     term, density = (column.to_numpy() for column in pc.list_flatten(table["hits"]).flatten())
