@@ -3,6 +3,7 @@
 from collections import Counter, defaultdict
 from datetime import date
 
+import numpy as np
 import pandas as pd
 import pytest
 
@@ -85,12 +86,42 @@ def test_reach_is_close_and_follows_from_the_stored_sketches(spark, large, tmp_p
     assert rows(reach_from_sketches(spark.read.parquet(str(tmp_path / "sketches")))) == found
 
 
-def test_look_alikes_carry_their_true_distance(spark, awkward):
-    cards = card_series(awkward)
-    assert rows(customers.approx_customer_neighbours(spark, awkward)) == [
-        (card, rank, other, pytest.approx(cards.distance(card, other) / 100))
-        for card in cards.ids
-        for rank, other in enumerate(cards.neighbours(card, 5), 1)
+@pytest.mark.parametrize("options", [{}, {"cell_size": 24}])
+def test_nine_in_ten_look_alikes_are_true_ones_with_few_cells_or_many(spark, large, options):
+    cards = card_series(large)
+    found = rows(customers.approx_customer_neighbours(spark, large, **options))
+    assert [row[:2] for row in found] == [(card, n) for card in cards.ids for n in range(1, 6)]
+    assert len({(card, other) for card, _, other, _ in found if card != other}) == len(found)
+    distances = np.reshape([row[3] for row in found], (-1, 5))
+    assert distances.ravel() == pytest.approx([cards.distance(r[0], r[2]) / 100 for r in found])
+    fifth = np.sqrt(np.sort(cards.squares, axis=1)[:, [5]]) / 100
+    assert (np.diff(distances) >= 0).all() and np.mean(distances <= fifth + 1e-9) >= 0.9
+
+
+def test_cohorts_have_a_row_for_every_month_up_to_the_latest(spark, warehouse):
+    visits = [("A", "2019-12-31", 5), ("A", "2019-12-31", 5), ("A", "2020-02-01", None)]
+    visits += [("a", "2019-12-01", 1), (" ", "2020-01-15", 7), ("", "2020-05-01", 9), ("B", None, 9)]
+    folder = warehouse(receipts=[receipt(None, day, None, card, x) for card, day, x in visits])
+    december, january = date(2019, 12, 1), date(2020, 1, 1)
+    assert rows(customers.cohort_retention(spark, folder)) == [
+        (december, 0, 2, 2, 1, 11),
+        (december, 1, 2, 0, 0, 0),
+        (december, 2, 2, 1, 0.5, 0),
+        (january, 0, 1, 1, 1, 7),
+        (january, 1, 1, 0, 0, 0),
+    ]
+
+
+def test_cards_are_new_kept_back_or_lost_store_by_store(spark, warehouse):
+    seen = {(1, "A"): [0, 0, 1, 4], (1, "B"): [1], (2, "A"): [1], (None, "A"): [7], (1, ""): [7]}
+    receipts = [receipt(1, MONTHS[n], *key, 1) for key, months in seen.items() for n in months]
+    assert rows(customers.customer_monthly_flow(spark, warehouse(receipts=receipts))) == [
+        (1, MONTHS[0], 1, 0, 0, 0),
+        (1, MONTHS[1], 1, 1, 0, 0),
+        (1, MONTHS[2], 0, 0, 0, 2),
+        (1, MONTHS[4], 0, 0, 1, 0),
+        (2, MONTHS[1], 1, 0, 0, 0),
+        (2, MONTHS[2], 0, 0, 0, 1),
     ]
 
 

@@ -150,12 +150,13 @@ def test_power_is_the_share_of_lifted_holdout_differences_beyond_the_noise(spark
     curve = rows(experiments.aa_power_curve(spark, medium, design=SHORT, lifts=[0, 0.3]))
     assert [row[:3] for row in curve] == list(product(("nearest", "random"), (2, 30), (0, 0.3)))
     replicates = experiments.aa_holdout_study(spark, medium, design=SHORT).collect()
-    level = panel.values[:, 5:].mean() / 100
+    levels = dict(zip(panel.ids, panel.values[:, 5:].mean(axis=1) / 100))
     for _, k, lift, *found in curve[:4]:
-        diffs = np.array([row.diff_holdout for row in replicates if row.k == k])
-        threshold = np.quantile(abs(diffs), 0.95)
-        power = np.mean(abs(diffs + lift * level) > threshold)
-        assert found == pytest.approx([lift * level, threshold, power])
+        groups = [(row.group1, row.group2) for row in replicates if row.k == k]
+        tested, control = np.vectorize(levels.get)(groups).mean(axis=2).T
+        threshold = np.quantile(abs(tested - control), 0.95)
+        power = np.mean(abs(tested * (1 + lift) - control) > threshold)
+        assert found == pytest.approx([lift * tested.mean(), threshold, power])
 
 
 def test_each_area_gets_the_study_it_would_get_alone(spark, warehouse, tmp_path):

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.brute_force import Series, assert_good_clustering
 from tests.compare import rows
 from tillroll.functions.chance import lot
-from tillroll.operators import cells
+from tillroll.operators import cells, mixing, neighbours
 from tillroll.operators.clustering import k_means
 from tillroll.operators.components import connected_components
 from tillroll.operators.cooccurrence import frequent_pairs, gather_groups
@@ -124,6 +124,19 @@ def test_neighbours_are_exact_for_huge_series_that_differ_by_cents(spark):
     assert rows(found) == [(unit, truth.neighbours(unit, 3)) for unit in series]
 
 
+def test_a_few_seekers_get_exact_lists_from_one_probe_row_each(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "SEEKER_BLOCK_BYTES", 5000)
+    n_probes, probe = [], neighbours._probe_cells
+    monkeypatch.setattr(
+        neighbours, "_probe_cells", lambda *args: n_probes.append(args[0].count()) or probe(*args)
+    )
+    series, wanted = crowded_series(1000, length=12), spark.range(0, 1000, 20).toDF("position")
+    found = nearest_lists(as_units(spark, series), 6, of=wanted, cell_size=16).drop("squares")
+    truth = Series(series)
+    assert rows(found) == [(unit, truth.neighbours(unit, 6)) for unit in range(0, 1000, 20)]
+    assert n_probes == [50]
+
+
 def test_neighbours_stay_within_their_pool(spark):
     series = crowded_series(200)
 
@@ -226,17 +239,24 @@ def test_reweighted_sums_have_the_right_law_in_any_layout(spark, chances, mean,
     assert sums(7) == found
 
 
-def test_clustering_from_a_small_summary_notices_outliers_in_any_layout(spark):
+def test_clustering_notices_outliers_in_any_layout(spark):
     random = np.random.default_rng(5)
     points = random.normal(size=(3000, 4)) + 4 * np.eye(4)[random.integers(3, size=3000)]
     points[17] = 900
     frame = spark.createDataFrame(list(enumerate(points.tolist())), "id int, vector array<double>")
-    found = np.array(rows(k_means(frame, "id", 4, seed=1, summary_size=100)))
+    found = np.array(rows(k_means(frame, "id", 4, seed=1)))
     assert_good_clustering(points, found[:, 1].astype(int), found[:, 2], 4)
-    again = rows(k_means(frame.repartition(3), "id", 4, seed=1, summary_size=100))
+    again = rows(k_means(frame.repartition(3), "id", 4, seed=1))
     np.testing.assert_allclose(again, found, atol=1e-9)
 
 
+def test_an_unsettled_clustering_is_refused(spark):
+    points = np.random.default_rng(5).normal(size=(500, 6)).tolist()
+    frame = spark.createDataFrame(list(enumerate(points)), "id int, vector array<double>")
+    with pytest.raises(RuntimeError, match="not settled after 1 passes"):
+        k_means(frame, "id", 8, seed=1, max_passes=1)
+
+
 def test_clustering_copes_with_fewer_distinct_points_than_clusters(spark):
     frame = spark.range(3).withColumn("vector", F.array(F.lit(0.1), F.lit(0.7)))
     assert rows(k_means(frame, "id", 4, seed=1)) == [(n, 0, pytest.approx(0)) for n in range(3)]
@@ -255,6 +275,16 @@ def test_closest_mix_looks_beyond_its_first_shortlist(spark):
     np.testing.assert_allclose(found[:, 0, 3], [50**0.5, 0], atol=1e-6)
 
 
+def test_a_mix_that_cannot_be_proven_is_refused(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "MAX_STEPS", 0)
+    donors = spark.createDataFrame(
+        [(1, 1, [5.0, 5.0]), (2, 1, [9.0, 0.0]), (2, 2, [0.0, 9.0])],
+        "problem bigint, donor bigint, series array<double>",
+    ).withColumn("target", F.lit([5.0, 5.0]))
+    with pytest.raises(RuntimeError, match="mix 2 may be"):
+        closest_mix(donors)
+
+
 def test_a_giant_donor_does_not_make_a_mix_worse(spark):
     random = np.random.default_rng(7)
     series, targets = random.lognormal(10, 0.6, (80, 12, 10)), random.lognormal(10, 0.5, (80, 10))

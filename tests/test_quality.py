@@ -1,14 +1,15 @@
-"""The jobs that store checked receipts: what goes where, and what a repeated load does."""
+"""The jobs that check and store receipts, on hand-made rows."""
 
 from datetime import date
+from decimal import Decimal
 
-from tests.compare import assert_matches_sql, rows
-from tests.warehouses import STORES, add_file, receipt
+import pytest
+
+from tests.compare import rows
+from tests.warehouses import PRODUCTS, STORES, add_file, line, receipt
 from tillroll.plans import quality
-from tillroll.plans.quality.receipts import QUARANTINE, current_receipts_table, upsert_receipts
-from tillroll.plans.quality.sql import LATEST_RECEIPTS
-from tillroll.sources.ledger import Ledger, Load
-from tillroll.sources.warehouse import read_table
+from tillroll.plans.quality.receipts import QUARANTINE
+from tillroll.sources.ledger import Ledger
 
 
 def test_every_row_is_either_clean_or_quarantined_with_its_first_fault(spark, warehouse, tmp_path):
@@ -66,10 +67,70 @@ def test_the_latest_version_wins_whole_and_reruns_take_only_new_rows(spark, ware
     assert rows(current.select("txn_id", "revenue")) == [(1, 6), (2, 5)]
 
 
-def test_upserts_do_not_depend_on_how_rows_are_cut_into_loads(spark, awkward, tmp_path):
-    receipts = read_table(spark, awkward, "receipts")
-    ledger, current = Ledger(spark, str(tmp_path)), current_receipts_table(4, 5000)
-    for share in (2, 0, 1):
-        load = receipts.filter(f"pmod(hash(loaded_at, revenue), 3) = {share}")
-        ledger.apply(Load(f"share {share}"), upsert_receipts, current, load)
-    assert_matches_sql(ledger.read(current), awkward, LATEST_RECEIPTS)
+def test_each_line_gets_the_first_outcome_that_applies(spark, warehouse):
+    day = "2019-12-08"
+    headers = [receipt(2, "2019-12-09", 1, "A", 1), receipt(2, None, 1, "A", 1)]
+    headers += [receipt(3, day, 1, "", 1), receipt(3, "2019-11-03", 1, "A", 1)]
+    headers += [receipt(4, day, 1, "A", 1)] * 2 + [receipt(None, day, 1, "A", 1)]
+    headers += [receipt(5, "2019-11-04", 3, " ", 1), receipt(5, day, 1, None, 1)]
+    lines = [line(5, day, 99, None, 1), line(5, day, 1, 99, 2), line(5, day, 99, 13, None)]
+    lines += [line(5, day, None, 10, 4), line(1, day, 3, 10, 5), line(None, day, 1, 10, 6)]
+    lines += [line(txn_id, day, 2, 11, 10 * txn_id) for txn_id in (1, 2, 3, 4, 5, 5)]
+    lines += [line(5, "2019-12-09", 1, 10, 1000)]
+    folder = warehouse(receipts=headers, receipt_lines=lines, stores=STORES, products=PRODUCTS)
+    assert rows(quality.sales_join_audit(spark, folder)) == [
+        ("counted", 2, 100),
+        ("header_outside", 1, 20),
+        ("multiplied", 1, 40),
+        ("no_card", 1, 30),
+        ("no_header", 2, 16),
+        ("other_format", 1, 5),
+        ("other_product", 1, None),
+        ("unknown_product", 2, 3),
+        ("unknown_store", 1, 4),
+    ]
+
+
+def test_each_receipt_gets_its_first_problem_and_sound_ones_are_left_out(spark, warehouse):
+    totals = [(2, 1), (2, 1), (3, 5), (3, 5), (4, None), (5, None), (6, "5.01"), (7, 5), (None, 9)]
+    parts = [(1, 5, 1), (3, 5, 1), (3, 5, 1), (4, 2, 1), (4, 2, 1), (5, 5, 1), (6, 5, 1)]
+    parts += [(7, 5, None), (7, None, None), (None, 1, 1)]
+    folder = warehouse(
+        receipts=[receipt(txn_id, None, 1, None, amount) for txn_id, amount in totals],
+        receipt_lines=[line(txn_id, None, 1, 10, x, line_no=n) for txn_id, x, n in parts],
+    )
+    assert rows(quality.receipt_line_reconciliation(spark, folder)) == [
+        (1, "no_header", 0, 1, None, 5),
+        (2, "no_lines", 2, 0, 2, None),
+        (3, "repeated_header", 2, 2, 10, 10),
+        (4, "repeated_line", 1, 2, None, 4),
+        (5, "no_amount", 1, 1, None, 5),
+        (6, "amount_differs", 1, 1, Decimal("5.01"), 5),
+    ]
+
+
+def test_a_row_is_late_from_midnight_on_the_eighth_day(spark, warehouse):
+    folder = warehouse(
+        receipts=[
+            receipt(1, "2019-01-07", 1, None, 1, "2019-01-14 23:59:59.999999"),
+            *[receipt(2, "2019-01-13", 1, None, 2, "2019-01-15")] * 2,
+            receipt(3, "2019-01-14", None, None, None, "2019-01-12"),
+            receipt(4, None, 1, None, 100),
+        ]
+    )
+    assert rows(quality.late_arrival_report(spark, folder)) == [
+        (None, date(2019, 1, 14), 1, 0, 0, 0, -2),
+        (1, date(2019, 1, 7), 3, 2, 5, 4, 7),
+    ]
+
+
+def test_missing_costs_are_valued_by_the_product_or_else_by_its_category(spark, warehouse):
+    day, next_week = "2019-11-04", "2019-11-11"
+    lines = [line(1, day, 1, 10, 100, 50), line(1, day, 1, 11, 100, 90)]
+    lines += [line(2, next_week, 1, product, 10) for product in (10, 12, 14)]
+    folder = warehouse(receipt_lines=lines, products=PRODUCTS)
+    assert rows(quality.missing_cost_margin(spark, folder)) == [
+        (None, date(2019, 11, 11), None, 0, 10, None),
+        ("Snacks", date(2019, 11, 4), 60, 200, 0, 0),
+        ("Snacks", date(2019, 11, 11), None, 0, 20, pytest.approx(10 * 0.5 + 10 * 0.3)),
+    ]

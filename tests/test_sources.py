@@ -6,15 +6,18 @@ from types import SimpleNamespace
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrame
 
 from tests.compare import rows
-from tests.warehouses import STORES, add_file, receipt
+from tests.warehouses import PRODUCTS, STORES, add_file, receipt
 from tillroll import Warehouse
+from tillroll.plans import sales
 from tillroll.plans.quality import receipt_validation
 from tillroll.sources import sinks
+from tillroll.sources.files import Location
 from tillroll.sources.ledger import Ledger, Load, StoredTable
 from tillroll.sources.schemas import SchemaError
-from tillroll.sources.scratch import shared_folder
+from tillroll.sources.scratch import materialize, shared_folder, stage
 from tillroll.sources.warehouse import read_table
 from tillroll.streaming import stream_store_week_revenue
 
@@ -68,23 +71,40 @@ def test_unknown_and_absent_tables_are_named(spark, tmp_path):
         read_table(spark, tmp_path, "stores")
 
 
-def test_a_large_report_is_not_forced_through_one_task(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(sinks, "ROWS_PER_FILE", 40)
-    for n_rows, files, expected in [(40, None, 1), (100, None, 3), (100, 1, 1), (0, None, 1)]:
-        stored = sinks.write_report(spark.range(0, n_rows, 1, 8), str(tmp_path), files)
+def test_the_number_of_files_comes_from_the_argument_alone(spark, tmp_path):
+    for n_rows, files, expected in [(100, None, 8), (100, 3, 3), (100_000, 1, 1), (0, 1, 1)]:
+        stored = sinks.write_table(spark.range(0, n_rows, 1, 8), tmp_path, "numbers", files)
         assert (stored.count(), len(list(tmp_path.glob("part-*")))) == (n_rows, expected)
 
 
-def test_a_folder_with_other_data_is_not_replaced(spark, warehouse):
-    folder = warehouse(stores=STORES)
-    with pytest.raises(FileExistsError, match="not part of an earlier result"):
-        sinks.write_report(spark.range(3), folder, files=1)
-    assert rows(read_table(spark, folder, "stores")) == STORES
+@pytest.mark.parametrize("target", ["", "/products.parquet", "/products.parquet/part-0.parquet"])
+def test_a_job_refuses_to_write_over_a_source_table(spark, warehouse, target):
+    folder = warehouse(products=PRODUCTS)
+    for job in (sales.weekly_category_sales, sales.weekly_sales_history):
+        with pytest.raises(FileExistsError, match="holds other data"):
+            job(spark, folder, output=folder + target)
+    assert rows(read_table(spark, folder, "products")) == PRODUCTS
+
+
+def test_a_job_replaces_its_own_failed_result_but_not_another_jobs(spark, tmp_path):
+    with pytest.raises(Exception, match="made-up failure"):
+        failing = spark.range(3).filter("raise_error('made-up failure') IS NULL")
+        sinks.write_table(failing, tmp_path, "first")
+    assert rows(sinks.write_table(spark.range(1), tmp_path, "first")) == [(0,)]
+    with pytest.raises(FileExistsError, match="holds the result of first"):
+        sinks.write_table(spark.range(1), tmp_path, "second")
 
 
 def test_rebuilding_empty_partitions_of_a_new_table_gives_an_empty_table(spark, tmp_path):
-    nothing = spark.createDataFrame([], "id bigint, day date")
-    assert rows(sinks.write_partitions(nothing, f"{tmp_path}/t", "day", [date(2020, 1, 1)])) == []
+    nothing, days = spark.createDataFrame([], "id bigint, day date"), [date(2020, 1, 1)]
+    assert rows(sinks.write_partitions(nothing, f"{tmp_path}/t", "job", "day", days)) == []
+
+
+def test_intermediate_tables_are_discarded_with_the_application(spark, monkeypatch):
+    discarded, discard = [], Location.discard_at_exit
+    monkeypatch.setattr(Location, "discard_at_exit", lambda at: discarded.append(at) or discard(at))
+    assert rows(stage(materialize(spark.range(2)))) == [(0,), (1,)]
+    assert [folder.children()[0][:5] for folder in discarded] == ["part-"] * 2
 
 
 def test_a_cluster_must_name_its_shared_folder():
@@ -116,6 +136,17 @@ def test_a_load_applies_once_and_rewrites_only_its_partitions(spark, tmp_path):
     assert rows(spark.read.parquet(*reopened.unused_folders())) == [(1, "old"), (3, "old")]
 
 
+def test_appended_folders_are_condensed_tier_by_tier(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tillroll.sources.ledger.FOLDERS_PER_TIER", 2)
+    ledger, n_folders = Ledger(spark, str(tmp_path)), []
+    for n in range(5):
+        added = labelled(spark, "any", 0, 2 * n + 2)
+        ledger.apply(Load("feed", n), Ledger.append, NUMBERS, added, DataFrame.distinct)
+        n_folders.append(len(ledger.read(NUMBERS).inputFiles()))
+    assert n_folders == [1, 1, 2, 1, 2]
+    assert [number for number, _ in rows(ledger.read(NUMBERS))] == [0, 0, 2, 4, 6, 8, 10]
+
+
 def test_the_second_of_two_writers_is_refused(spark, tmp_path):
     first, second = Ledger(spark, str(tmp_path)), Ledger(spark, str(tmp_path))
     first.apply(Load("a"), Ledger.append, NUMBERS, labelled(spark, "first", 1))

@@ -1,5 +1,7 @@
 """The store jobs on hand-made rows, and those that SQL cannot state."""
 
+from datetime import timedelta
+
 import pytest
 
 from tests.brute_force import assert_good_clustering, store_series
@@ -91,3 +93,24 @@ def test_forecast_is_never_negative(spark, warehouse):
     folder = warehouse(**panel_tables({1: [-5], 2: [None], 3: [7]}))
     forecasts = stores.store_revenue_forecast(spark, folder, weeks_ahead=1)
     assert rows(forecasts.drop("week_start")) == [(1, 0, 0), (2, 0, 0), (3, 0, 7)]
+
+
+def test_a_week_is_odd_beyond_five_spreads_of_an_unbroken_history(spark, warehouse):
+    # These weeks have the median 4.5, and their distances from it have the median 2.
+    history = [1, 2, 3, 4, 5, 6, 7, 100]
+    weeks = {
+        1: [*history, "14.51"],
+        2: [*history, "14.50"],
+        3: [*history, "-5.51"],
+        4: [*history[:4], None, *history[4:], 999],
+        5: [5] * 8 + [999],
+    }
+    receipts = [
+        receipt(1, STUDY_MONDAYS[week] + timedelta(days=6), store, None, amount)
+        for store, amounts in weeks.items()
+        for week, amount in enumerate(amounts)
+    ]
+    assert rows(stores.store_week_anomalies(spark, warehouse(receipts=receipts)).drop("revenue")) == [
+        (1, STUDY_MONDAYS[8], 4.5, 2, pytest.approx(5.005)),
+        (3, STUDY_MONDAYS[8], 4.5, 2, pytest.approx(-5.005)),
+    ]

@@ -44,7 +44,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     result = job(open_session(options.job), warehouse, **settings)
     if options.output and "output" not in settings:
-        result = write_table(result, options.output)
+        result = write_table(result, options.output, options.job)
     result.show(options.show, truncate=40)
 
 

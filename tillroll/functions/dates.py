@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date, timedelta
 
@@ -91,6 +92,12 @@ def iso_week(day: ColumnOrName = "txn_date") -> Column:
     return F.weekofyear(day).alias("week")
 
 
+def on_days(column: str, days: Iterable[date]) -> Column:
+    """Whether a date column holds one of ``days``, as a list of literals that reaches the scan."""
+    listed = ", ".join(f"DATE '{day}'" for day in days)
+    return F.expr(f"{column} IN ({listed})" if listed else "false")
+
+
 def week_start(day: ColumnOrName = "txn_date") -> Column:
     """The Monday on or before the day."""
     return F.trunc(day, "week").alias("week_start")

@@ -12,6 +12,7 @@ from tillroll.functions.chance import uniform
 from tillroll.operators.arrays import squared_lengths, to_lists, to_matrix
 from tillroll.operators.frequency import top_rows
 
+MIN_LEVELS = 2
 MAX_LEVELS = 20
 LEVELS_PER_PASS = 10
 SAMPLE_PER_CELL = 32
@@ -83,7 +84,7 @@ def plan_cells(points: DataFrame, count: int, cell_size: int) -> Cells:
     Each pass lets one task per cell cut it further, looking at a sample of bounded size. The
     cuts only balance the work: a search finds the same neighbours wherever they fall.
     """
-    levels = min(MAX_LEVELS, math.ceil(math.log2(count / cell_size)))
+    levels = min(MAX_LEVELS, max(MIN_LEVELS, math.ceil(math.log2(count / cell_size))))
     cells = Cells(np.zeros(1, np.int32), np.zeros(1))
     while cells.levels < levels:
         cells = _deepen(cells, min(LEVELS_PER_PASS, levels - cells.levels), points, count)

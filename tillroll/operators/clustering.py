@@ -1,9 +1,8 @@
 """k-means whose result depends on the seed but not on how the rows are partitioned.
 
-MLlib's ``KMeans`` draws its start from the partitions and tries only one, which can leave it
-far from the best clustering. Here many starts compete on a small weighted summary of the points
-(Bachem et al., "Scalable k-Means Clustering via Lightweight Coresets", 2018), and Lloyd's passes
-over all points then refine the winner.
+MLlib's ``KMeans`` draws its start from the partitions and tries only one, which can leave it far
+from the best clustering. Here many k-means++ starts are drawn from all rows and refined on all
+rows. They share every pass, so they cost more arithmetic but no more reading than one.
 """
 
 from collections.abc import Iterator
@@ -15,78 +14,93 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.chance import uniform
-from tillroll.functions.vectors import distance
 from tillroll.operators.arrays import squared_lengths, to_matrix
-from tillroll.operators.placement import spread
-from tillroll.sources.scratch import materialize
+from tillroll.sources.scratch import materialize_with
 
-SUMMARY_SIZE = 4000
-START_TASKS = 8
-STARTS_PER_TASK = 6
+STARTS = 32
 MAX_PASSES = 100
 SETTLED_SHARE = 0.01
 
 
 @dataclass(frozen=True)
 class _Tally:
-    """What one pass learns: the clusters' means, and how the points lay to the given centres."""
+    """What one pass learns of each start: its clusters' means, and how the points lay before."""
 
     means: np.ndarray
     sizes: np.ndarray
-    n_moved: int
-    squares: float
-
-    @property
-    def n_points(self) -> int:
-        return int(self.sizes.sum())
+    n_moved: np.ndarray
+    squares: np.ndarray
 
 
 def k_means(
-    points: DataFrame, key: str, k: int, seed: int, summary_size: int = SUMMARY_SIZE
+    points: DataFrame, key: str, k: int, seed: int, max_passes: int = MAX_PASSES
 ) -> DataFrame:
     """Replace each row's ``vector`` by its ``cluster`` from 0 and ``distance`` to that one's mean.
 
-    Clusters are numbered from the largest down. Passes end when at most ``SETTLED_SHARE`` of the
-    points are closer to another cluster's mean.
+    Clusters are numbered from the largest down. Passes end when, in the start that fits best, at
+    most ``SETTLED_SHARE`` of the points are closer to another cluster's mean. If ``max_passes``
+    are not enough for that, this raises ``RuntimeError``.
     """
-    points = materialize(points)
-    first = points.select("vector").first()
-    if first is None:
+    points, n_points = materialize_with(points, F.count("*"))
+    if n_points == 0:
         return points.drop("vector").withColumns({"cluster": F.lit(0), "distance": F.lit(0.0)})
 
-    centres = _best_start(points, np.array(first.vector), key, k, seed, summary_size)
+    centres = _draw_starts(points, key, k, seed)
     clusters = _tally(points, centres, centres)
-    for _ in range(MAX_PASSES):
+    for _ in range(max_passes):
         refined = _tally(points, clusters.means, centres)
-        if refined.n_moved <= SETTLED_SHARE * refined.n_points:
-            break
+        # Of starts that agree but for rounding, the first wins in any layout of the rows.
+        best = np.argmax(np.isclose(refined.squares, refined.squares.min(), rtol=1e-9, atol=0))
+        if refined.n_moved[best] <= SETTLED_SHARE * n_points:
+            return _place(points, centres[best], clusters.means[best], clusters.sizes[best])
         centres, clusters = clusters.means, refined
-    means = clusters.means
-    numbers = np.argsort(np.argsort(-clusters.sizes, kind="stable")).astype(np.int32)
+    raise RuntimeError(f"the clusters have not settled after {max_passes} passes")
 
-    @F.arrow_udf("cluster int, distance double")
-    def place(vectors: pa.Array) -> pa.Array:
-        matrix = to_matrix(vectors)
-        cluster = _nearest(matrix, centres)
-        gap = np.sqrt(squared_lengths(matrix - means[cluster]))
-        return pa.StructArray.from_arrays([numbers[cluster], gap], ["cluster", "distance"])
 
-    kept = [name for name in points.columns if name != "vector"]
-    return points.withColumn("place", place("vector")).select(*kept, "place.*")
+def _draw_starts(points: DataFrame, key: str, k: int, seed: int) -> np.ndarray:
+    """``k`` centres for each start, drawn by their squared distance from the earlier ones.
+
+    Rows race with exponential times whose rates are those distances, and the fastest one wins.
+    """
+    starts, drawn = list(range(STARTS)), []
+
+    def race(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            matrix = to_matrix(batch["vector"])
+            speeds = -1 / np.log1p(-to_matrix(batch["draws"]).T)
+            for start, own in enumerate(np.stack(drawn, axis=1) if drawn else ()):
+                speeds[start] *= squared_lengths(matrix - own[_nearest(matrix, own)])
+            fastest = batch["vector"].take(speeds.argmax(axis=1))
+            yield pa.record_batch({"start": starts, "speed": speeds.max(axis=1), "vector": fastest})
+
+    for step in range(k):
+        draws = F.transform(F.lit(starts), lambda n: uniform(seed, F.lit(step), n, key))
+        winners = (
+            points.select("vector", draws.alias("draws"))
+            .mapInArrow(race, "start bigint, speed double, vector array<double>")
+            .groupBy("start")
+            .agg(F.max(F.struct("speed", "vector"))["vector"])
+        )
+        drawn.append([vector for _, vector in sorted(winners.collect())])
+    return np.stack(drawn, axis=1)
 
 
 def _tally(points: DataFrame, centres: np.ndarray, earlier: np.ndarray) -> _Tally:
     """Assign all points to ``centres``; one has moved if ``earlier`` chose a worse cluster."""
 
+    def sums_of(matrix: np.ndarray, now: np.ndarray, before: np.ndarray) -> np.ndarray:
+        cluster = _nearest(matrix, now)
+        squares = squared_lengths(matrix - now[cluster])
+        gain = squared_lengths(matrix - now[_nearest(matrix, before)]) - squares
+        moved = gain > 1e-14 * squared_lengths(matrix)
+        facts = np.column_stack([matrix, np.ones(len(matrix)), moved, squares])
+        return np.eye(len(now))[cluster].T @ facts
+
     def tally_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            matrix = to_matrix(batch["vector"])
-            cluster = _nearest(matrix, centres)
-            squares = squared_lengths(matrix - centres[cluster])
-            gain = squared_lengths(matrix - centres[_nearest(matrix, earlier)]) - squares
-            moved = gain > 1e-14 * squared_lengths(matrix)
-            facts = np.column_stack([matrix, np.ones(len(matrix)), moved, squares])
-            sums = (np.eye(len(centres))[cluster].T @ facts).ravel()
+        sums = 0
+        for matrix in (to_matrix(batch["vector"]) for batch in batches):
+            sums += np.ravel([sums_of(matrix, *start) for start in zip(centres, earlier)])
+        if np.ndim(sums):
             yield pa.record_batch({"entry": np.arange(len(sums)), "value": sums})
 
     entries = (
@@ -94,66 +108,28 @@ def _tally(points: DataFrame, centres: np.ndarray, earlier: np.ndarray) -> _Tall
         .mapInArrow(tally_batches, "entry bigint, value double")
         .groupBy("entry")
         .sum("value")
-        .collect()
-    )
-    sums = np.array([value for _, value in sorted(entries)]).reshape(len(centres), -1)
-    sizes = sums[:, [-3]]
-    means = np.where(sizes > 0, sums[:, :-3] / np.maximum(sizes, 1), centres)
-    n_moved, squares = sums[:, -2:].sum(axis=0)
-    return _Tally(means, sizes.ravel(), int(n_moved), float(squares))
-
-
-def _best_start(
-    points: DataFrame, any_point: np.ndarray, key: str, k: int, seed: int, summary_size: int
-) -> np.ndarray:
-    """The best centres for a summary that favours points far from the overall mean."""
-    whole = _tally(points, any_point[None], any_point[None])
-    mean = whole.means[0]
-    scatter = whole.squares - whole.n_points * squared_lengths(mean - any_point)
-    importance = F.lit(1 / whole.n_points)
-    if scatter > 0:
-        importance += distance("vector", F.lit(mean.tolist())) ** 2 / float(scatter)
-    summary = (
-        points.withColumn("chance", F.least(F.lit(1.0), importance * summary_size / 2))
-        .filter(uniform(seed, key) < F.col("chance"))
-        .select(key, "vector", "chance", F.explode(F.lit(list(range(START_TASKS)))).alias("task"))
+        .toArrow()
     )
+    sums = entries.sort_by("entry")[1].to_numpy().reshape(*centres.shape[:2], -1)
+    sizes = sums[..., -3:-2]
+    means = np.where(sizes > 0, sums[..., :-3] / np.maximum(sizes, 1), centres)
+    return _Tally(means, sizes[..., 0], *sums[..., -2:].sum(axis=1).T)
 
-    def try_starts(sample: pa.Table) -> pa.Table:
-        sample, task = sample.sort_by(key), sample["task"][0].as_py()
-        matrix, weights = to_matrix(sample["vector"]), 1 / sample["chance"].to_numpy()
-        random = np.random.default_rng([seed % 2**64, task])
-        runs = (_fit_summary(matrix, weights, k, random) for _ in range(STARTS_PER_TASK))
-        cost, centres = min(runs, key=lambda run: run[0])
-        return pa.table({"cost": [cost], "centres": [sorted(centres.tolist())]})
-
-    starts = (
-        spread(summary, "task")
-        .groupBy("task")
-        .applyInArrow(try_starts, "cost double, centres array<array<double>>")
-    )
-    return np.array(min(starts.collect()).centres)
-
-
-def _fit_summary(
-    matrix: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
-) -> tuple[float, np.ndarray]:
-    """One k-means++ start and Lloyd's passes on weighted points: the cost and the centres."""
-    centres = np.empty((k, matrix.shape[1]))
-    squares, odds = np.full(len(matrix), np.inf), weights
-    for index in range(k):
-        centres[index] = matrix[random.choice(len(matrix), p=odds / odds.sum())]
-        squares = np.minimum(squares, squared_lengths(matrix - centres[index]))
-        odds = weights * squares if squares.any() else weights
-    cluster = _nearest(matrix, centres)
-    for _ in range(MAX_PASSES):
-        shares = np.eye(k)[cluster].T * weights
-        used = shares.any(axis=1)
-        centres[used] = shares[used] @ matrix / shares[used].sum(axis=1, keepdims=True)
-        cluster, earlier = _nearest(matrix, centres), cluster
-        if np.array_equal(cluster, earlier):
-            break
-    return float(weights @ squared_lengths(matrix - centres[cluster])), centres
+
+def _place(
+    points: DataFrame, centres: np.ndarray, means: np.ndarray, sizes: np.ndarray
+) -> DataFrame:
+    numbers = np.argsort(np.argsort(-sizes, kind="stable")).astype(np.int32)
+
+    @F.arrow_udf("cluster int, distance double")
+    def place(vectors: pa.Array) -> pa.Array:
+        matrix = to_matrix(vectors)
+        cluster = _nearest(matrix, centres)
+        gap = np.sqrt(squared_lengths(matrix - means[cluster]))
+        return pa.StructArray.from_arrays([numbers[cluster], gap], ["cluster", "distance"])
+
+    kept = [name for name in points.columns if name != "vector"]
+    return points.withColumn("place", place("vector")).select(*kept, "place.*")
 
 
 def _nearest(matrix: np.ndarray, centres: np.ndarray) -> np.ndarray:

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
@@ -12,29 +12,29 @@ from tillroll.operators.selection import filled
 from tillroll.sources.scratch import materialize
 
 
-def density_histogram(rows: DataFrame, by: Sequence[str], value: str, bins: int) -> DataFrame:
+def density_histogram(
+    rows: DataFrame, by: Sequence[str], value: str, bins: int, short_series: bool = False
+) -> DataFrame:
     """``bins`` rows for each series: ``bin`` from 0, edges ``lo`` and ``hi``, ``n``, ``density``.
 
     The bins cut each series' own minimum to maximum into equal widths, the last one closed; a
     constant series spans its value plus and minus 0.5. Empty bins are kept, nulls are skipped
-    and decimals are binned exactly. ``rows`` is read once, to count its distinct values.
+    and decimals are binned exactly. ``rows`` is read once, to count its distinct values. Where
+    something other than the data bounds each series, ``short_series`` lets one task take it whole.
     """
     if bins < 1:
         raise ValueError(f"a histogram needs at least one bin, not {bins}")
-    counts = materialize(
-        filled(rows, value)
-        .groupBy(*by, F.col(value).alias("value"))
-        .agg(F.count("*").alias("n"))
-        .select(F.struct(*by).alias("series"), "value", "n")
-    )
-    padding = F.when(F.min("value") == F.max("value"), F.lit(Decimal("0.5"))).otherwise(0)
-    spans = lookup_table(
-        counts.groupBy("series").agg(
-            (F.min("value") - padding).alias("low"),
-            (F.max("value") + padding).alias("high"),
-            F.sum("n").alias("size"),
-        )
-    )
+    counts = filled(rows, value).select(F.struct(*by).alias("series"), F.col(value).alias("value"))
+    padding = F.when(F.col("least") == F.col("most"), F.lit(Decimal("0.5"))).otherwise(0)
+    padded = {"low": F.col("least") - padding, "high": F.col("most") + padding}
+    span = {"least": F.min("value"), "most": F.max("value"), "size": F.sum("n")}
+    if short_series:
+        windows = {name: figure.over(Window.partitionBy("series")) for name, figure in span.items()}
+        counts = counts.withColumn("n", F.lit(1)).withColumns(windows)
+    else:
+        counts = materialize(counts.groupBy("series", "value").agg(F.count("*").alias("n")))
+        spans = counts.groupBy("series").agg(*(figure.alias(name) for name, figure in span.items()))
+        counts = counts.join(lookup_table(spans), "series")
 
     extent = F.col("high") - F.col("low")
     stretched = (F.col("value") - F.col("low")) * bins
@@ -48,11 +48,12 @@ def density_histogram(rows: DataFrame, by: Sequence[str], value: str, bins: int)
         return F.when(number == bins, F.col("high").cast("double")).otherwise(inner)
 
     n = F.coalesce(F.try_element_at("filled_bins", "bin"), F.lit(0))
+    series = ("series", "low", "high", "size")
     return (
-        counts.join(spans, "series")
-        .groupBy(*spans.columns, F.least(index, F.lit(bins - 1)).cast("int").alias("bin"))
+        counts.withColumns(padded)
+        .groupBy(*series, F.least(index, F.lit(bins - 1)).cast("int").alias("bin"))
         .agg(F.sum("n").alias("n"))
-        .groupBy(*spans.columns)
+        .groupBy(*series)
         .agg(F.map_from_entries(F.collect_list(F.struct("bin", "n"))).alias("filled_bins"))
         .withColumn("bin", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))))
         .select(

@@ -7,8 +7,8 @@ for an item that is in a third of them. Here baskets stay where they are and cou
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.placement import join_side, size_in_bytes
-from tillroll.sources.scratch import materialize, stage
+from tillroll.operators.placement import join_side, measured
+from tillroll.sources.scratch import stage
 
 
 def frequent_sets(baskets: DataFrame, min_baskets: int) -> DataFrame:
@@ -19,13 +19,14 @@ def frequent_sets(baskets: DataFrame, min_baskets: int) -> DataFrame:
     ``tail``. Only those can extend the set, so the search is fastest if rare items come first.
     """
     tails = _split_off_each(baskets.select(F.col("items").alias("tail"))).toDF("stem", "tail")
-    sets = _with_ids(_extensions(tails, min_baskets).withColumn("items", F.array("stem", "item")))
+    pairs = _extensions(tails, min_baskets).withColumn("items", F.array("stem", "item"))
+    sets, n_bytes = _with_ids(pairs)
     found = sets
-    while n_bytes := size_in_bytes(sets):
+    while n_bytes:
         steps = join_side(sets.select("stem", "item", "id"), n_bytes)
         tails = stage(_split_off_each(tails).join(steps, ["stem", "item"]).select("id", "tail"))
         tails = tails.toDF("stem", "tail")
-        sets = _with_ids(
+        sets, n_bytes = _with_ids(
             _extensions(tails, min_baskets)
             .join(sets.select(F.col("id").alias("stem"), "items"), "stem")
             .withColumn("items", F.array_append("items", F.col("item")))
@@ -52,5 +53,5 @@ def _extensions(tails: DataFrame, min_baskets: int) -> DataFrame:
     )
 
 
-def _with_ids(sets: DataFrame) -> DataFrame:
-    return materialize(sets.withColumn("id", F.monotonically_increasing_id()))
+def _with_ids(sets: DataFrame) -> tuple[DataFrame, int]:
+    return measured(sets.withColumn("id", F.monotonically_increasing_id()))

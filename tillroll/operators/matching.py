@@ -11,7 +11,7 @@ from tillroll.functions.vectors import distance
 from tillroll.operators.neighbours import nearest_lists
 from tillroll.operators.placement import WORD_BYTES, join_side
 from tillroll.operators.units import Units
-from tillroll.sources.scratch import materialize
+from tillroll.sources.scratch import materialize_with
 
 # Neighbours to try first: a few where a group is a tiny part of the units, more where it is not.
 SPARSE_LIST = 8
@@ -37,12 +37,14 @@ def match_nearest(
         short_list = SPARSE_LIST if units.count >= SPARSE_RATIO * largest else CROWDED_LIST
     if full_list <= 2 * short_list:
         return _match(groups, units, full_list)
-    tried = materialize(_match(groups, units, short_list))
-    ran_out = F.exists("controls", lambda control: control.isNull())
-    unfinished = tried.filter(ran_out).drop("controls")
-    if unfinished.isEmpty():
-        return tried
-    return tried.filter(~ran_out).unionByName(_match(unfinished, units, full_list))
+    ran_out = F.array_size(F.array_compact("controls")) < F.array_size("controls")
+    tried = _match(groups, units, short_list).withColumn("_ran_out", ran_out)
+    tried, n_unfinished = materialize_with(tried, F.count_if("_ran_out"))
+    finished = tried.filter("NOT _ran_out").drop("_ran_out")
+    if n_unfinished == 0:
+        return finished
+    unfinished = tried.filter("_ran_out").drop("controls", "_ran_out")
+    return finished.unionByName(_match(unfinished, units, full_list))
 
 
 def matched_pairs(matched: DataFrame, units: Units) -> DataFrame:

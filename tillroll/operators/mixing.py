@@ -5,8 +5,8 @@ problem on a shortlist, Spark scores all donors against the error that is left,
 promising ones join the next shortlist, until it is proven that none could help any more.
 """
 
-import logging
 import math
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -17,12 +17,11 @@ from tillroll.functions.vectors import dot, minus, norm
 from tillroll.operators.arrays import squared_lengths, to_matrix
 from tillroll.operators.frequency import top_rows
 from tillroll.operators.placement import lookup_table, spread
-from tillroll.sources.scratch import materialize
-
-log = logging.getLogger(__name__)
+from tillroll.sources.scratch import materialize, materialize_with
 
 SHORTLIST = 512
 TOLERANCE = 1e-4
+WORST_TOLERANCE = 1e-2
 MAX_STEPS = 1000
 
 _MIX = "problem bigint, chosen array<bigint>, weights array<double>, miss array<double>"
@@ -34,7 +33,8 @@ def closest_mix(donors: DataFrame, shortlist: int = SHORTLIST) -> DataFrame:
     ``donors`` has the integers ``problem`` and ``donor``, the donor's ``series`` and the problem's
     ``target``. The result has ``problem``, ``donor``, ``weight`` and ``error``, the Euclidean
     distance of the mix from the target. That is within ``TOLERANCE`` times the target's length
-    of the least possible.
+    of the least possible. A problem that rounding stops short of this is accepted if it is proven
+    within ``WORST_TOLERANCE``, and raises ``RuntimeError`` otherwise.
     """
     offsets = materialize(
         donors.select(
@@ -44,19 +44,22 @@ def closest_mix(donors: DataFrame, shortlist: int = SHORTLIST) -> DataFrame:
             (TOLERANCE * F.greatest(norm("target"), F.lit(1.0))).alias("tolerance"),
         )
     )
-    scored = offsets.withColumns({"weight": F.lit(0.0), "pull": norm("offset")})
-    earlier_error = math.inf
-    while True:
-        scored = _score(offsets, _solve_shortlists(scored, shortlist))
-        # No mix can be closer than the donor that lies least far out in the direction of the miss.
-        room = F.col("error") - F.greatest("pull", F.lit(0.0))
-        unproven, error = scored.agg(F.bool_or(room > F.col("tolerance")), F.sum("error")).first()
-        if not unproven or error >= earlier_error:
-            break
-        earlier_error = error
-    if unproven:
-        log.warning("rounding keeps some mixes from improving before they are proven the best")
-    return scored.select("problem", "donor", "weight", "error")
+    scored = offsets.withColumns(
+        {"weight": F.lit(0.0), "pull": norm("offset"), "error": F.lit(math.inf)}
+    )
+    # No mix can be closer than the donor that lies least far out in the direction of the miss.
+    gap = TOLERANCE * F.max((F.col("error") - F.greatest("pull", F.lit(0.0))) / F.col("tolerance"))
+    goes_on = (gap > TOLERANCE) & F.bool_or(F.col("error") < F.col("earlier_error"))
+    finished, n_open = [], 1
+    while n_open:
+        scored = _score(scored, _solve_shortlists(scored, shortlist))
+        progress = scored.groupBy("problem").agg(gap.alias("gap"), goes_on.alias("open"))
+        progress, n_open = materialize_with(progress, F.count_if("open"))
+        if stuck := progress.filter(~F.col("open") & (F.col("gap") > WORST_TOLERANCE)).first():
+            raise RuntimeError(f"mix {stuck.problem} may be {stuck.gap:.1%} worse than the best")
+        finished.append(scored.join(progress.filter("open"), "problem", "left_anti"))
+        scored = materialize(scored.join(progress.filter("open"), "problem", "left_semi"))
+    return reduce(DataFrame.union, finished).select("problem", "donor", "weight", "error")
 
 
 def _solve_shortlists(scored: DataFrame, shortlist: int) -> DataFrame:
@@ -67,12 +70,13 @@ def _solve_shortlists(scored: DataFrame, shortlist: int) -> DataFrame:
     return spread(chosen, "problem").groupBy("problem").applyInArrow(_mix, _MIX)
 
 
-def _score(offsets: DataFrame, mixes: DataFrame) -> DataFrame:
-    """Add the mix's ``error``, and each donor's ``weight`` and ``pull`` in that direction."""
+def _score(donors: DataFrame, mixes: DataFrame) -> DataFrame:
+    """Renew the mix's ``error``, and each donor's ``weight`` and ``pull`` in that direction."""
     weight = F.try_element_at(F.map_from_arrays("chosen", "weights"), "donor")
     pull = F.try_divide(dot("offset", "miss"), norm("miss"))
-    return offsets.join(lookup_table(mixes), "problem").select(
-        *offsets.columns,
+    return donors.join(lookup_table(mixes), "problem").select(
+        *("problem", "donor", "offset", "tolerance"),
+        F.col("error").alias("earlier_error"),
         F.coalesce(weight, F.lit(0.0)).alias("weight"),
         F.coalesce(pull, F.lit(0.0)).alias("pull"),
         norm("miss").alias("error"),
@@ -113,6 +117,12 @@ def _nearest_to_origin(points: np.ndarray, tolerance: float) -> tuple[np.ndarray
 
 
 def _free_weights(points: np.ndarray) -> np.ndarray:
-    """The weights of any sign, summing to 1, whose mix of the points is shortest."""
-    others = np.linalg.lstsq((points[1:] - points[0]).T, -points[0], rcond=None)[0]
-    return np.append(1 - others.sum(), others)
+    """The weights of any sign, summing to 1, whose mix of the points is shortest.
+
+    Steps start at the shortest point and have length 1, so a giant point costs no precision.
+    """
+    base = np.argmin(squared_lengths(points))
+    steps = np.delete(points, base, axis=0) - points[base]
+    lengths = np.sqrt(squared_lengths(steps)).clip(min=np.finfo(float).tiny)
+    others = np.linalg.lstsq(steps.T / lengths, -points[base], rcond=None)[0] / lengths
+    return np.insert(others, base, 1 - others.sum())

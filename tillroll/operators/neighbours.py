@@ -5,6 +5,9 @@ bounds how far away its neighbours can be, and then only the cells within that b
 compares one tile of bounded size and returns no more than the neighbours that were asked for.
 """
 
+from collections.abc import Callable, Iterator
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -13,8 +16,9 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.vectors import distance
 from tillroll.operators.arrays import squared_lengths, to_lists, to_matrix
-from tillroll.operators.cells import plan_cells
+from tillroll.operators.cells import Cells, plan_cells
 from tillroll.operators.frequency import top_rows
+from tillroll.operators.ordering import number_and_measure
 from tillroll.operators.placement import lookup_table, spread
 from tillroll.operators.units import Units
 from tillroll.sources.scratch import materialize
@@ -23,6 +27,7 @@ CELL_SIZE = 4096
 TILE_ROWS = 512
 UNITS_PER_TASK = 50_000
 PAIR_BLOCK = 128
+SEEKER_BLOCK_BYTES = 2**25
 
 _LISTS = "position bigint, neighbours array<bigint>, squares array<double>"
 
@@ -38,23 +43,24 @@ def nearest_lists(
     """For each ``position``, the ``depth`` closest other units of its pool, closest first.
 
     ``neighbours`` holds their positions and ``squares`` their squared Euclidean distances; ties
-    go to the lowest position. ``of`` names the positions that need a list, if not all do. With
+    go to the lowest position. With ``of``, only those positions are sure to get a list. With
     ``reach`` 1 the lists are exact. A smaller one skips the cells beyond that share of a unit's
-    search radius, so that a listed distance is at most ``1 / reach`` times the true one.
+    search radius, at any number of units; a listed distance is then at most ``1 / reach`` times
+    the true one.
     """
     if depth < 1 or not 0 < reach <= 1:
         raise ValueError("a search needs at least one neighbour and a reach above 0, up to 1")
     points = units.table.select("pool", "pool_size", "position", "series")
-    if units.count <= cell_size:
-        return _search_whole_pools(points, units.count, depth)
+    if reach < 1:
+        return _search_cells(points, max(1, units.count), depth, of, reach, cell_size)
+
+    # An exact search finds the same neighbours with cells or without, and small pools need none.
     small = F.col("pool_size") <= cell_size
     lists = _search_whole_pools(points.filter(small), units.count, depth)
-    n_large = points.filter(~small).count()
-    if n_large == 0:
+    n_large = units.count > cell_size and points.filter(~small).count()
+    if not n_large:
         return lists
-    return lists.unionByName(
-        _search_cells(points.filter(~small), n_large, depth, of, reach, cell_size)
-    )
+    return lists.union(_search_cells(points.filter(~small), n_large, depth, of, reach, cell_size))
 
 
 def nearest_neighbours(units: Units, n: int, **search: float) -> DataFrame:
@@ -117,27 +123,19 @@ def _search_cells(
     candidates = materialize(candidates.withColumn("cell", cells.home("series")))
     seekers = points if of is None else points.join(lookup_table(of), "position", "left_semi")
 
-    def search(probes: DataFrame) -> DataFrame:
-        probes, cell = materialize(probes), ["pool", "cell"]
-        rows = F.ceil(F.count("*") / (4 * TILE_ROWS)).alias("rows")
-        columns = F.ceil(F.count("*") / (2 * cell_size)).alias("columns")
-        grid = lookup_table(
-            probes.groupBy(*cell).agg(rows).join(candidates.groupBy(*cell).agg(columns), cell)
-        )
-        return _search_tiles(probes.join(grid, cell), candidates.join(grid, cell), count, depth)
-
-    at_home = materialize(
-        search(seekers.withColumns({"cell": cells.home("series"), "limit": F.lit(np.inf)}))
-    )
+    homes = seekers.withColumns({"cell": cells.home("series"), "limit": F.lit(np.inf)})
+    at_home = materialize(_probe_cells(homes, candidates, count, depth, cell_size))
     limits = at_home.groupBy("position").agg(
         F.coalesce(F.min(F.get("squares", depth - 1)), F.lit(np.inf)).alias("limit")
     )
-    next_door = search(
-        seekers.join(limits.hint("merge"), "position").withColumn(
-            "cell", F.explode(cells.around("series", F.col("limit") * reach**2))
-        )
-    )
-    found = at_home.unionByName(next_door).select(
+    seekers = seekers.join(limits.hint("merge"), "position")
+    if of is None:
+        within_reach = cells.around("series", F.col("limit") * reach**2)
+        probes = seekers.withColumn("cell", F.explode(within_reach))
+        next_door = [_probe_cells(probes, candidates, count, depth, cell_size)]
+    else:
+        next_door = _visit_cells(seekers, cells, candidates, count, depth, cell_size)
+    found = reduce(DataFrame.union, next_door, at_home).select(
         "position", F.inline(F.arrays_zip("squares", "neighbours"))
     )
     return (
@@ -148,6 +146,56 @@ def _search_cells(
     )
 
 
+def _probe_cells(
+    probes: DataFrame, candidates: DataFrame, count: int, depth: int, cell_size: int
+) -> DataFrame:
+    """Shuffle each probe to its ``cell`` and search there."""
+    probes, cell = materialize(probes), ["pool", "cell"]
+    rows = F.ceil(F.count("*") / (4 * TILE_ROWS)).alias("rows")
+    grid = lookup_table(probes.groupBy(*cell).agg(rows).join(_columns(candidates, cell_size), cell))
+    return _search_tiles(probes.join(grid, cell), candidates.join(grid, cell), count, depth)
+
+
+def _visit_cells(
+    seekers: DataFrame, cells: Cells, candidates: DataFrame, count: int, depth: int, cell_size: int
+) -> Iterator[DataFrame]:
+    """Search all other cells for a few seekers, which are sent out in blocks of a measured size.
+
+    Each cell picks the seekers that come near it, so there is no row per seeker and cell.
+    """
+    seekers = seekers.select("pool", "series", "limit", F.col("position").alias("own"))
+    seekers, n_seekers, n_bytes = number_and_measure(seekers, "own")
+    per_block = max(1, SEEKER_BLOCK_BYTES * n_seekers // max(1, n_bytes))
+    tiles = candidates.join(lookup_table(_columns(candidates, cell_size)), ["pool", "cell"])
+    tiles = tiles.withColumn("column", F.pmod(F.xxhash64("position"), "columns"))
+    tile = ("pool", "cell", "column")
+    tiles = spread(tiles.select(*tile, "position", "series"), *tile, min_tasks=count // cell_size)
+    for start in range(0, n_seekers, per_block):
+        block = seekers.filter(F.col("position").between(start, start + per_block - 1)).withColumns(
+            {"position": F.col("own"), "cell": cells.home("series")}
+        )
+        yield materialize(tiles.groupBy(*tile).applyInArrow(_host(block.toArrow(), depth), _LISTS))
+
+
+def _host(seekers: pa.Table, depth: int) -> Callable[[pa.Table], pa.Table]:
+    def search(tile: pa.Table) -> pa.Table:
+        pool, cell = tile["pool"][0], tile["cell"][0]
+        guests = seekers.filter((pc.field("pool") == pool) & (pc.field("cell") != cell))
+        own = to_matrix(tile["series"])
+        theirs = to_matrix(guests["series"]).reshape(-1, own.shape[1])
+        to_box = squared_lengths(theirs - theirs.clip(own.min(axis=0), own.max(axis=0)))
+        lists = _closest_in_strips(guests.filter(to_box <= guests["limit"].to_numpy()), tile, depth)
+        return lists.filter(pc.list_value_length(pc.field("squares")) > 0)
+
+    return search
+
+
+def _columns(candidates: DataFrame, cell_size: int) -> DataFrame:
+    """Into how many ``columns`` each cell must be divided to fit into tasks."""
+    columns = F.ceil(F.count("*") / (2 * cell_size))
+    return candidates.groupBy("pool", "cell").agg(columns.alias("columns"))
+
+
 def _search_tiles(probes: DataFrame, candidates: DataFrame, count: int, depth: int) -> DataFrame:
     """Search each cell as a grid of ``rows`` by ``columns`` tiles, so a crowded one is shared."""
 
@@ -159,11 +207,7 @@ def _search_tiles(probes: DataFrame, candidates: DataFrame, count: int, depth: i
 
     def search(tile: pa.Table) -> pa.Table:
         is_probe = pc.field("limit").is_valid()
-        seeking, offered = tile.filter(is_probe), tile.filter(~is_probe)
-        starts = range(0, max(1, len(seeking)), TILE_ROWS)
-        return pa.concat_tables(
-            _closest(seeking.slice(start, TILE_ROWS), offered, depth) for start in starts
-        )
+        return _closest_in_strips(tile.filter(is_probe), tile.filter(~is_probe), depth)
 
     unit = ("pool", "cell", "position", "series")
     across = probes.select(
@@ -177,6 +221,13 @@ def _search_tiles(probes: DataFrame, candidates: DataFrame, count: int, depth: i
     return dealt.groupBy("tile").applyInArrow(search, _LISTS)
 
 
+def _closest_in_strips(seeking: pa.Table, offered: pa.Table, depth: int) -> pa.Table:
+    starts = range(0, max(1, len(seeking)), TILE_ROWS)
+    return pa.concat_tables(
+        _closest(seeking.slice(start, TILE_ROWS), offered, depth) for start in starts
+    )
+
+
 def _closest(seeking: pa.Table, offered: pa.Table, depth: int) -> pa.Table:
     """For each seeker, the ``depth`` closest offered units within its ``limit``."""
     seekers, others = seeking["position"].to_numpy(), offered["position"].to_numpy()

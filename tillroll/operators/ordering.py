@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import ColumnOrName
+from tillroll.operators.placement import measured
 from tillroll.sources.scratch import materialize
 
 # monotonically_increasing_id counts the rows of a partition in its lower 33 bits.
@@ -18,14 +19,19 @@ _ROW_IN_PARTITION = 2**33 - 1
 
 def number_rows(rows: DataFrame, *order: ColumnOrName) -> tuple[DataFrame, int]:
     """``rows`` with their ``position`` from 0 along an order without ties, and their count."""
-    ranges = materialize(
+    return number_and_measure(rows, *order)[:2]
+
+
+def number_and_measure(rows: DataFrame, *order: ColumnOrName) -> tuple[DataFrame, int, int]:
+    """``number_rows``, and the bytes that the rows take in memory."""
+    ranges, n_bytes = measured(
         rows.repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .withColumns({"_range": F.spark_partition_id(), "_row": F.monotonically_increasing_id()})
     )
     earlier, count = _earlier_ranges(ranges, F.lit(1))
     position = earlier + F.col("_row").bitwiseAND(_ROW_IN_PARTITION)
-    return ranges.withColumn("position", position).drop("_range", "_row"), count
+    return ranges.withColumn("position", position).drop("_range", "_row"), count, n_bytes
 
 
 def weigh_rows(rows: DataFrame, weight: str, *order: str) -> tuple[DataFrame, int]:

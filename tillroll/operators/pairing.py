@@ -1,41 +1,57 @@
 """Pairs off units, closest pair first."""
 
-from functools import reduce
+from dataclasses import replace
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.arrays import squared_lengths, to_matrix
 from tillroll.operators.neighbours import CELL_SIZE, nearest_lists
 from tillroll.operators.ordering import number_rows
-from tillroll.operators.placement import lookup_table
+from tillroll.operators.placement import WORD_BYTES, join_side, lookup_table
 from tillroll.operators.units import Units
-from tillroll.sources.scratch import materialize
+from tillroll.sources.scratch import materialize, materialize_with
+
+LIST_DEPTH = 64
 
 
 def pair_off(units: Units, cell_size: int = CELL_SIZE) -> DataFrame:
     """``position`` and ``twin``, both ways, of pairing the two closest free units again and again.
 
-    Ties go to the lowest positions. Two units that are each other's nearest end up as twins
-    whatever happens to the rest, so each pass settles all such pairs at once. A pool is finished
-    by a single task only when its free units have shrunk to one search cell.
+    Ties go to the lowest positions. Two free units that are each other's nearest end up as twins
+    whatever happens to the rest, so each pass settles all such pairs at once. Passes work on lists
+    of neighbours, which are searched anew among the free units when they yield no more pairs.
     """
-    free, settled = units, []
-    while free.count > cell_size:
-        twins = materialize(_mutual_twins(free, cell_size) if settled else _equal_twins(free))
-        rest = _without(free, twins)
-        fits = F.col("pool_size") <= cell_size
-        settled += [twins, _finish(rest.filter(fits))]
-        free = Units(rest.filter(~fits), rest.filter(~fits).count())
-    return reduce(DataFrame.unionByName, settled, _finish(free.table))
-
-
-def _without(units: Units, twins: DataFrame) -> DataFrame:
-    rest = materialize(units.table.join(twins.hint("merge"), "position", "left_anti"))
-    sizes = lookup_table(rest.groupBy("pool").agg(F.count("*").alias("pool_size")))
-    return rest.drop("pool_size").join(sizes, "pool")
+    twins, n_paired = materialize_with(_equal_twins(units), F.count("*"))
+    n_at_search = -1
+    while n_at_search < n_paired < units.count - 1:
+        n_at_search, n_before = n_paired, -1
+        free = replace(units, table=_among_free(units.table, twins, n_paired, "position"))
+        lists = nearest_lists(free, LIST_DEPTH, cell_size=cell_size)
+        wishes = materialize(lists.select("position", F.posexplode("neighbours")))
+        while n_before < n_paired:
+            open_wishes = _among_free(wishes, twins, n_paired, "position", "col")
+            n_before = n_paired
+            twins, n_paired = materialize_with(_add_mutual(twins, open_wishes), F.count("*"))
+    return twins
+
+
+def _among_free(rows: DataFrame, twins: DataFrame, n_paired: int, *columns: str) -> DataFrame:
+    taken = join_side(twins.select(F.col("position").alias("taken")), 2 * WORD_BYTES * n_paired)
+    for column in columns:
+        rows = rows.join(taken, F.col(column) == F.col("taken"), "left_anti")
+    return rows
+
+
+def _add_mutual(twins: DataFrame, wishes: DataFrame) -> DataFrame:
+    """``twins`` and the units that are each other's first wish."""
+    first_wishes = wishes.groupBy("position").agg(F.min_by("col", "pos"))
+    return (
+        twins.union(first_wishes)
+        .groupBy(F.least("position", "twin"), F.greatest("position", "twin"))
+        .agg(F.collect_list(F.struct("position", "twin")).alias("wishes"))
+        .filter(F.size("wishes") == 2)
+        .select(F.inline("wishes"))
+    )
 
 
 def _equal_twins(units: Units) -> DataFrame:
@@ -50,39 +66,3 @@ def _equal_twins(units: Units) -> DataFrame:
         .filter("position < twin")
     )
     return couples.select("position", "twin").union(couples.select("twin", "position"))
-
-
-def _mutual_twins(units: Units, cell_size: int) -> DataFrame:
-    wishes = nearest_lists(units, 1, cell_size=cell_size).select(
-        "position", F.explode("neighbours").alias("twin")
-    )
-    return (
-        wishes.groupBy(F.least("position", "twin"), F.greatest("position", "twin"))
-        .agg(F.collect_list(F.struct("position", "twin")).alias("wishes"))
-        .filter(F.size("wishes") == 2)
-        .select(F.inline("wishes"))
-    )
-
-
-def _finish(free: DataFrame) -> DataFrame:
-    cells = free.select("pool", "position", "series").groupBy("pool")
-    return cells.applyInArrow(_follow_chains, "position bigint, twin bigint")
-
-
-def _follow_chains(cell: pa.Table) -> pa.Table:
-    """Step from each unit to its nearest free one until two point at each other."""
-    cell = cell.sort_by("position")
-    positions, points = cell["position"].to_numpy(), to_matrix(cell["series"])
-    twin = np.full(len(points), -1)
-    chain: list[int] = []
-    while np.count_nonzero(twin < 0) > 1:
-        chain = chain or [int(np.argmax(twin < 0))]
-        squares = np.where(twin < 0, squared_lengths(points - points[chain[-1]]), np.inf)
-        squares[chain[-1]] = np.inf
-        nearest = int(np.argmin(squares))
-        if chain[-2:-1] == [nearest]:
-            twin[chain[-2:]] = chain[-1], nearest
-            del chain[-2:]
-        else:
-            chain.append(nearest)
-    return pa.table({"position": positions[twin >= 0], "twin": positions[twin[twin >= 0]]})

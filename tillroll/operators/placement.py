@@ -10,14 +10,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
-from tillroll.sources.scratch import materialize
+from tillroll.sources.scratch import materialize_with
 
 WORD_BYTES = 8
 
 
-def size_in_bytes(rows: DataFrame) -> int:
-    """The room that ``rows`` take in memory. Runs a job, so pass materialized rows."""
-    return rows.agg(F.sum(_width(F.struct(*rows.columns), rows.schema))).first()[0] or 0
+def row_bytes(rows: DataFrame) -> Column:
+    """The room that a row takes in memory."""
+    return _width(F.struct(*rows.columns), rows.schema)
+
+
+def measured(rows: DataFrame) -> tuple[DataFrame, int]:
+    """``rows`` materialized, and the room that they take in memory."""
+    return materialize_with(rows, F.sum(row_bytes(rows)))
 
 
 def join_side(rows: DataFrame, n_bytes: int) -> DataFrame:
@@ -35,8 +40,7 @@ def lookup_table(rows: DataFrame) -> DataFrame:
     Adaptive execution cannot split a hot key when the other side comes straight out of an
     aggregation by that key. Cutting the plan here gives it that freedom back.
     """
-    stored = materialize(rows)
-    return join_side(stored, size_in_bytes(stored))
+    return join_side(*measured(rows))
 
 
 def spread(rows: DataFrame, *key: str, min_tasks: int = 1) -> DataFrame:

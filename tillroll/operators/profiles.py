@@ -29,16 +29,12 @@ def summarise_visits(visits: DataFrame) -> DataFrame:
     )
 
 
-def add_summaries(some: DataFrame, more: DataFrame) -> DataFrame:
-    """The summaries of two sets of receipts taken together."""
-    return (
-        some.unionByName(more)
-        .groupBy(*SUMMARY_KEY)
-        .agg(
-            total().alias("revenue"),
-            F.bit_or("months").alias("months"),
-            *(F.sum(name).alias(name) for name in WEEKDAY_VISITS.values()),
-        )
+def add_summaries(summaries: DataFrame) -> DataFrame:
+    """The summaries of several sets of receipts taken together."""
+    return summaries.groupBy(*SUMMARY_KEY).agg(
+        total().alias("revenue"),
+        F.bit_or("months").alias("months"),
+        *(F.sum(name).alias(name) for name in WEEKDAY_VISITS.values()),
     )
 
 

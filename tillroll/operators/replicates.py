@@ -95,7 +95,8 @@ def compare_groups(replicates: DataFrame, units: Units, **spans: ColumnOrName) -
     """Each replicate with its ascending ids in ``group1`` and ``group2``, and their differences.
 
     Each of ``spans`` names a result column and gives a stretch of the series. The column holds
-    the mean value of group 1 over that stretch minus that of group 2.
+    the mean value of group 1 over that stretch minus that of group 2, and ``<name>_level`` holds
+    the mean value of group 1 itself.
     """
     key = [name for name in replicates.columns if name not in ("members", "controls")]
     measures = {
@@ -108,12 +109,15 @@ def compare_groups(replicates: DataFrame, units: Units, **spans: ColumnOrName) -
     def ids(arm: Column) -> Column:
         return F.sort_array(F.collect_list(F.when(arm, F.col("unit"))))
 
-    def difference(name: str) -> Column:
-        signed = F.when(first, F.col(name)["sum"]).otherwise(-F.col(name)["sum"])
-        return (F.sum(signed) / F.sum(F.when(first, F.col(name)["length"]))).alias(name)
+    def means(name: str) -> tuple[Column, Column]:
+        own, length = (F.sum(F.when(first, F.col(name)[part])) for part in ("sum", "length"))
+        other = F.sum(F.when(~first, F.col(name)["sum"]))
+        return ((own - other) / length).alias(name), (own / length).alias(f"{name}_level")
 
     return seats.groupBy(*key).agg(
-        ids(first).alias("group1"), ids(~first).alias("group2"), *map(difference, spans)
+        ids(first).alias("group1"),
+        ids(~first).alias("group2"),
+        *(mean for name in spans for mean in means(name)),
     )
 
 

@@ -1,15 +1,14 @@
 """The units of an experiment, stores or cards, each with a short series of measurements."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
-from functools import cached_property
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import ColumnOrName, as_column
-from tillroll.operators.ordering import number_rows
-from tillroll.operators.placement import join_side, lookup_table, size_in_bytes
+from tillroll.operators.ordering import number_and_measure
+from tillroll.operators.placement import join_side, lookup_table
 
 
 @dataclass(frozen=True)
@@ -23,6 +22,7 @@ class Units:
 
     table: DataFrame
     count: int
+    n_bytes: int
     by: tuple[str, ...] = ()
 
     def pools(self) -> DataFrame:
@@ -31,17 +31,13 @@ class Units:
 
     def seen_as(self, series: Column) -> "Units":
         """The same units at the same positions, described by another series."""
-        return Units(self.table.withColumn("series", series), self.count, self.by)
+        return replace(self, table=self.table.withColumn("series", series))
 
     def attach(self, rows: DataFrame, position: str, **columns: ColumnOrName) -> DataFrame:
         """Add to ``rows`` columns of the unit at ``position``; nulls where there is none."""
         wanted = [as_column(column).alias(name) for name, column in columns.items()]
         lookup = self.table.select(F.col("position").alias(position), *wanted)
-        return rows.join(join_side(lookup, self._bytes), position, "left")
-
-    @cached_property
-    def _bytes(self) -> int:
-        return size_in_bytes(self.table)
+        return rows.join(join_side(lookup, self.n_bytes), position, "left")
 
 
 def number_units(series: DataFrame, unit: str, by: Sequence[str] = ()) -> Units:
@@ -49,14 +45,14 @@ def number_units(series: DataFrame, unit: str, by: Sequence[str] = ()) -> Units:
     gap = F.exists("series", lambda value: value.isNull())
     complaint = F.format_string(f"the series of {unit} %s has a gap", unit)
     complete = F.when(gap, F.raise_error(complaint)).otherwise(F.col("series"))
-    table, count = number_rows(
+    table, count, n_bytes = number_and_measure(
         series.select(*by, F.col(unit).alias("unit"), complete.alias("series")), *by, "unit"
     )
     if not by:
         one_pool = {"pool": F.lit(0).cast("bigint"), "pool_size": F.lit(count).cast("bigint")}
-        return Units(table.withColumns(one_pool), count)
+        return Units(table.withColumns(one_pool), count, n_bytes)
     keyed = table.withColumn("_pool", F.struct(*by))
     pools = keyed.groupBy("_pool").agg(
         F.min("position").alias("pool"), F.count("*").alias("pool_size")
     )
-    return Units(keyed.join(lookup_table(pools), "_pool").drop("_pool"), count, tuple(by))
+    return Units(keyed.join(lookup_table(pools), "_pool").drop("_pool"), count, n_bytes, tuple(by))

@@ -1,5 +1,7 @@
 """Loyal customers: the cards that are used month after month in neighbourhood stores."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,8 +20,7 @@ from tillroll.operators.profiles import card_profiles, summarise_visits
 from tillroll.operators.selection import card_receipts, stores_of_format
 from tillroll.operators.units import Units, number_units
 from tillroll.plans.defaults import LOYALTY_FORMAT, LOYALTY_MONTHS, LOYALTY_YEAR
-from tillroll.sources.scratch import output_folder
-from tillroll.sources.sinks import write_partitions, write_report
+from tillroll.sources.sinks import write_partitions, write_table
 from tillroll.sources.warehouse import Source, read_tables
 
 
@@ -57,6 +58,11 @@ def loyalty_visits(
 def loyal_profiles(visits: DataFrame, months: int) -> DataFrame:
     """The profile of each card that ``visits`` shows in exactly ``months`` months of the year."""
     profiles = card_profiles(summarise_visits(visits))
+    return as_loyal_report(profiles, months, ("plant", "weekday"))
+
+
+def as_loyal_report(profiles: DataFrame, months: int, favourites: Sequence[str]) -> DataFrame:
+    """The loyal ones among card profiles, with their averages and the named favourites."""
     return profiles.filter(F.col("active_months") == months).select(
         "zloyid",
         "total_rto",
@@ -66,8 +72,7 @@ def loyal_profiles(visits: DataFrame, months: int) -> DataFrame:
         ratio("total_rto", F.lit(months)).alias("avg_monthly_rto"),
         ratio("total_traffic", F.lit(months)).alias("avg_monthly_traffic"),
         "n_regions",
-        "most_freq_plant",
-        "most_freq_weekday",
+        *(f"most_freq_{column}" for column in favourites),
     )
 
 
@@ -79,18 +84,17 @@ def loyal_customer_profile(
     months: int = LOYALTY_MONTHS,
     store_format: str = LOYALTY_FORMAT,
     output: str | None = None,
-    files: int | None = None,
+    files: int = 1,
 ) -> DataFrame:
     """Write spend, visits, favourite store and favourite weekday of each card used every month.
 
     One row per card (``zloyid``): revenue (``total_rto``), receipts (``total_traffic``), stores
     (``n_plants``), regions, and averages per receipt and month. Favourites go by receipts, ties
-    to the lowest value; weekday 1 is Sunday. The rows replace ``output`` as one Parquet file, or
-    as ``files`` of them.
+    to the lowest value; weekday 1 is Sunday. The rows replace ``output`` as ``files`` Parquet
+    files. One task writes each, so ask for more where there are tens of millions of loyal cards.
     """
     visits = loyalty_visits(spark, source, period=period, store_format=store_format)
-    folder = output_folder(spark, output, "loyal_customer_profile")
-    return write_report(loyal_profiles(visits, months), folder, files)
+    return write_table(loyal_profiles(visits, months), output, "loyal_customer_profile", files)
 
 
 def loyal_customer_receipts(
@@ -154,8 +158,7 @@ def rolling_loyal_profiles(
             most_frequent("plant", "visits").alias("most_freq_plant"),
         )
     )
-    folder = output_folder(spark, output, "rolling_loyal_profiles")
-    return write_partitions(profiles, folder, "last_month", only=last_months)
+    return write_partitions(profiles, output, "rolling_loyal_profiles", "last_month", last_months)
 
 
 def loyal_card_units(

@@ -9,7 +9,7 @@ from tillroll.functions.dates import Period
 from tillroll.functions.money import from_cents, ratio, total, total_or_zero
 from tillroll.operators.clustering import k_means
 from tillroll.operators.frequency import most_frequent
-from tillroll.operators.neighbours import nearest_neighbours
+from tillroll.operators.neighbours import CELL_SIZE, nearest_neighbours
 from tillroll.operators.sales import card_category_lines
 from tillroll.operators.selection import card_receipts, filled
 from tillroll.plans.customers.loyalty import loyal_card_units
@@ -110,15 +110,16 @@ def approx_customer_neighbours(
     store_format: str = LOYALTY_FORMAT,
     neighbours: int = 5,
     reach: float = 0.5,
+    cell_size: int = CELL_SIZE,
 ) -> DataFrame:
     """Find look-alikes for every loyal card by its monthly spend, without comparing all cards.
 
-    A card searches its own cell of similar cards, and the cells within the share ``reach`` of the
-    radius found there. A few true neighbours may be missed unless ``reach`` is 1, but every
-    ``distance`` is the true one.
+    A card searches its own cell of about ``cell_size`` similar cards or fewer, and the cells within
+    the share ``reach`` of the radius found there. At any number of cards, a few true neighbours
+    may be missed unless ``reach`` is 1, but every ``distance`` is the true one.
     """
     cards = loyal_card_units(spark, source, period, store_format)
-    return nearest_neighbours(cards, neighbours, reach=reach).select(
+    return nearest_neighbours(cards, neighbours, reach=reach, cell_size=cell_size).select(
         F.col("unit").alias("card_no"),
         "neighbour_rank",
         "neighbour",

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.dates import month_start
 from tillroll.operators.selection import card_receipts
-from tillroll.sources.scratch import output_folder
 from tillroll.sources.sinks import write_table
 from tillroll.sources.warehouse import Source, read_tables
 
@@ -31,8 +30,7 @@ def approx_customer_reach(
         )
         .join(stores.select("store_id", "region_name"), "store_id")
     )
-    folder = output_folder(spark, output, "approx_customer_reach")
-    return reach_from_sketches(write_table(sketches, folder))
+    return reach_from_sketches(write_table(sketches, output, "approx_customer_reach"))
 
 
 def reach_from_sketches(sketches: DataFrame) -> DataFrame:

@@ -1,16 +1,20 @@
 """Recommends products that a card has not bought yet."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import Period
 from tillroll.operators.frequency import top_rows
-from tillroll.operators.placement import join_side, lookup_table, size_in_bytes
+from tillroll.operators.placement import join_side, lookup_table, measured
 from tillroll.operators.selection import card_receipts, filled
 from tillroll.plans.defaults import LOYALTY_YEAR
-from tillroll.sources.scratch import materialize, stage
+from tillroll.sources.scratch import stage
 from tillroll.sources.warehouse import Source, read_tables
 
+# Sets of products are bitmaps. A row holds the ``bits`` of one shelf: a run of an aisle's products.
+SHELF = ["aisle", "shelf"]
+SHELF_PRODUCTS = 64
+
 
 def product_recommendations(
     spark: SparkSession,
@@ -29,57 +33,85 @@ def product_recommendations(
     crowd. Only an aisle's most popular unbought products can win, so only those are scored.
     """
     lines, receipts, products = read_tables(spark, source, "receipt_lines", "receipts", "products")
-    bought = stage(_purchases(lines, card_receipts(receipts, period)))
-    catalogue = materialize(_rank_in_aisles(products, bought))
+    shelved, n_bytes = measured(_put_on_shelves(products))
+    bought = stage(_purchases(lines, card_receipts(receipts, period), join_side(shelved, n_bytes)))
+    catalogue, n_bytes = measured(_rank_in_aisles(shelved, bought))
     aisles = catalogue.groupBy("aisle").agg(F.sum("demand").alias("demand"))
-    catalogue = join_side(catalogue, size_in_bytes(catalogue))
-    cards = _histories(bought.join(catalogue, "product_id"), top)
+    cards = _histories(bought, catalogue, top)
     candidates = (
         _tastes(cards.filter(F.col("n_bought") >= min_products), aisles, prior_products, top)
         .withColumn("rank", F.explode("unbought"))
-        .join(catalogue, ["aisle", "rank"])
+        .join(join_side(catalogue, n_bytes), ["aisle", "rank"])
         .select("card_no", "product_id", (F.col("taste") * F.col("demand")).alias("score"))
     )
     best = top_rows(candidates, ["card_no"], [F.desc("score"), "product_id"], top, "rec_rank")
     return best.select("card_no", "rec_rank", "product_id")
 
 
-def _purchases(lines: DataFrame, receipts: DataFrame) -> DataFrame:
-    """The distinct cards and products that share a receipt id."""
+def _put_on_shelves(products: DataFrame) -> DataFrame:
+    """Each product's ``aisle``, its ``shelf`` there, and its ``bit`` on that."""
+    aisle = F.xxhash64(F.lower(F.trim("category_l2")))
+    slot = F.row_number().over(Window.partitionBy(aisle).orderBy("product_id")) - 1
+    place = F.floor(slot / SHELF_PRODUCTS), slot % SHELF_PRODUCTS
+    return products.select("product_id", aisle, *place).toDF("product_id", *SHELF, "bit")
+
+
+def _purchases(lines: DataFrame, receipts: DataFrame, shelved: DataFrame) -> DataFrame:
+    """The bitmap of the products that share a receipt id with each card.
+
+    A receipt meets its cards as a bitmap too, so an id that is on many cards and many lines makes
+    a row for each card and shelf, not for each card and product.
+    """
     holders = filled(receipts, "txn_id").select("txn_id", "card_no").distinct()
-    contents = filled(lines, "txn_id", "product_id").select("txn_id", "product_id").distinct()
-    return contents.join(holders, "txn_id").select("card_no", "product_id").distinct()
+    contents = (
+        filled(lines, "txn_id")
+        .join(shelved, "product_id")
+        .groupBy("txn_id", *SHELF)
+        .agg(F.bit_or(F.expr("shiftleft(1L, bit)")).alias("bits"))
+    )
+    by_card = contents.join(holders, "txn_id").groupBy("card_no", *SHELF)
+    return by_card.agg(F.bit_or("bits").alias("bits"))
 
 
-def _rank_in_aisles(products: DataFrame, bought: DataFrame) -> DataFrame:
-    """Each product's ``aisle``, its ``demand`` (buyers, but never quite 0) and its rank there."""
-    buyers = lookup_table(bought.groupBy("product_id").count())
+def _where_bought(per_bit: Column) -> Column:
+    return F.filter(per_bit, lambda _, bit: F.getbit("bits", bit) == 1)
+
+
+def _rank_in_aisles(shelved: DataFrame, bought: DataFrame) -> DataFrame:
+    """Add each product's ``demand`` (buyers, but never quite 0) and its rank in its aisle."""
+    buyers = (
+        bought.groupBy(*SHELF, "bits")
+        .count()
+        .withColumn("bit", F.explode(_where_bought(F.lit(list(range(SHELF_PRODUCTS))))))
+        .groupBy(*SHELF, "bit")
+        .agg(F.sum("count").alias("buyers"))
+    )
     by_demand = Window.partitionBy("aisle").orderBy(F.desc("demand"), "product_id")
     return (
-        products.join(buyers, "product_id", "left")
-        .select(
-            "product_id",
-            F.xxhash64(F.lower(F.trim("category_l2"))).alias("aisle"),
-            F.coalesce("count", F.lit(0.01)).alias("demand"),
-        )
+        shelved.join(buyers, [*SHELF, "bit"], "left")
+        .withColumn("demand", F.coalesce("buyers", F.lit(0.01)))
         .withColumn("rank", F.row_number().over(by_demand))
     )
 
 
-def _histories(purchases: DataFrame, top: int) -> DataFrame:
+def _histories(bought: DataFrame, catalogue: DataFrame, top: int) -> DataFrame:
     """One row per card. For each of its aisles: the products bought, and the best ranks left."""
-    ranks = F.collect_list("rank")
-    unbought = F.slice(F.array_except(F.sequence(F.lit(1), F.size(ranks) + top), ranks), 1, top)
-    history = F.struct(F.size(ranks).alias("n_bought"), unbought.alias("unbought"))
-    # Purchases are distinct, so the catalogue bounds the rows of even a shared till card.
+    rank_by_bit = F.sort_array(F.collect_list(F.struct("bit", "rank")))["rank"]
+    shelves = lookup_table(catalogue.groupBy(*SHELF).agg(rank_by_bit.alias("ranks")))
+    ranks = F.flatten(F.collect_list(_where_bought(F.col("ranks"))))
+    n_bought = F.size("ranks")
+    unbought = F.slice(F.array_except(F.sequence(F.lit(1), n_bought + top), "ranks"), 1, top)
+    history = F.struct(n_bought.alias("n_bought"), unbought.alias("unbought"))
+    # The shelves bound the rows of even a shared till card.
     return (
-        purchases.repartition("card_no")
+        bought.repartition("card_no")
+        .join(shelves, SHELF)
         .groupBy("card_no", "aisle")
-        .agg(history.alias("history"))
+        .agg(ranks.alias("ranks"))
         .groupBy("card_no")
         .agg(
-            F.sum("history.n_bought").alias("n_bought"),
-            F.map_from_entries(F.collect_list(F.struct("aisle", "history"))).alias("histories"),
+            F.sum(n_bought).alias("n_bought"),
+            F.map_from_entries(F.collect_list(F.struct("aisle", history))).alias("histories"),
         )
     )
 

@@ -1,13 +1,13 @@
 """The steps of the customer profile as tables of their own, to trace a figure to its source."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import Period
 from tillroll.functions.money import ratio, total
 from tillroll.operators.coverage import covering_entities
 from tillroll.operators.frequency import count_visits, most_frequent, rank_values
-from tillroll.plans.customers.loyalty import loyal_profiles, loyalty_visits
+from tillroll.plans.customers.loyalty import as_loyal_report, loyal_profiles, loyalty_visits
 from tillroll.plans.defaults import LOYALTY_MONTHS, LOYALTY_YEAR
 from tillroll.sources.warehouse import Source
 
@@ -104,12 +104,35 @@ def customer_features(
     months: int = LOYALTY_MONTHS,
     favourites: tuple[str, ...] = ("plant", "weekday"),
 ) -> DataFrame:
-    """Join the loyal cards' metrics with their favourite value of any choice of columns."""
-    features = customer_metrics(spark, source, period=period, months=months)
-    for column in favourites:
-        favourite = customer_favourite(spark, source, period=period, by=column)
-        features = features.join(favourite, "zloyid")
-    return features
+    """Give the loyal cards' metrics with their favourite value of any choice of columns.
+
+    Both come from one summary of the receipts, in which no card has more rows than the stores and
+    the chosen columns have values.
+    """
+    summary = (
+        loyalty_visits(spark, source, period=period)
+        .groupBy(*dict.fromkeys(["card_no", "plant", "region_name", *favourites]))
+        .agg(
+            total().alias("revenue"),
+            F.count("txn_id").alias("visits"),
+            F.bit_or(F.expr("shiftleft(1, month)")).alias("months"),
+        )
+        .repartition("card_no")
+    )
+    visits_by = {
+        f"visits_by_{column}": F.sum("visits").over(Window.partitionBy("card_no", column))
+        for column in favourites
+    }
+    by_card = summary.withColumns(visits_by).groupBy(F.col("card_no").alias("zloyid"))
+    profiles = by_card.agg(
+        F.bit_count(F.bit_or("months")).alias("active_months"),
+        total().alias("total_rto"),
+        F.sum("visits").alias("total_traffic"),
+        F.size(F.collect_set("plant")).cast("bigint").alias("n_plants"),
+        F.size(F.collect_set("region_name")).cast("bigint").alias("n_regions"),
+        *(most_frequent(c, f"visits_by_{c}").alias(f"most_freq_{c}") for c in favourites),
+    )
+    return as_loyal_report(profiles, months, favourites)
 
 
 def _visit_totals(visits: DataFrame, key: str) -> DataFrame:

@@ -23,3 +23,6 @@ GROUP_SIZES = (5, 20, 100)
 HISTOGRAM_BINS = 50
 
 DESIGN = Design(SEED, ITERATIONS, GROUP_SIZES)
+
+# Stored tables of receipts are divided into ranges of ids; about a day's receipts is a good width.
+IDS_PER_PARTITION = 100_000

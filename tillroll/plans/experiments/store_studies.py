@@ -36,8 +36,8 @@ from tillroll.plans.stores.panel import (
     panel_units,
     series_in_scope,
 )
-from tillroll.sources.scratch import materialize, output_folder
-from tillroll.sources.sinks import write_report
+from tillroll.sources.scratch import materialize, materialize_with, output_folder
+from tillroll.sources.sinks import write_table
 from tillroll.sources.warehouse import Source
 
 log = logging.getLogger(__name__)
@@ -49,7 +49,7 @@ DETECTION_FACTOR = 2.8
 def replicate_differences(units: Units, design: Design) -> DataFrame:
     """Every replicate of the design with its two groups and ``diff``, in money per period."""
     compared = compare_groups(draw_replicates(units, design), units, diff="series")
-    return compared.withColumn("diff", from_cents("diff"))
+    return compared.withColumn("diff", from_cents("diff")).drop("diff_level")
 
 
 def store_aa_study(
@@ -69,20 +69,23 @@ def store_aa_study(
     but have one without an amount. Sizes too large for the panel are logged and skipped.
     """
     folder = output_folder(spark, output, "store_aa_study")
-    series = materialize(series_in_scope(spark, source, scope))
+
+    def store(table: DataFrame, name: str) -> DataFrame:
+        return write_table(table, f"{folder}/{name}", "store_aa_study", files=1)
+
+    incomplete = F.count_if(~F.col("complete"))
+    series, n_left_out = materialize_with(series_in_scope(spark, source, scope), incomplete)
     stores = number_units(series.filter("complete"), "store_id")
     for size in design.sizes_beyond(stores.count):
         log.warning("skipping size %d: two groups do not fit into %d stores", size, stores.count)
-    null_weeks = F.filter("weeks", lambda _, index: F.get("series", index).isNull())
-    left_out = series.filter("NOT complete").select("store_id", null_weeks.alias("null_weeks"))
-    write_report(left_out, f"{folder}/left_out", files=1)
-    if n_left_out := left_out.count():
+    null_weeks = F.filter("weeks", lambda _, n: F.get("series", n).isNull()).alias("null_weeks")
+    store(series.filter("NOT complete").select("store_id", null_weeks), "left_out")
+    if n_left_out:
         log.warning("%d stores are left out for a null week, see %s/left_out", n_left_out, folder)
 
     differences = materialize(replicate_differences(stores, design).drop("group1", "group2"))
-    histogram = density_histogram(differences, ["method", "k"], "diff", bins)
-    write_report(histogram, f"{folder}/histogram", files=1)
-    return write_report(_summary(differences), f"{folder}/summary", files=1)
+    store(_histogram(differences, bins), "histogram")
+    return store(_summary(differences), "summary")
 
 
 def aa_summary(
@@ -102,7 +105,7 @@ def export_aa_summary(
 ) -> DataFrame:
     """Write the summary of the A/A study as one file of JSON lines, for use outside Spark."""
     summary = aa_summary(spark, source, scope=scope, design=design)
-    return write_report(summary, output_folder(spark, output, "aa_summary"), 1, "json")
+    return write_table(summary, output, "export_aa_summary", 1, "json")
 
 
 def aa_study_by_area(
@@ -130,9 +133,7 @@ def aa_difference_histogram(
     bins: int = HISTOGRAM_BINS,
 ) -> DataFrame:
     """Give the density histogram of the A/A differences for each method and group size."""
-    differences = aa_replicate_differences(spark, source, scope=scope, design=design)
-    series = ["method", "k"]
-    return density_histogram(materialize(differences.select(*series, "diff")), series, "diff", bins)
+    return _histogram(aa_replicate_differences(spark, source, scope=scope, design=design), bins)
 
 
 def aa_holdout_study(
@@ -175,12 +176,11 @@ def aa_power_curve(
 
     Groups are formed on the first ``fit_weeks`` weeks and compared on the rest, as in a real
     experiment. ``threshold`` is the absolute difference that only the share ``significance`` of
-    untreated replicates exceed. ``power`` is the share that exceed it once ``effect``, the lift
-    times the panel's mean weekly revenue, is added to the first group.
+    untreated replicates exceed. ``power`` is the share that exceed it once the first group's own
+    revenue is raised by the lift, and ``effect`` is what that adds per store and week on average.
     """
     fit, holdout = _fit_and_holdout(scope, fit_weeks)
     stores = panel_units(spark, source, scope)
-    level = stores.table.agg(from_cents(F.avg(vector_sum(holdout) / F.size(holdout)))).scalar()
     series = Window.partitionBy("method", "k")
     detected = F.abs(F.col("diff") + F.col("effect")) > F.col("threshold")
     return (
@@ -188,9 +188,13 @@ def aa_power_curve(
         .withColumn("diff", from_cents("diff"))
         .withColumn("threshold", F.percentile(F.abs("diff"), 1 - significance).over(series))
         .withColumn("lift", F.explode(F.lit(sorted(set(map(float, lifts))))))
-        .withColumn("effect", F.col("lift") * level)
-        .groupBy("method", "k", "lift", "effect", "threshold")
-        .agg(F.avg(detected.cast("int")).alias("power"))
+        .withColumn("effect", F.col("lift") * from_cents("diff_level"))
+        .groupBy("method", "k", "lift")
+        .agg(
+            F.avg("effect").alias("effect"),
+            F.max("threshold").alias("threshold"),
+            F.avg(detected.cast("int")).alias("power"),
+        )
     )
 
 
@@ -269,6 +273,11 @@ def _fit_and_holdout(scope: Scope, fit_weeks: int) -> tuple[Column, Column]:
     return F.slice("series", 1, fit_weeks), F.slice("series", fit_weeks + 1, scope.n_weeks)
 
 
+def _histogram(differences: DataFrame, bins: int) -> DataFrame:
+    """A series has a value per iteration, however large the tables."""
+    return density_histogram(differences, ["method", "k"], "diff", bins, short_series=True)
+
+
 def _summary(differences: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     counted = differences.withColumnRenamed("pool_size", "n_stores")
     return summarise_differences(counted, [*by, "method", "k", "n_stores"])

@@ -11,7 +11,7 @@ from tillroll.functions.chance import lot
 from tillroll.functions.dates import Period
 from tillroll.functions.money import from_cents, ratio, total, total_or_zero
 from tillroll.functions.vectors import vector_sum
-from tillroll.operators.placement import join_side, size_in_bytes, spread
+from tillroll.operators.placement import join_side, measured, spread
 from tillroll.operators.replicates import seat_rows
 from tillroll.operators.sampling import draw_positions
 from tillroll.operators.selection import dated, filled
@@ -79,9 +79,9 @@ def pilot_randomization_test(
         .filter("n_test < pool_size")
     )
     everyone = groups.select("pilot_id", F.expr("explode(sequence(0, pool_size - 1)) AS position"))
-    changes = materialize(_changes(everyone, stores, pilots, receipts, scope.period))
+    changes, n_bytes = measured(_changes(everyone, stores, pilots, receipts, scope.period))
     overall = changes.groupBy("pilot_id", "scale").agg(F.sum("change").alias("overall"))
-    changes = join_side(changes.drop("scale"), size_in_bytes(changes))
+    changes = join_side(changes.drop("scale"), n_bytes)
 
     def contrasts(trials: DataFrame, positions: str, name: str) -> DataFrame:
         """Each trial's statistic times both group sizes: a whole number, so ties are seen."""

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from tillroll.functions.money import total
 from tillroll.operators.placement import lookup_table
 from tillroll.operators.selection import filled
+from tillroll.plans.defaults import IDS_PER_PARTITION
 from tillroll.sources.ledger import Ledger, StoredTable
-from tillroll.sources.loads import pending_loads
+from tillroll.sources.loads import apply_new_loads
 from tillroll.sources.scratch import output_folder, stage
-from tillroll.sources.sinks import write_report, write_table
+from tillroll.sources.sinks import write_table
 from tillroll.sources.warehouse import Source, read_table
 
 UPSERT_DAYS = (date(2019, 7, 1), date(2020, 1, 1))
@@ -21,7 +22,7 @@ DELIVERY_COLUMNS = (
     "txn_id bigint, txn_date date, store_id bigint, card_no string, revenue decimal(18,2)"
 )
 RECEIPT_COLUMNS = f"{DELIVERY_COLUMNS}, loaded_at timestamp_ntz"
-QUARANTINE = StoredTable("quarantine", RECEIPT_COLUMNS)
+QUARANTINE = StoredTable("quarantine", RECEIPT_COLUMNS, "year(loaded_at) * 100 + month(loaded_at)")
 
 # Among the versions of a receipt the greatest wins, compared in this order with null lowest.
 PRECEDENCE = ("loaded_at", "revenue", "card_no", "txn_date", "store_id")
@@ -44,8 +45,7 @@ def export_table(
 
     All tasks write their own files, unless ``files`` asks for a certain number.
     """
-    rows, folder = read_table(spark, source, name), output_folder(spark, output, name)
-    return write_table(rows, folder) if files is None else write_report(rows, folder, files)
+    return write_table(read_table(spark, source, name), output, f"export_{name}", files)
 
 
 def receipt_validation(
@@ -58,9 +58,10 @@ def receipt_validation(
     """
     receipts = read_table(spark, source, "receipts", strict=True)
     checked = with_status(receipts, read_table(spark, source, "stores"))
-    folder = output_folder(spark, output, "receipt_validation")
-    clean = write_table(checked.filter("status = 'clean'").drop("status"), f"{folder}/clean")
-    quarantine = write_table(checked.filter("status != 'clean'"), f"{folder}/quarantine")
+    job, is_clean = "receipt_validation", F.col("status") == "clean"
+    folder = output_folder(spark, output, job)
+    clean = write_table(checked.filter(is_clean).drop("status"), f"{folder}/clean", job)
+    quarantine = write_table(checked.filter(~is_clean), f"{folder}/quarantine", job)
     return (
         quarantine.unionByName(clean.withColumn("status", F.lit("clean")))
         .groupBy(F.to_date("loaded_at").alias("load_date"), "status")
@@ -108,42 +109,36 @@ def with_status(receipts: DataFrame, stores: DataFrame) -> DataFrame:
     )
 
 
-def current_receipts_table(partitions: int, ids_per_run: int) -> StoredTable:
-    """Runs of consecutive ids go to the partitions in turn, so a night's load touches few."""
-    return StoredTable("receipts", RECEIPT_COLUMNS, f"pmod(txn_id div {ids_per_run}, {partitions})")
-
-
 def receipts_latest_upsert(
     spark: SparkSession,
     source: Source,
     *,
     cutoffs: Sequence[date] = UPSERT_DAYS,
     catch_up: bool = True,
-    partitions: int = 256,
-    ids_per_run: int = 1_000_000,
+    ids_per_partition: int = IDS_PER_PARTITION,
     output: str | None = None,
 ) -> DataFrame:
     """Keep the current version of each receipt in a stored table, merging in load after load.
 
     The row loaded last wins as a whole, and rows without an id go to a quarantine table. Each
+    run takes the rows that no earlier run has seen, in whatever order their files arrive. Each
     cutoff ends a load, by ``loaded_at``; with ``catch_up`` all newer rows form a last one. A load
-    rewrites only the partitions it touches, appears all at once, and is never applied twice. Set
-    ``ids_per_run`` to about the number of receipts in a day.
+    appears all at once, and rewrites only the ranges of ``ids_per_partition`` ids that it touches.
     """
+    current = StoredTable("receipts", RECEIPT_COLUMNS, f"txn_id div {ids_per_partition}")
+
+    def upsert(ledger: Ledger, deliveries: DataFrame) -> None:
+        nameless = deliveries.filter(F.col("txn_id").isNull())
+        set_aside = ledger.read(QUARANTINE, ledger.partitions_of(QUARANTINE, nameless))
+        ledger.append(QUARANTINE, nameless.exceptAll(set_aside))
+        ledger.merge(current, filled(deliveries, "txn_id"), _latest_versions)
+
     receipts = read_table(spark, source, "receipts")
-    current = current_receipts_table(partitions, ids_per_run)
     ledger = Ledger(spark, output_folder(spark, output, "receipts_latest_upsert"))
-    for load, in_load in pending_loads(ledger, [receipts], cutoffs, catch_up):
-        ledger.apply(load, upsert_receipts, current, receipts.filter(in_load))
+    apply_new_loads(ledger, [receipts], upsert, cutoffs, catch_up, repeats_harmless=True)
     return ledger.read(current)
 
 
-def upsert_receipts(ledger: Ledger, current: StoredTable, deliveries: DataFrame) -> None:
-    """Merge one load. The outcome is the same however rows are cut into loads, in any order."""
-    ledger.append(QUARANTINE, deliveries.filter(F.col("txn_id").isNull()))
-    ledger.merge(current, filled(deliveries, "txn_id"), _latest_versions)
-
-
 def _latest_versions(stored: DataFrame, deliveries: DataFrame) -> DataFrame:
     return (
         stored.unionByName(deliveries)

@@ -9,24 +9,23 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.dates import Period, iso_week
 from tillroll.functions.money import total, total_margin
+from tillroll.operators.placement import lookup_table
 from tillroll.operators.sales import count_headers, label_sales, sold_lines, weigh_by_headers
 from tillroll.operators.selection import card_receipts, dated, keyword_products, stores_of_format
-from tillroll.plans.defaults import REPORT_FORMATS, REPORT_KEYWORD, REPORT_PERIOD
+from tillroll.plans.defaults import IDS_PER_PARTITION, REPORT_FORMATS, REPORT_KEYWORD, REPORT_PERIOD
 from tillroll.plans.sales.weekly import REPORT_CELL
 from tillroll.sources.ledger import Ledger, StoredTable
-from tillroll.sources.loads import pending_loads
+from tillroll.sources.loads import apply_new_loads
 from tillroll.sources.scratch import materialize, output_folder
 from tillroll.sources.warehouse import Source, read_tables
 
 REFRESH_DAYS = (date(2019, 11, 25), date(2019, 12, 10))
 
 # What has arrived so far, reduced to what a late partner will need.
-LINES = StoredTable(
-    "lines",
-    "txn_id bigint, store_id bigint, product_id bigint, revenue decimal(18,2), "
-    "margin decimal(21,4)",
+LINE_COLUMNS = (
+    "txn_id bigint, store_id bigint, product_id bigint, revenue decimal(18,2), margin decimal(21,4)"
 )
-HEADERS = StoredTable("headers", "txn_id bigint, week int, copies bigint")
+HEADER_COLUMNS = "txn_id bigint, week int, copies bigint"
 
 # A cell keeps the ids of its products, because counts of distinct products cannot be added.
 REPORT = StoredTable(
@@ -44,6 +43,7 @@ class RunningReport:
     stores: DataFrame
     products: DataFrame
     period: Period
+    ids_per_partition: int
 
     @classmethod
     def of(
@@ -53,9 +53,11 @@ class RunningReport:
         period: Period,
         keyword: str,
         formats: Sequence[str],
+        ids_per_partition: int,
     ) -> "RunningReport":
         stores, products = read_tables(spark, source, "stores", "products")
-        return cls(stores_of_format(stores, formats), keyword_products(products, keyword), period)
+        wanted = stores_of_format(stores, formats), keyword_products(products, keyword)
+        return cls(*wanted, period, ids_per_partition)
 
     def wanted_lines(self, lines: DataFrame) -> DataFrame:
         return sold_lines(dated(lines, self.period), self.stores, self.products)
@@ -67,12 +69,18 @@ class RunningReport:
         """Add the pairs that new wanted lines and headers complete, and touch no other week.
 
         Those are the new lines with all headers so far, and the earlier lines with the new
-        headers. Every pair is thus added once, whichever half came first.
+        headers. Every pair is thus added once, whichever half came first. Only the id ranges of
+        the new rows are read, and only the rows with their ids get past the scan.
         """
-        earlier_lines = ledger.read(LINES)
-        new_lines = ledger.append(LINES, lines)
-        new_headers = ledger.append(HEADERS, count_headers(headers, "week"))
-        sales = weigh_by_headers(new_lines, ledger.read(HEADERS)).union(
+        layout = f"txn_id div {self.ids_per_partition}", ("txn_id",)
+        line_table = StoredTable("lines", LINE_COLUMNS, *layout)
+        header_table = StoredTable("headers", HEADER_COLUMNS, *layout)
+
+        new_headers = ledger.append(header_table, count_headers(headers, "week"))
+        earlier_lines = _stored_partners(ledger, line_table, new_headers)
+        new_lines = ledger.append(line_table, lines)
+        all_headers = _stored_partners(ledger, header_table, new_lines)
+        sales = weigh_by_headers(new_lines, all_headers).union(
             weigh_by_headers(earlier_lines, new_headers)
         )
         cells = label_sales(sales, self.stores, self.products).groupBy(*REPORT_CELL, "week")
@@ -101,25 +109,32 @@ def weekly_sales_late_refresh(
     period: Period = REPORT_PERIOD,
     keyword: str = REPORT_KEYWORD,
     formats: Sequence[str] = REPORT_FORMATS,
+    ids_per_partition: int = IDS_PER_PARTITION,
     output: str | None = None,
 ) -> DataFrame:
     """Merge late headers and lines into the stored weekly keyword report, load by load.
 
-    Each cutoff ends a load, by ``loaded_at``; with ``catch_up`` all newer rows form a last one.
-    Loads that the ledger in ``output`` already covers are skipped, so the job can be repeated or
-    restarted at any point. After all loads the report equals one run over all rows.
+    Each run takes the rows that no earlier run has seen, in whatever order their files arrive, so
+    it can be repeated or restarted at any point. Each cutoff ends a load, by ``loaded_at``; with
+    ``catch_up`` all newer rows form a last one. The report then equals one run over all rows.
     """
-    lines, receipts = read_tables(spark, source, "receipt_lines", "receipts")
-    report = RunningReport.of(spark, source, period, keyword, formats)
+    report = RunningReport.of(spark, source, period, keyword, formats, ids_per_partition)
+
+    def absorb(ledger: Ledger, lines: DataFrame, receipts: DataFrame) -> None:
+        report.absorb(ledger, report.wanted_lines(lines), report.wanted_headers(receipts))
+
+    facts = read_tables(spark, source, "receipt_lines", "receipts")
     folder = output_folder(spark, output, "weekly_sales_late_refresh")
     ledger = Ledger(spark, folder, period=period, keyword=keyword, formats=sorted(formats))
-    for load, in_load in pending_loads(ledger, [lines, receipts], cutoffs, catch_up):
-        new_lines = report.wanted_lines(lines.filter(in_load))
-        new_headers = report.wanted_headers(receipts.filter(in_load))
-        ledger.apply(load, report.absorb, new_lines, new_headers)
+    apply_new_loads(ledger, facts, absorb, cutoffs, catch_up)
     return stored_report(ledger)
 
 
+def _stored_partners(ledger: Ledger, table: StoredTable, new_rows: DataFrame) -> DataFrame:
+    ids = lookup_table(new_rows.select("txn_id").distinct())
+    return ledger.read(table, ledger.partitions_of(table, ids)).join(ids, "txn_id", "left_semi")
+
+
 def _add_cells(stored: DataFrame, additions: DataFrame) -> DataFrame:
     return (
         stored.unionByName(additions)

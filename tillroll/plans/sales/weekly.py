@@ -23,8 +23,7 @@ from tillroll.operators.selection import (
     within_ids_of,
 )
 from tillroll.plans.defaults import REPORT_FORMATS, REPORT_KEYWORD, REPORT_PERIOD
-from tillroll.sources.scratch import output_folder
-from tillroll.sources.sinks import write_partitions, write_report, write_table
+from tillroll.sources.sinks import write_partitions, write_table
 from tillroll.sources.warehouse import Source, read_tables
 
 SALES_TABLES = ("receipt_lines", "receipts", "stores", "products")
@@ -50,7 +49,7 @@ def weekly_category_sales(
     files; one will do, since stores, categories and weeks bound the report, not purchases.
     """
     report = weekly_sales_preview(spark, source, period=period, keyword=keyword, formats=formats)
-    return write_report(report, output_folder(spark, output, "weekly_category_sales"), files)
+    return write_table(report, output, "weekly_category_sales", files)
 
 
 def weekly_sales_preview(
@@ -108,7 +107,7 @@ def loyalty_sales_lines(
     lines, receipts, stores, products = read_tables(spark, source, *SALES_TABLES)
     paired = pair_with_headers(lines, receipts, period)
     detail = as_report_lines(label_sales(paired, stores, products))
-    return write_table(detail, output_folder(spark, output, "loyalty_sales_lines"))
+    return write_table(detail, output, "loyalty_sales_lines")
 
 
 def weekly_sales_history(
@@ -132,7 +131,8 @@ def weekly_sales_history(
     sales = weigh_by_headers(lines, count_headers(receipts, week_start()))
     return write_partitions(
         category_totals(label_sales(sales, stores, products), [*REPORT_CELL, "week_start"]),
-        output_folder(spark, output, "weekly_sales_history"),
+        output,
+        "weekly_sales_history",
         "week_start",
         only=weeks.dates()[::7] if weeks else None,
     )

@@ -19,6 +19,10 @@ class Location:
     def is_file(self) -> bool:
         return self.exists() and self._system.getFileStatus(self._path).isFile()
 
+    def is_vacant(self) -> bool:
+        """Whether there is nothing here, or a folder without so much as a hidden entry."""
+        return not self.exists() or len(self._system.listStatus(self._path)) == 0
+
     def modified_at(self) -> int:
         return self._system.getFileStatus(self._path).getModificationTime()
 

@@ -18,22 +18,28 @@ from pyspark.sql.types import StructType
 from tillroll.sources.files import Location
 from tillroll.sources.scratch import materialize
 
+FOLDERS_PER_TIER = 16
+
 
 @dataclass(frozen=True)
 class Load:
-    """One delivery. The loads of a ``feed`` come with ascending ``mark``, a number or a time."""
+    """One delivery. The loads of a ``feed`` come with an ascending ``mark``."""
 
     feed: str
-    mark: int | str = 0
+    mark: int = 0
 
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A table's name, its columns as DDL, and the SQL integer expression that partitions it."""
+    """A table's name, its columns as DDL, and the SQL integer expression that partitions it.
+
+    Files are sorted by the columns in ``order``, so that a filter on those skips most of a file.
+    """
 
     name: str
     columns: str
     partition: str = "0"
+    order: tuple[str, ...] = ()
 
 
 class Ledger:
@@ -41,6 +47,7 @@ class Ledger:
 
     A writer names the ``settings`` that its results depend on. They are kept with the tables, so
     that a later run with other settings is refused instead of adding unlike figures to them.
+    Whatever a load puts into ``notes`` is published together with its writes.
     """
 
     def __init__(self, spark: SparkSession, folder: str, **settings: object) -> None:
@@ -63,7 +70,7 @@ class Ledger:
             change(self, *arguments)
             loads = self.loads | {load.feed: load.mark}
             entry = {"settings": self._settings, "loads": loads, "tables": self._tables}
-            self._entry(self._version + 1).publish_text(json.dumps(entry, indent=1))
+            self._entry(self.version + 1).publish_text(json.dumps(entry | {"notes": self.notes}))
         finally:
             self._open_newest_entry()
         return True
@@ -79,14 +86,34 @@ class Ledger:
         return self._read_folders(table, folders)
 
     def partitions_of(self, table: StoredTable, rows: DataFrame) -> list[str]:
-        """The partitions of the table that ``rows`` fall into."""
+        """The stored partitions that ``rows`` may fall into."""
+        if not self._partitions(table):
+            return []
         return [str(row[0]) for row in rows.selectExpr(table.partition).distinct().collect()]
 
-    def append(self, table: StoredTable, rows: DataFrame) -> DataFrame:
-        """Add ``rows`` to the table, and return them as stored."""
+    def append(
+        self,
+        table: StoredTable,
+        rows: DataFrame,
+        condense: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> DataFrame:
+        """Add ``rows`` to the table, and return them as stored.
+
+        Once a partition has ``FOLDERS_PER_TIER`` folders of one tier, ``condense`` of their rows
+        takes their place, one tier up. Folders stay few, and a row is rewritten once per tier.
+        """
         written = self._write(table, rows)
-        for partition, folder in written.items():
-            self._partitions(table).setdefault(partition, []).append(folder)
+        stored, added, tier = self._partitions(table), written, 0
+        while added:
+            for partition, folder in added.items():
+                stored.setdefault(partition, []).append(folder)
+            full = []
+            for folders in (stored[partition] for partition in added):
+                if sum(f"/tier{tier}-" in folder for folder in folders) == FOLDERS_PER_TIER:
+                    full += folders[-FOLDERS_PER_TIER:]
+                    del folders[-FOLDERS_PER_TIER:]
+            tier += 1
+            added = full and self._write(table, condense(self._read_folders(table, full)), tier)
         return self._read_folders(table, written.values())
 
     def merge(
@@ -100,7 +127,7 @@ class Ledger:
         Returns the new content of those partitions. The others are neither read nor written.
         ``changes`` is read twice, so materialize it if it is costly.
         """
-        touched = self.partitions_of(table, changes) if self._partitions(table) else []
+        touched = self.partitions_of(table, changes)
         written = self._write(table, combine(self.read(table, touched), changes))
         self._partitions(table).update({partition: [] for partition in touched})
         self._partitions(table).update({part: [folder] for part, folder in written.items()})
@@ -114,6 +141,11 @@ class Ledger:
             lambda stored, new: stored.join(new, list(key), "left_anti").unionByName(new),
         )
 
+    def clear(self) -> None:
+        """Empty all tables, as part of a load."""
+        for table in self._tables.values():
+            table["partitions"].clear()
+
     def unused_folders(self) -> list[str]:
         """Folders that later loads have replaced or stopped loads left behind, for housekeeping."""
         unused = []
@@ -132,12 +164,13 @@ class Ledger:
 
     def _open_newest_entry(self) -> None:
         names = Location(self.spark, f"{self.folder}/ledger").children()
-        self._version = int(names[-1].removesuffix(".json")) if names else 0
-        entry = json.loads(self._entry(self._version).read_text()) if names else {}
+        self.version = int(names[-1].removesuffix(".json")) if names else 0
+        entry = json.loads(self._entry(self.version).read_text()) if names else {}
         for name, value in entry.get("settings", {}).items():
             if self._settings.setdefault(name, value) != value:
                 raise ValueError(f"the tables in {self.folder} were built with {name} {value}")
-        self.loads: dict[str, int | str] = entry.get("loads", {})
+        self.loads: dict[str, int] = entry.get("loads", {})
+        self.notes: dict[str, object] = entry.get("notes", {})
         self._tables: dict[str, dict] = entry.get("tables", {})
 
     def _partitions(self, table: StoredTable) -> dict[str, list[str]]:
@@ -148,13 +181,14 @@ class Ledger:
             )
         return stored["partitions"]
 
-    def _write(self, table: StoredTable, rows: DataFrame) -> dict[str, str]:
+    def _write(self, table: StoredTable, rows: DataFrame, tier: int = 0) -> dict[str, str]:
         """Write ``rows`` to a new folder, and return the subfolder of each partition."""
-        folder = f"{table.name}/{uuid4().hex}"
+        folder = f"{table.name}/tier{tier}-{uuid4().hex}"
         (
             rows.to(StructType.fromDDL(table.columns))
             .withColumn("part", F.expr(table.partition))
             .hint("rebalance", "part")
+            .sortWithinPartitions("part", *table.order)
             .write.partitionBy("part")
             .parquet(f"{self.folder}/{folder}")
         )

@@ -1,46 +1,108 @@
-"""Cuts fact tables into the loads in which they reached the warehouse."""
+"""Hands the rows of fact tables to a job in loads, so that each row is taken exactly once.
 
-from collections.abc import Iterator, Sequence
-from datetime import date, datetime, time, timedelta
-from functools import reduce
+The ledger notes every input file, and up to which ``loaded_at`` its rows have been applied. A file
+that turns up later is therefore taken whole, however old its rows are. Only the files that are new
+or unfinished are read.
+"""
+
+import logging
+from collections import defaultdict
+from collections.abc import Callable, Sequence
+from datetime import date, datetime, time
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.sources.ledger import Ledger, Load
 
-FEED = "loaded_before"
+log = logging.getLogger(__name__)
+
+FEED = "files"
+FILE_ID = "xxhash64(_metadata.file_path, _metadata.file_size, _metadata.file_modification_time)"
+
+
+class _InputFile(NamedTuple):
+    """Where a file is, when its first and last rows were loaded, and how far it has been applied."""
 
+    path: str
+    first: str
+    last: str
+    applied_before: str = str(datetime.min)
 
-def pending_loads(
-    ledger: Ledger, tables: Sequence[DataFrame], cutoffs: Sequence[date], catch_up: bool
-) -> Iterator[tuple[Load, Column]]:
-    """The loads that the ledger lacks, each with the test for its rows. Apply each in turn.
+    def has_rows_for(self, cutoff: str) -> bool:
+        return max(self.first, self.applied_before) < cutoff and self.applied_before <= self.last
+
+
+def apply_new_loads(
+    ledger: Ledger,
+    tables: Sequence[DataFrame],
+    change: Callable[..., object],
+    cutoffs: Sequence[date],
+    catch_up: bool,
+    repeats_harmless: bool = False,
+) -> None:
+    """Call ``change(ledger, *rows)`` with the rows of ``tables`` in each load that is due.
 
     A load holds the rows loaded before its cutoff that no earlier load took. With ``catch_up``, a
-    last load reaches to the newest row of ``tables``, and the next run carries on from there.
-    That relies on new rows having a later ``loaded_at`` than those that were already there.
+    last one holds all the rest. If applied files were replaced by others that cover the same
+    times, as a compaction does, old rows may have come again. Unless such repeats are harmless,
+    the stored tables are then built anew from all files, in a single load.
     """
-    for day in sorted(cutoffs):
-        load, rows = _load_before(ledger, datetime.combine(day, time.min))
-        if not ledger.has(load):
-            yield load, rows
-    if catch_up:
-        times = reduce(DataFrame.union, (table.select("loaded_at") for table in tables))
-        newest = times.filter(_not_yet_taken(ledger)).agg(F.max("loaded_at")).first()[0]
-        if newest is not None:
-            yield _load_before(ledger, newest + timedelta(microseconds=1))
+    marks = [str(datetime.combine(day, time.min)) for day in sorted(cutoffs)]
+    marks += [str(datetime.max)] * catch_up
+    known = {key: _InputFile(*noted) for key, noted in ledger.notes.get(FEED, {}).items()}
+    arrived = {key: file for table in tables for key, file in _new_files(table, known).items()}
+    gone = _gone_files(tables, known, arrived)
+    start_over = not repeats_harmless and any(
+        old.first <= new.last and new.first <= old.last
+        for old in gone.values()
+        for new in arrived.values()
+    )
+    if start_over:
+        log.warning("input files were rewritten, so the tables in %s start over", ledger.folder)
+        known = {key: _InputFile(*file[:3]) for key, file in known.items() if key not in gone}
+        marks = marks[-1:]
+    files = known | arrived
+
+    def take(ledger: Ledger, due: dict[str, _InputFile], mark: str) -> None:
+        if start_over:
+            ledger.clear()
+        change(ledger, *(table.filter(_in_load(due, mark)) for table in tables))
+        files.update({key: file._replace(applied_before=mark) for key, file in due.items()})
+        ledger.notes[FEED] = files
+
+    for mark in marks:
+        if due := {key: file for key, file in files.items() if file.has_rows_for(mark)}:
+            ledger.apply(Load(FEED, ledger.loads.get(FEED, 0) + 1), take, due, mark)
 
 
-def _load_before(ledger: Ledger, cutoff: datetime) -> tuple[Load, Column]:
-    mark = cutoff.isoformat(timespec="microseconds")
-    return Load(FEED, mark), _not_yet_taken(ledger) & (F.col("loaded_at") < _instant(mark))
+def _new_files(table: DataFrame, known: dict[str, _InputFile]) -> dict[str, _InputFile]:
+    unknown = table.filter(f"{FILE_ID} NOT IN ({', '.join(known)})") if known else table
+    spans = unknown.groupBy(F.expr(FILE_ID), "_metadata.file_path").agg(
+        F.min("loaded_at"), F.max("loaded_at")
+    )
+    return {str(key): _InputFile(*map(str, span)) for key, *span in spans.collect()}
 
 
-def _not_yet_taken(ledger: Ledger) -> Column:
-    mark = ledger.loads.get(FEED)
-    return F.lit(True) if mark is None else F.col("loaded_at") >= _instant(mark)
+def _gone_files(
+    tables: Sequence[DataFrame], known: dict[str, _InputFile], arrived: dict[str, _InputFile]
+) -> dict[str, _InputFile]:
+    """The known files that were removed or written over."""
+    listed = {path.replace(":///", ":/") for table in tables for path in table.inputFiles()}
+    unchanged = listed - {file.path for file in arrived.values()}
+    return {key: file for key, file in known.items() if file.path not in unchanged}
 
 
-def _instant(mark: str) -> Column:
-    return F.lit(mark).cast("timestamp_ntz")
+def _in_load(due: dict[str, _InputFile], mark: str) -> Column:
+    by_progress = defaultdict(list)
+    for key, file in due.items():
+        by_progress[file.applied_before].append(key)
+    untaken = " OR ".join(
+        f"{FILE_ID} IN ({', '.join(keys)}) AND loaded_at >= TIMESTAMP_NTZ '{done}'"
+        for done, keys in by_progress.items()
+    )
+    # The first term lets Spark pass over the other files without opening them.
+    return F.expr(
+        f"{FILE_ID} IN ({', '.join(due)}) AND ({untaken}) AND loaded_at < TIMESTAMP_NTZ '{mark}'"
+    )

@@ -4,7 +4,7 @@ import tempfile
 from functools import cache
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from tillroll.sources.files import Location
 
@@ -27,11 +27,24 @@ def output_folder(spark: SparkSession, output: str | None, job: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, store them in the shared folder and cut their lineage."""
-    context = rows.sparkSession.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(shared_folder(rows.sparkSession))
-    return rows.checkpoint()
+    """Compute ``rows`` once, store them in the shared folder and cut their lineage.
+
+    The files go away with the application at the latest, whatever the session's settings.
+    """
+    spark = rows.sparkSession
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(shared_folder(spark))
+    stored = rows.checkpoint()
+    folder = stored._jdf.queryExecution().logical().rdd().getCheckpointFile().get()
+    Location(spark, folder).discard_at_exit()
+    return stored
+
+
+def materialize_with(rows: DataFrame, figure: Column) -> tuple[DataFrame, int]:
+    """``materialize``, and an integer aggregate that is taken on the way and costs no job."""
+    observation = Observation()
+    stored = materialize(rows.observe(observation, figure.alias("figure")))
+    return stored, observation.get["figure"] or 0
 
 
 def stage(rows: DataFrame) -> DataFrame:

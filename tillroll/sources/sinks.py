@@ -1,46 +1,41 @@
 """Writers for finished results. Each returns the rows as they are stored.
 
-A result takes the place of the earlier one through Spark's overwrite mode. A folder that holds
-anything else is refused, so that a mistyped path cannot wipe out other data.
+A result takes the place of the same job's earlier one through Spark's overwrite mode. It leaves a
+marker that names the job, and a folder that has content but not that marker is refused, so a
+mistyped path cannot wipe out a source table or another result. Without ``output``, a result gets a
+new folder inside the shared one.
 """
 
-import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.sources.files import Location
-from tillroll.sources.scratch import stage
+from tillroll.sources.scratch import output_folder, stage
 
-ROWS_PER_FILE = 20_000_000
+MARKER = "_WRITTEN_BY"
 
 
-def write_table(rows: DataFrame, folder: str, file_format: str = "parquet") -> DataFrame:
-    """Replace the table in ``folder``; every task writes its own files."""
-    _check_replaceable(rows.sparkSession, folder, "part-")
-    rows.write.mode("overwrite").format(file_format).save(folder)
-    return rows.sparkSession.read.schema(rows.schema).format(file_format).load(folder)
-
-
-def write_report(
-    rows: DataFrame, folder: str, files: int | None = None, file_format: str = "parquet"
+def write_table(
+    rows: DataFrame,
+    output: str | None,
+    job: str,
+    files: int | None = None,
+    file_format: str = "parquet",
 ) -> DataFrame:
-    """Replace the report in ``folder`` with one file, or with ``files`` files.
-
-    One file is written by one task. Unless ``files`` insists, a report therefore gets a further
-    file for every ``ROWS_PER_FILE`` rows.
-    """
-    if files is None:
-        rows = stage(rows)
-        files = max(1, math.ceil(rows.count() / ROWS_PER_FILE))
-        return write_table(rows.coalesce(files), folder, file_format)
-    return write_table(rows.repartition(files), folder, file_format)
+    """Replace the job's table with ``files`` files, one task each, or else with every task's own."""
+    spark = rows.sparkSession
+    with _own_folder(spark, output, job) as folder:
+        laid_out = rows if files is None else rows.repartition(files)
+        laid_out.write.mode("overwrite").format(file_format).save(folder)
+    return spark.read.schema(rows.schema).format(file_format).load(folder)
 
 
 def write_partitions(
-    rows: DataFrame, folder: str, column: str, only: Iterable[date] | None = None
+    rows: DataFrame, output: str | None, job: str, column: str, only: Iterable[date] | None = None
 ) -> DataFrame:
     """Store ``rows`` in a table divided by the date ``column``, and return the whole table.
 
@@ -48,26 +43,36 @@ def write_partitions(
     the files of all others stay as they are. Without it the table is replaced as a whole.
     """
     spark = rows.sparkSession
-    _check_replaceable(spark, folder, f"{column}=")
-    if only is not None:
-        only = set(only)
-        rows = stage(rows.filter(F.col(column).isin(sorted(only))))
-        filled = {row[column] for row in rows.select(column).distinct().collect()}
-        for day in only - filled:
-            partition = f"{folder}/{column}={day}"
-            if Location(spark, partition).exists():
-                write_table(rows.drop(column).limit(0), partition)
-    (
-        rows.hint("rebalance", column)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "static" if only is None else "dynamic")
-        .partitionBy(column)
-        .parquet(folder)
-    )
+    with _own_folder(spark, output, job) as folder:
+        if only is not None:
+            only = set(only)
+            rows = stage(rows.filter(F.col(column).isin(sorted(only))))
+            filled = {row[column] for row in rows.select(column).distinct().collect()}
+            for day in only - filled:
+                partition = f"{folder}/{column}={day}"
+                if Location(spark, partition).exists():
+                    rows.drop(column).limit(0).write.mode("overwrite").parquet(partition)
+        (
+            rows.hint("rebalance", column)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "static" if only is None else "dynamic")
+            .partitionBy(column)
+            .parquet(folder)
+        )
     return spark.read.schema(rows.schema).parquet(folder).select(*rows.columns)
 
 
-def _check_replaceable(spark: SparkSession, folder: str, own_prefix: str) -> None:
-    for name in Location(spark, folder).children():
-        if not name.startswith(own_prefix):
-            raise FileExistsError(f"{folder} holds {name}, which is not part of an earlier result")
+@contextmanager
+def _own_folder(spark: SparkSession, output: str | None, job: str) -> Iterator[str]:
+    """A folder that is empty or the job's own. It is marked as the job's even if the write fails."""
+    folder = output_folder(spark, output, job)
+    marker = Location(spark, f"{folder}/{MARKER}")
+    owner = marker.read_text() if marker.exists() else None
+    if owner != job and not Location(spark, folder).is_vacant():
+        content = f"the result of {owner}" if owner else "other data"
+        raise FileExistsError(f"{folder} holds {content}, not an earlier result of {job}")
+    try:
+        yield folder
+    finally:
+        if not marker.exists():
+            marker.publish_text(job)

@@ -7,7 +7,7 @@ tables of sums that each batch adds to, and the streams themselves hold no state
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.dates import Period
+from tillroll.functions.dates import Period, on_days
 from tillroll.operators.placement import lookup_table
 from tillroll.operators.profiles import (
     WEEKDAY_VISITS,
@@ -29,18 +29,20 @@ SUMMARY_COLUMNS = (
 )
 PROFILE_COLUMNS = (
     "zloyid string, active_months int, is_loyal boolean, total_rto decimal(28,2), "
-    "total_traffic bigint, n_plants bigint, most_freq_plant bigint, most_freq_weekday int"
+    "total_traffic bigint, n_plants bigint, most_freq_plant bigint, most_freq_weekday int, "
+    "version bigint"
 )
 
 SIGHTINGS = StoredTable(
     "sightings",
     "card_no string, store_id bigint, day date, n_receipts bigint",
-    partition="year(day) * 100 + month(day)",
+    partition="unix_date(day) div 7",
+    order=("day",),
 )
 ALERTS = StoredTable(
     "alerts",
     "card_no string, window_end date, n_stores bigint, n_receipts bigint",
-    partition="year(window_end) * 100 + month(window_end)",
+    partition="unix_date(window_end) div 7",
 )
 
 
@@ -57,17 +59,25 @@ def stream_loyal_customer_profile(
 ) -> DataFrame:
     """Keep each card's running profile, and mark it loyal once it is seen in ``months`` months.
 
-    A batch is added to the stored sums per card and store, and the profiles of the cards in it
-    are upserted. Both tables are hashed by card into ``partitions`` parts.
+    A batch appends its own sums per card and store, and a new version of the profile of each of
+    its cards. Readers take the newest version, and the ledger folds old ones away now and then,
+    so a batch writes no more than it changes. Both tables are hashed into ``partitions`` parts.
     """
-    summaries = StoredTable("summaries", SUMMARY_COLUMNS, f"pmod(xxhash64(card_no), {partitions})")
-    profiles = StoredTable("profiles", PROFILE_COLUMNS, f"pmod(xxhash64(zloyid), {partitions})")
+    summaries, profiles = (
+        StoredTable(name, columns, f"pmod(xxhash64({card}), {partitions})", order=(card,))
+        for name, columns, card in [
+            ("summaries", SUMMARY_COLUMNS, "card_no"),
+            ("profiles", PROFILE_COLUMNS, "zloyid"),
+        ]
+    )
 
     def store(ledger: Ledger, visits: DataFrame) -> None:
-        sums = ledger.merge(summaries, summarise_visits(visits), add_summaries)
-        changed = sums.join(visits.select("card_no").distinct(), "card_no", "left_semi")
-        marked = card_profiles(changed).withColumn("is_loyal", F.col("active_months") == months)
-        ledger.upsert(profiles, marked.drop("n_regions"), ["zloyid"])
+        added = ledger.append(summaries, summarise_visits(visits), add_summaries)
+        cards = lookup_table(added.select("card_no").distinct())
+        sums = ledger.read(summaries, ledger.partitions_of(summaries, cards))
+        changed = card_profiles(add_summaries(sums.join(cards, "card_no", "left_semi")))
+        marks = {"is_loyal": F.col("active_months") == months, "version": F.lit(ledger.version)}
+        ledger.append(profiles, changed.withColumns(marks), _newest_profiles)
 
     # Regions are not part of a running profile, so renaming one must not split a store's sums.
     stores = read_table(spark, source, "stores").withColumn("region_name", F.lit(""))
@@ -75,7 +85,7 @@ def stream_loyal_customer_profile(
     folder = output_folder(spark, output, "stream_loyal_customer_profile")
     ledger = Ledger(spark, folder, period=period, months=months, store_format=store_format)
     follow_rows(card_visits(receipts, stores, period, store_format), ledger, store, pace)
-    return ledger.read(profiles)
+    return _newest_profiles(ledger.read(profiles)).drop("version")
 
 
 def stream_shared_card_alerts(
@@ -90,14 +100,15 @@ def stream_shared_card_alerts(
     """Raise an alert when a card turns up in ``min_stores`` stores within ``window_days`` days.
 
     There is one alert for each of the card's shopping days that ends such a window. A late
-    receipt revises the windows that it falls into; only the months around it are read.
+    receipt revises the windows that it falls into; only the days around it are read, and only
+    the rows of the batch's cards get past the scan.
     """
 
     def store(ledger: Ledger, seen: DataFrame) -> None:
         counted = seen.groupBy(*seen.columns).agg(F.count("*").alias("n_receipts"))
         new_days = ledger.append(SIGHTINGS, counted).select("card_no", "day")
         sightings = _sightings_near(ledger, new_days, window_days)
-        roaming = lookup_table(_roaming_cards(sightings, new_days, min_stores))
+        roaming = lookup_table(_roaming_cards(sightings, min_stores))
         windows = revised_windows(
             sightings.join(roaming, "card_no", "left_semi"),
             new_days.join(roaming, "card_no", "left_semi"),
@@ -153,18 +164,26 @@ def revised_windows(sightings: DataFrame, new_days: DataFrame, window_days: int)
     )
 
 
+def _newest_profiles(versions: DataFrame) -> DataFrame:
+    newest = F.max_by(F.struct(*versions.drop("zloyid").columns), "version")
+    return versions.groupBy("zloyid").agg(newest.alias("newest")).select("zloyid", "newest.*")
+
+
 def _sightings_near(ledger: Ledger, new_days: DataFrame, window_days: int) -> DataFrame:
-    """The stored sightings of the months that the windows around ``new_days`` reach."""
+    """The stored sightings of the cards of ``new_days``, on the days that their windows reach."""
     reach = F.sequence(F.date_sub("day", window_days - 1), F.date_add("day", window_days - 1))
-    days = new_days.select("day").distinct().select(F.explode(reach).alias("day"))
-    return ledger.read(SIGHTINGS, ledger.partitions_of(SIGHTINGS, days))
+    days = new_days.select("day").distinct().select(F.explode(reach).alias("day")).distinct()
+    return (
+        ledger.read(SIGHTINGS, ledger.partitions_of(SIGHTINGS, days))
+        .filter(on_days("day", [row["day"] for row in days.collect()]))
+        .join(lookup_table(new_days.select("card_no").distinct()), "card_no", "left_semi")
+    )
 
 
-def _roaming_cards(sightings: DataFrame, new_days: DataFrame, min_stores: int) -> DataFrame:
-    """The few cards of the batch that are seen in enough stores to raise an alert at all."""
+def _roaming_cards(sightings: DataFrame, min_stores: int) -> DataFrame:
+    """The few cards that are seen in enough stores to raise an alert at all."""
     return (
         sightings.groupBy("card_no")
         .agg(F.count_distinct("store_id").alias("n_stores"))
         .filter(F.col("n_stores") >= min_stores)
-        .join(new_days.select("card_no").distinct(), "card_no")
     )

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.functions.dates import on_days
+from tillroll.operators.placement import lookup_table
 from tillroll.operators.selection import filled
 from tillroll.plans.quality.receipts import DELIVERY_COLUMNS, QUARANTINE
 from tillroll.sources.ledger import Ledger, StoredTable
@@ -11,7 +13,7 @@ from tillroll.sources.warehouse import Source, stream_table
 from tillroll.streaming.runner import PACE, Pace, follow_rows
 
 DELIVERIES = StoredTable(
-    "deliveries", DELIVERY_COLUMNS, partition="coalesce(year(txn_date) * 100 + month(txn_date), 0)"
+    "deliveries", DELIVERY_COLUMNS, "coalesce(unix_date(txn_date) div 7, 0)", order=("txn_date",)
 )
 
 
@@ -22,7 +24,7 @@ def stream_receipt_dedup(
 
     Copies agree in everything but ``loaded_at``, so a correction is a delivery of its own. They
     may arrive any time apart: a batch is compared with the stored table, not with expiring
-    state, and only with the months that its own purchase dates fall into.
+    state, and only with the rows that have its own purchase days and ids.
     """
     receipts = stream_table(spark, source, "receipts", pace.files_per_batch)
     ledger = Ledger(spark, output_folder(spark, output, "stream_receipt_dedup"))
@@ -33,5 +35,10 @@ def stream_receipt_dedup(
 def _land(ledger: Ledger, batch: DataFrame) -> None:
     ledger.append(QUARANTINE, batch.filter(F.col("txn_id").isNull()))
     deliveries = filled(batch, "txn_id").drop("loaded_at")
-    known = ledger.read(DELIVERIES, ledger.partitions_of(DELIVERIES, deliveries))
+    days = [row["txn_date"] for row in deliveries.select("txn_date").distinct().collect()]
+    known = (
+        ledger.read(DELIVERIES, ledger.partitions_of(DELIVERIES, deliveries))
+        .filter(F.col("txn_date").isNull() | on_days("txn_date", filter(None, days)))
+        .join(lookup_table(deliveries.select("txn_id").distinct()), "txn_id", "left_semi")
+    )
     ledger.append(DELIVERIES, deliveries.distinct().subtract(known))

@@ -9,12 +9,12 @@ from tillroll.functions.dates import Period, week_start
 from tillroll.functions.money import total
 from tillroll.operators.placement import lookup_table
 from tillroll.operators.selection import dated
-from tillroll.plans.defaults import REPORT_FORMATS, REPORT_KEYWORD, REPORT_PERIOD
+from tillroll.plans.defaults import IDS_PER_PARTITION, REPORT_FORMATS, REPORT_KEYWORD, REPORT_PERIOD
 from tillroll.plans.sales.refresh import RunningReport, stored_report
 from tillroll.sources.ledger import Ledger, StoredTable
 from tillroll.sources.scratch import output_folder
 from tillroll.sources.warehouse import Source, read_table, read_tables, stream_table
-from tillroll.streaming.runner import PACE, Pace, follow_rows, follow_totals
+from tillroll.streaming.runner import PACE, Pace, follow_rows, follow_totals, session_for_totals
 
 STORE_WEEKS = StoredTable(
     "store_weeks",
@@ -38,7 +38,7 @@ def stream_store_week_revenue(
     watermark. Only the weeks that a batch changes are upserted.
     """
     weeks = (
-        dated(stream_table(spark, source, "receipts", pace.files_per_batch))
+        dated(stream_table(session_for_totals(spark), source, "receipts", pace.files_per_batch))
         .join(read_table(spark, source, "stores"), "store_id")
         .groupBy("store_id", week_start())
         .agg(F.count("*").alias("n_receipts"), total().alias("total_rto"))
@@ -63,7 +63,7 @@ def stream_pilot_daily_revenue(
     pilots, listed = read_tables(spark, source, "pilots", "pilot_stores")
     running = F.col("txn_date").between(F.col("start_date"), F.coalesce("end_date", "txn_date"))
     days = (
-        stream_table(spark, source, "receipts", pace.files_per_batch)
+        stream_table(session_for_totals(spark), source, "receipts", pace.files_per_batch)
         .join(lookup_table(listed.distinct().join(pilots.drop("title"), "pilot_id")), "store_id")
         .filter(running)
         .groupBy("pilot_id", "txn_date")
@@ -89,6 +89,7 @@ def stream_weekly_category_sales(
     period: Period = REPORT_PERIOD,
     keyword: str = REPORT_KEYWORD,
     formats: Sequence[str] = REPORT_FORMATS,
+    ids_per_partition: int = IDS_PER_PARTITION,
     pace: Pace = PACE,
     output: str | None = None,
 ) -> DataFrame:
@@ -97,7 +98,7 @@ def stream_weekly_category_sales(
     Either half of a receipt may come first, with any delay. Waiting rows are therefore kept in
     stored tables, not in the executors' state, where nothing would ever expire them.
     """
-    report = RunningReport.of(spark, source, period, keyword, formats)
+    report = RunningReport.of(spark, source, period, keyword, formats, ids_per_partition)
     lines = report.wanted_lines(stream_table(spark, source, "receipt_lines", pace.files_per_batch))
     headers = report.wanted_headers(stream_table(spark, source, "receipts", pace.files_per_batch))
 

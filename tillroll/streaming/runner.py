@@ -1,7 +1,6 @@
 """Runs a stream into stored tables, exactly once."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,9 +41,14 @@ def follow_rows(rows: DataFrame, ledger: Ledger, store: Store, pace: Pace) -> No
 
 def follow_totals(totals: DataFrame, ledger: Ledger, store: Store, pace: Pace) -> None:
     """Like ``follow_rows``, for a streaming aggregation: a batch is the totals that changed."""
-    with _shuffle_partitions(totals.sparkSession, STATE_PARTITIONS):
-        query = _start(totals, "update", ledger, store, pace)
-    _wait_for(query)
+    _wait_for(_start(totals, "update", ledger, store, pace))
+
+
+def session_for_totals(spark: SparkSession) -> SparkSession:
+    """A copy of the session to read an aggregated stream with, so the caller's settings stay."""
+    own = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    own.conf.set("spark.sql.shuffle.partitions", STATE_PARTITIONS)
+    return own
 
 
 def _start(rows: DataFrame, mode: str, ledger: Ledger, store: Store, pace: Pace) -> StreamingQuery:
@@ -71,15 +75,3 @@ def _wait_for(query: StreamingQuery) -> None:
         query.awaitTermination()
     finally:
         query.stop()
-
-
-@contextmanager
-def _shuffle_partitions(spark: SparkSession, n: int) -> Iterator[None]:
-    """A stream copies the session's settings when it starts, so they can be put back at once."""
-    setting = "spark.sql.shuffle.partitions"
-    earlier = spark.conf.get(setting)
-    spark.conf.set(setting, n)
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, earlier)
