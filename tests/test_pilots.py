@@ -1,7 +1,7 @@
 """The pilot jobs on hand-made rows, and those that SQL cannot state."""
 
 from collections import defaultdict
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
 import pytest
@@ -120,26 +120,67 @@ def test_synthetic_control_is_the_closest_mix(spark, awkward):
         assert length - floor <= 1e-3 * np.linalg.norm(target)
 
 
-def test_uplift_finds_the_band_that_responded(spark, warehouse):
-    receipts = [receipt(1, "2020-05-05", 1, "newcomer", 500), receipt(1, None, None, "A", None)]
-    for store in (1, 2):
-        for visits in (1, 4):
-            for amount in range(10, 210, 10):
-                card = f"card {store}-{visits}-{amount}"
-                response = 3 if (store, visits) == (1, 4) else 2
-                receipts += [receipt(1, "2020-04-01", store, card, amount)] * visits
-                receipts.append(receipt(1, "2020-05-05", store, card, visits * amount * response))
+def test_balance_has_empty_means_where_no_store_is_left(spark, warehouse):
+    tables = panel_tables({1: [10, 20], 2: [12, 22], 3: [40, 60]})
+    listed = [(1, 1), (1, 1), (2, 1), (2, 2), (3, 1), (3, 2), (3, 3), (4, 99)]
+    balance = rows(pilots.pilot_match_balance(spark, warehouse(**tables, pilot_stores=listed)))
+    assert len(balance) == 30
+    assert [row for row in balance if row[1] in (9, 18)] == [
+        (1, 9, 10, 12, 26),
+        (1, 18, 20, 22, 41),
+        (2, 9, 11, 40, 40),
+        (2, 18, 21, 60, 60),
+        (3, 9, pytest.approx(62 / 3), None, None),
+        (3, 18, 34, None, None),
+    ]
+
+
+def test_effect_is_the_mean_over_pairs_of_the_difference_in_daily_change(spark, warehouse):
+    # Per calendar day, the stores made 10, 20, 100, 130 and 1,000 before the pilots.
+    tables = panel_tables({1: [69], 2: [138], 3: [690], 4: [897], 5: [6900]})
+    during = [(1, 4, 30), (1, 5, 30), (1, 6, 999), (2, 5, 50), (3, 4, 200), (4, 4, None)]
+    tables["receipts"] += [receipt(1, f"2020-05-0{day}", store, None, x) for store, day, x in during]
+    two_days = ("2020-05-04", "2020-05-05")
+    folder = warehouse(
+        **tables,
+        pilots=[(1, "", *two_days), (2, "", *two_days), (3, "", "2020-05-04", None)],
+        pilot_stores=[(1, 1), (1, 3), (2, 1), (2, 3), (2, 4), (2, 5), (3, 1)],
+    )
+    assert rows(pilots.pilot_effect(spark, folder)) == [
+        (1, 2, pytest.approx((15 + 130) / 2), pytest.approx((130 - 15) / 2)),
+        (2, 1, pytest.approx(15), None),
+    ]
+
+
+def test_till_cards_and_blank_cards_do_not_count_as_exposure(spark, warehouse):
+    tables = panel_tables({1: [1000], 2: [1000]})
+    seen = {"both": [1, 2, 2], "control": [2], "test": [1], " ": [1, 2], "till": range(1, 12)}
+    seen["other till"] = range(2, 13)
+    visits = [(store, card) for card, stores in seen.items() for store in stores]
+    tables["receipts"] += [receipt(1, "2020-03-02", *visit, 1) for visit in visits]
+    folder = warehouse(**tables, pilot_stores=[(7, 1)])
+    assert rows(pilots.pilot_spillover_risk(spark, folder)) == [(7, 1, 2, 2, 1, 2, 0.5)]
+
+
+def test_uplift_finds_the_band_that_responded_and_nothing_where_nothing_was_done(spark, warehouse):
+    # Pilot 1 lifts its frequent cards by half and pilot 2 does nothing. Store 3 is in an open-ended
+    # pilot that triples its takings, so only store 4 may serve as the control.
+    random, receipts = np.random.default_rng(0), [receipt(1, "2020-05-05", 1, "newcomer", 500)]
+    for store, visits, number in product((1, 2, 3, 4), (1, 2, 4), range(300)):
+        card, amount = f"card {store}-{visits}-{number}", int(random.integers(50, 150))
+        response = 3 if store == 3 else 1.5 if (store, visits) == (1, 4) else 1
+        spend = round(visits * amount * response * random.normal(1, 0.3))
+        receipts += [receipt(1, "2020-04-01", store, card, amount)] * visits
+        receipts.append(receipt(1, "2020-05-05", store, card, spend))
+    fortnight = ("2020-05-04", "2020-05-17")
     folder = warehouse(
         receipts=receipts,
-        pilots=[(1, "", "2020-05-04", "2020-05-17"), (2, "", "2020-05-04", None)],
-        pilot_stores=[(1, 1), (1, 1), (2, 2)],
+        pilots=[(1, "", *fortnight), (2, "", *fortnight), (3, "", "2020-05-01", None)],
+        pilot_stores=[(1, 1), (1, 1), (2, 2), (3, 3)],
     )
-    found = pilots.pilot_customer_uplift(spark, folder, prior_cards=0).collect()
-    assert len(found) == 40
+    found = pilots.pilot_customer_uplift(spark, folder).collect()
+    assert len(found) == 1800
     for row in found:
-        assert row.expected_spend == pytest.approx(2 * float(row.pre_spend))
-        assert row.uplift == pytest.approx(float(row.pre_spend) if row.band == 3 else 0, abs=1e-6)
-
-    shrunken = pilots.pilot_customer_uplift(spark, folder, prior_cards=20).collect()
-    lifts = {row.band: row.uplift / row.expected_spend for row in shrunken}
-    assert lifts == pytest.approx({1: 0.2, 3: 0.45})
+        planted = 0.5 * row.expected_spend if (row.pilot_id, row.band) == (1, 3) else 0
+        assert abs(row.uplift - planted) < 3 * row.uplift_error < 0.12 * row.expected_spend
+        assert row.pilot_id == 1 or abs(row.uplift) < row.uplift_error

@@ -177,21 +177,56 @@ def test_bootstrap_interval_agrees_with_plain_resampling(spark, awkward):
         assert points[0] <= row.lo <= points[1] and points[2] <= row.hi <= points[3]
 
 
-def test_promotion_uplift_recovers_a_planted_effect_despite_footfall_and_prices(spark, shop):
-    # Footfall doubles at store 1. Prices rise by half everywhere, as store 3 shows.
-    trade = [
-        (1, "2019-09-02", 5, {10: 2, 12: 10}),
-        (1, "2019-10-28", 5, {10: 99}),
-        (1, "2019-11-11", 10, {10: 9, 12: 11}),
-        (2, "2019-11-11", 3, {10: 99}),
-        (3, "2019-09-02", 4, {12: 8}),
-        (3, "2019-11-11", 2, {12: 12}),
+def test_rollup_counts_a_receipt_once_in_each_row_that_it_touches(spark, shop):
+    lines = [line(1, None, 3, 10, 5, 2)] * 2 + [line(1, None, 4, 11, 7), line(1, None, 3, 99, 1, 1)]
+    lines += [line(1, None, 99, None, None), line(None, None, 5, 12, 2, 3), line(2, None, 5, 10, 4)]
+    assert rows(sales.sales_rollup(spark, shop(lines=lines))) == [
+        (0, None, None, None, 24, 5, 2, 4),
+        (1, None, None, None, None, None, 1, 0),
+        (1, "D", None, None, 24, 5, 2, 4),
+        (2, None, None, None, None, None, 1, 0),
+        (2, "D", "North", None, 7, None, 1, 1),
+        (2, "D", "South", None, 17, 5, 2, 3),
+        (3, None, None, None, None, None, 1, 0),
+        (3, "D", "North", "Snacks", 7, None, 1, 1),
+        (3, "D", "South", None, 1, 0, 1, 1),
+        (3, "D", "South", "Snacks", 16, 5, 2, 2),
     ]
-    receipts, lines = [], []
-    for store, day, n_receipts, basket in trade:
-        for _ in range(n_receipts):
-            visit = (len(receipts), day, store)
-            receipts.append(receipt(*visit, None, 1))
-            lines += [line(*visit, product, price, price / 2) for product, price in basket.items()]
-    found = sales.keyword_promotion_uplift(spark, shop(receipts, lines))
-    assert rows(found) == [("S", 1, 10, 60, 40, 20, 30, 20, 10, None)]
+
+
+@pytest.fixture
+def promoted_shop(warehouse) -> str:
+    """Noisy daily sales. From November on, footfall doubles and popcorn is in season everywhere.
+
+    Only store 1, of format S, promotes it: 300 a day more of popcorn, and 100 less of crisps.
+    """
+    random, lines = np.random.default_rng(0), []
+    for day in Period.through("2018-12-01", "2019-12-08").dates():
+        late = day >= date(2019, 11, 4)
+        for store in (1, 2, 3):
+            usual = np.array([100 * (1 + late / 2), 400, 3000]) * (1 + late) * random.uniform(1, 2)
+            amounts = usual * random.normal(1, 0.05, 3) + late * (store == 1) * np.r_[300, -100, 0]
+            sold = zip((10, 12, 20), amounts.round().tolist())
+            lines += [line(None, day, store, product, x, x / 2) for product, x in sold]
+    products = [*PRODUCTS, (20, "Dairy", "кефир")]
+    return warehouse(receipt_lines=lines, stores=STORES, products=products)
+
+
+def test_promotion_uplift_finds_a_planted_effect_despite_footfall_and_season(spark, promoted_shop):
+    found = sales.keyword_promotion_uplift(spark, promoted_shop, control_formats=["D"]).collect()
+    control, unpromoted, promoted = sorted(found)
+    assert control.net_revenue == pytest.approx(0, abs=1e-6)
+    assert abs(unpromoted.net_revenue) < 3 * unpromoted.net_revenue_error
+    planted = {"extra_revenue": 300 * 35, "net_revenue": 200 * 35, "net_margin": 100 * 35}
+    for name, amount in planted.items():
+        assert abs(promoted[name] - amount) < 3 * promoted[f"{name}_error"] < amount / 2
+    assert promoted.displaced_revenue == pytest.approx(promoted.extra_revenue - promoted.net_revenue)
+
+
+def test_promotion_uplift_finds_nothing_in_a_period_without_a_promotion(spark, promoted_shop):
+    quiet = Period.starting(date(2019, 8, 5), 35)
+    found = sales.keyword_promotion_uplift(spark, promoted_shop, period=quiet).collect()
+    assert len(found) == 3
+    for row in found:
+        assert abs(row.extra_revenue) < 3 * row.extra_revenue_error < 300
+        assert abs(row.net_revenue) < 3 * row.net_revenue_error

@@ -156,33 +156,42 @@ def pilot_match_balance(spark: SparkSession, source: Source, *, scope: Scope = S
     )
 
 
-def pilot_spillover_risk(spark: SparkSession, source: Source, *, scope: Scope = SCOPE) -> DataFrame:
+def pilot_spillover_risk(
+    spark: SparkSession, source: Source, *, scope: Scope = SCOPE, max_stores: int = 10
+) -> DataFrame:
     """Show for each matched pair how many of the control's cards also shop at the test store.
 
     Such cards can carry a pilot's effect into the control, or move their spend out of it.
-    ``exposure`` is their share of the control's cards in the study period.
+    ``exposure`` is their share of the control's cards in the study period. A card that is blank,
+    or seen in more than ``max_stores`` stores, is not one customer. Where both stores saw it, it
+    counts in ``n_communal``, and otherwise nowhere.
     """
     pair = ["store_id", "control_id"]
     pairs = materialize(filled(pilot_matched_controls(spark, source, scope=scope), "control_id"))
     sides = pairs.select(*pair).distinct().withColumn("seen_at", F.explode(F.array(*pair)))
+    # The chain's stores bound the set of even a till card.
+    communal = (F.size("stores") > max_stores) | (F.trim("card_no") == "")
     customers = (
         card_receipts(read_table(spark, source, "receipts"), scope.period)
-        .select(F.col("store_id").alias("seen_at"), "card_no")
-        .distinct()
+        .groupBy("card_no")
+        .agg(F.collect_set("store_id").alias("stores"))
+        .select("card_no", communal.alias("communal"), F.explode("stores").alias("seen_at"))
     )
+    at_both, personal = F.col("n_sides") == 2, ~F.col("communal")
     counts = (
         customers.join(lookup_table(sides), "seen_at")
-        .groupBy(*pair, "card_no")
+        .groupBy(*pair, "card_no", "communal")
         .agg(F.count("*").alias("n_sides"), F.expr("bool_or(seen_at = control_id) AS at_control"))
         .groupBy(*pair)
         .agg(
-            F.count_if("at_control").alias("n_control_cards"),
-            F.count_if(F.col("n_sides") == 2).alias("n_shared"),
+            F.count_if(personal & F.col("at_control")).alias("n_control_cards"),
+            F.count_if(personal & at_both).alias("n_shared"),
+            F.count_if(~personal & at_both).alias("n_communal"),
         )
     )
     return (
         pairs.join(counts, pair, "left")
-        .select("pilot_id", *pair, "n_control_cards", "n_shared")
+        .select("pilot_id", *pair, "n_control_cards", "n_shared", "n_communal")
         .fillna(0)
         .withColumn("exposure", ratio("n_shared", "n_control_cards"))
     )

@@ -106,12 +106,15 @@ GROUP BY pilot_id
 
 PILOT_SPILLOVER_RISK = f"""
 WITH customers AS (
-    SELECT DISTINCT store_id, card_no
+    SELECT store_id, card_no,
+        count(store_id) OVER (PARTITION BY card_no) > 10 OR trim(card_no, ' ') = '' AS communal
     FROM receipts
     WHERE card_no <> '' AND txn_date BETWEEN DATE '2020-02-24' AND DATE '2020-05-02'
+    GROUP BY store_id, card_no
 )
-SELECT pilot_id, p.store_id, control_id, count(c.card_no) AS n_control_cards,
-    count(t.card_no) AS n_shared, count(t.card_no) / nullif(count(c.card_no), 0) AS exposure
+SELECT pilot_id, p.store_id, control_id, count(*) FILTER (NOT c.communal) AS n_control_cards,
+    count(*) FILTER (NOT t.communal) AS n_shared, count(*) FILTER (t.communal) AS n_communal,
+    n_shared / nullif(n_control_cards, 0) AS exposure
 FROM ({PILOT_MATCHED_CONTROLS}) p
 LEFT JOIN customers c ON c.store_id = control_id
 LEFT JOIN customers t ON t.store_id = p.store_id AND t.card_no = c.card_no

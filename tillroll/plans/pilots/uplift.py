@@ -1,10 +1,10 @@
 """Which customers responded to a pilot."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import month_start
-from tillroll.functions.money import ratio, total, total_or_zero
+from tillroll.functions.money import share, total, total_or_zero
 from tillroll.operators.frequency import most_frequent
 from tillroll.operators.placement import lookup_table
 from tillroll.operators.selection import card_receipts, filled
@@ -14,33 +14,36 @@ from tillroll.sources.warehouse import Source, read_tables
 
 _DATES = ("start_date", "end_date")
 _ONE_CENT = 0.01
+MIN_CONTROLS = 10
 
 
 def pilot_customer_uplift(
-    spark: SparkSession, source: Source, *, days_before: int = 70, prior_cards: float = 50.0
+    spark: SparkSession, source: Source, *, days_before: int = 70
 ) -> DataFrame:
     """Estimate for each card of a finished pilot's stores how much the pilot changed its spend.
 
     A card belongs to the store that it visited most in the ``days_before`` days before the start.
     Cards are banded by those visits (1, 2-3, 4-7 and so on). ``expected_spend`` is what a card
-    would have spent without the pilot: a line in earlier spend, fitted on the band's cards at all
-    other stores. Without such cards there is no estimate.
+    would have spent without the pilot: a line in earlier spend, fitted on the band's cards at the
+    stores that were in no pilot meanwhile. With fewer than ten such cards there is no estimate.
 
     One card's own surplus is mostly chance, so ``uplift`` applies the relative surplus of its
-    whole band to its expected spend. A band counts against the pilot's overall figure as its
-    cards do against ``prior_cards``. A rollout should go first where uplift is highest.
+    whole band to its expected spend, and ``uplift_error`` is the standard error of that surplus.
+    Uplifts are shrunk towards 0, wholly where a pilot's bands stray no further than chance would
+    take them. A rollout should go first where uplift is highest and well above its error.
     """
-    receipts, pilots, listed = read_tables(spark, source, "receipts", "pilots", "pilot_stores")
-    pilots = finished(pilots)
+    receipts, all_pilots, listed = read_tables(spark, source, "receipts", "pilots", "pilot_stores")
+    pilots = finished(all_pilots)
     receipts = filled(card_receipts(around_pilots(receipts, pilots, days_before)), "store_id")
     cards = materialize(_spend_around(receipts, pilots.select(*_DATES).distinct(), days_before))
     test_stores = lookup_table(listed.distinct().join(pilots, "pilot_id"))
     treated = cards.join(test_stores, [*_DATES, "store_id"])
+    controls = _undisturbed(cards, listed.join(all_pilots, "pilot_id"), days_before)
 
-    models = lookup_table(_band_models(cards, treated, prior_cards))
+    models = lookup_table(_shrunken(_band_models(controls, treated)))
     expected = F.greatest(F.lit(0.0), F.col("base") + F.col("slope") * F.col("pre_spend"))
     expected = F.when(F.col("base").isNotNull(), expected)
-    return treated.join(models, ["pilot_id", "band"]).select(
+    return treated.join(models, ["pilot_id", "band"], "left").select(
         "pilot_id",
         "card_no",
         "store_id",
@@ -49,6 +52,7 @@ def pilot_customer_uplift(
         "spend",
         expected.alias("expected_spend"),
         (expected * F.col("lift")).alias("uplift"),
+        (expected * F.sqrt("variance")).alias("uplift_error"),
     )
 
 
@@ -79,36 +83,49 @@ def _spend_around(receipts: DataFrame, periods: DataFrame, days_before: int) ->
     )
 
 
-def _band_models(cards: DataFrame, treated: DataFrame, prior_cards: float) -> DataFrame:
-    """Per pilot and band: the controls' line, ``base`` and ``slope``, and the shrunken ``lift``.
+def _undisturbed(cards: DataFrame, bookings: DataFrame, days_before: int) -> DataFrame:
+    """The cards whose store ran no pilot, finished or not, on any of the days that are compared."""
+    last = F.coalesce("end_date", F.lit("9999-12-31").cast("date"))
+    days = F.struct(F.col("start_date").alias("first"), last.alias("last"))
+    by_store = bookings.filter(F.col("start_date") <= last).groupBy("store_id")
+    runs = lookup_table(by_store.agg(F.collect_set(days).alias("runs")))
+    lead_in, end = F.date_sub("start_date", days_before), F.col("end_date")
+    busy = F.exists("runs", lambda run: (run["first"] <= end) & (lead_in <= run["last"]))
+    return cards.join(runs, "store_id", "left").filter(~F.coalesce(busy, F.lit(False)))
+
+
+def _band_models(controls: DataFrame, treated: DataFrame) -> DataFrame:
+    """Per pilot and band: the controls' line, the relative ``lift`` over it, and its ``variance``."""
+    x, y = (F.col(name).cast("double") for name in ("pre_spend", "spend"))
+    varies = F.var_pop(x) > _ONE_CENT**2
+    slope = F.when(varies, F.covar_pop(x, y) / F.var_pop(x)).otherwise(0.0)
+    lines = controls.groupBy(*_DATES, "band").agg(
+        F.count("*").alias("n_controls"),
+        (F.avg(y) - slope * F.avg(x)).alias("base"),
+        slope.alias("slope"),
+        (F.var_samp(y) - slope * F.covar_samp(x, y)).alias("scatter"),
+    )
+    lines = lines.filter(F.col("n_controls") >= MIN_CONTROLS)
 
-    The controls' sums are those of all cards minus those of the treated ones, so cards are not
-    copied for every pilot that they are a control of.
-    """
-    x, y = (F.col(name).cast("decimal(18,2)") for name in ("pre_spend", "spend"))
-    terms = {"n": F.lit(1), "x": x, "y": y, "xx": x * x, "xy": x * y}
-    sums = F.struct(*(F.sum(term).alias(name) for name, term in terms.items()))
-
-    def control_mean(name: str) -> Column:
-        return ratio(F.col("all")[name] - F.col("own")[name], F.col("all.n") - F.col("own.n"))
-
-    mean_x, mean_y = control_mean("x"), control_mean("y")
-    variance = control_mean("xx") - mean_x * mean_x
-    covariance = control_mean("xy") - mean_x * mean_y
-    slope = F.when(variance > _ONE_CENT**2, covariance / variance).otherwise(0.0)
-    expected = F.col("own.n") * F.col("base") + F.col("slope") * F.col("own.x")
-
-    pilot = Window.partitionBy("pilot_id")
-    overall = ratio(F.sum("surplus").over(pilot), F.sum("expected").over(pilot))
-    trust = F.col("own.n") / (F.col("own.n") + prior_cards)
-    lift = F.coalesce(overall + trust * (ratio("surplus", "expected") - overall), overall)
+    fitted = F.col("base") + F.col("slope") * x
+    scatter = F.greatest("scatter", F.var_samp(y - fitted), F.lit(_ONE_CENT**2))
+    variance = scatter * (1 / F.count("*") + 1 / F.col("n_controls"))
     return (
-        treated.groupBy("pilot_id", *_DATES, "band")
-        .agg(sums.alias("own"))
-        .join(cards.groupBy(*_DATES, "band").agg(sums.alias("all")), [*_DATES, "band"])
-        .withColumn("slope", slope)
-        .withColumn("base", mean_y - F.col("slope") * mean_x)
-        .withColumn("expected", F.when(expected > 0, expected))
-        .withColumn("surplus", F.col("own.y") - F.col("expected"))
-        .select("pilot_id", "band", "base", "slope", lift.alias("lift"))
+        treated.join(lookup_table(lines), [*_DATES, "band"])
+        .groupBy("pilot_id", "band", "base", "slope", "scatter", "n_controls")
+        .agg(
+            share(F.avg(y - fitted), F.avg(fitted)).alias("lift"),
+            share(variance, F.avg(fitted) * F.abs(F.avg(fitted))).alias("variance"),
+        )
     )
+
+
+def _shrunken(models: DataFrame) -> DataFrame:
+    """Keep of each lift the share that true differences, not chance, have in its pilot's scatter.
+
+    The variance of the true lifts is estimated by moments, after DerSimonian and Laird (1986).
+    """
+    pilot, noise = Window.partitionBy("pilot_id"), F.col("variance")
+    excess = F.sum(F.col("lift") ** 2 / noise - 1).over(pilot) / F.sum(1 / noise).over(pilot)
+    signal = F.greatest(excess, F.lit(0.0))
+    return models.withColumn("lift", F.col("lift") * signal / (signal + noise))

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import Period, week_start
@@ -11,11 +11,13 @@ from tillroll.functions.money import line_margin, ratio, share
 from tillroll.functions.retail import mentions
 from tillroll.operators.placement import lookup_table
 from tillroll.operators.selection import card_receipts, filled, keyword_products
-from tillroll.plans.defaults import REPORT_FORMATS, REPORT_KEYWORD, REPORT_PERIOD
-from tillroll.plans.sales.weekly import SALES_TABLES
+from tillroll.plans.defaults import REPORT_KEYWORD, REPORT_PERIOD
 from tillroll.sources.scratch import materialize
 from tillroll.sources.warehouse import Source, read_tables
 
+# What a promotion can move: the keyword's products, and their rivals in the same broad categories.
+MOVED = [f"{group}_{amount}" for group in ("keyword", "rival") for amount in ("revenue", "margin")]
+
 
 def keyword_trial_and_repeat(
     spark: SparkSession, source: Source, *, keyword: str = REPORT_KEYWORD, repeat_days: int = 28
@@ -59,70 +61,90 @@ def keyword_promotion_uplift(
     *,
     period: Period = REPORT_PERIOD,
     keyword: str = REPORT_KEYWORD,
-    formats: Sequence[str] = REPORT_FORMATS,
+    control_formats: Sequence[str] = (),
     baseline_days: int = 182,
     run_up_days: int = 14,
 ) -> DataFrame:
-    """Estimate per promoted format what the keyword's products gained, net of what they displaced.
+    """Estimate per store format what the keyword's products gained, net of what they displaced.
 
-    Without the promotion, a store would have sold per receipt what it did in the baseline, times
-    the drift that stores of all other formats saw since. That cancels changes in footfall, prices
-    and season. The baseline ends ``run_up_days`` before the period, since displays tend to go up
-    early. Stores need receipts in both spans.
+    The keyword's products take sales from their rivals in the same broad categories. Without the
+    promotion, both would have kept the proportion to the revenue of all other categories that they
+    had in the baseline, which cancels changes in stores, footfall and general prices. The baseline
+    ends ``run_up_days`` before the period, since displays tend to go up early. A season of the
+    products' own counts as uplift, unless ``control_formats`` names formats that did not promote
+    them: expectations then follow the drift seen there, of the keyword and of its rivals apart.
 
     For revenue and for margin, ``extra`` is what the keyword's products made beyond expectation,
-    ``displaced`` what all other products fell short of it, and ``net`` the first minus the second.
-    ``net_revenue_error`` is the standard error of the net revenue, from the scatter among stores.
+    ``displaced`` what their rivals fell short of it, and ``net`` the first minus the second. The
+    standard errors come from the scatter among days. Every format with sales has a row; figures
+    are null where a span has no revenue in other categories to compare with.
     """
-    lines, receipts, stores, products = read_tables(spark, source, *SALES_TABLES)
+    lines, stores, products = read_tables(spark, source, "receipt_lines", "stores", "products")
     baseline = Period.before(period.first - timedelta(days=run_up_days), baseline_days)
-    lines = lines.join(products.withColumn("is_keyword", mentions(keyword)), "product_id")
-    sales = materialize(
-        _sales_at_period_footfall(lines, receipts, baseline, period).join(stores, "store_id")
-    )
-    promoted = F.coalesce(F.col("store_format").isin(list(formats)), F.lit(False))
+    lines = lines.filter(baseline.holds() | period.holds()).join(stores, "store_id")
+    days = materialize(_daily_sales(lines, products, keyword).withColumn("during", period.holds()))
+    formats = _rates(days, "store_format")
+
+    drift, drift_variance = dict.fromkeys(MOVED, 1.0), dict.fromkeys(MOVED, 0.0)
+    controls = days.filter(F.col("store_format").isin(list(control_formats)))
+    if control_formats and (seen := _rates(controls).first()).now and seen.before:
+        for name in (name for name in MOVED if seen.now[name].rate and seen.before[name].rate):
+            spans = seen.now[name], seen.before[name]
+            drift[name] = spans[0].rate / spans[1].rate
+            drift_variance[name] = sum((s.variance or 0) / s.rate**2 for s in spans)
+
+    def gain(name: str) -> Column:
+        expected = drift[name] * F.col(f"before.{name}.rate")
+        return F.col("now.other_revenue") * (F.col(f"now.{name}.rate") - expected)
+
+    def variance(name: str) -> Column:
+        before = F.col(f"before.{name}")
+        expected = drift[name] ** 2 * (before.variance + drift_variance[name] * before.rate**2)
+        return F.col("now.other_revenue") ** 2 * (F.col(f"now.{name}.variance") + expected)
 
     effects = {}
     for amount in ("revenue", "margin"):
-        actual, earlier = (F.when(F.col("during") == side, F.col(amount)) for side in (True, False))
-        (drift,) = sales.filter(~promoted).agg(share(F.sum(actual), F.sum(earlier))).first()
-        gain = F.coalesce(actual, -earlier * (drift or 1.0), F.lit(0.0))
-        extra = F.sum(F.when(F.col("is_keyword"), gain).otherwise(0.0))
+        own, rival = f"keyword_{amount}", f"rival_{amount}"
         effects |= {
-            f"extra_{amount}": extra,
-            f"displaced_{amount}": extra - F.sum(gain),
-            f"net_{amount}": F.sum(gain),
+            f"extra_{amount}": gain(own),
+            f"extra_{amount}_error": F.sqrt(variance(own)),
+            f"displaced_{amount}": -gain(rival),
+            f"net_{amount}": gain(own) + gain(rival),
+            f"net_{amount}_error": F.sqrt(variance(own) + variance(rival)),
         }
-    return (
-        sales.filter(promoted)
-        .groupBy("store_format", "store_id", "n_receipts")
-        .agg(*(effect.alias(name) for name, effect in effects.items()))
-        .groupBy("store_format")
-        .agg(
-            F.count("*").alias("n_stores"),
-            *(F.sum(name).alias(name) for name in ("n_receipts", *effects)),
-            (F.stddev_samp("net_revenue") * F.sqrt(F.count("*"))).alias("net_revenue_error"),
-        )
-    )
+    return formats.select("store_format", *(effect.alias(name) for name, effect in effects.items()))
 
 
-def _sales_at_period_footfall(
-    lines: DataFrame, receipts: DataFrame, baseline: Period, period: Period
-) -> DataFrame:
-    """Revenue and margin per store, span and ``is_keyword``, scaled to the period's receipts."""
-    footfall = (
-        receipts.filter(baseline.holds() | period.holds())
-        .select("store_id", "txn_id", period.holds().alias("during"))
-        .distinct()
-        .groupBy("store_id")
-        .agg(F.count_if("during").alias("n_receipts"), F.count_if(~F.col("during")).alias("n_base"))
-        .filter("n_receipts > 0 AND n_base > 0")
-    )
-    scale = F.when(F.col("during"), 1.0).otherwise(ratio("n_receipts", "n_base"))
+def _daily_sales(lines: DataFrame, products: DataFrame, keyword: str) -> DataFrame:
+    """Per format and day, each of ``MOVED`` and the ``other_revenue``, as doubles."""
+    category = Window.partitionBy(F.lower(F.trim("category_l2")))
+    group = F.when(mentions(keyword), "keyword")
+    group = group.when(F.bool_or(mentions(keyword)).over(category), "rival").otherwise("other")
+    amounts = {"revenue": F.col("revenue"), "margin": line_margin()}
+
+    def daily(name: str) -> Column:
+        wanted, amount = name.split("_")
+        summed = F.sum(F.when(F.col("group") == wanted, amounts[amount]))
+        return F.coalesce(summed.cast("double"), F.lit(0.0)).alias(name)
+
     return (
-        lines.filter(baseline.holds() | period.holds())
-        .groupBy("store_id", period.holds().alias("during"), "is_keyword")
-        .agg(F.sum("revenue").alias("revenue"), F.sum(line_margin()).alias("margin"))
-        .join(footfall, "store_id")
-        .withColumns({"revenue": scale * F.col("revenue"), "margin": scale * F.col("margin")})
+        lines.join(lookup_table(products.select("product_id", group.alias("group"))), "product_id")
+        .groupBy("store_format", "txn_date")
+        .agg(*map(daily, [*MOVED, "other_revenue"]))
     )
+
+
+def _rates(days: DataFrame, *by: str) -> DataFrame:
+    """``now`` and ``before``: each of ``MOVED`` per unit of other revenue, with its variance."""
+    other, n_days = F.col("other_revenue"), F.count("*")
+
+    def rate_of(name: str) -> Column:
+        rate, own = share(F.sum(name), F.sum(other)), F.col(name)
+        misses = F.sum(own**2) - 2 * rate * F.sum(own * other) + rate**2 * F.sum(other**2)
+        variance = ratio(F.abs(misses) * n_days, (n_days - 1) * F.sum(other) ** 2)
+        return F.struct(rate.alias("rate"), variance.alias("variance")).alias(name)
+
+    span = F.struct(F.sum(other).alias("other_revenue"), *map(rate_of, MOVED))
+    now, before = (F.max(F.when(F.col("during") == side, F.col("span"))) for side in (True, False))
+    spans = days.groupBy(*by, "during").agg(span.alias("span"))
+    return spans.groupBy(*by).agg(now.alias("now"), before.alias("before"))
