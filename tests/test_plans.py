@@ -6,6 +6,8 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tests.warehouses import line, receipt
+from tests.work import work_of
 from tillroll.cli import JOBS
 from tillroll.operators.coverage import rows_of_covering
 from tillroll.operators.placement import lookup_table
@@ -67,6 +69,29 @@ def test_profiles_take_one_scan_of_receipts_and_two_shuffles(spark, small):
     assert plan.count("Exchange hashpartitioning") == 2
 
 
+@pytest.mark.parametrize("job", [sales.sales_rollup, customers.customer_features])
+def test_the_fact_table_is_scanned_once(spark, small, job):
+    assert len(re.findall(r"FileScan.*txn_id", final_plan(job(spark, small)))) == 1
+
+
+def test_the_store_study_runs_few_jobs(spark, medium, tmp_path):
+    with work_of(spark, tmp_path) as work:
+        experiments.store_aa_study(spark, medium)
+    assert work.jobs <= 30
+
+
+def test_a_hot_receipt_id_makes_no_row_per_card_and_product(spark, warehouse, tmp_path):
+    n_cards, n_products = 400, 2000
+    folder = warehouse(
+        receipts=[receipt(7, "2019-05-01", 1, f"card {n}", 1) for n in range(n_cards)],
+        receipt_lines=[line(7, None, 1, product, 1) for product in range(n_products)],
+        products=[(product, "Snacks", None) for product in range(n_products + 10)],
+    )
+    with work_of(spark, tmp_path) as work:
+        assert customers.product_recommendations(spark, folder).toArrow().num_rows == 10 * n_cards
+    assert work.rows_shuffled + work.rows_written < n_cards * n_products / 10
+
+
 def test_store_sample_is_cut_before_the_shuffle_by_store(spark, small):
     plan = final_plan(experiments.customer_sample_per_store(spark, small))
     assert re.search(r"WindowGroupLimit.*20, Partial", plan)
