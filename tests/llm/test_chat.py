@@ -1,4 +1,4 @@
-"""Formatting and reading back conversations. All turns and attachments are made up for the tests."""
+"""Formatting and reading back conversations. All turns and attachments here are made up."""
 
 from hashlib import sha256
 
@@ -87,9 +87,8 @@ def test_a_long_conversation_is_split_and_still_reads_back_whole(spark):
     given_rows = [(conv_id, n, *turn) for conv_id in (None, 7) for n, turn in enumerate(said)]
     turns = spark.createDataFrame([*given_rows, (8, 0, "user", "short")], TURNS).repartition(4)
     pieces = format_conversations(text_turns(turns), max_turns=50).filter("conv_id IS NOT NULL")
-    assert rows(pieces.select("conv_id", "piece", "n_turns")) == [
-        *[(7, 0, 50), (7, 1, 50), (7, 2, 3), (8, 0, 1)]
-    ]
+    lengths = pieces.select("conv_id", "piece", "n_turns")
+    assert rows(lengths) == [(7, 0, 50), (7, 1, 50), (7, 2, 3), (8, 0, 1)]
     whole, short = expected_digest(said), expected_digest([("user", "short")])
     assert digests_of(turns, max_turns=50) == {None: whole, 7: whole, 8: short}
 

@@ -61,10 +61,11 @@ def test_report_matches_sql_on_odd_rows(spark, tmp_path):
 
 
 def test_hits_and_the_threshold_are_the_same_with_one_shard_or_many(spark):
-    docs = documents(spark, DOCS)
-    whole, sharded = (find_contamination(docs, benchmark(spark), shard_bytes=n) for n in (10**6, 150))
+    tables = documents(spark, DOCS), benchmark(spark)
+    whole, sharded = (find_contamination(*tables, shard_bytes=n) for n in (10**6, 150))
     assert rows(whole.drop("text")) == rows(sharded.drop("text"))
-    assert rows(whole.filter("n_hit > 0").select("doc_id", "n_hit", "item_ids", "contaminated")) == [
+    hit = whole.filter("n_hit > 0")
+    assert rows(hit.select("doc_id", "n_hit", "item_ids", "contaminated")) == [
         (1, 20, ["10", "9"], True),
         (3, 2, ["11"], True),
         (4, 2, ["11"], False),

@@ -15,13 +15,14 @@ SMALL_LEAVES = 60 * 8 * 6
 
 
 def cloud(n_clumps: int = 12) -> np.ndarray:
-    """Clumps about as wide as the threshold, stray points, and a third of all in one tight group."""
+    """Clumps about as wide as the threshold, stray points, and a third in one tight group."""
     dice = np.random.default_rng(0)
     centres = unit(dice.normal(size=(n_clumps, 6)))
     clumps = np.repeat(centres, 40, axis=0) + dice.normal(size=(40 * n_clumps, 6)) * 0.1
     tight = centres[0] + dice.normal(size=(250, 6)) * 0.01
     scaled = centres[1] * dice.uniform(0.1, 9, size=(80, 1)) + dice.normal(size=(80, 6)) * 1e-13
-    return dice.permutation(np.vstack([clumps, tight, tight[:30], scaled, dice.normal(size=(60, 6))]))
+    strays = dice.normal(size=(60, 6))
+    return dice.permutation(np.vstack([clumps, tight, tight[:30], scaled, strays]))
 
 
 def unit(vectors: np.ndarray) -> np.ndarray:

@@ -89,7 +89,8 @@ def test_odd_rows_a_tie_with_the_threshold_and_very_long_texts(spark):
     given += [(10, text_of(ten)), (11, text_of(ten[:-1])), (12, text_of(ten[2:]))]
     given += [(13, text_of(long)), (14, text_of(long[9000:])), (15, text_of(long[:80_000]))]
     kept = drop_near_duplicates(documents(spark, given, clashing=True), JaccardRule(3, 90))
-    assert [n for (n,) in rows(kept.select("doc_id"))] == [None, 1, 2, 3, 4, 5, 5, 8, 9, 10, 12, 13, 15]
+    kept_ids = [doc_id for (doc_id,) in rows(kept.select("doc_id"))]
+    assert kept_ids == [None, 1, 2, 3, 4, 5, 5, 8, 9, 10, 12, 13, 15]
     assert_clashing_columns_survive(kept)
 
 

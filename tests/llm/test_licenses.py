@@ -8,7 +8,14 @@ from tests.compare import rows
 from tests.llm.corpora import assert_clashing_columns_survive, documents, edited, prose, text_of
 from tillroll.llm import queries
 from tillroll.llm.license_templates import Template, standard_templates
-from tillroll.llm.licenses import GAP, MATCH, MISMATCH, TemplateIndex, banded_alignment, scan_licenses
+from tillroll.llm.licenses import (
+    GAP,
+    MATCH,
+    MISMATCH,
+    TemplateIndex,
+    banded_alignment,
+    scan_licenses,
+)
 
 WORDINGS = dict(reversed(standard_templates()))
 
@@ -40,9 +47,8 @@ def test_fragments_and_other_versions_are_not_matches():
 
 def test_several_notices_are_listed_in_text_order():
     (found,) = scan("CC BY-NC 4.0; all rights reserved; code: the MIT license. All rights reserved")
-    assert [match[2] for match in found] == [
-        *["CC BY-NC 4.0", "all rights reserved", "the MIT license", "All rights reserved"]
-    ]
+    expected = ["CC BY-NC 4.0", "all rights reserved", "the MIT license", "All rights reserved"]
+    assert [match[2] for match in found] == expected
 
 
 def test_a_wide_band_gives_the_score_of_the_full_table():

@@ -33,7 +33,9 @@ def test_weights_go_by_code_point_and_the_excess_is_shared_out_again(spark):
 
 def test_a_tree_of_three_levels_meets_the_targets_and_treats_all_sizes_alike(spark):
     docs = spark.range(15_000).selectExpr(
-        "id AS doc_id", "IF(id < 9000, 'hot', 'rest') AS source", "repeat(' w', 1 + id % 3 * 20) text"
+        "id AS doc_id",
+        "IF(id < 9000, 'hot', 'rest') AS source",
+        "repeat(' w', 1 + id % 3 * 20) AS text",
     )
     plan = plan_mix(docs, {"hot": 1, "rest": 3})
     taken = plan.groupBy("document.source", "target").agg(F.sum(F.col("copies") * F.col("size")))
@@ -71,9 +73,8 @@ def test_odd_rows_and_a_very_long_text(spark):
     long_text = "w\x0b" * 300_000
     given = [(1, "a\xa0b"), (1, "a\xa0b"), (None, "c"), (2, None), (3, " "), (4, long_text)]
     docs = documents(spark, given, clashing=True).withColumn("source", F.lit(None).cast("string"))
-    assert rows(plan_mix(docs, [1]).select("size", "n_rows")) == [
-        *[(0, 1), (0, 1), (1, 1), (1, 2), (300_000, 1)]
-    ]
+    sizes = plan_mix(docs, [1]).select("size", "n_rows")
+    assert rows(sizes) == [(0, 1), (0, 1), (1, 1), (1, 2), (300_000, 1)]
     mixed = mix_sources(docs, [1], volume=2)
     assert rows(mixed.select("doc_id", "copy")) == [
         *[(None, 1), (None, 2), (1, 1), (1, 1), (1, 2), (1, 2), (4, 1), (4, 2)]

@@ -18,7 +18,7 @@ PLAIN_FORMS = {
     "card": r"[0-9]([\x20-]?[0-9])+",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-PIECES = ["0", "18", "255.", "256", "000000", ".", ".1", " ", "-", "+1", "(", "@", "a", "b.c", "_", "é٣"]
+PIECES = ["18", "255.", "256", "000000", ".1", "+1", "b.c", "é٣", *"0. -(@a_"]
 
 
 def plain_spans(text: str) -> list[tuple[str, int, int]]:

@@ -25,7 +25,7 @@ def levenshtein(left, right) -> int:
 def test_the_sweep_scores_chains_like_trying_every_predecessor():
     dice = random.Random(0)
     for _ in range(100):
-        places = [(dice.randrange(600), dice.randrange(600), dice.randrange(1, 30)) for _ in range(40)]
+        places = [(*dice.choices(range(600), k=2), dice.randrange(1, 30)) for _ in range(40)]
         anchors, expected = sorted(Anchor(*place) for place in places), []
         for anchor in anchors:
             carried = [
@@ -49,7 +49,8 @@ def test_a_chain_breaks_at_new_text_and_ignores_a_false_anchor():
     source = prose(1, 200)
     words = source[:80] + prose(2, 40) + source[120:]
     chain = [Anchor(10, 10, 8), Anchor(90, 90, 8), Anchor(150, 150, 8)]
-    assert list(align_chain(chain, words, source, 0.2)) == [(0, 80, 0, 80, 0), (120, 200, 120, 200, 0)]
+    passages = list(align_chain(chain, words, source, 0.2))
+    assert passages == [(0, 80, 0, 80, 0), (120, 200, 120, 200, 0)]
 
 
 def test_exact_edited_and_moved_passages_are_cut_from_later_documents(spark):
@@ -63,7 +64,8 @@ def test_exact_edited_and_moved_passages_are_cut_from_later_documents(spark):
         4: text_of(original[900:], ["between"], original[:100]),
         5: text_of(prose(5, 100), original[600:630], prose(6, 100)),
     }
-    cut = {row.doc_id: row for row in cut_repeated_passages(documents(spark, given.items())).collect()}
+    docs = documents(spark, given.items())
+    cut = {row.doc_id: row for row in cut_repeated_passages(docs).collect()}
     assert [cut[n].text for n in given] == [
         *[given[1], "Ünïcode:  (end)", "own " * 10 + " own" * 10, " between ", given[5]]
     ]

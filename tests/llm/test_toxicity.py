@@ -23,7 +23,7 @@ LEXICON = Lexicon({"idiot*": 100, "loser": 100, "scum": 100, "trash": 50, "ass":
         ("$cum tr@sh$$$", ["scum", "trash"]),
         ("іdіοt", ["idiot*"]),
         ("ＳＣＵＭ «𝐭𝐫𝐚𝐬𝐡»", ["scum", "trash"]),
-        ("lo​s­er", ["loser"]),
+        ("lo\u200bs\xader", ["loser"]),
         ("shut,\n up", ["shut up"]),
         ("a closer class, 455 of them", []),
         ("the trash can, trash bags and pond scum", []),
@@ -46,7 +46,8 @@ def test_learning_finds_the_insults_and_not_the_words_of_a_much_copied_toxic_tex
     texts = [prose(n, 80, 3000) + [insults[n % 3]] * 2 * (n % 10 == 0) for n in range(600)]
     texts += [edited(prose(1000, 80), n, 1) + ["snerd"] * 2 for n in range(12)]
     marks = [(n, int(words[-1] in insults)) for n, words in enumerate(texts)]
-    labels = spark.createDataFrame([*marks, (1, None), (None, 1), (-5, 1)], "doc_id long, toxic int")
+    marks += [(1, None), (None, 1), (-5, 1)]
+    labels = spark.createDataFrame(marks, "doc_id long, toxic int")
     matcher = Matcher(learn_lexicon(documents(spark, enumerate(map(text_of, texts))), labels))
     assert all(matcher.score(text_of(prose(7000, 80), [word] * 2))[0] > 0.5 for word in insults)
     assert all(matcher.score(text_of(prose(n, 80, 3000)))[0] < 0.5 for n in range(2000, 2100))
@@ -71,7 +72,8 @@ def test_held_out_labels_do_not_reach_the_scores(spark, small, tmp_path):
 
 def test_odd_rows_and_a_very_long_text(spark):
     long_text = text_of(prose(1, 100_000), ["scum"] * 1000)
-    given = [(1, None), (2, ""), (3, "fine"), (3, "fine"), (3, "scum"), (None, "scum"), (4, long_text)]
+    given = [(1, None), (2, ""), (3, "fine"), (3, "fine"), (3, "scum"), (None, "scum")]
+    given += [(4, long_text)]
     kept = drop_toxic(documents(spark, given, clashing=True), LEXICON)
     assert rows(kept.select("doc_id", "text")) == [(1, None), (2, ""), (3, "fine"), (3, "fine")]
     assert_clashing_columns_survive(kept)

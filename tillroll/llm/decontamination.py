@@ -84,9 +84,9 @@ class WindowIndex:
     """The windows of some benchmark items, by hash."""
 
     def __init__(self, item_ids: list[str | None], texts: list[bytes], window: int) -> None:
-        hashed = Words(texts, ALPHANUMERIC)
+        # The words are kept for verifying hits; a second copy holds the bulky hashes only for now.
+        self._words, hashed = Words(texts, ALPHANUMERIC), Words(texts, ALPHANUMERIC)
         self._item_ids = item_ids
-        self._words = Words(texts, ALPHANUMERIC)
         self._item_widths = np.minimum(hashed.counts, window)
         n_windows = np.where(hashed.counts > 0, hashed.counts - self._item_widths + 1, 0)
         self._firsts = np.repeat(hashed.bounds[:-1], n_windows) + count_up(n_windows)
@@ -119,9 +119,8 @@ class WindowIndex:
 
 def _indexes(benchmark: DataFrame, window: int, shard_bytes: int) -> Iterator[WindowIndex]:
     """At least one index. None covers more text than ``shard_bytes`` and one further item."""
-    items = benchmark.select(
-        F.col("item_id").cast("string"), F.col("text").cast("binary")
-    ).filter("text IS NOT NULL")
+    items = benchmark.selectExpr("string(item_id)", "binary(text)").toDF("item_id", "text")
+    items = items.filter("text IS NOT NULL")
     size = F.octet_length("text") + F.coalesce(F.octet_length("item_id"), F.lit(0)) + 1
     items, total = weigh_rows(items.withColumn("size", size), "size", "item_id", "text")
     for start in range(0, max(total, 1), shard_bytes):

@@ -70,18 +70,19 @@ _CREATIVE_COMMONS = {
     "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
 }
 _NOTICES = {
-    "BSD-2-Clause": "BSD 2-Clause License",
-    "BSD-3-Clause": "BSD 3-Clause License",
-    "CC0-1.0": "CC0 1.0",
-    "ISC": "the ISC License",
-    "MIT": "the MIT License",
-    "LicenseRef-All-Rights-Reserved": "All rights reserved",
+    "BSD-2-Clause": ["BSD 2-Clause License", "Simplified BSD License"],
+    "BSD-3-Clause": ["BSD 3-Clause License", "New BSD License"],
+    "CC0-1.0": ["CC0 1.0", "Creative Commons Zero"],
+    "ISC": ["the ISC License"],
+    "MIT": ["the MIT License", "under MIT License"],
+    "LicenseRef-All-Rights-Reserved": ["All rights reserved"],
 }
 
 
 def standard_templates() -> list[Template]:
     """Full wordings, standard headers, one-line notices and SPDX tags of common licences."""
-    templates = [Template(*entry) for entry in (*_WORDINGS.items(), *_NOTICES.items())]
+    templates = [Template(*entry) for entry in _WORDINGS.items()]
+    templates += [Template(name, text) for name, texts in _NOTICES.items() for text in texts]
     for family, (name, versions) in _VERSIONED.items():
         for version in versions:
             license_id, short = f"{family}-{version}", version.removesuffix(".0")

@@ -46,7 +46,8 @@ _NO_DIGIT_OR_AT = bytes(set(range(256)) - set(b"0123456789@"))
 _IDENTIFIER = re.compile(r"(?<![\w-])[A-Za-z_-]*+[0-9][\w-]*+(?:[ ./][0-9][\w-]*+)*+")
 _WORD = re.compile(r"[^\W\d_]+")
 _SCANNED = """struct<base array<struct<kind string, start int, end int>>,
-    mentions array<struct<start int, end int, value bigint, seed boolean, patterns array<string>>>>"""
+    mentions array<struct<start int, end int, value bigint, seed boolean,
+        patterns array<string>>>>"""
 
 
 def find_personal_data(

@@ -25,7 +25,7 @@ SOURCE_WEIGHTS = (1, 2, 3)
 
 
 def contamination_report(spark: SparkSession, folder: str) -> DataFrame:
-    """How many words of each document lie in 13-word windows of the benchmark, and of which items."""
+    """How many of each document's words lie in 13-word benchmark windows, and of which items."""
     benchmark = read_corpus_table(spark, folder, "benchmark")
     return find_contamination(_texts(spark, folder), benchmark).select(
         "doc_id",

@@ -3,6 +3,7 @@
 _LOWERED = """translate(coalesce(text, ''),
     'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"""
 _ALPHANUMERIC_WORDS = rf"regexp_extract_all({_LOWERED}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"
+_NON_SPACE_WORDS = rf"regexp_extract_all({_LOWERED}, '[^\x20\x09-\x0D]+')"
 
 CONTAMINATION = f"""
 WITH docs AS (SELECT doc_id, {_ALPHANUMERIC_WORDS} AS words FROM documents),
@@ -56,13 +57,13 @@ FROM keyed LEFT JOIN shared USING (line_key)
 GROUP BY doc_id
 """
 
-NEAR_COPY_GROUPS = rf"""
+NEAR_COPY_GROUPS = f"""
 WITH RECURSIVE sets AS (
     SELECT doc_id, list_distinct([
         array_to_string(words[n : n + 2], ' ')
         FOR n IN range(1, greatest(len(words) - 2, least(len(words), 1)) + 1)
     ]) AS shingles
-    FROM (SELECT doc_id, regexp_extract_all({_LOWERED}, '[^\x20\x09-\x0D]+') AS words FROM documents)
+    FROM (SELECT doc_id, {_NON_SPACE_WORDS} AS words FROM documents)
 ),
 postings AS (SELECT doc_id, len(shingles) AS size, unnest(shingles) AS shingle FROM sets),
 links AS (
