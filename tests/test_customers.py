@@ -100,7 +100,8 @@ def test_nine_in_ten_look_alikes_are_true_ones_with_few_cells_or_many(spark, lar
 
 def test_cohorts_have_a_row_for_every_month_up_to_the_latest(spark, warehouse):
     visits = [("A", "2019-12-31", 5), ("A", "2019-12-31", 5), ("A", "2020-02-01", None)]
-    visits += [("a", "2019-12-01", 1), (" ", "2020-01-15", 7), ("", "2020-05-01", 9), ("B", None, 9)]
+    visits += [("a", "2019-12-01", 1), (" ", "2020-01-15", 7)]
+    visits += [("", "2020-05-01", 9), ("B", None, 9)]
     folder = warehouse(receipts=[receipt(None, day, None, card, x) for card, day, x in visits])
     december, january = date(2019, 12, 1), date(2020, 1, 1)
     assert rows(customers.cohort_retention(spark, folder)) == [

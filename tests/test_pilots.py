@@ -139,7 +139,7 @@ def test_effect_is_the_mean_over_pairs_of_the_difference_in_daily_change(spark,
     # Per calendar day, the stores made 10, 20, 100, 130 and 1,000 before the pilots.
     tables = panel_tables({1: [69], 2: [138], 3: [690], 4: [897], 5: [6900]})
     during = [(1, 4, 30), (1, 5, 30), (1, 6, 999), (2, 5, 50), (3, 4, 200), (4, 4, None)]
-    tables["receipts"] += [receipt(1, f"2020-05-0{day}", store, None, x) for store, day, x in during]
+    tables["receipts"] += [receipt(1, f"2020-05-0{n}", store, None, x) for store, n, x in during]
     two_days = ("2020-05-04", "2020-05-05")
     folder = warehouse(
         **tables,

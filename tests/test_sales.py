@@ -220,7 +220,8 @@ def test_promotion_uplift_finds_a_planted_effect_despite_footfall_and_season(spa
     planted = {"extra_revenue": 300 * 35, "net_revenue": 200 * 35, "net_margin": 100 * 35}
     for name, amount in planted.items():
         assert abs(promoted[name] - amount) < 3 * promoted[f"{name}_error"] < amount / 2
-    assert promoted.displaced_revenue == pytest.approx(promoted.extra_revenue - promoted.net_revenue)
+    lost = promoted.extra_revenue - promoted.net_revenue
+    assert promoted.displaced_revenue == pytest.approx(lost)
 
 
 def test_promotion_uplift_finds_nothing_in_a_period_without_a_promotion(spark, promoted_shop):

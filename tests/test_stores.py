@@ -110,7 +110,8 @@ def test_a_week_is_odd_beyond_five_spreads_of_an_unbroken_history(spark, warehou
         for store, amounts in weeks.items()
         for week, amount in enumerate(amounts)
     ]
-    assert rows(stores.store_week_anomalies(spark, warehouse(receipts=receipts)).drop("revenue")) == [
+    odd_weeks = stores.store_week_anomalies(spark, warehouse(receipts=receipts))
+    assert rows(odd_weeks.drop("revenue")) == [
         (1, STUDY_MONDAYS[8], 4.5, 2, pytest.approx(5.005)),
         (3, STUDY_MONDAYS[8], 4.5, 2, pytest.approx(-5.005)),
     ]

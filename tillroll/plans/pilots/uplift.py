@@ -95,7 +95,7 @@ def _undisturbed(cards: DataFrame, bookings: DataFrame, days_before: int) -> Dat
 
 
 def _band_models(controls: DataFrame, treated: DataFrame) -> DataFrame:
-    """Per pilot and band: the controls' line, the relative ``lift`` over it, and its ``variance``."""
+    """Per pilot and band: the controls' line, the relative ``lift`` and its ``variance``."""
     x, y = (F.col(name).cast("double") for name in ("pre_spend", "spend"))
     varies = F.var_pop(x) > _ONE_CENT**2
     slope = F.when(varies, F.covar_pop(x, y) / F.var_pop(x)).otherwise(0.0)

@@ -23,7 +23,7 @@ FILE_ID = "xxhash64(_metadata.file_path, _metadata.file_size, _metadata.file_mod
 
 
 class _InputFile(NamedTuple):
-    """Where a file is, when its first and last rows were loaded, and how far it has been applied."""
+    """Where a file is, when its first and last rows were loaded, and how far it is applied."""
 
     path: str
     first: str

@@ -26,7 +26,7 @@ def write_table(
     files: int | None = None,
     file_format: str = "parquet",
 ) -> DataFrame:
-    """Replace the job's table with ``files`` files, one task each, or else with every task's own."""
+    """Replace the job's table with ``files`` files, one task each, or with every task's own."""
     spark = rows.sparkSession
     with _own_folder(spark, output, job) as folder:
         laid_out = rows if files is None else rows.repartition(files)
@@ -64,7 +64,7 @@ def write_partitions(
 
 @contextmanager
 def _own_folder(spark: SparkSession, output: str | None, job: str) -> Iterator[str]:
-    """A folder that is empty or the job's own. It is marked as the job's even if the write fails."""
+    """A folder that is empty or the job's own. It is marked as such even if the write fails."""
     folder = output_folder(spark, output, job)
     marker = Location(spark, f"{folder}/{MARKER}")
     owner = marker.read_text() if marker.exists() else None
