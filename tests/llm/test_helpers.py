@@ -45,10 +45,15 @@ def test_a_long_enough_common_run_always_gives_a_common_fingerprint():
         assert (words.with_room(places, 8) == places).all()
 
 
+def test_a_text_that_repeats_itself_has_no_more_fingerprints_than_another():
+    places, _ = Words([b"again " * 1607], ALPHANUMERIC).fingerprints(8, 16)
+    assert len(places) == 100
+
+
 def test_slices_are_bounded_unless_one_text_is_longer():
     third = b"x" * (SLICE_BYTES // 3)
     texts = pa.array([third, third, third, third, third * 5, b"", b""])
-    assert [(part.start, part.stop) for part in slices_of(texts)] == [(0, 3), (3, 4), (4, 5), (5, 7)]
+    assert list(slices_of(texts)) == [slice(0, 3), slice(3, 4), slice(4, 5), slice(5, 7)]
 
 
 def test_a_forest_connects_what_its_links_connect():

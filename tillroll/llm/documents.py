@@ -1,6 +1,7 @@
 """Reads corpus tables, hands their texts to Python in small slices, and edits documents."""
 
 from collections.abc import Callable, Iterable, Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +16,7 @@ from tillroll.functions.columns import ColumnOrName, as_column
 # Findings name the text as well as the id, so that they never reach another text of that id.
 DOCUMENT = ["doc_id", "text_key"]
 SLICE_BYTES = 2**19
+ROWS_AS_OBJECTS = 32
 
 
 def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -74,13 +76,16 @@ def text_function(work: Callable[..., Iterable], result: str) -> Callable[..., C
 
 
 def row_function(work: Callable[..., object], result: str) -> Callable[..., Column]:
-    """A column function for rows that are large: they leave their Arrow batch one at a time."""
+    """A column function for rows that are large: only a few at a time are Python objects."""
     result_type = DataType.fromDDL(result)
     arrow_type = to_arrow_type(result_type)
 
     def on_batch(*columns: pa.Array) -> pa.Array:
-        values = [work(*(cell.as_py() for cell in row)) for row in zip(*columns)]
-        return pa.array(values, arrow_type)
+        values = (work(*(cell.as_py() for cell in row)) for row in zip(*columns))
+        results = [pa.array([], arrow_type)]
+        while some := list(islice(values, ROWS_AS_OBJECTS)):
+            results.append(pa.array(some, arrow_type))
+        return pa.concat_arrays(results)
 
     return F.arrow_udf(on_batch, result_type)
 
@@ -108,8 +113,7 @@ def replace_spans(spans: ColumnOrName, replacement: str) -> Column:
     """
 
     def replace(texts: list[bytes], span_lists: list[list[dict] | None]) -> Iterator[bytes]:
-        for data, found in zip(texts, span_lists):
-            yield _replaced(decode(data), found, replacement).encode() if found else data
+        return (replaced(data, found, replacement) for data, found in zip(texts, span_lists))
 
     return edited_text(text_function(replace, "binary")("text", spans))
 
@@ -118,10 +122,13 @@ def decode(data: bytes) -> str:
     return data.decode(errors="replace")
 
 
-def _replaced(text: str, spans: list[dict], replacement: str) -> str:
-    pieces, done = [], 0
+def replaced(data: bytes, spans: list[dict] | None, replacement: str) -> bytes:
+    """What ``replace_spans`` makes of one text."""
+    if not spans:
+        return data
+    text, pieces, done = decode(data), [], 0
     for span in spans:
         if span["start"] >= done:
             pieces += [text[done : span["start"]], replacement.format(**span)]
         done = max(done, span["end"])
-    return "".join([*pieces, text[done:]])
+    return "".join([*pieces, text[done:]]).encode()

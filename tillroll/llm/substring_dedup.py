@@ -21,7 +21,8 @@ from tillroll.llm.chaining import Anchor, align_chain, best_chains
 from tillroll.llm.documents import (
     DOCUMENT,
     edit_documents,
-    replace_spans,
+    edited_text,
+    replaced,
     row_function,
     text_function,
 )
@@ -31,8 +32,9 @@ from tillroll.sources.scratch import stage
 
 PAGE_WORDS = 256
 SOURCE = ["source_doc_id", "source_key"]
-PASSAGES = """array<struct<start int, end int, source_doc_id bigint, first_word int, stop_word int,
-    source_first_word int, source_stop_word int, n_edits int>>"""
+FINDINGS = """struct<n_words bigint, n_repeated bigint, rest binary,
+    passages array<struct<start int, end int, source_doc_id bigint, first_word int, stop_word int,
+        source_first_word int, source_stop_word int, n_edits int>>>"""
 
 
 @dataclass(frozen=True)
@@ -67,7 +69,15 @@ def find_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -
     Rows that share an id are one document, and repeats inside a document are not looked for. Rows
     without an id are neither searched nor used as sources.
     """
+    return _search(docs, rule, cut=False)
 
+
+def cut_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFrame:
+    """Like ``find_repeated_passages``, with the passages cut out of each text. All rows stay."""
+    return _search(docs, rule, cut=True)
+
+
+def _search(docs: DataFrame, rule: PassageRule, cut: bool) -> DataFrame:
     def find(rows: DataFrame) -> DataFrame:
         named = rows.filter("doc_id IS NOT NULL")
         chains = stage(_chains(_anchors(named, rule), rule))
@@ -79,18 +89,14 @@ def find_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -
             .join(_source_pages(named, chains).hint("merge"), DOCUMENT, "left")
             .unionByName(rows.filter("doc_id IS NULL"), allowMissingColumns=True)
         )
-        found = f"struct<n_words bigint, n_repeated bigint, passages {PASSAGES}>"
-        align = text_function(lambda *columns: _align(*columns, rule), found)
-        return equipped.withColumn("found", align("text", "chains", "pages")).select("*", "found.*")
+        align = text_function(lambda *columns: _align(*columns, rule, cut), FINDINGS)
+        aligned = equipped.withColumn("found", align("text", "chains", "pages"))
+        found = aligned.select("*", "found.*")
+        return found.withColumn("text", edited_text(F.col("rest"))) if cut else found
 
     return edit_documents(docs, find, adds=("n_words", "n_repeated", "passages"))
 
 
-def cut_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFrame:
-    """Like ``find_repeated_passages``, with the passages cut out of each text. All rows stay."""
-    return find_repeated_passages(docs, rule).withColumn("text", replace_spans("passages", ""))
-
-
 def _anchors(docs: DataFrame, rule: PassageRule) -> DataFrame:
     """The seeds that an earlier document has too. A ``site`` is twice the word, plus 1 if long."""
     long_spacing = rule.sure_words - rule.min_words + 1
@@ -164,7 +170,7 @@ def _source_pages(docs: DataFrame, chains: DataFrame) -> DataFrame:
 
 
 def _align(
-    texts: list[bytes], chain_lists: list, page_lists: list, rule: PassageRule
+    texts: list[bytes], chain_lists: list, page_lists: list, rule: PassageRule, cut: bool
 ) -> Iterator[tuple]:
     words = Words(texts, ALPHANUMERIC)
     for text, (chains, pages) in enumerate(zip(chain_lists, page_lists)):
@@ -172,12 +178,13 @@ def _align(
         if chains:
             found = _passages(_short_hashes(words, text).tolist(), chains, pages, rule)
         spans = [passage[:2] for passage, _ in found]
-        located = zip(words.code_points(text, spans), found)
-        yield (
-            int(words.counts[text]),
-            sum(stop - first for first, stop in merge_spans(spans)),
-            [(*points, source_id, *passage) for points, (passage, source_id) in located],
-        )
+        passages = [
+            {"start": start, "end": end, "source_doc_id": source_id, **passage._asdict()}
+            for (start, end), (passage, source_id) in zip(words.code_points(text, spans), found)
+        ]
+        n_repeated = sum(stop - first for first, stop in merge_spans(spans))
+        rest = replaced(texts[text], passages, "") if cut else None
+        yield int(words.counts[text]), n_repeated, rest, passages
 
 
 def _passages(words: list[int], chains: list[dict], pages: list[dict], rule: PassageRule) -> list:

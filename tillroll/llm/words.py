@@ -70,7 +70,8 @@ class Words:
         """Winnow the windows: of any ``every`` in a row, keep those with the lowest hash.
 
         Returns their first words and their hashes. Two texts that have ``width + every - 1``
-        consecutive words in common also have a fingerprint in common.
+        consecutive words in common also have a fingerprint in common. Where a text repeats itself,
+        one of the equal windows in each stretch of ``every`` is enough for that.
         """
         hashes = self.windows(width)
         if len(hashes) < every:
@@ -79,7 +80,10 @@ class Words:
         astride = (self.bounds[1:, None] - np.arange(1, width + every - 1)).ravel()
         lowest[astride[(astride >= 0) & (astride < len(lowest))]] = 0
         best = _sliding(np.maximum, np.pad(lowest, every - 1), every)
-        chosen = np.flatnonzero((ranks == best) & (best > 0))
+        chosen = np.flatnonzero(ranks == best)
+        stretch = chosen - (chosen - self.bounds[self.text_of(chosen)]) % every
+        echoes = (np.diff(stretch) == 0) & (np.diff(hashes[chosen]) == 0)
+        chosen = np.delete(chosen, np.flatnonzero(echoes) + 1)
         return chosen, hashes[chosen]
 
     def spelled(self, first: int, stop: int) -> list[bytes]:
