@@ -3,9 +3,9 @@
 import re
 
 import pytest
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tests.compare import final_plan
 from tests.warehouses import line, receipt
 from tests.work import work_of
 from tillroll.cli import JOBS
@@ -18,12 +18,6 @@ from tillroll.plans.customers.loyalty import loyal_profiles
 ROWS_FROM_NOTHING = {sales.sales_rollup: 1, experiments.aa_false_positive_rate: 2}
 
 
-def final_plan(result: DataFrame) -> str:
-    """The physical plan as it was run, after adaptive execution has had its say."""
-    result.collect()
-    return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
-
-
 @pytest.fixture
 def cluster_sized(settings):
     """Makes Spark treat a few kilobytes as it would treat gigabytes."""
