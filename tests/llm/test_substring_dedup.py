@@ -1,10 +1,11 @@
 """Chaining and alignment against brute force, and planted passages on the cluster."""
 
 import random
+import re
 
 import pytest
 
-from tests.compare import rows
+from tests.compare import final_plan, rows
 from tests.llm.corpora import assert_clashing_columns_survive, documents, edited, prose, text_of
 from tillroll.llm import queries
 from tillroll.llm.chaining import GAP_COST, Anchor, align_chain, chain_scores, edit_distance
@@ -104,6 +105,11 @@ def test_report_misses_no_repeat_of_the_sample_corpus_and_its_passages_are_true(
             assert one.source_doc_id < row.doc_id and one.n_edits <= 0.2 * len(here)
 
 
+def test_report_shuffles_the_texts_once(spark, small):
+    plan = final_plan(queries.repeated_passage_report(spark, small))
+    assert len(re.findall(r"FileScan.*text#", plan)) == 1
+
+
 def test_odd_rows_and_very_long_texts(spark):
     passage, long = text_of(prose(1, 60)), prose(2, 120_000)
     given = [(None, passage), (1, passage), (1, passage), (2, passage), (2, passage), (2, "other")]

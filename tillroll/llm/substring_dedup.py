@@ -31,7 +31,6 @@ from tillroll.llm.words import ALPHANUMERIC, Words, merge_spans
 from tillroll.sources.scratch import stage
 
 PAGE_WORDS = 256
-SOURCE = ["source_doc_id", "source_key"]
 FINDINGS = """struct<n_words bigint, n_repeated bigint, rest binary,
     passages array<struct<start int, end int, source_doc_id bigint, first_word int, stop_word int,
         source_first_word int, source_stop_word int, n_edits int>>>"""
@@ -79,19 +78,18 @@ def cut_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) ->
 
 def _search(docs: DataFrame, rule: PassageRule, cut: bool) -> DataFrame:
     def find(rows: DataFrame) -> DataFrame:
-        named = rows.filter("doc_id IS NOT NULL")
-        chains = stage(_chains(_anchors(named, rule), rule))
-        own_chains = chains.groupBy(*DOCUMENT).agg(
-            F.collect_list(F.struct(*SOURCE, "anchors")).alias("chains")
+        chains = stage(_chains(_anchors(rows.filter("doc_id IS NOT NULL"), rule), rule))
+        own_chains = chains.groupBy("document").agg(
+            F.collect_list(F.struct("source", "anchors")).alias("chains")
         )
-        equipped = (
-            named.join(own_chains.hint("merge"), DOCUMENT, "left")
-            .join(_source_pages(named, chains).hint("merge"), DOCUMENT, "left")
-            .unionByName(rows.filter("doc_id IS NULL"), allowMissingColumns=True)
+        # Sources and targets need the same columns by the same key, so one shuffle serves both.
+        rows = rows.withColumn("document", F.struct(*DOCUMENT)).drop(*DOCUMENT)
+        equipped = rows.join(own_chains.hint("merge"), "document", "left").join(
+            _source_pages(rows, chains).hint("merge"), "document", "left"
         )
         align = text_function(lambda *columns: _align(*columns, rule, cut), FINDINGS)
         aligned = equipped.withColumn("found", align("text", "chains", "pages"))
-        found = aligned.select("*", "found.*")
+        found = aligned.select("*", "document.doc_id", "found.*")
         return found.withColumn("text", edited_text(F.col("rest"))) if cut else found
 
     return edit_documents(docs, find, adds=("n_words", "n_repeated", "passages"))
@@ -117,8 +115,8 @@ def _anchors(docs: DataFrame, rule: PassageRule) -> DataFrame:
     return (
         first_occurrences(seeds.toDF(*DOCUMENT, "seed", "site"), "seed", "doc_id")
         .filter("doc_id != first.doc_id")
-        .select(*DOCUMENT, "site", "first.*")
-        .toDF(*DOCUMENT, "site", *SOURCE, "source_site")
+        .select(F.struct(*DOCUMENT), "site", F.col("first").dropFields("site"), "first.site")
+        .toDF("document", "site", "source", "source_site")
     )
 
 
@@ -134,11 +132,9 @@ def _chains(anchors: DataFrame, rule: PassageRule) -> DataFrame:
 
     chain = "struct<anchors array<struct<at int, source_at int, length int>>, pages array<int>>"
     sites = F.collect_set(F.shiftleft("site", 32) + F.col("source_site"))
-    return (
-        anchors.groupBy(*DOCUMENT, *SOURCE)
-        .agg(sites.alias("sites"))
-        .select(*DOCUMENT, *SOURCE, F.inline(row_function(chain_pair, f"array<{chain}>")("sites")))
-    )
+    pairs = anchors.groupBy("document", "source").agg(sites.alias("sites"))
+    chained = row_function(chain_pair, f"array<{chain}>")("sites")
+    return pairs.select("document", "source", F.inline(chained))
 
 
 def _pages_around(chain: list[Anchor]) -> list[int]:
@@ -157,14 +153,14 @@ def _source_pages(docs: DataFrame, chains: DataFrame) -> DataFrame:
             hashes = _short_hashes(words, text)
             yield [(page, hashes[page * PAGE_WORDS :][:PAGE_WORDS].tobytes()) for page in pages]
 
-    requests = chains.select(*DOCUMENT, *SOURCE, F.explode("pages").alias("page"))
-    wanted = requests.groupBy(*SOURCE).agg(F.collect_set("page")).toDF(*DOCUMENT, "wanted")
+    requests = chains.select("document", "source", F.explode("pages").alias("page"))
+    wanted = requests.groupBy("source").agg(F.collect_set("page")).toDF("document", "wanted")
     cut = text_function(cut_pages, "array<struct<page int, words binary>>")("text", "wanted")
-    pages = docs.join(wanted.hint("merge"), DOCUMENT).select(*DOCUMENT, F.inline(cut))
-    pages = pages.toDF(*SOURCE, "page", "words").distinct()
+    pages = docs.join(wanted.hint("merge"), "document").select("document", F.inline(cut))
+    pages = pages.toDF("source", "page", "words").distinct()
     return (
-        requests.join(pages.hint("merge"), [*SOURCE, "page"])
-        .groupBy(*DOCUMENT)
+        requests.join(pages.hint("merge"), ["source", "page"])
+        .groupBy("document")
         .agg(F.collect_set(F.struct(*pages.columns)).alias("pages"))
     )
 
@@ -191,15 +187,15 @@ def _passages(words: list[int], chains: list[dict], pages: list[dict], rule: Pas
     """(passage, source id) in the order of the text, without passages that lie inside another."""
     sources = defaultdict(list)
     for page in sorted(pages, key=lambda page: page["page"]):
-        source = sources[page["source_doc_id"], page["source_key"]]
+        source = sources[tuple(page["source"].values())]
         source += [None] * (page["page"] * PAGE_WORDS - len(source))
         source += np.frombuffer(page["words"], np.uint32).tolist()
     found = []
     for chain in chains:
         anchors = [Anchor(**anchor) for anchor in chain["anchors"]]
-        source = sources[chain["source_doc_id"], chain["source_key"]]
+        source = sources[tuple(chain["source"].values())]
         passages = align_chain(anchors, words, source, rule.max_error)
-        found += [(passage, chain["source_doc_id"]) for passage in passages]
+        found += [(passage, chain["source"]["doc_id"]) for passage in passages]
 
     kept, covered = [], 0
     for passage, source_id in sorted(found, key=lambda f: (f[0].first_word, -f[0].stop_word, f)):
