@@ -19,7 +19,12 @@ from tillroll.operators.histogram import density_histogram
 from tillroll.operators.itemsets import frequent_sets
 from tillroll.operators.matching import match_nearest
 from tillroll.operators.mixing import closest_mix
-from tillroll.operators.neighbours import distance_table, nearest_lists, nearest_neighbours
+from tillroll.operators.neighbours import (
+    distance_table,
+    lists_by_cells,
+    nearest_lists,
+    neighbour_rows,
+)
 from tillroll.operators.ordering import number_rows
 from tillroll.operators.pairing import pair_off
 from tillroll.operators.quantiles import quantile_scores
@@ -149,7 +154,8 @@ def test_neighbours_stay_within_their_pool(spark):
         for unit in truth.ids:
             ranked = enumerate(truth.neighbours(unit, 12), 1)
             expected += [(unit, rank, other, truth.distance(unit, other)) for rank, other in ranked]
-    found = nearest_neighbours(as_units(spark, series, area), 12, cell_size=30)
+    units = as_units(spark, series, area)
+    found = neighbour_rows(nearest_lists(units, 12, cell_size=30), units)
     assert rows(found) == sorted(expected)
 
 
@@ -158,7 +164,8 @@ def test_a_shorter_reach_still_finds_most_neighbours(spark):
     spend = random.lognormal(9, 0.6, size=(5000, 12)) * random.lognormal(0, 0.5, size=(5000, 1))
     series = dict(enumerate(spend.astype(int).tolist()))
     truth = Series(series)
-    found = rows(nearest_neighbours(as_units(spark, series), 5, reach=0.5, cell_size=100))
+    units = as_units(spark, series)
+    found = rows(neighbour_rows(lists_by_cells(units, 5, reach=0.5, cell_size=100), units))
     fifth = np.sqrt(np.sort(truth.squares, axis=1)[:, 5])
     assert len(found) == 25000
     assert all(distance == truth.distance(unit, other) for unit, _, other, distance in found)

@@ -33,39 +33,38 @@ _LISTS = "position bigint, neighbours array<bigint>, squares array<double>"
 
 
 def nearest_lists(
-    units: Units,
-    depth: int,
-    *,
-    of: DataFrame | None = None,
-    reach: float = 1.0,
-    cell_size: int = CELL_SIZE,
+    units: Units, depth: int, *, of: DataFrame | None = None, cell_size: int = CELL_SIZE
 ) -> DataFrame:
-    """For each ``position``, the ``depth`` closest other units of its pool, closest first.
+    """For each ``position``, exactly the ``depth`` closest other units of its pool, closest first.
 
     ``neighbours`` holds their positions and ``squares`` their squared Euclidean distances; ties
-    go to the lowest position. With ``of``, only those positions are sure to get a list. With
-    ``reach`` 1 the lists are exact. A smaller one skips the cells beyond that share of a unit's
-    search radius, at any number of units; a listed distance is then at most ``1 / reach`` times
-    the true one.
+    go to the lowest position. With ``of``, only those positions are sure to get a list. Pools
+    that fit into one cell are searched without cuts, which finds the same neighbours sooner.
     """
-    if depth < 1 or not 0 < reach <= 1:
-        raise ValueError("a search needs at least one neighbour and a reach above 0, up to 1")
-    points = units.table.select("pool", "pool_size", "position", "series")
-    if reach < 1:
-        return _search_cells(points, max(1, units.count), depth, of, reach, cell_size)
-
-    # An exact search finds the same neighbours with cells or without, and small pools need none.
-    small = F.col("pool_size") <= cell_size
+    points, small = _points(units, depth), F.col("pool_size") <= cell_size
     lists = _search_whole_pools(points.filter(small), units.count, depth)
     n_large = units.count > cell_size and points.filter(~small).count()
     if not n_large:
         return lists
-    return lists.union(_search_cells(points.filter(~small), n_large, depth, of, reach, cell_size))
+    return lists.union(_search_cells(points.filter(~small), n_large, depth, of, 1.0, cell_size))
 
 
-def nearest_neighbours(units: Units, n: int, **search: float) -> DataFrame:
-    """``nearest_lists`` as rows: ``unit``, ``neighbour_rank``, ``neighbour``, ``distance``."""
-    ranked = nearest_lists(units, n, **search).select(
+def lists_by_cells(
+    units: Units, depth: int, *, reach: float = 1.0, cell_size: int = CELL_SIZE
+) -> DataFrame:
+    """Like ``nearest_lists``, but divided into four cells or more at any number of units.
+
+    With ``reach`` 1 the lists are exact. A smaller one skips the cells beyond that share of a
+    unit's search radius, so that a listed distance is at most ``1 / reach`` times the true one.
+    """
+    if not 0 < reach <= 1:
+        raise ValueError("the reach of a search must be above 0, up to 1")
+    return _search_cells(_points(units, depth), max(1, units.count), depth, None, reach, cell_size)
+
+
+def neighbour_rows(lists: DataFrame, units: Units) -> DataFrame:
+    """Lists of neighbours as rows: ``unit``, ``neighbour_rank``, ``neighbour``, ``distance``."""
+    ranked = lists.select(
         "position", F.posexplode(F.arrays_zip("neighbours", "squares")).alias("index", "found")
     )
     ranked = ranked.withColumn("other", F.col("found.neighbours"))
@@ -106,6 +105,12 @@ def distance_table(units: Units, block: int = PAIR_BLOCK) -> DataFrame:
     )
 
 
+def _points(units: Units, depth: int) -> DataFrame:
+    if depth < 1:
+        raise ValueError("a search needs at least one neighbour")
+    return units.table.select("pool", "pool_size", "position", "series")
+
+
 def _search_whole_pools(points: DataFrame, count: int, depth: int) -> DataFrame:
     """Pools that fit into one cell need no cuts and no second pass."""
     rows = F.ceil(F.col("pool_size") / TILE_ROWS)

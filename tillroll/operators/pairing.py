@@ -5,7 +5,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.neighbours import CELL_SIZE, nearest_lists
+from tillroll.operators.neighbours import CELL_SIZE, lists_by_cells
 from tillroll.operators.ordering import number_rows
 from tillroll.operators.placement import WORD_BYTES, join_side, lookup_table
 from tillroll.operators.units import Units
@@ -25,8 +25,9 @@ def pair_off(units: Units, cell_size: int = CELL_SIZE) -> DataFrame:
     n_at_search = -1
     while n_at_search < n_paired < units.count - 1:
         n_at_search, n_before = n_paired, -1
-        free = replace(units, table=_among_free(units.table, twins, n_paired, "position"))
-        lists = nearest_lists(free, LIST_DEPTH, cell_size=cell_size)
+        rest = _among_free(units.table, twins, n_paired, "position")
+        free = replace(units, table=materialize(rest), count=units.count - n_paired)
+        lists = lists_by_cells(free, LIST_DEPTH, cell_size=cell_size)
         wishes = materialize(lists.select("position", F.posexplode("neighbours")))
         while n_before < n_paired:
             open_wishes = _among_free(wishes, twins, n_paired, "position", "col")

@@ -9,7 +9,7 @@ from tillroll.functions.dates import Period
 from tillroll.functions.money import from_cents, ratio, total, total_or_zero
 from tillroll.operators.clustering import k_means
 from tillroll.operators.frequency import most_frequent
-from tillroll.operators.neighbours import CELL_SIZE, nearest_neighbours
+from tillroll.operators.neighbours import CELL_SIZE, lists_by_cells, neighbour_rows
 from tillroll.operators.sales import card_category_lines
 from tillroll.operators.selection import card_receipts, filled
 from tillroll.plans.customers.loyalty import loyal_card_units
@@ -119,7 +119,8 @@ def approx_customer_neighbours(
     may be missed unless ``reach`` is 1, but every ``distance`` is the true one.
     """
     cards = loyal_card_units(spark, source, period, store_format)
-    return nearest_neighbours(cards, neighbours, reach=reach, cell_size=cell_size).select(
+    lists = lists_by_cells(cards, neighbours, reach=reach, cell_size=cell_size)
+    return neighbour_rows(lists, cards).select(
         F.col("unit").alias("card_no"),
         "neighbour_rank",
         "neighbour",

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.money import from_cents
 from tillroll.functions.vectors import distance, vector_sum
 from tillroll.operators.clustering import k_means
-from tillroll.operators.neighbours import distance_table, nearest_neighbours
+from tillroll.operators.neighbours import distance_table, nearest_lists, neighbour_rows
 from tillroll.operators.pairing import pair_off
 from tillroll.plans.defaults import SEED
 from tillroll.plans.stores.panel import SCOPE, Scope, panel_series, panel_units
@@ -30,7 +30,8 @@ def store_nearest_neighbours(
     spark: SparkSession, source: Source, *, scope: Scope = SCOPE, neighbours: int = 10
 ) -> DataFrame:
     """List for each panel store those with the closest weekly revenue, ties to the lowest id."""
-    return nearest_neighbours(panel_units(spark, source, scope), neighbours).select(
+    stores = panel_units(spark, source, scope)
+    return neighbour_rows(nearest_lists(stores, neighbours), stores).select(
         F.col("unit").alias("store_id"),
         "neighbour_rank",
         F.col("neighbour").alias("neighbour_id"),
