@@ -66,6 +66,12 @@ def test_a_file_may_be_written_over(spark, awkward, tables, tmp_path, job, keeps
         assert assert_matches_sql(set_aside, awkward, "FROM receipts WHERE txn_id IS NULL") > 0
 
 
+def test_a_row_without_a_load_time_is_not_passed_over_in_silence(spark, warehouse):
+    folder = warehouse(receipts=[receipt(1, "2019-01-01", 1, "A", 5, loaded_at=None)])
+    with pytest.raises(Exception, match="a row without loaded_at"):
+        receipts_latest_upsert(spark, folder)
+
+
 @pytest.mark.parametrize(
     "job",
     [

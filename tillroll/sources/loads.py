@@ -79,9 +79,9 @@ def apply_new_loads(
 
 def _new_files(table: DataFrame, known: dict[str, _InputFile]) -> dict[str, _InputFile]:
     unknown = table.filter(f"{FILE_ID} NOT IN ({', '.join(known)})") if known else table
-    spans = unknown.groupBy(F.expr(FILE_ID), "_metadata.file_path").agg(
-        F.min("loaded_at"), F.max("loaded_at")
-    )
+    loaded_at = F.coalesce("loaded_at", F.raise_error("a row without loaded_at is in no load"))
+    by_file = unknown.groupBy(F.expr(FILE_ID), "_metadata.file_path")
+    spans = by_file.agg(F.min(loaded_at), F.max(loaded_at))
     return {str(key): _InputFile(*map(str, span)) for key, *span in spans.collect()}
 
 
