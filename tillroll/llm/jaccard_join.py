@@ -1,7 +1,7 @@
 """An exact self-join of documents on the Jaccard similarity of their word shingles.
 
 1. Every document posts a prefix of its rarest shingles, lengthened as ``prefixes`` explains. Of
-   documents with equal sets only one does.
+   documents with equal sets only one does. Sets too unlike in size to link use different lists.
 2. Short posting lists are expanded into pairs, and a pair stays a candidate only with as many
    matches as its prefixes call for. Candidates join the pool of their list's leader. A long list
    is never expanded: its documents join that pool as they are.
@@ -11,6 +11,7 @@
 So a group of near copies travels about once, and not once for each of its pairs or shingles.
 """
 
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -29,8 +30,8 @@ from tillroll.operators.components import connected_components
 from tillroll.sources.scratch import stage
 
 # One byte per counter is broadcast. More counters keep the lists of a very large corpus short.
-COUNTERS = 2**22
-SHORT_LIST = 8
+COUNTERS = 2**24
+SHORT_LIST = 16
 BLOCK_DOCUMENTS = 256
 BLOCK_SHINGLES = 2**18
 
@@ -94,7 +95,7 @@ def drop_near_duplicates(docs: DataFrame, rule: JaccardRule = JaccardRule()) ->
 class _Join:
     """The candidate search over some documents.
 
-    ``signatures`` has each row's set size, digest and prefix, and ``originals`` the lowest id of
+    ``signatures`` has each row's set size and digest, and ``originals`` the lowest id of
     each digest. ``members`` has the texts of each pool. Any two linked originals share a pool.
     """
 
@@ -110,7 +111,10 @@ class _Join:
         )
         self.originals = distinct_sets.select("digest", "doc_id")
         members = stage(_pool_members(distinct_sets, rule))
-        pools = members.groupBy("pool").agg(_block_count(F.lit(True)).alias("n_blocks"))
+        pools = members.groupBy("pool").agg(
+            _block_count(F.lit(True)).alias("n_blocks"),
+            F.max(F.struct("centrality", "doc_id"))["doc_id"].alias("hub"),
+        )
         members = members.join(stage(pools), "pool")
         self.members = stage(members.join(texts, "doc_id").withColumn("node", F.col("doc_id")))
 
@@ -140,39 +144,76 @@ class _Join:
         return text_function(sign, signature)("text")
 
 
-def _pool_members(sets: DataFrame, rule: JaccardRule) -> DataFrame:
-    """(pool, doc_id, size) of all candidates. A list's leader is its smallest set."""
-    postings = sets.select(
-        F.col("n_shingles").alias("size"),
-        "doc_id",
-        "matches",
-        F.posexplode("prefix").alias("position", "token"),
+def _postings(sets: DataFrame, rule: JaccardRule) -> DataFrame:
+    """A row for each prefix token, on the ``list`` of that token and the set's class of size.
+
+    Linked sets are at most one class apart, so a set is also a ``guest`` on the lists of the next
+    class. Partners there are larger and ask for more overlap, so about half its prefix will do.
+    """
+    size_class = F.floor(F.log("size") / (math.log(100 / rule.percent) + 1e-6))
+    listed = F.xxhash64("token", size_class + F.col("guest").cast("long"))
+    return (
+        sets.withColumn("size", F.col("n_shingles"))
+        .select("size", "doc_id", "matches", F.posexplode("prefix").alias("position", "token"))
+        .withColumn("guest", F.explode(F.lit([False, True])))
+        .filter(~F.col("guest") | rule.suffices(_reach(F.col("matches")), 2 * F.col("size")))
+        .withColumn("list", listed)
+        .drop("token")
     )
-    # If a token is among the first matches of a pair, the pair's overlap is at most this.
-    reach = F.least("size", F.col("size") - F.col("position") + F.col("matches") - 1)
+
+
+def _reach(n_matches: Column) -> Column:
+    """The most that a set shares with a partner if a posting is among their first ``n_matches``."""
+    return F.least("size", F.col("size") - F.col("position") + n_matches - 1)
+
+
+def _pool_members(sets: DataFrame, rule: JaccardRule) -> DataFrame:
+    """(pool, doc_id, size, centrality) of all candidates. A list's leader is its smallest set.
+
+    A document is the more central, the more of its prefix it shares with others.
+    """
+    # No partner on a list asks for less overlap than its leader does.
+    sizes = F.col("size") + F.col("first.size")
     shared = (
-        first_occurrences(postings, "token", "doc_id")
-        .withColumns({"reach": reach, "leader": F.struct("first.size", "first.doc_id")})
-        .filter(rule.suffices(F.col("reach"), F.col("size") + F.col("first.size")))
-        .withColumn("member", F.struct("doc_id", "size"))
+        first_occurrences(_postings(sets, rule), "list", "doc_id")
+        .withColumns({"reach": _reach(F.col("matches")), "member": F.struct("doc_id", "size")})
+        .filter(rule.suffices(F.col("reach"), sizes))
+    )
+    is_long = F.col("n_holders") > SHORT_LIST
+    on_lists = shared.select(
+        "member",
+        F.when(is_long, F.col("first.doc_id")).alias("pool"),
+        rule.suffices(_reach(F.lit(1)), sizes).alias("can_link"),
+    )
+    in_pairs = _counted_pairs(shared.filter(~is_long), rule)
+    return (
+        on_lists.unionByName(in_pairs, allowMissingColumns=True)
+        .groupBy("member")
+        .agg(
+            F.collect_set("pool").alias("pools"),
+            F.bool_or("can_link").alias("can_link"),
+            (F.count("pool") / F.col("member.size")).alias("centrality"),
+        )
+        .filter("can_link")
+        .select(F.explode("pools").alias("pool"), "member.*", "centrality")
     )
-    short = shared.filter(F.col("n_holders") <= SHORT_LIST)
-    candidates = (
-        short.alias("x")
-        .join(short.alias("y"), "token")
-        .filter("x.doc_id < y.doc_id")
+
+
+def _counted_pairs(postings: DataFrame, rule: JaccardRule) -> DataFrame:
+    """(pool, member) for both sides of each pair that has enough matches on these lists."""
+    return (
+        postings.alias("x")
+        .join(postings.alias("y"), "list")
+        .filter("x.doc_id < y.doc_id AND NOT (x.guest AND y.guest)")
         .filter(rule.suffices(F.least("x.reach", "y.reach"), F.col("x.size") + F.col("y.size")))
         .groupBy(F.array("x.member", "y.member").alias("pair"))
         .agg(
             (F.count("*") >= F.min(F.least("x.matches", "y.matches"))).alias("enough"),
-            F.min("x.leader").alias("leader"),
+            F.min("x.first")["doc_id"].alias("pool"),
         )
         .filter("enough")
-        .select("leader", F.explode("pair").alias("member"))
+        .select("pool", F.explode("pair").alias("member"))
     )
-    on_long_lists = shared.filter(F.col("n_holders") > SHORT_LIST).select("leader", "member")
-    members = candidates.unionByName(on_long_lists)
-    return members.select(F.col("leader.doc_id").alias("pool"), "member.*").distinct()
 
 
 def _block_count(counted: Column) -> Column:
@@ -181,10 +222,15 @@ def _block_count(counted: Column) -> Column:
 
 
 def _dealt_twice(members: DataFrame) -> DataFrame:
-    """A small pool as one tile; a large one dealt out to tiles twice, in independent ways."""
-    tiles = [F.array(F.lit(deal), F.pmod(lot(deal, "doc_id"), "n_blocks")) for deal in (0, 1)]
-    own = F.when(F.col("n_blocks") > 1, F.array(*tiles)).otherwise(F.array(tiles[0]))
-    return members.withColumn("tile", F.explode(own))
+    """A small pool as one tile; a large one dealt out to tiles twice, in independent ways.
+
+    The pool's most central text is in every tile of the first deal, as many may link with it alone.
+    """
+    n_blocks = F.col("n_blocks")
+    first, second = (deal * n_blocks + F.pmod(lot(deal, "doc_id"), n_blocks) for deal in (0, 1))
+    everywhere = (n_blocks == 1) | (F.col("doc_id") == F.col("hub"))
+    tiles = F.when(everywhere, F.sequence(F.lit(0), n_blocks - 1)).otherwise(F.array(first, second))
+    return members.withColumn("tile", F.explode(tiles))
 
 
 def _meeting_outsiders(members: DataFrame) -> DataFrame:
