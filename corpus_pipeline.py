@@ -4,6 +4,9 @@ The stages drop toxic documents, repeated lines, near copies and documents with
 and then mix the sources to their weights. Each stage is stored as Parquet in the shared folder
 before the next reads it, so a lost executor repeats no more than a part of one stage.
 
+Every stage reads texts whole, takes a null text as an empty one, treats repeated rows alike, passes
+further columns on whatever their names, and gives an empty table for an empty table.
+
     spark-submit corpus_pipeline.py TABLE_FOLDER OUTPUT_FOLDER
 """
 
@@ -17,7 +20,7 @@ from tillroll.llm.documents import read_corpus_table
 from tillroll.llm.jaccard_join import drop_near_duplicates
 from tillroll.llm.line_dedup import drop_repeated_lines
 from tillroll.llm.mixing import mix_sources
-from tillroll.llm.queries import NEAR_COPIES, SOURCE_WEIGHTS, corpus_lexicon
+from tillroll.llm.queries import SOURCE_WEIGHTS, corpus_lexicon
 from tillroll.llm.toxicity import drop_toxic
 from tillroll.session import open_session
 from tillroll.sources.scratch import stage
@@ -34,8 +37,11 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the lowest id of each group. Rows without words or id are in no group and stay."""
-    return drop_near_duplicates(docs, NEAR_COPIES)
+    """Keep the lowest id of each group that is linked by sharing 80% of five-word shingles.
+
+    Rows without words or without an id are in no group and stay.
+    """
+    return drop_near_duplicates(docs)
 
 
 def without_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
