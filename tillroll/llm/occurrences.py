@@ -37,9 +37,9 @@ def first_occurrences(rows: DataFrame, key: str, holder: str, min_holders: int =
         .mapInArrow(stream, schema.add("n_holders", "long"))
     )
     at_edges = streamed.filter(F.col("n_holders").isNull())
-    edge_keys = at_edges.groupBy(key).agg(
-        F.min("first").alias("first"), F.count_distinct(holder).alias("n_holders")
-    )
+    first = F.min("first").alias("first")
+    by_holder = at_edges.groupBy(key, holder).agg(first)
+    edge_keys = by_holder.groupBy(key).agg(first, F.count("*").alias("n_holders"))
     settled_late = at_edges.select(*rows.columns).join(stage(edge_keys), key)
     return streamed.unionByName(settled_late).filter(F.col("n_holders") >= min_holders)
 
