@@ -10,7 +10,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-MIN_NODE_POINTS = 4
+MIN_NODE_POINTS = 16
 STRIP_ROWS = 256
 # Distances are made from dot products, which cannot tell lengths below this from zero.
 SLACK = 1e-6
@@ -47,29 +47,41 @@ class CoverTree:
         pending = [(self.root, other.root)]
         while pending:
             ours, theirs = pending.pop()
-            yield from other._descend(theirs, self.points, _own_points(ours), min_cosine)
-            rivals = other._children[theirs]
-            centres = other.points[[rival.centre for rival in rivals]]
-            radii = np.array([rival.radius for rival in rivals])
-            for child in self._children[ours]:
-                blocks = self._descend(child, other.points, _own_points(theirs), min_cosine)
-                yield from ((mine, yours, linked.T) for yours, mine, linked in blocks)
-                gaps = distances(centres, self.points[child.centre]) - radii - child.radius
-                near = np.flatnonzero(gaps <= chord(min_cosine) + SLACK)
-                pending += [(child, rivals[n]) for n in near]
+            yield from other._compare(theirs, self.points, _own_points(ours), min_cosine)
+            mirrored = self._descend(ours, other.points, _own_points(theirs), min_cosine)
+            yield from ((mine, yours, linked.T) for yours, mine, linked in mirrored)
 
-    def _descend(
+            children, rivals = self._children[ours], other._children[theirs]
+            centres, radii = self._balls(children)
+            near = other._clearances(theirs, centres) - radii <= chord(min_cosine) + SLACK
+            pending += [(children[n], rivals[m]) for m, n in np.argwhere(near).tolist()]
+
+    def _compare(
         self, node: Node, points: np.ndarray, rows: np.ndarray, min_cosine: float
     ) -> Iterator[Block]:
         """Compare single ``rows`` of ``points`` with all that ``node`` covers."""
-        gaps = distances(points, self.points[node.centre])[rows] - node.radius
-        rows = rows[gaps <= chord(min_cosine) + SLACK]
-        if len(rows):
-            own = self.points[node.start : node.split].T
-            for strip in np.split(rows, range(STRIP_ROWS, len(rows), STRIP_ROWS)):
-                yield strip, _own_points(node), points[strip] @ own >= min_cosine
-            for child in self._children[node]:
-                yield from self._descend(child, points, rows, min_cosine)
+        own = self.points[node.start : node.split]
+        for start in range(0, len(rows) if len(own) else 0, STRIP_ROWS):
+            strip = rows[start : start + STRIP_ROWS]
+            yield strip, _own_points(node), points[strip] @ own.T >= min_cosine
+        yield from self._descend(node, points, rows, min_cosine)
+
+    def _descend(
+        self, node: Node, points: np.ndarray, rows: np.ndarray, min_cosine: float
+    ) -> Iterator[Block]:
+        """Hand each child of ``node`` those of the ``rows`` that come near enough to it."""
+        if len(rows) and self._children[node]:
+            near = self._clearances(node, points[rows]) <= chord(min_cosine) + SLACK
+            for n in np.flatnonzero(near.any(axis=1)):
+                yield from self._compare(self._children[node][n], points, rows[near[n]], min_cosine)
+
+    def _clearances(self, node: Node, points: np.ndarray) -> np.ndarray:
+        """For each child of ``node``, how far each point is at least from all that it covers."""
+        centres, radii = self._balls(self._children[node])
+        return chord(centres @ points.T) - radii[:, None]
+
+    def _balls(self, nodes: list[Node]) -> tuple[np.ndarray, np.ndarray]:
+        return self.points[[n.centre for n in nodes]], np.array([n.radius for n in nodes])
 
 
 def grow(points: np.ndarray) -> tuple[np.ndarray, list[Node]]:

@@ -17,6 +17,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +27,7 @@ from tillroll.llm import cover_tree
 from tillroll.llm.cover_tree import SLACK, CoverTree, Node, chord
 from tillroll.llm.documents import row_function
 from tillroll.llm.forest import Forest
+from tillroll.operators.arrays import to_matrix
 from tillroll.operators.components import connected_components
 from tillroll.sources.scratch import stage
 
@@ -184,11 +186,7 @@ class _Traversal:
 
 def _distinct_vectors(embeddings: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(vec_id, copies, vector) of each distinct unit vector, and each id's ``original``."""
-
-    @F.arrow_udf("binary")
-    def unit_vectors(vectors: pa.Array) -> pa.Array:
-        return pa.array([_unit(row.values) if row.is_valid else None for row in vectors], "binary")
-
+    unit_vectors = F.arrow_udf(_unit_vectors, "binary")
     vector = unit_vectors(F.col("embedding").cast("array<double>")).alias("vector")
     units = embeddings.select(F.col("vec_id").cast("long"), vector).filter("vec_id IS NOT NULL")
     units = stage(units.groupBy("vec_id").agg(F.max("vector").alias("vector")).dropna())
@@ -212,13 +210,19 @@ def _node_struct(centre: Column) -> Column:
     return F.struct("node", "n_rows", "first_id", "radius", centre.alias("centre"))
 
 
-def _unit(values: pa.Array) -> bytes | None:
-    vector = values.to_numpy(zero_copy_only=False)
-    largest = np.abs(vector).max(initial=0)
-    if not 0 < largest < math.inf:
-        return None
-    vector = vector / largest
-    return (vector / np.linalg.norm(vector)).tobytes()
+def _unit_vectors(vectors: pa.Array) -> pa.Array:
+    """The bytes of each vector at length 1, or null. It is scaled first, lest squares overflow."""
+    lengths = pc.list_value_length(vectors).fill_null(0).to_numpy()
+    units = np.full(len(vectors), None)
+    for length in np.unique(lengths[lengths > 0]):
+        rows = np.flatnonzero(lengths == length)
+        matrix = to_matrix(vectors.take(rows))
+        largest = np.abs(matrix).max(axis=1)
+        usable = (largest > 0) & np.isfinite(largest)
+        matrix = matrix[usable] / largest[usable, None]
+        matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
+        units[rows[usable]] = [unit.tobytes() for unit in matrix]
+    return pa.array(units, "binary")
 
 
 def _matrix(vectors: list[bytes]) -> np.ndarray:
@@ -226,25 +230,27 @@ def _matrix(vectors: list[bytes]) -> np.ndarray:
 
 
 def _choose_branches(sample: list[bytes], radius: float, n_branches: int) -> list[tuple]:
-    """(centre, reach) of a node's children, from the fullest groups of a net over its sample.
+    """(centre, reach) of a node's children, from a net of half its reach over its sample.
 
-    A full group becomes a child of half the reach around its mean. As the net is cut short, its
-    centres also take the points that none covers, without a limit to their reach.
+    Each full group of the net becomes a child of that reach around its mean. The small groups may
+    be too many for that, so a few of them also take, without a limit, whatever no child covers.
     """
     points = _matrix(sample)
     if radius < SLACK:
+        # No distance tells these points apart, so no child covers any and they are dealt in turn.
         return [(points[0], -1.0)] * n_branches
     reach = cover_tree.level_below(radius)
-    groups = sorted(cover_tree.net(points, reach), key=len, reverse=True)[:n_branches]
-    full = [group for group in groups if len(group) > max(1, len(points) / (2 * n_branches))]
-    means = [points[group].mean(axis=0) for group in full]
-    return [(mean / np.linalg.norm(mean), reach) for mean in means] + [
-        (points[group[0]], math.inf) for group in groups
-    ]
+    groups = sorted(cover_tree.net(points, reach), key=len, reverse=True)
+    per_branch = len(points) / n_branches
+    means = [points[group].mean(axis=0) for group in groups if len(group) > max(1, per_branch / 2)]
+    small = groups[len(means) :]
+    unlimited = small[: math.ceil(sum(map(len, small)) / per_branch)] or groups[:1]
+    ways = [(mean / np.linalg.norm(mean), reach) for mean in means]
+    return ways + [(points[group[0]], math.inf) for group in unlimited]
 
 
 def _route(rows: pa.Table, fork: pa.Table) -> pa.Table:
-    """Send each point to the tightest child that covers it, and of those to the nearest."""
+    """Send each point to the nearest child that covers it, preferring those of limited reach."""
     ways = fork["ways"][0].as_py()
     centres, reaches = (np.array([way[field] for way in ways]) for field in ("centre", "reach"))
     points = np.frombuffer(b"".join(rows["vector"].to_pylist())).reshape(-1, centres.shape[1])
