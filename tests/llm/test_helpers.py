@@ -11,9 +11,9 @@ from hypothesis import strategies as st
 
 from tests.compare import rows
 from tests.llm.corpora import lowest_reachable, prose, text_of
-from tillroll.llm.documents import SLICE_BYTES, slices_of
 from tillroll.llm.forest import Forest
 from tillroll.llm.occurrences import first_occurrences
+from tillroll.llm.tasks import SLICE_BYTES, slices_of
 from tillroll.llm.words import ALPHANUMERIC, NON_SPACE, Words
 
 WORD_FORMS = {ALPHANUMERIC: r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", NON_SPACE: r"[^\x20\x09-\x0D]+"}

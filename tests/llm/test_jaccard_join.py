@@ -15,9 +15,9 @@ from tests.llm.corpora import (
     prose,
     text_of,
 )
-from tillroll.llm import jaccard_join, queries, sql
+from tillroll.llm import jaccard_tiles, queries, sql
 from tillroll.llm.jaccard_join import drop_near_duplicates, jaccard_components, jaccard_pairs
-from tillroll.llm.prefixes import MAX_MATCHES, JaccardRule, ShingleOrder
+from tillroll.llm.prefixes import MAX_MATCHES, JaccardRule, ShingleOrder, frequency_levels
 
 
 def tangled_corpus() -> list[str]:
@@ -50,7 +50,7 @@ def links_of(sets: dict[int, frozenset], percent: int) -> list[tuple[int, int, f
     ("rule", "n_counters", "block"), [(JaccardRule(3, 90), 2**16, 8), (JaccardRule(), 64, 256)]
 )
 def test_components_equal_brute_force(spark, monkeypatch, rule, n_counters, block):
-    monkeypatch.setattr(jaccard_join, "BLOCK_DOCUMENTS", block)
+    monkeypatch.setattr(jaccard_tiles, "BLOCK_DOCUMENTS", block)
     texts = dict(enumerate(tangled_corpus()))
     sets = {n: shingles(text, rule.width) for n, text in texts.items()}
     lowest = lowest_reachable(sets, (link[:2] for link in links_of(sets, rule.percent)))
@@ -59,7 +59,7 @@ def test_components_equal_brute_force(spark, monkeypatch, rule, n_counters, bloc
 
 
 def test_pairs_equal_brute_force_between_distinct_sets(spark, monkeypatch):
-    monkeypatch.setattr(jaccard_join, "BLOCK_DOCUMENTS", 16)
+    monkeypatch.setattr(jaccard_tiles, "BLOCK_DOCUMENTS", 16)
     texts = dict(enumerate(tangled_corpus()))
     sets = {n: shingles(text, 3) for n, text in texts.items() if text}
     first_with = {own: n for n, own in reversed(sets.items())}
@@ -76,7 +76,7 @@ def test_a_prefix_grows_over_rare_shingles_and_stops_before_common_ones():
     rule, footer = JaccardRule(3, 90), prose(1, 200)
     counters = np.zeros(2**20, np.float32)
     counters[rule.shingles([text_of(footer).encode()])[0] % len(counters)] = 10_000
-    order = ShingleOrder(rule, counters)
+    order = ShingleOrder(rule, frequency_levels(counters))
     texts = [prose(2, 224), prose(2, 24) + footer, prose(2, 23) + footer, prose(2, 5)]
     sets = order.sets([text_of(words).encode() for words in texts])
     assert list(map(order.matches, sets)) == [MAX_MATCHES, 2, 1, 1]

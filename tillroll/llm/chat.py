@@ -5,19 +5,16 @@ import hashlib
 import os
 import re
 from collections.abc import Iterator
-from itertools import groupby, islice
+from itertools import groupby, starmap
 from pathlib import Path
 
-import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from tillroll.llm.chat_parts import ChatTemplate, Flattener, read_turns, unescape
-from tillroll.llm.documents import row_function
-from tillroll.llm.shipping import broadcast
+from tillroll.llm.tasks import broadcast, map_rows, row_function
 from tillroll.operators.ordering import number_rows
 from tillroll.sources.scratch import stage
 
@@ -74,6 +71,7 @@ def format_conversations(
 
     Turns go by ``turn`` with null last, and on a tie by role and content. Repeated rows all stay.
     A null role, text or list of parts is empty. Rows without a conv_id are one conversation.
+    No text is cut short, other columns are not read, and an empty table gives no rows.
     """
     counter = broadcast(turns.sparkSession, TokenCounter(vocabulary))
 
@@ -104,18 +102,13 @@ def digest_conversations(formatted: DataFrame) -> DataFrame:
     loss mask. The pieces of a split conversation stream through its digests one by one.
     """
 
-    def digest_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = (row.as_py() for batch in batches for row in batch.to_struct_array())
-        digests = (_digest(*group) for group in groupby(pieces, lambda piece: piece["conv_id"]))
-        while some := list(islice(digests, 1024)):
-            yield pa.RecordBatch.from_struct_array(pa.array(some, arrow_type))
+    def digest_all(pieces: Iterator[dict]) -> Iterator[tuple]:
+        return starmap(_digest, groupby(pieces, lambda piece: piece["conv_id"]))
 
-    schema = StructType.fromDDL(DIGESTS)
-    arrow_type = to_arrow_type(schema)
     whole = formatted.filter("NOT is_split")
     split = formatted.filter("is_split").repartition("conv_id")
     split = split.sortWithinPartitions("conv_id", "piece")
-    return whole.mapInArrow(digest_all, schema).union(split.mapInArrow(digest_all, schema))
+    return map_rows(whole, digest_all, DIGESTS).union(map_rows(split, digest_all, DIGESTS))
 
 
 def _in_pieces(entries: DataFrame, max_turns: int) -> DataFrame:

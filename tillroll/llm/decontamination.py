@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import once
-from tillroll.llm.documents import edit_documents, replace_spans, text_function
-from tillroll.llm.shipping import broadcast
+from tillroll.llm.documents import edit_documents, replace_spans
+from tillroll.llm.tasks import broadcast, text_function
 from tillroll.llm.words import ALPHANUMERIC, HashSet, Words, count_up, merge_spans
 from tillroll.operators.ordering import weigh_rows
 from tillroll.sources.scratch import stage
@@ -41,8 +41,10 @@ def find_contamination(
     points, the ``item_ids`` as sorted strings, and ``contaminated``: whether some words, and at
     least ``min_percent`` of them, are hit.
 
-    Each row is judged on its own, also if it is repeated or has no id. A repeated item counts
-    once. An item without an id marks words but is not listed.
+    Each row is scanned whole and on its own, also if it is repeated or has no id. A null or empty
+    text has no words and is clean, as all are if the benchmark is empty. A repeated item counts
+    once, and one without an id marks words but is not listed. Columns that have the name of an
+    added one are replaced; all others pass through.
     """
 
     def scan(rows: DataFrame) -> DataFrame:

@@ -1,22 +1,15 @@
-"""Reads corpus tables, hands their texts to Python in small slices, and edits documents."""
+"""Reads corpus tables, and edits documents without disturbing their other columns."""
 
-from collections.abc import Callable, Iterable, Iterator
-from itertools import islice
+from collections.abc import Callable, Collection, Iterator
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import DataType
 
-from tillroll.functions.columns import ColumnOrName, as_column
+from tillroll.functions.columns import ColumnOrName
+from tillroll.llm.tasks import decode, text_function
 
 # Findings name the text as well as the id, so that they never reach another text of that id.
 DOCUMENT = ["doc_id", "text_key"]
-SLICE_BYTES = 2**19
-ROWS_AS_OBJECTS = 32
 
 
 def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -37,8 +30,8 @@ def join_findings(docs: DataFrame, findings: DataFrame) -> DataFrame:
 def edit_documents(
     docs: DataFrame,
     edit: Callable[[DataFrame], DataFrame],
-    reads: Iterable[str] = ("doc_id", "text"),
-    adds: Iterable[str] = (),
+    reads: Collection[str] = ("doc_id", "text"),
+    adds: Collection[str] = (),
 ) -> DataFrame:
     """Apply ``edit``, and return the columns of ``docs`` followed by those that it ``adds``.
 
@@ -52,55 +45,6 @@ def edit_documents(
     return edited.select(*kept, *adds)
 
 
-def text_function(work: Callable[..., Iterable], result: str) -> Callable[..., Column]:
-    """A column function of a text and any further columns, with the SQL type ``result``.
-
-    ``work`` gets a list of UTF-8 texts and a list for each further column, and gives one value
-    per text. A list holds about ``SLICE_BYTES``, or one longer text, which bounds the memory.
-    """
-    result_type = DataType.fromDDL(result)
-    arrow_type = to_arrow_type(result_type)
-
-    def on_batch(*columns: pa.Array) -> pa.Array:
-        results = [pa.array([], arrow_type)]
-        for rows in slices_of(columns[0]):
-            values = work(*(column[rows].to_pylist() for column in columns))
-            results.append(pa.array(list(values), arrow_type))
-        return pa.concat_arrays(results)
-
-    def call(text: ColumnOrName, *others: ColumnOrName) -> Column:
-        data = F.coalesce(as_column(text), F.lit("")).cast("binary")
-        return F.arrow_udf(on_batch, result_type)(data, *others)
-
-    return call
-
-
-def row_function(work: Callable[..., object], result: str) -> Callable[..., Column]:
-    """A column function for rows that are large: only a few at a time are Python objects."""
-    result_type = DataType.fromDDL(result)
-    arrow_type = to_arrow_type(result_type)
-
-    def on_batch(*columns: pa.Array) -> pa.Array:
-        values = (work(*(cell.as_py() for cell in row)) for row in zip(*columns))
-        results = [pa.array([], arrow_type)]
-        while some := list(islice(values, ROWS_AS_OBJECTS)):
-            results.append(pa.array(some, arrow_type))
-        return pa.concat_arrays(results)
-
-    return F.arrow_udf(on_batch, result_type)
-
-
-def slices_of(texts: pa.Array) -> Iterator[slice]:
-    """Cut a column of texts into runs of at most ``SLICE_BYTES``, or of one longer text."""
-    ends = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)
-    start = 0
-    while start < len(texts):
-        room = SLICE_BYTES + (ends[start - 1] if start else 0)
-        stop = max(start + 1, int(np.searchsorted(ends, room, side="right")))
-        yield slice(start, stop)
-        start = stop
-
-
 def edited_text(data: Column) -> Column:
     """The bytes that a text function made of ``text``, as a text again. Null stays null."""
     return F.when(F.col("text").isNotNull(), data.cast("string"))
@@ -118,10 +62,6 @@ def replace_spans(spans: ColumnOrName, replacement: str) -> Column:
     return edited_text(text_function(replace, "binary")("text", spans))
 
 
-def decode(data: bytes) -> str:
-    return data.decode(errors="replace")
-
-
 def replaced(data: bytes, spans: list[dict] | None, replacement: str) -> bytes:
     """What ``replace_spans`` makes of one text."""
     if not spans:

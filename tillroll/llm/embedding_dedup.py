@@ -25,8 +25,8 @@ from tillroll.functions.chance import lot
 from tillroll.functions.vectors import distance
 from tillroll.llm import cover_tree
 from tillroll.llm.cover_tree import SLACK, CoverTree, Node, chord
-from tillroll.llm.documents import row_function
 from tillroll.llm.forest import Forest
+from tillroll.llm.tasks import map_rows, row_function
 from tillroll.operators.arrays import to_matrix
 from tillroll.operators.components import connected_components
 from tillroll.sources.scratch import stage
@@ -49,7 +49,8 @@ def embedding_duplicates(
     The component is the lowest id that links reach, and that vector is kept. A vector that is
     null, empty or zero, or has a null or non-finite component, links with nothing. Rows that share
     an id are one vector: of several usable ones, a fixed choice. A row without an id has no links
-    or component and is kept. Links are counted in the tasks and never stored one by one.
+    or component and is kept. Other columns are not read, and an empty table gives no rows. Links
+    are counted in the tasks and never stored one by one.
     """
     search = _Traversal(embeddings, min_cosine, leaf_bytes)
     in_tiles = search.in_tiles(_summarise_tile, "vec_id bigint, n_near bigint, linked_to bigint")
@@ -130,15 +131,16 @@ class _Traversal:
         content = F.sort_array(F.collect_list(F.struct("vec_id", "copies", "vector")))
         leaves = self._placed.groupBy("node").agg(content.alias("content"))
         leaves = stage(leaves.select("node", row_function(_grow_leaf, LEAF)("content").alias("it")))
-        traverse = row_function(
-            lambda x, y: list(report(_Tile(x, y, min_cosine))), f"array<struct<{columns}>>"
-        )
-        return (
-            self.leaf_pairs.join(leaves.toDF("x", "x_leaf").hint("merge"), "x")
-            .join(leaves.toDF("y", "y_leaf").hint("merge"), "y")
-            .select(F.inline(traverse("x_leaf", "y_leaf")))
+        tiles = self.leaf_pairs.join(leaves.toDF("x", "x_leaf").hint("merge"), "x").join(
+            leaves.toDF("y", "y_leaf").hint("merge"), "y"
         )
 
+        def traverse(pairs: Iterator[dict]) -> Iterator[tuple]:
+            for pair in pairs:
+                yield from report(_Tile(pair["x_leaf"], pair["y_leaf"], min_cosine))
+
+        return map_rows(tiles, traverse, columns)
+
     def _too_large(self) -> Column:
         return (self._n_leaves() > 1) & (F.col("n_points") > 1)
 
@@ -172,7 +174,7 @@ class _Traversal:
         return points, stage(_describe(points).join(centres, "node"))
 
     def _pair_children(self, pairs: DataFrame, level: DataFrame, accept_whole: bool) -> DataFrame:
-        """Replace each divided node by its children, and judge the new pairs by their radii."""
+        """Replace each divided node by its children, and test the new pairs by their radii."""
         children = level.select("parent", _node_struct(F.col("centre")).alias("child"))
         for side in ("x", "y"):
             pairs = pairs.withColumn("parent", F.col(side)["node"]).join(children, "parent", "left")

@@ -4,36 +4,31 @@
    documents with equal sets only one does. Sets too unlike in size to link use different lists.
 2. Short posting lists are expanded into pairs, and a pair stays a candidate only with as many
    matches as its prefixes call for. Candidates join the pool of their list's leader. A long list
-   is never expanded: its documents join that pool as they are.
+   is never expanded: its documents join that pool as they are. See ``jaccard_candidates``.
 3. Pools are cut into tiles of a bounded size. A task gets the texts of a tile, counts the prefix
-   matches of its pairs, and verifies those that have enough on their whole sets.
+   matches of its pairs, and verifies those that have enough on their whole sets. See
+   ``jaccard_tiles``.
 
 So a group of near copies travels about once, and not once for each of its pairs or shingles.
 """
 
-import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.chance import lot
-from tillroll.llm.documents import edit_documents, row_function, text_function
-from tillroll.llm.forest import Forest
-from tillroll.llm.occurrences import first_occurrences
+from tillroll.llm import jaccard_tiles as tiles
+from tillroll.llm.documents import edit_documents
+from tillroll.llm.jaccard_candidates import pool_members
 from tillroll.llm.prefixes import JaccardRule, ShingleOrder
-from tillroll.llm.shipping import broadcast
-from tillroll.llm.words import count_up
+from tillroll.llm.tasks import broadcast, text_function
 from tillroll.operators.components import connected_components
 from tillroll.sources.scratch import stage
 
 # One byte per counter is broadcast. More counters keep the lists of a very large corpus short.
 COUNTERS = 2**24
-SHORT_LIST = 16
-BLOCK_DOCUMENTS = 256
-BLOCK_SHINGLES = 2**18
 
 
 def jaccard_components(
@@ -42,20 +37,22 @@ def jaccard_components(
     """For each row: doc_id, ``n_shingles`` and ``component_id``, the lowest id that links reach.
 
     Words lie between ASCII white space, with A-Z lower-cased. A text with fewer words than a
-    shingle is one shingle, and a text without words links with nothing. Rows that share an id are
-    one document with the links of all its texts. A row without an id has no links or component.
+    shingle is one shingle, a long one is compared whole, and a null or blank one links with
+    nothing. A pair exactly at the threshold links. Rows that share an id are one document with the
+    links of all its texts. A row without an id has no links or component. Other columns are not
+    read, and an empty table gives no rows.
     """
     join = _Join(docs, rule, n_counters)
     copies = join.signatures.join(join.originals.withColumnRenamed("doc_id", "b"), "digest")
     links = copies.select(F.col("doc_id").alias("a"), "b").unionByName(
-        join.in_tiles(_dealt_twice(join.members), _spanning_links)
+        tiles.spanning_links(tiles.dealt_twice(join.members), join.order)
     )
     groups = _lowest_reachable(stage(links))
 
     # Two deals join up a large group of true copies. The rest of a large pool must still meet all.
     crowded = join.members.filter("n_blocks > 1")
     if not crowded.isEmpty():
-        late = join.in_tiles(_meeting_outsiders(_relabel(crowded, groups)), _spanning_links)
+        late = tiles.spanning_links(tiles.meeting_outsiders(_relabel(crowded, groups)), join.order)
         groups = _merge_groups(groups, _lowest_reachable(stage(late)))
     rows = join.signatures.select("doc_id", "n_shingles", F.col("doc_id").alias("node"))
     return _relabel(rows, groups).withColumnRenamed("node", "component_id")
@@ -71,10 +68,10 @@ def jaccard_pairs(
     has quadratically many links; ``jaccard_components`` finds the group without them.
     """
     join = _Join(docs, rule, n_counters)
-    tiles = _meeting_all(join.members.withColumn("settled", F.lit(False)))
+    everyone = tiles.meeting_all(join.members.withColumn("settled", F.lit(False)))
     originals = join.originals.withColumnRenamed("doc_id", "representative")
     return (
-        join.in_tiles(tiles, _all_links, "a bigint, b bigint, similarity double").distinct(),
+        tiles.all_links(everyone, join.order).distinct(),
         join.signatures.join(originals, "digest").select("doc_id", "representative").dropna(),
     )
 
@@ -101,37 +98,19 @@ class _Join:
 
     def __init__(self, docs: DataFrame, rule: JaccardRule, n_counters: int) -> None:
         texts = docs.select(F.col("doc_id").cast("long"), "text")
-        self._order = broadcast(docs.sparkSession, ShingleOrder.count(texts, rule, n_counters))
+        self.order = broadcast(docs.sparkSession, ShingleOrder.count(texts, rule, n_counters))
         signed = stage(texts.select("doc_id", self._sign().alias("it")).select("doc_id", "it.*"))
         self.signatures = signed.select("doc_id", "n_shingles", "digest")
-        distinct_sets = stage(
-            signed.filter("doc_id IS NOT NULL AND n_shingles > 0")
-            .groupBy("digest", "n_shingles", "matches")
-            .agg(F.min("doc_id").alias("doc_id"), F.first("prefix").alias("prefix"))
-        )
-        self.originals = distinct_sets.select("digest", "doc_id")
-        members = stage(_pool_members(distinct_sets, rule))
-        pools = members.groupBy("pool").agg(
-            _block_count(F.lit(True)).alias("n_blocks"),
-            F.max(F.struct("centrality", "doc_id"))["doc_id"].alias("hub"),
-        )
-        members = members.join(stage(pools), "pool")
+        by_set = signed.filter("doc_id IS NOT NULL AND n_shingles > 0").groupBy("digest")
+        lowest_id = F.min("doc_id").alias("doc_id")
+        self.originals = stage(by_set.agg(lowest_id))
+        alike = (F.first(name).alias(name) for name in ("n_shingles", "matches", "prefix"))
+        distinct_sets = by_set.agg(lowest_id, *alike)
+        members = tiles.describe_pools(stage(pool_members(distinct_sets, rule)))
         self.members = stage(members.join(texts, "doc_id").withColumn("node", F.col("doc_id")))
 
-    def in_tiles(
-        self, members: DataFrame, find: Callable, columns: str = "a bigint, b bigint"
-    ) -> DataFrame:
-        """The rows that ``find`` gives for each (pool, tile) of the ``members``."""
-        order = self._order
-        find_in_tile = row_function(
-            lambda tile: list(find(_Tile(tile, order.value))), f"array<struct<{columns}>>"
-        )
-        texts = F.collect_set(F.struct("node", F.col("text").cast("binary").alias("text")))
-        tiles = members.dropna().groupBy("pool", "tile").agg(texts.alias("texts"))
-        return tiles.select(F.inline(find_in_tile("texts")))
-
     def _sign(self) -> Column:
-        shared = self._order
+        shared = self.order
 
         def sign(texts: list[bytes]) -> Iterator[tuple]:
             order = shared.value
@@ -144,119 +123,6 @@ class _Join:
         return text_function(sign, signature)("text")
 
 
-def _postings(sets: DataFrame, rule: JaccardRule) -> DataFrame:
-    """A row for each prefix token, on the ``list`` of that token and the set's class of size.
-
-    Linked sets are at most one class apart, so a set is also a ``guest`` on the lists of the next
-    class. Partners there are larger and ask for more overlap, so about half its prefix will do.
-    """
-    size_class = F.floor(F.log("size") / (math.log(100 / rule.percent) + 1e-6))
-    listed = F.xxhash64("token", size_class + F.col("guest").cast("long"))
-    return (
-        sets.withColumn("size", F.col("n_shingles"))
-        .select("size", "doc_id", "matches", F.posexplode("prefix").alias("position", "token"))
-        .withColumn("guest", F.explode(F.lit([False, True])))
-        .filter(~F.col("guest") | rule.suffices(_reach(F.col("matches")), 2 * F.col("size")))
-        .withColumn("list", listed)
-        .drop("token")
-    )
-
-
-def _reach(n_matches: Column) -> Column:
-    """The most that a set shares with a partner if a posting is among their first ``n_matches``."""
-    return F.least("size", F.col("size") - F.col("position") + n_matches - 1)
-
-
-def _pool_members(sets: DataFrame, rule: JaccardRule) -> DataFrame:
-    """(pool, doc_id, size, centrality) of all candidates. A list's leader is its smallest set.
-
-    A document is the more central, the more of its prefix it shares with others.
-    """
-    # No partner on a list asks for less overlap than its leader does.
-    sizes = F.col("size") + F.col("first.size")
-    shared = (
-        first_occurrences(_postings(sets, rule), "list", "doc_id")
-        .withColumns({"reach": _reach(F.col("matches")), "member": F.struct("doc_id", "size")})
-        .filter(rule.suffices(F.col("reach"), sizes))
-    )
-    is_long = F.col("n_holders") > SHORT_LIST
-    on_lists = shared.select(
-        "member",
-        F.when(is_long, F.col("first.doc_id")).alias("pool"),
-        rule.suffices(_reach(F.lit(1)), sizes).alias("can_link"),
-    )
-    in_pairs = _counted_pairs(shared.filter(~is_long), rule)
-    return (
-        on_lists.unionByName(in_pairs, allowMissingColumns=True)
-        .groupBy("member")
-        .agg(
-            F.collect_set("pool").alias("pools"),
-            F.bool_or("can_link").alias("can_link"),
-            (F.count("pool") / F.col("member.size")).alias("centrality"),
-        )
-        .filter("can_link")
-        .select(F.explode("pools").alias("pool"), "member.*", "centrality")
-    )
-
-
-def _counted_pairs(postings: DataFrame, rule: JaccardRule) -> DataFrame:
-    """(pool, member) for both sides of each pair that has enough matches on these lists."""
-    return (
-        postings.alias("x")
-        .join(postings.alias("y"), "list")
-        .filter("x.doc_id < y.doc_id AND NOT (x.guest AND y.guest)")
-        .filter(rule.suffices(F.least("x.reach", "y.reach"), F.col("x.size") + F.col("y.size")))
-        .groupBy(F.array("x.member", "y.member").alias("pair"))
-        .agg(
-            (F.count("*") >= F.min(F.least("x.matches", "y.matches"))).alias("enough"),
-            F.min("x.first")["doc_id"].alias("pool"),
-        )
-        .filter("enough")
-        .select("pool", F.explode("pair").alias("member"))
-    )
-
-
-def _block_count(counted: Column) -> Column:
-    share = F.greatest(F.lit(1 / BLOCK_DOCUMENTS), F.col("size") / BLOCK_SHINGLES)
-    return F.ceil(F.sum(F.when(counted, F.least(share, F.lit(1.0))).otherwise(0.0)))
-
-
-def _dealt_twice(members: DataFrame) -> DataFrame:
-    """A small pool as one tile; a large one dealt out to tiles twice, in independent ways.
-
-    The pool's most central text is in every tile of the first deal, as many may link with it alone.
-    """
-    n_blocks = F.col("n_blocks")
-    first, second = (deal * n_blocks + F.pmod(lot(deal, "doc_id"), n_blocks) for deal in (0, 1))
-    everywhere = (n_blocks == 1) | (F.col("doc_id") == F.col("hub"))
-    tiles = F.when(everywhere, F.sequence(F.lit(0), n_blocks - 1)).otherwise(F.array(first, second))
-    return members.withColumn("tile", F.explode(tiles))
-
-
-def _meeting_outsiders(members: DataFrame) -> DataFrame:
-    """Tiles for all pairs of a pool but those inside its largest group, which add nothing."""
-    sizes = members.groupBy("pool", "node").count()
-    largest = sizes.groupBy("pool").agg(F.max(F.struct("count", "node"))["node"].alias("largest"))
-    marked = members.join(stage(largest), "pool").withColumn("settled", F.expr("node = largest"))
-    return _meeting_all(stage(marked))
-
-
-def _meeting_all(members: DataFrame) -> DataFrame:
-    """Tiles of two blocks each, in which all members of a pool meet unless both are ``settled``."""
-    settled = F.col("settled")
-    counts = members.groupBy("pool").agg(
-        _block_count(~settled).alias("n_open"), _block_count(settled).alias("n_settled")
-    )
-    n_open, n_settled, draw = F.col("n_open"), F.col("n_settled"), lot(2, "doc_id")
-    block = F.when(settled, n_open + F.pmod(draw, n_settled)).otherwise(F.pmod(draw, n_open))
-    n_partners = F.when(settled, n_open).otherwise(n_open + n_settled)
-    return (
-        members.join(stage(counts.filter(n_open > 0)), "pool")
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), n_partners - 1)))
-        .withColumn("tile", F.sort_array(F.array(block, "partner")))
-    )
-
-
 def _lowest_reachable(links: DataFrame) -> DataFrame:
     """(node, component) for the ends of ``links`` that reach a lower id."""
     ends = links.filter("a != b").select(F.explode(F.array("a", "b")).alias("node")).distinct()
@@ -271,62 +137,3 @@ def _relabel(rows: DataFrame, groups: DataFrame) -> DataFrame:
 def _merge_groups(groups: DataFrame, mergers: DataFrame) -> DataFrame:
     """``groups`` after the ``mergers`` among their lowest ids and ids outside them."""
     return _relabel(groups.toDF("member", "node"), mergers).toDF(*groups.columns).union(mergers)
-
-
-class _Tile:
-    """Some texts as rows of bits, with one bit for each token that two or more of them have."""
-
-    def __init__(self, members: list[dict], order: ShingleOrder) -> None:
-        self.ids = np.array([member["node"] for member in members])
-        self._rule = order.rule
-        sets = list(order.sets([member["text"] for member in members]))
-        self.sizes = np.array([len(tokens) for tokens in sets])
-        self._matches = np.array([order.matches(tokens) for tokens in sets])
-
-        _, token, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-        row = np.repeat(np.arange(len(sets)), self.sizes)
-        bit, is_shared = np.cumsum(counts > 1)[token], (counts > 1)[token]
-        in_prefix = count_up(self.sizes) < (self._rule.spare(self.sizes) + self._matches)[row]
-        self._sets, self._prefixes = (
-            _bit_rows(len(sets), row[wanted], bit[wanted])
-            for wanted in (is_shared, is_shared & in_prefix)
-        )
-
-    def partners(self, member: int, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Those of ``others`` that link with ``member``, and their overlaps with it."""
-        needed = np.minimum(self._matches[member], self._matches[others])
-        others = others[_common_bits(self._prefixes, member, others) >= needed.clip(min=1)]
-        overlaps = _common_bits(self._sets, member, others)
-        linked = self._rule.suffices(overlaps, self.sizes[member] + self.sizes[others])
-        return others[linked], overlaps[linked]
-
-
-def _spanning_links(tile: _Tile) -> list[tuple[int, int]]:
-    """Links that connect what the tile's links connect. Connected pairs are not compared."""
-    forest, members = Forest(tile.ids), np.arange(len(tile.ids))
-    for member in members[:-1]:
-        later = members[member + 1 :]
-        apart = later[forest.roots(later) != forest.roots(member)]
-        if len(apart):
-            partners, _ = tile.partners(member, apart)
-            forest.link(np.full(len(partners), member), partners)
-    return forest.edges()
-
-
-def _all_links(tile: _Tile) -> Iterator[tuple[int, int, float]]:
-    for member, own_id in enumerate(tile.ids.tolist()):
-        partners, overlaps = tile.partners(member, np.flatnonzero(tile.ids > own_id))
-        similarities = overlaps / (tile.sizes[member] + tile.sizes[partners] - overlaps)
-        for other_id, similarity in zip(tile.ids[partners].tolist(), similarities.tolist()):
-            yield own_id, other_id, similarity
-
-
-def _bit_rows(n_rows: int, rows: np.ndarray, bits: np.ndarray) -> np.ndarray:
-    packed = np.zeros((n_rows, bits.max(initial=0) // 64 + 1), np.uint64)
-    np.add.at(packed.ravel(), rows * packed.shape[1] + bits // 64, 1 << (bits % 64).view(np.uint64))
-    return packed
-
-
-def _common_bits(rows: np.ndarray, one: int, others: np.ndarray) -> np.ndarray:
-    used = np.flatnonzero(rows[one])
-    return np.bitwise_count(rows[others[:, None], used] & rows[one, used]).sum(1, dtype=np.int64)

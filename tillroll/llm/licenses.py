@@ -14,9 +14,8 @@ from typing import NamedTuple
 import numpy as np
 from pyspark.sql import DataFrame
 
-from tillroll.llm.documents import text_function
 from tillroll.llm.license_templates import Template, standard_templates
-from tillroll.llm.shipping import broadcast
+from tillroll.llm.tasks import broadcast, text_function
 from tillroll.llm.words import ALPHANUMERIC, HashSet, Words
 
 GRAM_WORDS = 3
@@ -44,7 +43,9 @@ def scan_licenses(
     ``coverage`` is the share of the template's words that are matched in order, at least
     ``min_coverage``; case and ASCII punctuation do not count. The span is in code points. Of
     matches that mostly overlap, the best aligned stays, and on a tie the better covered and then
-    the earlier template. Each row is scanned on its own; a null or empty text has an empty list.
+    the earlier template. Each row is scanned whole and on its own, also if it is repeated or has no
+    id; a null or empty text has an empty list. An earlier column ``licenses`` is replaced, all
+    others pass through, and an empty table stays empty.
     """
     index = TemplateIndex(standard_templates() if templates is None else templates, min_coverage)
     shared = broadcast(docs.sparkSession, index)

@@ -13,14 +13,13 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.documents import (
     DOCUMENT,
-    decode,
     edit_documents,
     edited_text,
     join_findings,
-    text_function,
     with_text_key,
 )
 from tillroll.llm.occurrences import first_occurrences
+from tillroll.llm.tasks import decode, text_function
 from tillroll.sources.scratch import stage
 
 
@@ -33,7 +32,8 @@ def keep_bitmaps(docs: DataFrame, min_chars: int = 20, min_documents: int = 3) -
     as often as it stands there. ``keep`` lists the runs of kept lines as (start, length).
 
     Rows that share an id count as one document, and repeated rows have one bitmap. Rows without
-    an id do not count and keep all their lines.
+    an id do not count and keep all their lines. Texts may have any length, other columns are not
+    read, and an empty table has no bitmaps.
     """
 
     def key_of(line: bytes) -> bytes | None:

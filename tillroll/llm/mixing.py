@@ -35,13 +35,14 @@ def plan_mix(
     """How often to take each document: (document, n_rows, size, source_size, target, copies).
 
     ``size`` counts words between ASCII white space. The sources share ``volume`` times all words
-    by ``weights``: either by name, with 0 for the unnamed, or as a list that is dealt round the
+    by ``weights``: either by name, with 0 for the unnamed, or as a list that repeats along the
     sources in code point order. Null is a source, and the last. No ``target`` exceeds
     ``max_copies`` times its ``source_size``; the excess goes to the other sources by weight.
 
     ``document`` holds doc_id, source and text_key. The ``n_rows`` rows that agree in these, null
-    or not, each get the same ``copies``. A document without words gets none. The result depends
-    on the ``seed`` and the rows, not on their order or partitioning.
+    or not, each get the same ``copies``. A null or empty text gets none, and a very long one is
+    taken whole or not at all. The result depends on the ``seed`` and the rows, not on their order
+    or partitioning, even among equal sizes. Other columns are not read; no rows give no rows.
     """
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
     sizes = stage(

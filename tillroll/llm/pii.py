@@ -18,13 +18,12 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.documents import (
     DOCUMENT,
-    decode,
     edit_documents,
     join_findings,
     replace_spans,
-    text_function,
     with_text_key,
 )
+from tillroll.llm.tasks import decode, text_function
 from tillroll.llm.words import merge_spans
 from tillroll.sources.scratch import stage
 
@@ -59,8 +58,9 @@ def find_personal_data(
     always there. A token with a digit that overlaps none of them is added as an ``identifier`` if
     it stands in a pattern whose confidence reaches ``min_confidence`` within ``max_passes``.
 
-    A null or empty text has no spans. The graph counts distinct values, so repeated rows and
-    copies add no confidence. Ids play no part and may be null or repeated.
+    A null or empty text has no spans, and a long one is searched whole. The graph counts distinct
+    values, so repeated rows and copies add no confidence. Ids play no part and may be null or
+    repeated. Other columns are not read, and an empty table gives no rows.
     """
     scan = text_function(lambda texts: map(_scan, texts), _SCANNED)("text").alias("found")
     scanned = stage(with_text_key(docs).select(*DOCUMENT, scan).select(*DOCUMENT, "found.*"))

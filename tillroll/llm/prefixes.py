@@ -14,7 +14,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.documents import slices_of
+from tillroll.llm.tasks import slices_of
 from tillroll.llm.words import NON_SPACE, Words
 
 MAX_MATCHES = 6
@@ -58,12 +58,10 @@ class ShingleOrder:
     Any order gives the same links. Counters that many shingles share only make more candidates.
     """
 
-    def __init__(self, rule: JaccardRule, counters: np.ndarray) -> None:
-        self.rule = rule
-        excess = (counters - counters.min()).astype(np.float32)
-        self._levels = (LEVELS_PER_DOUBLING * np.log2(1 + excess)).clip(max=255).astype(np.uint8)
+    def __init__(self, rule: JaccardRule, levels: np.ndarray) -> None:
+        self.rule, self._levels = rule, levels
         counts = 2 ** (np.arange(256) / LEVELS_PER_DOUBLING)
-        background = counts[int(np.median(self._levels))]
+        background = counts[int(np.median(levels))]
         self._list_lengths = 1 + (counts - background).clip(min=0)
 
     @classmethod
@@ -83,17 +81,18 @@ class ShingleOrder:
         def add_up(
             key: Tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
         ) -> Iterator[pa.RecordBatch]:
-            parts = (_unpacked(part.as_py()) for batch in batches for part in batch["counts"])
-            yield _stripe_row(key[0].as_py(), sum(parts))
+            packed = (part.as_py() for batch in batches for part in batch["packed"])
+            parts = (np.frombuffer(zstandard.decompress(part), np.float32) for part in packed)
+            yield _stripe_row(key[0].as_py(), frequency_levels(sum(parts)))
 
-        schema = "stripe long, counts binary"
+        schema = "stripe long, packed binary"
         texts = docs.select(F.col("text").cast("binary")).dropna()
         totals = texts.mapInArrow(count_task, schema).groupBy("stripe").applyInArrow(add_up, schema)
-        counters = np.zeros(n_counters, np.float32)
-        stripes = np.array_split(counters, COUNTER_STRIPES)
-        for number, counts in totals.collect():
-            stripes[number][:] = _unpacked(counts)
-        return cls(rule, counters)
+        levels = np.zeros(n_counters, np.uint8)
+        stripes = np.array_split(levels, COUNTER_STRIPES)
+        for number, packed in totals.collect():
+            stripes[number][:] = np.frombuffer(zstandard.decompress(packed), np.uint8)
+        return cls(rule, levels)
 
     def sets(self, texts: list[bytes]) -> Iterator[np.ndarray]:
         """The distinct shingles of each text as ascending tokens, which puts the rarest first."""
@@ -115,9 +114,11 @@ class ShingleOrder:
         return 1 + costs.index(min(costs)) if costs else 0
 
 
-def _stripe_row(number: int, counts: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch({"stripe": [number], "counts": [zstandard.compress(counts, 1)]})
+def frequency_levels(counters: np.ndarray) -> np.ndarray:
+    """A byte for each counter that rises with the logarithm of its excess over the lowest ones."""
+    excess = (counters - np.quantile(counters, 0.01)).clip(min=0)
+    return (LEVELS_PER_DOUBLING * np.log2(1 + excess)).clip(max=255).astype(np.uint8)
 
 
-def _unpacked(counts: bytes) -> np.ndarray:
-    return np.frombuffer(zstandard.decompress(counts), np.float32)
+def _stripe_row(number: int, stripe: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch({"stripe": [number], "packed": [zstandard.compress(stripe, 1)]})

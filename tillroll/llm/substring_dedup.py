@@ -18,15 +18,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.chaining import Anchor, align_chain, best_chains
-from tillroll.llm.documents import (
-    DOCUMENT,
-    edit_documents,
-    edited_text,
-    replaced,
-    row_function,
-    text_function,
-)
+from tillroll.llm.documents import DOCUMENT, edit_documents, edited_text, replaced
 from tillroll.llm.occurrences import first_occurrences
+from tillroll.llm.tasks import row_function, text_function
 from tillroll.llm.words import ALPHANUMERIC, Words, merge_spans
 from tillroll.sources.scratch import stage
 
@@ -66,7 +60,9 @@ def find_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -
     Passages ascend and may overlap. The document that has a passage first does not report it.
 
     Rows that share an id are one document, and repeats inside a document are not looked for. Rows
-    without an id are neither searched nor used as sources.
+    without an id are neither searched nor used as sources. A null or empty text has no passages,
+    and a long one is searched whole. Columns that have the name of an added one are replaced, all
+    others pass through, and an empty table stays empty.
     """
     return _search(docs, rule, cut=False)
 

@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.chance import lot
-from tillroll.llm.documents import decode, text_function
 from tillroll.llm.lexicon import HARMLESS_PHRASES, Lexicon, Matcher, fold
+from tillroll.llm.tasks import decode, text_function
 from tillroll.sources.scratch import stage
 
 STEM_LENGTHS = (4, 5, 6, 7)
@@ -26,7 +26,8 @@ FITTING_STEPS = 300
 def toxicity(lexicon: Lexicon) -> Column:
     """A struct of the ``score`` of ``text``, from 0 to 1, and the ``terms`` that it holds.
 
-    Only the text is read, so equal texts score alike. A null or empty one scores the base rate.
+    Only the text is read, and all of it, so equal texts score alike whatever the other columns
+    hold. A null or empty text scores the base rate.
     """
     matcher = Matcher(lexicon)
     return text_function(
@@ -36,7 +37,10 @@ def toxicity(lexicon: Lexicon) -> Column:
 
 
 def drop_toxic(docs: DataFrame, lexicon: Lexicon, threshold: float = 0.5) -> DataFrame:
-    """The rows of ``docs`` that score below ``threshold``. Each row is judged on its own."""
+    """The rows of ``docs``, if any, that score strictly below ``threshold``, with all columns.
+
+    Each row is scored on its own, also if it is repeated or has no id.
+    """
     return docs.filter(toxicity(lexicon)["score"] < threshold)
 
 

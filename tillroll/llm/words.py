@@ -6,7 +6,7 @@ from itertools import groupby
 
 import numpy as np
 
-from tillroll.llm.documents import decode
+from tillroll.llm.tasks import decode
 
 BLANK = ord(" ")
 
