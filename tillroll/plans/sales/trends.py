@@ -21,44 +21,36 @@ def sales_rollup(spark: SparkSession, source: Source) -> DataFrame:
     """
     lines, stores, products = read_tables(spark, source, "receipt_lines", "stores", "products")
     labelled = lines.join(stores, "store_id", "left").join(products, "product_id", "left")
-    depth = (len(ROLLUP_LEVELS) - F.bit_count(F.grouping_id())).alias("depth")
-
-    # Lines are reduced once, to the cells of each receipt. A receipt is then counted in just one
-    # of its cells for each row of the result, so all figures but the products simply add up.
-    cells = (
-        labelled.groupBy("txn_id", *ROLLUP_LEVELS)
-        .agg(
-            total().alias("revenue"),
-            total_margin(line_margin()).alias("margin"),
-            F.collect_set("product_id").alias("products"),
+    depths = F.lit(list(range(len(ROLLUP_LEVELS) + 1)))
+    shown = (F.when(F.col("depth") > n, F.col(name)) for n, name in enumerate(ROLLUP_LEVELS))
+    row = ["depth", *map(Column.alias, shown, ROLLUP_LEVELS)]
+
+    # One scan and one large shuffle. Only a line's receipt id is copied to each depth; its money
+    # goes to a group without a depth, per product, and is rolled up from that small table.
+    by_product = F.col("depth").isNull()
+    groups = (
+        labelled.withColumn("depth", F.explode(F.array_append(depths, None)))
+        .groupBy(
+            *row,
+            F.when(~by_product, F.col("txn_id")).alias("txn_id"),
+            F.when(by_product, F.col("product_id")).alias("product_id"),
         )
-        .withColumn("counts_from", _first_depth_counted())
-    )
-    depths, once = range(len(ROLLUP_LEVELS) + 1), F.coalesce("place", F.lit(0)) == 0
-    totals = (
-        cells.select("*", F.posexplode_outer("products").alias("place", "product_id"))
-        .groupBy(*ROLLUP_LEVELS, "product_id")
         .agg(
-            total(F.when(once, F.col("revenue"))).alias("revenue"),
-            total_margin(F.when(once, F.col("margin"))).alias("margin"),
-            *(F.count_if(once & (F.col("counts_from") <= n)).alias(f"at_{n}") for n in depths),
+            total(F.when(by_product, F.col("revenue"))).alias("revenue"),
+            total_margin(F.when(by_product, line_margin())).alias("margin"),
         )
-        .rollup(*ROLLUP_LEVELS)
+    )
+    return (
+        groups.unionByName(spark.sql("SELECT 0 AS depth"), allowMissingColumns=True)
+        .withColumn("depth", F.explode(F.when(by_product, depths).otherwise(F.array("depth"))))
+        .groupBy(*row)
         .agg(
-            depth,
             total().alias("revenue"),
             total_margin().alias("margin"),
-            F.array(*(F.sum(f"at_{n}") for n in depths))[depth].alias("n_receipts"),
+            F.count("txn_id").alias("n_receipts"),
             F.count_distinct("product_id").alias("n_products"),
         )
     )
-    measures = ("revenue", "margin", "n_receipts", "n_products")
-    no_sales = spark.range(1).selectExpr("0 AS depth", "id AS n_receipts", "id AS n_products")
-    return (
-        totals.unionByName(no_sales, allowMissingColumns=True)
-        .groupBy("depth", *ROLLUP_LEVELS)
-        .agg(*(F.max(name).alias(name) for name in measures))
-    )
 
 
 def category_weekly_growth(spark: SparkSession, source: Source) -> DataFrame:
@@ -128,12 +120,3 @@ def loyalty_share_weekly(spark: SparkSession, source: Source) -> DataFrame:
         )
         .withColumn("card_share", share("card_revenue", "revenue"))
     )
-
-
-def _first_depth_counted() -> Column:
-    """The least depth at which a cell is the first of its receipt in its row of the rollup."""
-    in_receipt = Window.partitionBy("txn_id").orderBy(*ROLLUP_LEVELS)
-    depth = F.when(F.col("txn_id").isNull(), None).when(F.row_number().over(in_receipt) == 1, 0)
-    for n, level in enumerate(ROLLUP_LEVELS[:-1], 1):
-        depth = depth.when(~F.lag(level).over(in_receipt).eqNullSafe(F.col(level)), n)
-    return depth.otherwise(len(ROLLUP_LEVELS))
