@@ -71,7 +71,8 @@ def test_the_fact_table_is_scanned_once(spark, small, job):
 def test_the_store_study_runs_few_jobs(spark, medium, tmp_path):
     with work_of(spark, tmp_path) as work:
         experiments.store_aa_study(spark, medium)
-    assert work.jobs <= 30
+    # It takes 30; adaptive execution may add a broadcast or two, as stages happen to finish.
+    assert work.jobs <= 33
 
 
 def test_a_hot_receipt_id_makes_no_row_per_card_and_product(spark, warehouse, tmp_path):

@@ -22,7 +22,8 @@ def sales_rollup(spark: SparkSession, source: Source) -> DataFrame:
     lines, stores, products = read_tables(spark, source, "receipt_lines", "stores", "products")
     labelled = lines.join(stores, "store_id", "left").join(products, "product_id", "left")
     depths = F.lit(list(range(len(ROLLUP_LEVELS) + 1)))
-    shown = (F.when(F.col("depth") > n, F.col(name)) for n, name in enumerate(ROLLUP_LEVELS))
+    n_shown = F.coalesce("depth", F.lit(len(ROLLUP_LEVELS)))
+    shown = (F.when(n_shown > n, F.col(name)) for n, name in enumerate(ROLLUP_LEVELS))
     row = ["depth", *map(Column.alias, shown, ROLLUP_LEVELS)]
 
     # One scan and one large shuffle. Only a line's receipt id is copied to each depth; its money
