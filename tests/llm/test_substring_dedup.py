@@ -86,6 +86,24 @@ def test_a_common_passage_is_found_even_if_its_first_holder_has_only_pieces(spar
     ]
 
 
+def test_an_edited_passage_is_found_although_lower_ids_hold_its_pieces(spark, monkeypatch):
+    monkeypatch.setattr("tillroll.llm.later_holders.BLOCK_HOLDERS", 16)
+    given, expected = [], []
+    for case, (n_holders, n_tail, n_changed) in enumerate(
+        [(1, 30, 1), (40, 30, 1), (3, 6, 1), (3, 34, 7)] * 3
+    ):
+        first, base = prose(3 * case, 30), 1000 * case
+        second = prose(3 * case + 1, n_tail)
+        for n, piece in enumerate([first, second] * n_holders):
+            given.append((base + n, text_of(piece, prose(100 + base + n, 20))))
+        given.append((base + 500, text_of(first, ["x"] * n_changed, second)))
+        given.append((base + 900, text_of(first, ["y"] * n_changed, second)))
+        given.append((base + 901, text_of(first, ["z"] * n_changed, second)))
+        expected += [(base + n, 30 + n_changed + n_tail, [base + 500]) for n in (900, 901)]
+    found = find_repeated_passages(documents(spark, given)).filter("n_repeated > 0")
+    assert rows(found.select("doc_id", "n_repeated", "passages.source_doc_id")) == expected
+
+
 def test_report_misses_no_repeat_of_the_sample_corpus_and_its_passages_are_true(spark, medium):
     texts = dict(rows(spark.read.parquet(f"{medium}/documents.parquet").select("doc_id", "text")))
     words = {n: text.encode().translate(ALPHANUMERIC).split() for n, text in texts.items()}

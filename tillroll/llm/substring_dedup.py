@@ -2,11 +2,13 @@
 
 1. Every text gives winnowed seeds of two lengths. The short ones survive edits; the long ones
    make sure that an exact repeat is tied to a document that holds much of it.
-2. Each seed is joined to its first occurrence only, so a passage in a million documents makes a
+2. Each seed is joined to its first occurrence, so a passage in a million documents makes a
    million anchors and not a million squared.
 3. The anchors between a document and one source are chained (see ``chaining``).
 4. For promising chains, the word hashes around them are fetched from the source, and the chains
    are aligned word by word.
+5. A short seed that lies in no passage after that is tried with all its earlier holders (see
+   ``later_holders``), so documents that hold mere pieces of a passage do not hide it.
 """
 
 from collections import defaultdict
@@ -19,12 +21,16 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.chaining import Anchor, align_chain, best_chains
 from tillroll.llm.documents import DOCUMENT, edit_documents, edited_text, replaced
+from tillroll.llm.later_holders import later_anchors
 from tillroll.llm.occurrences import first_occurrences
 from tillroll.llm.tasks import row_function, text_function
 from tillroll.llm.words import ALPHANUMERIC, Words, merge_spans
 from tillroll.sources.scratch import stage
 
 PAGE_WORDS = 256
+HAS_SOURCE = "document.doc_id != source.doc_id"
+HOLDER = ["document", "seed", "at"]
+CHAINS = "array<struct<anchors array<struct<at int, source_at int, length int>>, pages array<int>>>"
 FINDINGS = """struct<n_words bigint, n_repeated bigint, rest binary,
     passages array<struct<start int, end int, source_doc_id bigint, first_word int, stop_word int,
         source_first_word int, source_stop_word int, n_edits int>>>"""
@@ -74,25 +80,56 @@ def cut_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) ->
 
 def _search(docs: DataFrame, rule: PassageRule, cut: bool) -> DataFrame:
     def find(rows: DataFrame) -> DataFrame:
-        chains = stage(_chains(_anchors(rows.filter("doc_id IS NOT NULL"), rule), rule))
-        own_chains = chains.groupBy("document").agg(
-            F.collect_list(F.struct("source", "anchors")).alias("chains")
-        )
-        # Sources and targets need the same columns by the same key, so one shuffle serves both.
+        seeds = _shared_seeds(rows.filter("doc_id IS NOT NULL"), rule)
         rows = rows.withColumn("document", F.struct(*DOCUMENT)).drop(*DOCUMENT)
-        equipped = rows.join(own_chains.hint("merge"), "document", "left").join(
-            _source_pages(rows, chains).hint("merge"), "document", "left"
-        )
-        align = text_function(lambda *columns: _align(*columns, rule, cut), FINDINGS)
-        aligned = equipped.withColumn("found", align("text", "chains", "pages"))
+        chains = stage(_chains(seeds.filter(HAS_SOURCE), rule))
+        later = stage(_later_chains(rows.select("document", "text"), seeds, chains, rule))
+        aligned = _aligned(rows, chains.unionByName(later), rule, cut)
         found = aligned.select("*", "document.doc_id", "found.*")
         return found.withColumn("text", edited_text(F.col("rest"))) if cut else found
 
     return edit_documents(docs, find, adds=("n_words", "n_repeated", "passages"))
 
 
-def _anchors(docs: DataFrame, rule: PassageRule) -> DataFrame:
-    """The seeds that an earlier document has too. A ``site`` is twice the word, plus 1 if long."""
+def _aligned(rows: DataFrame, chains: DataFrame, rule: PassageRule, cut: bool) -> DataFrame:
+    """``rows`` with what is ``found`` along their chains."""
+    own_chains = chains.groupBy("document").agg(
+        F.collect_list(F.struct("source", "anchors")).alias("chains")
+    )
+    # Sources and targets need the same columns by the same key, so one shuffle serves both.
+    equipped = rows.join(own_chains.hint("merge"), "document", "left").join(
+        _source_pages(rows, chains).hint("merge"), "document", "left"
+    )
+    align = text_function(lambda *columns: _align(*columns, rule, cut), FINDINGS)
+    return equipped.withColumn("found", align("text", "chains", "pages"))
+
+
+def _later_chains(
+    docs: DataFrame, seeds: DataFrame, chains: DataFrame, rule: PassageRule
+) -> DataFrame:
+    """Further chains, through the short seeds that lie in no passage along ``chains``."""
+    chained = chains.select(F.explode(F.array("document", "source")).alias("document"))
+    involved = docs.join(stage(chained.distinct()), "document", "left_semi")
+    found = _aligned(involved, chains, rule, cut=False).select("document", "found.passages")
+    seeds = seeds.filter("site % 2 = 0").withColumn("at", F.expr("site div 2"))
+    inside = f"exists(passages, p -> p.first_word <= at AND at + {rule.seed_words} <= p.stop_word)"
+    found = stage(found).filter(F.size("passages") > 0).distinct()
+    askers = seeds.filter(HAS_SOURCE).join(found, "document", "left")
+    askers = stage(askers.filter(f"{inside} IS NOT TRUE").select(*HOLDER).distinct())
+
+    def chain_pair(anchors: list[dict]) -> list[tuple]:
+        return [(c, _pages_around(c)) for c in best_chains(Anchor(**one) for one in anchors)]
+
+    anchors = later_anchors(docs, seeds.select(*HOLDER), askers, rule)
+    pairs = anchors.groupBy("document", "source").agg(F.collect_set("anchor").alias("anchors"))
+    return pairs.select("document", "source", F.inline(row_function(chain_pair, CHAINS)("anchors")))
+
+
+def _shared_seeds(docs: DataFrame, rule: PassageRule) -> DataFrame:
+    """The seeds of several documents, each with its first holder as its ``source``.
+
+    A ``site`` is twice the word, plus 1 if the seed is long.
+    """
     long_spacing = rule.sure_words - rule.min_words + 1
 
     def seeds_of(texts: list[bytes]) -> Iterator[tuple]:
@@ -108,12 +145,10 @@ def _anchors(docs: DataFrame, rule: PassageRule) -> DataFrame:
 
     seeds = text_function(seeds_of, "struct<seed array<bigint>, site array<bigint>>")("text")
     seeds = docs.select(*DOCUMENT, F.inline(F.arrays_zip(seeds["seed"], seeds["site"])))
-    return (
-        first_occurrences(seeds.toDF(*DOCUMENT, "seed", "site"), "seed", "doc_id")
-        .filter("doc_id != first.doc_id")
-        .select(F.struct(*DOCUMENT), "site", F.col("first").dropFields("site"), "first.site")
-        .toDF("document", "site", "source", "source_site")
-    )
+    shared = first_occurrences(seeds.toDF(*DOCUMENT, "seed", "site"), "seed", "doc_id")
+    return shared.select(
+        F.struct(*DOCUMENT), "seed", "site", F.col("first").dropFields("site"), "first.site"
+    ).toDF("document", "seed", "site", "source", "source_site")
 
 
 def _chains(anchors: DataFrame, rule: PassageRule) -> DataFrame:
@@ -126,10 +161,9 @@ def _chains(anchors: DataFrame, rule: PassageRule) -> DataFrame:
         chains = best_chains((own // 2, theirs // 2, lengths[own % 2]) for own, theirs in pairs)
         return [(c, _pages_around(c)) for c in chains if c[-1].stop - c[0].at >= promising]
 
-    chain = "struct<anchors array<struct<at int, source_at int, length int>>, pages array<int>>"
     sites = F.collect_set(F.shiftleft("site", 32) + F.col("source_site"))
     pairs = anchors.groupBy("document", "source").agg(sites.alias("sites"))
-    chained = row_function(chain_pair, f"array<{chain}>")("sites")
+    chained = row_function(chain_pair, CHAINS)("sites")
     return pairs.select("document", "source", F.inline(chained))
 
 
