@@ -68,6 +68,17 @@ def test_links_and_groups_equal_brute_force_over_many_leaves(spark):
     assert rows(embedding_duplicates(table(spark, vectors), leaf_bytes=SMALL_LEAVES)) == expected
 
 
+def test_a_length_that_fits_one_leaf_links_beside_one_that_needs_many(spark):
+    many = np.random.default_rng(2).normal(size=(150, 6))
+    few = np.array([[1.0, 0.0], [1.0, 0.0], [1.0, 0.1], [0.0, 1.0]])
+    links = links_of(many, 0.95) + [(a + 150, b + 150) for a, b in links_of(few, 0.95)]
+    degrees = np.bincount(np.ravel(links), minlength=154)
+    lowest = lowest_reachable(range(154), links)
+    vectors = table(spark, list(enumerate(many.tolist() + few.tolist())))
+    expected = [(n, degrees[n], lowest[n], n == lowest[n]) for n in range(154)]
+    assert rows(embedding_duplicates(vectors, leaf_bytes=SMALL_LEAVES)) == expected
+
+
 def test_upper_levels_prune_far_nodes_and_accept_a_tight_group_whole(spark):
     search = _Traversal(table(spark, cloud()), 0.95, SMALL_LEAVES)
     leaves = {tuple(x) for x, _ in search.leaf_pairs.collect()}

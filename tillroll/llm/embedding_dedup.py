@@ -181,8 +181,11 @@ class _Traversal:
             pairs = pairs.withColumn(side, F.coalesce("child", side)).select("x", "y")
         apart, radii = distance("x.centre", "y.centre"), F.col("x.radius") + F.col("y.radius")
         limit = float(chord(self._min_cosine))
-        return pairs.filter(F.expr("x.node <= y.node") & (apart - radii <= limit + SLACK)).select(
-            "x", "y", ((apart + radii <= limit - SLACK) & F.lit(accept_whole)).alias("whole")
+        # An undivided root has no centre, so nothing is proven of it and its pair goes to a task.
+        may_link = F.coalesce(apart - radii <= limit + SLACK, F.lit(True))
+        all_link = F.coalesce(apart + radii <= limit - SLACK, F.lit(False))
+        return pairs.filter(F.expr("x.node <= y.node") & may_link).select(
+            "x", "y", (all_link & F.lit(accept_whole)).alias("whole")
         )
 
 
