@@ -18,6 +18,17 @@ from tillroll.llm.licenses import (
 )
 
 WORDINGS = dict(reversed(standard_templates()))
+ISC_GRANT = """Permission to use, copy, modify, and/or distribute this software for any purpose with
+or without fee is hereby granted, provided that the above copyright notice and this permission
+notice appear in all copies"""
+ISC = f"""{ISC_GRANT}.
+
+THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS
+SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE
+AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES
+WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE
+OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS
+SOFTWARE"""
 
 
 def scan(*texts: str) -> list[list[tuple]]:
@@ -40,6 +51,20 @@ def test_an_edited_and_reflowed_wording_is_found_with_its_coverage():
     assert match == ("MIT", pytest.approx(1 - 8 / len(words)), body.removesuffix("."))
 
 
+def test_the_span_of_a_whole_licence_reaches_its_last_word():
+    assert scan(f"Terms: {ISC}. Thank you") == [[("ISC", 1.0, ISC)]]
+    endings = dict.fromkeys(["BSD-2-Clause", "BSD-3-Clause"], "POSSIBILITY OF SUCH DAMAGE")
+    endings |= {"MIT": "OTHER DEALINGS IN THE SOFTWARE", "Unlicense": "unlicense.org"}
+    for name, ending in endings.items():
+        ((match,),) = scan(f"Terms: {WORDINGS[name]} Thank you")
+        assert match[:2] == (name, 1.0) and match[2].endswith(ending)
+
+
+def test_an_opening_alone_is_found_with_its_share_of_the_whole_licence():
+    n_grant, n_whole = (len(text.replace("/", " ").split()) for text in (ISC_GRANT, ISC))
+    assert scan(ISC_GRANT) == [[("ISC", n_grant / n_whole, ISC_GRANT)]]
+
+
 def test_fragments_and_other_versions_are_not_matches():
     half = text_of(WORDINGS["MIT"].split()[:40])
     assert scan(half, "the Apache License, Version 9.0", "all rights", "reserved") == [[]] * 4

@@ -47,6 +47,39 @@ _WORDINGS = {
         source code form or as a compiled binary, for any purpose, commercial or non-commercial, and
         by any means.""",
 }
+_BSD_LIABILITY = """IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT,
+INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO,
+PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS
+INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY,
+OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN
+IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
+_NO_WARRANTY = """THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR
+IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR
+PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE {who} BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER
+LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN
+CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""
+# What follows those of the wordings above that are the opening of a licence, up to its last word.
+_ENDINGS = {
+    "BSD-2-Clause": _BSD_LIABILITY,
+    "BSD-3-Clause": _BSD_LIABILITY,
+    "ISC": """THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD
+        TO THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO
+        EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES
+        OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION
+        OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE
+        USE OR PERFORMANCE OF THIS SOFTWARE.""",
+    "MIT": _NO_WARRANTY.format(who="AUTHORS OR COPYRIGHT HOLDERS"),
+    "Unlicense": f"""In jurisdictions that recognize copyright laws, the author or authors of this
+        software dedicate any and all copyright interest in the software to the public domain. We
+        make this dedication for the benefit of the public at large and to the detriment of our
+        heirs and successors. We intend this dedication to be an overt act of relinquishment in
+        perpetuity of all present and future rights to this software under copyright law.
+        {_NO_WARRANTY.format(who="AUTHORS")}
+        For more information, please refer to <https://unlicense.org/>""",
+}
+_WHOLE = {name: f"{_WORDINGS[name]} {ending}" for name, ending in _ENDINGS.items()}
+# An opening names its licence even where the rest is not quoted.
+OPENINGS = {Template(name, text): _WORDINGS[name] for name, text in _WHOLE.items()}
 _GNU_HEADER = """is free software: you can redistribute it and/or modify it under the terms of the
 {name} as published by the Free Software Foundation, either version {version} of the License, or (at
 your option) any later version."""
@@ -81,7 +114,7 @@ _NOTICES = {
 
 def standard_templates() -> list[Template]:
     """Full wordings, standard headers, one-line notices and SPDX tags of common licences."""
-    templates = [Template(*entry) for entry in _WORDINGS.items()]
+    templates = [Template(*entry) for entry in (_WORDINGS | _WHOLE).items()]
     templates += [Template(name, text) for name, texts in _NOTICES.items() for text in texts]
     for family, (name, versions) in _VERSIONED.items():
         for version in versions:

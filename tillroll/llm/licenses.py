@@ -14,7 +14,7 @@ from typing import NamedTuple
 import numpy as np
 from pyspark.sql import DataFrame
 
-from tillroll.llm.license_templates import Template, standard_templates
+from tillroll.llm.license_templates import OPENINGS, Template, standard_templates
 from tillroll.llm.tasks import broadcast, text_function
 from tillroll.llm.words import ALPHANUMERIC, HashSet, Words
 
@@ -46,6 +46,9 @@ def scan_licenses(
     the earlier template. Each row is scanned whole and on its own, also if it is repeated or has no
     id; a null or empty text has an empty list. An earlier column ``licenses`` is replaced, all
     others pass through, and an empty table stays empty.
+
+    A copy that has ``min_coverage`` of one of the ``OPENINGS`` but lacks the rest is listed too.
+    Its ``coverage`` is still its share of the whole licence, and so may be lower.
     """
     index = TemplateIndex(standard_templates() if templates is None else templates, min_coverage)
     shared = broadcast(docs.sparkSession, index)
@@ -60,10 +63,13 @@ class TemplateIndex:
     """For each fingerprint, the templates that have it and where."""
 
     def __init__(self, templates: Sequence[Template], min_coverage: float) -> None:
-        texts = [template.text.encode() for template in templates]
+        entries = [(template, template.text) for template in templates]
+        entries += [(whole, OPENINGS[whole]) for whole in templates if whole in OPENINGS]
+        texts = [text.encode() for _, text in entries]
         if not 0 < sum(map(len, texts)) <= MAX_TEMPLATE_BYTES:
             raise ValueError(f"one scan takes templates of 1 to {MAX_TEMPLATE_BYTES} bytes in all")
-        self._ids = [template.license_id for template in templates]
+        self._ids = [template.license_id for template, _ in entries]
+        self._n_whole = [len(t.text.encode().translate(ALPHANUMERIC).split()) for t, _ in entries]
         self._words = [tuple(text.translate(ALPHANUMERIC).split()) for text in texts]
         if min(map(len, self._words)) < GRAM_WORDS:
             raise ValueError(f"a template needs at least {GRAM_WORDS} words")
@@ -84,8 +90,8 @@ class TemplateIndex:
                 wording, band = self._words[template], self._band(template)
                 first, stop = max(origin - band, begin), min(origin + len(wording) + band, end)
                 found = align(wording, tuple(words.spelled(first, stop)), origin - first, band)
-                coverage = found.n_matched / len(wording)
-                if coverage >= (self._min_coverage if band else 1):
+                coverage = found.n_matched / self._n_whole[template]
+                if found.n_matched / len(wording) >= (self._min_coverage if band else 1):
                     span = first - begin + found.first_word, first - begin + found.stop_word
                     matches.append((-found.score, -coverage, template, span))
             kept = _without_overlaps(sorted(matches))
