@@ -66,6 +66,24 @@ def test_patterns_discover_new_forms_and_those_vouch_for_further_patterns(spark)
     assert discoveries(spark, texts, min_confidence=0.7) == {*local, "PG-77123"}
 
 
+def test_trusted_patterns_take_short_numbers_and_handles_unless_those_outnumber_the_rest(spark):
+    loose = ["4821", "77123", "@madeup", "made_up", "made.up", "madeUp"]
+    texts = [f"please ring +44 20 7946 00{n:02} now" for n in range(40)]
+    texts += [f"please ring {value} now" for value in [*loose, "me"]]
+    texts += [f"room {value}" for n in range(20) for value in (f"192.0.2.{n}", n)]
+    assert discoveries(spark, [*texts, "room XY-123456"]) == {*loose, "XY-123456"}
+
+
+def test_trust_spreads_along_a_long_chain_of_patterns(spark):
+    texts = []
+    for step, cue in enumerate(["alpha", "beta", "gamma", "delta", "omega"]):
+        values = [f"192.0.2.{n}" for n in range(8 if step else 30)]
+        values += [f"ID-{link}-00{n}" for link in {max(step - 1, 0), step} for n in range(2)]
+        texts += [f"{cue} {value}" for value in values]
+    expected = {f"ID-{link}-00{n}" for link in range(5) for n in range(2)}
+    assert discoveries(spark, texts, min_confidence=0.7) == expected
+
+
 def test_report_keeps_the_checked_spans_of_the_sample_corpus(spark, medium):
     texts = dict(rows(spark.read.parquet(f"{medium}/documents.parquet").select("doc_id", "text")))
     for row in queries.personal_data_report(spark, medium).collect():

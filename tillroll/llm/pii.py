@@ -11,6 +11,7 @@ forms that no rule names. The texts are read once and never shuffled; the graph
 import re
 from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import count, islice
 
 import xxhash
 from pyspark.sql import DataFrame
@@ -43,20 +44,33 @@ KINDS = (*_FORMS, DISCOVERED)
 
 _NO_DIGIT_OR_AT = bytes(set(range(256)) - set(b"0123456789@"))
 _IDENTIFIER = re.compile(r"(?<![\w-])[A-Za-z_-]*+[0-9][\w-]*+(?:[ ./][0-9][\w-]*+)*+")
+_HANDLE = re.compile(
+    r"""(?<![\w@])(?:
+        [@_]++[^\W_]++(?:[._-]++[^\W_]++)*+
+        | [^\W_]++(?:(?:_++|\.)[^\W_]++)++
+        | [A-Z]?+[a-z]++[A-Z]\w*+
+    )""",
+    re.VERBOSE,
+)
 _WORD = re.compile(r"[^\W\d_]+")
 _SCANNED = """struct<base array<struct<kind string, start int, end int>>,
     mentions array<struct<start int, end int, value bigint, seed boolean,
-        patterns array<string>>>>"""
+        patterns array<string>, loose boolean>>>"""
 
 
 def find_personal_data(
-    docs: DataFrame, min_confidence: float = 0.75, max_passes: int = 3
+    docs: DataFrame, min_confidence: float = 0.75, max_passes: int | None = None
 ) -> DataFrame:
     """For each row: doc_id, text_key and ``spans``, a list of (kind, start, end) in code points.
 
     Spans ascend by start and then by kind, in the order of ``KINDS``. Those of ``base_spans`` are
-    always there. A token with a digit that overlaps none of them is added as an ``identifier`` if
-    it stands in a pattern whose confidence reaches ``min_confidence`` within ``max_passes``.
+    always there. A token with a digit, or a handle such as @name, a_name, a.name or aName, that
+    overlaps none of them is added as an ``identifier`` if it stands in a pattern whose confidence
+    reaches ``min_confidence``. Scoring goes on until a pass trusts no further pattern, unless the
+    caller gives ``max_passes``.
+
+    Short tokens and handles are often ordinary text, so the graph is scored with and without these
+    loose shapes. They need a pattern that is trusted with them, and cost no longer token its own.
 
     A null or empty text has no spans, and a long one is searched whole. The graph counts distinct
     values, so repeated rows and copies add no confidence. Ids play no part and may be null or
@@ -65,7 +79,11 @@ def find_personal_data(
     scan = text_function(lambda texts: map(_scan, texts), _SCANNED)("text").alias("found")
     scanned = stage(with_text_key(docs).select(*DOCUMENT, scan).select(*DOCUMENT, "found.*"))
     mentions = scanned.select(*DOCUMENT, F.inline("mentions"))
-    mentions = mentions.withColumn("pattern", F.explode("patterns"))
+    mentions = (
+        mentions.withColumn("pattern", F.explode("patterns"))
+        .withColumn("with_loose", F.explode(F.array_distinct(F.array("loose", F.lit(True)))))
+        .withColumns({name: F.struct("with_loose", name) for name in ("pattern", "value")})
+    )
 
     trusted = trusted_patterns(mentions, min_confidence, max_passes)
     span = F.struct(F.lit(DISCOVERED).alias("kind"), "start", "end")
@@ -94,7 +112,9 @@ def redact_personal_data(
     return edit_documents(docs, redact)
 
 
-def trusted_patterns(mentions: DataFrame, min_confidence: float, max_passes: int) -> DataFrame:
+def trusted_patterns(
+    mentions: DataFrame, min_confidence: float, max_passes: int | None = None
+) -> DataFrame:
     """(pattern, confidence) of the trusted patterns among ``mentions`` (pattern, value, seed).
 
     Confidence is the mean belief in a pattern's values, with one unbelieved value added.
@@ -102,7 +122,7 @@ def trusted_patterns(mentions: DataFrame, min_confidence: float, max_passes: int
     edges = stage(mentions.select("pattern", "value").distinct())
     seeds = mentions.filter("seed").select("value", F.lit(1.0).alias("confidence"))
     trusted, n_trusted = edges.select("pattern", F.lit(0.0).alias("confidence")).limit(0), 0
-    for _ in range(max_passes):
+    for _ in islice(count(), max_passes):
         vouched = edges.join(trusted, "pattern").select("value", "confidence")
         beliefs = seeds.union(vouched).groupBy("value").agg(F.max("confidence").alias("belief"))
         confidence = F.sum("belief") / (F.count("*") + 1)
@@ -147,20 +167,23 @@ def _is_valid(kind: str, found: str) -> bool:
 
 
 def _scan(data: bytes) -> tuple[list, list]:
-    if not data.translate(None, _NO_DIGIT_OR_AT):
-        return [], []
     text = decode(data)
-    base = base_spans(text)
-    seeds = [_mention(text, start, end, True) for _, start, end in base]
-    others = [_mention(text, *span, False) for span in _identifiers(text, base)]
-    return base, seeds + others
-
-
-def _identifiers(text: str, base: list[tuple[str, int, int]]) -> Iterator[tuple[int, int]]:
-    taken = merge_spans(span[1:] for span in base)
-    for start, end in map(re.Match.span, _IDENTIFIER.finditer(text)):
+    base, numbered = [], []
+    if data.translate(None, _NO_DIGIT_OR_AT):
+        base = base_spans(text)
+        numbered = list(_free_matches(_IDENTIFIER, text, [span[1:] for span in base]))
+    handles = _free_matches(_HANDLE, text, [span[1:] for span in base] + numbered)
+    found = [(start, end, True, False) for _, start, end in base]
+    found += [(start, end, False, end - start < MIN_IDENTIFIER_CHARS) for start, end in numbered]
+    found += [(start, end, False, True) for start, end in handles]
+    return base, [(*_mention(text, start, end, seed), loose) for start, end, seed, loose in found]
+
+
+def _free_matches(form: re.Pattern, text: str, spans: list[tuple]) -> Iterator[tuple[int, int]]:
+    taken = merge_spans(spans)
+    for start, end in map(re.Match.span, form.finditer(text)):
         before = bisect_left(taken, (end,))
-        if end - start >= MIN_IDENTIFIER_CHARS and (not before or taken[before - 1][1] <= start):
+        if not before or taken[before - 1][1] <= start:
             yield start, end
 
 
