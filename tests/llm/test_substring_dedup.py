@@ -3,13 +3,15 @@
 import random
 import re
 
+import numpy as np
 import pytest
 
 from tests.compare import final_plan, rows
 from tests.llm.corpora import assert_clashing_columns_survive, documents, edited, prose, text_of
-from tillroll.llm import queries
+from tests.work import work_of
+from tillroll.llm import chaining, later_holders, queries
 from tillroll.llm.chaining import GAP_COST, Anchor, align_chain, chain_scores, edit_distance
-from tillroll.llm.substring_dedup import cut_repeated_passages, find_repeated_passages
+from tillroll.llm.substring_dedup import PassageRule, cut_repeated_passages, find_repeated_passages
 from tillroll.llm.words import ALPHANUMERIC
 
 
@@ -104,6 +106,47 @@ def test_an_edited_passage_is_found_although_lower_ids_hold_its_pieces(spark, mo
     assert rows(found.select("doc_id", "n_repeated", "passages.source_doc_id")) == expected
 
 
+def test_work_on_a_common_edited_passage_grows_with_its_holders(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr("tillroll.llm.later_holders.BLOCK_HOLDERS", 16)
+    first, second, shuffled = prose(0, 30), prose(1, 30), []
+    for n_docs in (200, 800):
+        given = [(0, text_of(first)), (1, text_of(second))]
+        given += [(n, text_of(first, [f"x{n}"], second)) for n in range(2, n_docs)]
+        (log_folder := tmp_path / str(n_docs)).mkdir()
+        with work_of(spark, log_folder) as work:
+            found = find_repeated_passages(documents(spark, given))
+            found = rows(found.select("doc_id", "n_repeated", "passages.source_doc_id"))
+        assert found == [(n, 61, [2]) if n > 2 else (n, 0, []) for n in range(n_docs)]
+        shuffled.append(work.rows_shuffled)
+    assert shuffled[1] < 4.5 * shuffled[0]
+
+
+def test_two_short_runs_of_one_word_are_not_aligned_at_every_shift(monkeypatch):
+    tried = []
+    monkeypatch.setattr(later_holders, "align_chain", lambda chain, *_: tried.append(chain) or [])
+    ours, theirs = both = np.arange(1, 345, dtype=np.uint32).reshape(2, -1)
+    both[:, 70:100], both[:, 165:170] = 1000, 2000
+    search = later_holders._Search(PassageRule())
+    assert search._chain_through_seed(ours.tobytes(), theirs.tobytes()) is None
+    assert len(tried) == 1
+
+
+@pytest.mark.parametrize("max_error", [0.1, 0.2, 0.3])
+def test_giving_up_on_hopeless_ends_changes_no_passage(monkeypatch, max_error):
+    dice, cases = random.Random(0), []
+    for seed in range(500):
+        source = prose(seed, dice.randrange(1, 80), dice.choice([2, 10, 1000]))
+        words = list(source)
+        for _ in range(dice.randrange(10)):
+            at = dice.randrange(len(words) + 1)
+            words[at : at + dice.randrange(4)] = ["new"] * dice.randrange(4)
+        anchor = Anchor(len(words), len(source), 1)
+        cases.append(([anchor], *([*one[::-1], "middle", *one] for one in (words, source))))
+    quick = [list(align_chain(*case, max_error)) for case in cases]
+    monkeypatch.setattr(chaining, "_may_pay", lambda *_: True)
+    assert quick == [list(align_chain(*case, max_error)) for case in cases]
+
+
 def test_report_misses_no_repeat_of_the_sample_corpus_and_its_passages_are_true(spark, medium):
     texts = dict(rows(spark.read.parquet(f"{medium}/documents.parquet").select("doc_id", "text")))
     words = {n: text.encode().translate(ALPHANUMERIC).split() for n, text in texts.items()}

@@ -106,6 +106,10 @@ def align_chain(
 
 def edit_distance(left: Sequence, right: Sequence, limit: float) -> int | None:
     """The fewest insertions, deletions and substitutions, or None if that is above ``limit``."""
+    if abs(len(left) - len(right)) > limit:
+        return None
+    if left == right:
+        return 0
     for edits, front in enumerate(_fronts(left, right, range(len(left)), range(len(right)))):
         if edits > limit:
             return None
@@ -149,8 +153,8 @@ def _extended(
     head, tail = run[0], run[-1]
     before = range(head.at - 1, -1, -1), range(head.source_at - 1, -1, -1)
     after = range(tail.stop, len(words)), range(tail.source_stop, len(source))
-    back, source_back, edits_before = _best_reach(_fronts(words, source, *before), max_error)
-    on, source_on, edits_after = _best_reach(_fronts(words, source, *after), max_error)
+    back, source_back, edits_before = _best_reach(words, source, *before, max_error)
+    on, source_on, edits_after = _best_reach(words, source, *after, max_error)
     return Passage(
         head.at - back,
         tail.stop + on,
@@ -160,15 +164,40 @@ def _extended(
     )
 
 
-def _best_reach(fronts: Iterator[dict[int, int]], max_error: float) -> tuple[int, int, int]:
+def _best_reach(
+    left: Sequence, right: Sequence, left_places: range, right_places: range, max_error: float
+) -> tuple[int, int, int]:
     """The words of each text, and the edits, of the extension whose edits pay for themselves."""
     best_score, best = 0.0, (0, 0, 0)
-    for edits, front in enumerate(fronts):
+    for edits, front in enumerate(_fronts(left, right, left_places, right_places)):
         for shift, reach in front.items():
             if (score := max_error * min(reach, reach + shift) - edits) > best_score:
                 best_score, best = score, (reach, reach + shift, edits)
         if edits - best[2] >= MAX_FRUITLESS_EDITS:
             return best
+        if not edits:
+            ahead = slice(front[0], front[0] + math.ceil(MAX_FRUITLESS_EDITS * (1 + 1 / max_error)))
+            ours, theirs = _at(left, left_places[ahead]), _at(right, right_places[ahead])
+            if not (_may_pay(ours, theirs, max_error) and _may_pay(theirs, ours, max_error)):
+                return best
+
+
+def _at(words: Sequence, places: range) -> Sequence:
+    stop = places.stop if places.stop >= 0 else None
+    return words[places.start : stop : places.step] if places else ()
+
+
+def _may_pay(words: Sequence, others: Sequence, max_error: float) -> bool:
+    """Whether a first edit could pay, if beyond it only words that ``others`` lack cost one."""
+    others, lacking = set(others), 0
+    for passed, word in enumerate(words, 1):
+        if word not in others:
+            lacking += 1
+            if lacking > MAX_FRUITLESS_EDITS:
+                return False
+        if max_error * passed > (lacking or 1) - 1e-9:
+            return True
+    return False
 
 
 def _fronts(

@@ -4,6 +4,9 @@ Each holder brings the words around the seed. The holders of a common seed are d
 and a task takes one block of askers and one of sources. There, an index of short runs and a bound
 on the edits rule out the sources that share only a phrase, such as a boilerplate sentence. The
 others are aligned in the order of their ids until one gives a passage.
+
+A seed's earliest holders are tried first. Most askers that have a passage at all find it there, and
+only the rest go on to the blocks of the other holders.
 """
 
 import math
@@ -15,19 +18,20 @@ from typing import TYPE_CHECKING
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.chaining import MAX_GAP_EDITS, Anchor, align_chain, best_chains
-from tillroll.llm.tasks import map_rows, text_function
-from tillroll.llm.words import ALPHANUMERIC, Words
+from tillroll.llm.tasks import map_rows
+from tillroll.operators.frequency import top_rows
 from tillroll.sources.scratch import stage
 
 if TYPE_CHECKING:
     from tillroll.llm.substring_dedup import PassageRule
 
 BLOCK_HOLDERS = 4096
-SOURCES_AT_ONCE = 128
+SOURCES_AT_FIRST = 32
+SOURCES_AT_ONCE = 512
 TILE = ["seed", "asker_block", "source_block"]
 _NAME = "struct<doc_id bigint, text_key bigint>"
 _TIES = f"""document {_NAME}, at bigint, source {_NAME}, source_at bigint,
@@ -41,40 +45,60 @@ def later_anchors(
 ) -> DataFrame:
     """(document, source, anchor) for the lowest id that has a passage through each of ``askers``.
 
-    ``docs`` has (document, text). ``seeds`` has (document, seed, at) of every holder of the short
-    seeds, and ``askers`` are some of its rows.
+    ``docs`` has (document, words), with four bytes of hash for each word. ``seeds`` has (document,
+    seed, at) of every holder of the short seeds, and ``askers`` are some of its rows.
     """
     search = _Search(rule)
-    asked = askers.groupBy("seed").agg(F.ceil(F.count("*") / BLOCK_HOLDERS).alias("n_asking"))
-    holders = seeds.join(stage(asked), "seed").distinct()
-    holders = stage(holders.join(askers.withColumn("asks", F.lit(True)), seeds.columns, "left"))
-    held = holders.groupBy("seed").agg(F.ceil(F.count("*") / BLOCK_HOLDERS).alias("n_holding"))
-    site = F.struct("seed", "at", "asks", "n_asking", "n_holding")
-    sites = holders.join(held, "seed").groupBy("document").agg(F.collect_list(site).alias("sites"))
-    around = text_function(search.surroundings, "array<binary>")("text", "sites.at")
-    docs = docs.join(stage(holders.select("document").distinct()), "document", "left_semi")
-    placed = docs.join(sites, "document").withColumn("words", around)
+    holders = stage(seeds.join(stage(askers.select("seed").distinct()), "seed").distinct())
+    earliest = top_rows(holders, ["seed"], ["document", "at"], BLOCK_HOLDERS // 8, "early")
+    sites = (
+        holders.join(askers.withColumn("asks", F.lit(True)), seeds.columns, "left")
+        .join(earliest, seeds.columns, "left")
+        .groupBy("document")
+        .agg(F.collect_list(F.struct("seed", "at", "asks", "early")).alias("sites"))
+    )
+    around = F.transform("sites.at", lambda at: search.surroundings(F.col("words"), at))
+    placed = docs.join(sites.hint("merge"), "document").withColumn("words", around)
     placed = placed.select("document", F.inline(F.arrays_zip("sites", "words")))
+    placed = stage(placed.select("document", "words", "sites.*"))
+
+    ties = stage(_lowest_ties(placed.filter("asks"), placed.filter("early IS NOT NULL"), search))
+    late = placed.filter("early IS NULL")
+    untied = stage(late.filter("asks").join(ties, ["document", "at"], "left_anti"))
+    ties = ties.unionByName(_lowest_ties(untied, late, search))
+    return ties.select("document", "tie.source", F.explode("tie.anchors").alias("anchor"))
+
 
-    tiles = """array_union(
-        transform(sequence(0, n_asking - 1), n -> struct(n asker_block, holding source_block)),
-        transform(sequence(0, n_holding - 1),
-            n -> struct(asking asker_block, if(asks, n, holding) source_block)))"""
-    lot = F.xxhash64("document", "at")
+def _lowest_ties(askers: DataFrame, sources: DataFrame, search: "_Search") -> DataFrame:
+    """For each asker that has one, the ``tie`` to the first source that gives it a passage."""
+    holders = askers.withColumn("asks", F.lit(True)).unionByName(
+        sources.withColumn("asks", F.lit(False))
+    )
+    blocks = holders.groupBy("seed").agg(
+        F.ceil(F.count_if("asks") / BLOCK_HOLDERS).alias("n_asking"),
+        F.ceil(F.count_if(~F.col("asks")) / BLOCK_HOLDERS).alias("n_offering"),
+    )
+    asks, lot = F.col("asks"), F.xxhash64("document", "at")
+    n_opposite = F.when(asks, F.col("n_offering")).otherwise(F.col("n_asking"))
     dealt = (
-        placed.select("document", "words", "sites.*")
-        .withColumns({"asking": F.pmod(lot, "n_asking"), "holding": F.pmod(lot, "n_holding")})
-        .select("*", F.inline(F.expr(tiles)))
-        .withColumn("asks", F.expr("asks AND asking = asker_block"))
-        .selectExpr(*TILE, "document", "at", "words", "asks", "holding = source_block AS offers")
+        holders.join(stage(blocks.filter("n_asking > 0 AND n_offering > 0")), "seed")
+        .withColumn("opposite", F.explode(F.sequence(F.lit(0), n_opposite - 1)))
+        .select(
+            "seed",
+            F.when(asks, F.pmod(lot, "n_asking")).otherwise(F.col("opposite")),
+            F.when(asks, F.col("opposite")).otherwise(F.pmod(lot, "n_offering")),
+            F.col("document").cast(_NAME),
+            "at",
+            "words",
+            "asks",
+        )
+        .toDF(*TILE, "document", "at", "words", "asks")
     )
-    dealt = dealt.withColumn("document", F.col("document").cast(_NAME))
     # Tiles are small for the work that they take, so Spark must not merge their tasks by size.
-    n_tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_tasks = int(askers.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ordered = dealt.repartition(n_tasks, *TILE).sortWithinPartitions(*TILE, "document", "at")
     lowest = F.min(F.struct("source", "source_at", "anchors")).alias("tie")
-    ties = map_rows(ordered, search.in_tiles, _TIES).groupBy("document", "at").agg(lowest)
-    return ties.select("document", "tie.source", F.explode("tie.anchors").alias("anchor"))
+    return map_rows(ordered, search.in_tiles, _TIES).groupBy("document", "at").agg(lowest)
 
 
 class _Search:
@@ -92,17 +116,19 @@ class _Search:
         self._margin = rule.min_words - rule.seed_words + MAX_GAP_EDITS * per_edit + self._band
         self._seed_stop = self._margin + rule.seed_words
 
-    def surroundings(self, texts: list[bytes], places: list[list[int]]) -> Iterator[list[bytes]]:
-        words, width = Words(texts, ALPHANUMERIC), self._seed_stop + self._margin
-        blank = bytes(4 * self._margin)
-        for first, stop, own in zip(words.bounds, words.bounds[1:], places):
-            padded = blank + words.hashes[first:stop].astype(np.uint32).tobytes() + blank
-            yield [padded[4 * at : 4 * (at + width)] for at in own]
+    def surroundings(self, words: Column, at: Column) -> Column:
+        """The row around the seed at word ``at`` of a text's hashed ``words``."""
+        before = F.least(at, F.lit(self._margin))
+        stretch = F.substring(words, 4 * (at - before) + 1, 4 * (before + self._seed_stop))
+        filled = F.rpad(stretch, 4 * (before + self._seed_stop), F.lit(bytes(1)))
+        return F.lpad(filled, 4 * (self._margin + self._seed_stop), F.lit(bytes(1)))
 
     def in_tiles(self, holders: Iterator[dict]) -> Iterator[tuple]:
         for _, tile in groupby(holders, itemgetter(*TILE)):
-            tile = [next(same) for _, same in groupby(tile, itemgetter("document", "at"))]
-            askers, sources = ([one for one in tile if one[role]] for role in ("asks", "offers"))
+            roles = {True: {}, False: {}}
+            for one in tile:
+                roles[one["asks"]][*one["document"].values(), one["at"]] = one
+            askers, sources = (list(role.values()) for role in roles.values())
             if askers and sources:
                 yield from self._in_tile(askers, sources)
 
@@ -119,11 +145,13 @@ class _Search:
         n_earlier = np.searchsorted(their_ids, our_ids).astype(np.uint64)
         starts, stops = index.searchsorted(runs), index.searchsorted(runs | n_earlier[:, None])
         telling = self._telling_runs(stops - starts)
+        by_place = np.zeros((theirs.shape[1] + 2 * self._band, len(theirs)), theirs.dtype)
+        by_place[self._band : -self._band] = theirs.T
         for row in np.flatnonzero(telling.any(axis=1)):
             asker, named = askers[row], np.zeros(len(sources), bool)
             for start, stop in set(zip(starts[row, telling[row]], stops[row, telling[row]])):
                 named[postings[start:stop]] = True
-            for other in self._close_enough(ours[row], theirs, np.flatnonzero(named)):
+            for other in self._close_enough(ours[row], by_place, np.flatnonzero(named)):
                 source = sources[other]
                 if chain := chain_through_seed(asker["words"], source["words"]):
                     here, there = asker["at"] - self._margin, source["at"] - self._margin
@@ -139,23 +167,26 @@ class _Search:
         places = np.arange(n_sharing.shape[1])
         return (n_sharing > 0) & ((places < first) | (places >= first + inside))
 
-    def _close_enough(self, words: np.ndarray, sources: np.ndarray, rows: np.ndarray) -> Iterator:
-        """The ``rows`` that would have a passage if only words not found nearby cost an edit."""
+    def _close_enough(self, words: np.ndarray, by_place: np.ndarray, named: np.ndarray) -> Iterator:
+        """The ``named`` that would have a passage if only words not found nearby cost an edit.
+
+        ``by_place`` has a column for each source, so that each step treats many sources at once.
+        """
         rule, run, width = self._rule, self._run, len(words)
-        for start in range(0, len(rows), SOURCES_AT_ONCE):
-            some = rows[start : start + SOURCES_AT_ONCE]
-            padded = np.zeros((len(some), width + 2 * self._band), words.dtype)
-            padded[:, self._band : -self._band] = sources[some]
-            near = (sliding_window_view(padded, width, axis=1) == words).any(axis=1) & (words != 0)
-            missed = np.zeros((len(some), width + 1))
-            np.cumsum(~near, axis=1, out=missed[:, 1:])
-            credit = rule.max_error * np.arange(width + 1) - missed
-            equal = missed[:, run:] == missed[:, :-run]
-            opening = np.where(equal, credit[:, :-run], np.inf)
-            opening = np.minimum.accumulate(opening[:, : self._margin + 1], axis=1)
-            ends = np.arange(max(self._seed_stop, rule.min_words), width + 1)
-            gain = credit[:, ends] - opening[:, np.minimum(ends - rule.min_words, self._margin)]
-            yield from some[(equal[:, ends - run] & (gain > -1e-9)).any(axis=1)]
+        earned = rule.max_error * np.arange(width + 1, dtype=np.float32)[:, None]
+        first_end = max(self._seed_stop, rule.min_words)
+        last_start = np.minimum(np.arange(first_end, width + 1) - rule.min_words, self._margin)
+        for some in np.split(named, range(SOURCES_AT_FIRST, len(named), SOURCES_AT_ONCE)):
+            shifted = sliding_window_view(by_place.take(some, axis=1).ravel(), width * len(some))
+            near = (shifted[:: len(some)] == words.repeat(len(some))).any(axis=0)
+            missed = np.zeros((width + 1, len(some)), np.min_scalar_type(width))
+            missed[1:] = ~near.reshape(width, -1) | (words == 0)[:, None]
+            missed = _running(np.add, missed)
+            credit = earned - missed
+            equal = missed[run:] == missed[:-run]
+            opening = np.where(equal[: self._margin + 1], credit[: self._margin + 1], np.inf)
+            gain = credit[first_end:] - _running(np.minimum, opening)[last_start]
+            yield from some[(equal[first_end - run :] & (gain > -1e-3)).any(axis=0)]
 
     def _chain_through_seed(self, ours: bytes, theirs: bytes) -> list[Anchor] | None:
         rule, both = self._rule, np.frombuffer(ours + theirs, np.uint32).reshape(2, -1)
@@ -168,24 +199,54 @@ class _Search:
         return None
 
     def _chains(self, both: np.ndarray) -> Iterator[list[Anchor]]:
-        """The seed alone, which mostly suffices, and then the chains of all runs that long."""
-        length = self._rule.seed_words
-        yield [Anchor(self._margin, self._margin, length)]
-        ours, theirs = _run_hashes(both, length)
-        equal = np.pad((ours[:, None] == theirs) & (theirs != 0), 1)
-        firsts, lasts = (
-            sorted(np.argwhere(equal[1:-1, 1:-1] & ~beside).tolist(), key=lambda p: p[1] - p[0])
-            for beside in (equal[:-2, :-2], equal[2:, 2:])
+        """The seed alone, which mostly suffices, and then the hopeful chains of runs that long."""
+        rule = self._rule
+        yield [Anchor(self._margin, self._margin, rule.seed_words)]
+        runs = _equal_runs(both, self._run)
+        at, _, length = long = runs[:, runs[2] >= rule.seed_words]
+        on, back = self._may_go_on(long, runs), self._may_go_on(_mirrored(long), _mirrored(runs))
+        hopeful = (
+            (back | (at <= self._margin))
+            & (on | (at + length >= self._seed_stop))
+            & (back | on | (length >= rule.min_words))
         )
-        ours, theirs = _run_hashes(both, self._run)
-        short = np.pad((ours[:, None] == theirs) & (theirs != 0), (self._run - 1, 0))
-        anchors = ((a, b, end - a + length) for (a, b), (end, _) in zip(firsts, lasts))
-        for chain in best_chains(anchors):
-            # ``short`` marks where equal runs end. A lone anchor grows only towards such a run.
-            one = chain[0]
-            beyond = short[: one.at, : one.source_at], short[one.stop :, one.source_stop :]
-            if chain[1:] or one.length >= self._rule.min_words or any(map(np.any, beyond)):
-                yield chain
+        if wanted := set(zip(*long[:, hopeful].tolist())):
+            yield from filter(wanted.intersection, best_chains(zip(*long.tolist())))
+
+    def _may_go_on(self, anchors: np.ndarray, runs: np.ndarray) -> np.ndarray:
+        """Whether an equal run lies within a gap's edits after each anchor, as it must to grow."""
+        at, source_at, length = anchors[:, :, None]
+        lead, source_lead = runs[0] - (at + length), runs[1] - (source_at + length)
+        near = (abs(lead - source_lead) <= MAX_GAP_EDITS) & (lead <= MAX_GAP_EDITS * self._run)
+        return (near & (np.minimum(lead, source_lead) + runs[2] >= self._run)).any(axis=1)
+
+
+def _equal_runs(both: np.ndarray, length: int) -> np.ndarray:
+    """A column (at, source_at, length) for each whole run of at least ``length`` equal words."""
+    ours, theirs = _run_hashes(both, length)
+    side = len(ours) + 2
+    equal = np.zeros((side, side), bool)
+    equal[1:-1, 1:-1] = (ours[:, None] == theirs) & (theirs != 0)
+    equal = equal.ravel()
+    at, source_at = np.divmod(np.flatnonzero(equal[side + 1 :] != equal[: -side - 1]), side)
+    # Along each diagonal, beginnings and ends take turns.
+    first, last = np.argsort(source_at - at, kind="stable").reshape(-1, 2).T
+    return np.array([at[first], source_at[first], at[last] - at[first] + length - 1], np.int32)
+
+
+def _mirrored(runs: np.ndarray) -> np.ndarray:
+    """The same runs, with both texts read backwards."""
+    at, source_at, length = runs
+    return np.array([-at - length, -source_at - length, length])
+
+
+def _running(combine: np.ufunc, values: np.ndarray) -> np.ndarray:
+    """``combine.accumulate`` in place, by doubling: numpy's own takes one number at a time."""
+    step = 1
+    while step < len(values):
+        values[step:] = combine(values[step:], values[:-step])
+        step *= 2
+    return values
 
 
 def _columns(holders: list[dict]) -> tuple[np.ndarray, np.ndarray]:
