@@ -14,6 +14,7 @@ class Work:
     jobs: int = 0
     rows_shuffled: int = 0
     rows_written: int = 0
+    most_rows_dealt_to_a_task: int = 0
 
 
 @contextmanager
@@ -39,3 +40,5 @@ def work_of(spark: SparkSession, log_folder: Path) -> Iterator[Work]:
         if task := event.get("Task Metrics"):
             work.rows_shuffled += task["Shuffle Write Metrics"]["Shuffle Records Written"]
             work.rows_written += task["Output Metrics"]["Records Written"]
+            dealt = task["Shuffle Read Metrics"]["Total Records Read"]
+            work.most_rows_dealt_to_a_task = max(work.most_rows_dealt_to_a_task, dealt)

@@ -4,7 +4,9 @@ The planner knows the size of a stored table, but only guesses that of an aggreg
 exploded array. These helpers measure instead. They hold the library's only broadcast hint.
 """
 
+import math
 import re
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +15,8 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringTy
 from tillroll.sources.scratch import materialize_with
 
 WORD_BYTES = 8
+ROWS_PER_TASK = 1_000_000
+PROBES_PER_TASK = 200
 
 
 def row_bytes(rows: DataFrame) -> Column:
@@ -52,6 +56,43 @@ def spread(rows: DataFrame, *key: str, min_tasks: int = 1) -> DataFrame:
     return rows.repartition(max(cores, min_tasks), *key)
 
 
+def tasks_for(rows: DataFrame, weight: int = 1) -> int:
+    """So many tasks that each gets at most ``ROWS_PER_TASK``, if a row counts ``weight`` times."""
+    return _n_tasks(rows.sparkSession, weight * rows.count())
+
+
+@dataclass(frozen=True)
+class KeyLoad:
+    """How to group rows by a key that has nearly as many values as there are rows.
+
+    Spark aggregates before it shuffles, and for such a key that keeps a whole input split in a hash
+    table. So the rows are dealt out first, to tasks of a fixed size. Only the few keys that would
+    crowd a task stay where they are, to be aggregated before their shuffle as usual.
+    """
+
+    key: tuple[str, ...]
+    n_tasks: int
+    crowded_hashes: list[int]
+
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows of ordinary keys, dealt out by key, and the rows of crowded keys."""
+        crowded = F.xxhash64(*self.key).isin(self.crowded_hashes)
+        return rows.filter(~crowded).repartition(self.n_tasks, *self.key), rows.filter(crowded)
+
+
+def key_load(rows: DataFrame, *key: str) -> KeyLoad:
+    """Estimate the load from a sample of keys. It decides where rows go, never which ones count."""
+    share = min(PROBES_PER_TASK / ROWS_PER_TASK, 1.0)
+    probes = rows.select(*key).sample(share, seed=0).groupBy(F.xxhash64(*key).alias("hash")).count()
+    crowded = F.when(F.col("count") > share * ROWS_PER_TASK / 4, F.col("hash"))
+    n_probes, hashes = probes.agg(F.sum("count"), F.collect_list(crowded)).first()
+    return KeyLoad(key, _n_tasks(rows.sparkSession, (n_probes or 0) / share), hashes)
+
+
+def _n_tasks(spark: SparkSession, n_rows: float) -> int:
+    return max(spark.sparkContext.defaultParallelism, math.ceil(n_rows / ROWS_PER_TASK))
+
+
 def _width(value: Column, kind: DataType) -> Column:
     if isinstance(kind, StructType):
         return sum((_width(value[field.name], field.dataType) for field in kind), F.lit(WORD_BYTES))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import Period, on_days
-from tillroll.operators.placement import lookup_table
+from tillroll.operators.placement import key_load, lookup_table, tasks_for
 from tillroll.operators.profiles import (
     WEEKDAY_VISITS,
     add_summaries,
@@ -44,6 +44,8 @@ ALERTS = StoredTable(
     "card_no string, window_end date, n_stores bigint, n_receipts bigint",
     partition="unix_date(window_end) div 7",
 )
+# A sighting's store enters a window and leaves it, and its day may be marked as new.
+STEPS_PER_SIGHTING = 3
 
 
 def stream_loyal_customer_profile(
@@ -105,14 +107,21 @@ def stream_shared_card_alerts(
     """
 
     def store(ledger: Ledger, seen: DataFrame) -> None:
-        counted = seen.groupBy(*seen.columns).agg(F.count("*").alias("n_receipts"))
-        new_days = ledger.append(SIGHTINGS, counted).select("card_no", "day")
+        ordinary, crowded = (
+            part.groupBy(*seen.columns).agg(F.count("*").alias("n_receipts"))
+            for part in key_load(seen, *seen.columns).split(seen)
+        )
+        new_days = ledger.append(SIGHTINGS, ordinary.union(crowded)).select("card_no", "day")
         sightings = _sightings_near(ledger, new_days, window_days)
-        roaming = lookup_table(_roaming_cards(sightings, min_stores))
+        n_tasks = tasks_for(sightings, STEPS_PER_SIGHTING)
+        cards = lookup_table(new_days.select("card_no").distinct())
+        of_batch = sightings.join(cards, "card_no", "left_semi")
+        roaming = lookup_table(_roaming_cards(of_batch, min_stores, n_tasks))
         windows = revised_windows(
             sightings.join(roaming, "card_no", "left_semi"),
             new_days.join(roaming, "card_no", "left_semi"),
             window_days,
+            n_tasks,
         )
         alerts = windows.filter(F.col("n_stores") >= min_stores)
         ledger.upsert(ALERTS, alerts, ["card_no", "window_end"])
@@ -127,16 +136,20 @@ def stream_shared_card_alerts(
     return ledger.read(ALERTS)
 
 
-def revised_windows(sightings: DataFrame, new_days: DataFrame, window_days: int) -> DataFrame:
+def revised_windows(
+    sightings: DataFrame, new_days: DataFrame, window_days: int, n_tasks: int | None = None
+) -> DataFrame:
     """Stores and receipts of the windows that end on a shopping day and hold one of ``new_days``.
 
     A store enters a card's window on the day of a visit, and leaves it ``window_days`` later or
     when the next visit takes over. The running sum of these steps is the number of distinct
-    stores, so no set of stores is ever gathered.
+    stores, so no set of stores is ever gathered. Rows are dealt out to ``n_tasks`` before each sort
+    or sum, by default to as many as keep the size of a task fixed.
     """
+    n_tasks = n_tasks or tasks_for(sightings, STEPS_PER_SIGHTING)
     # Sorting by card alone would do for both windows, but would give one task a shared card whole.
     next_visit = F.lead("day").over(Window.partitionBy("card_no", "store_id").orderBy("day"))
-    stays = sightings.repartition("card_no", "store_id").withColumn(
+    stays = sightings.repartition(n_tasks, "card_no", "store_id").withColumn(
         "until", F.least(F.date_add("day", window_days), next_visit)
     )
     steps = stays.selectExpr(
@@ -146,12 +159,14 @@ def revised_windows(sightings: DataFrame, new_days: DataFrame, window_days: int)
     window = by_day.rangeBetween(1 - window_days, 0)
     return (
         steps.unionByName(new_days.withColumn("is_new", F.lit(True)), allowMissingColumns=True)
+        .repartition(n_tasks, "card_no", "day")
         .groupBy("card_no", "day")
         .agg(
             F.sum("step").alias("step"),
             F.sum("n_receipts").alias("n_today"),
             F.max("is_new").alias("is_new"),
         )
+        .repartition(n_tasks, "card_no")
         .select(
             "card_no",
             F.col("day").alias("window_end"),
@@ -170,20 +185,22 @@ def _newest_profiles(versions: DataFrame) -> DataFrame:
 
 
 def _sightings_near(ledger: Ledger, new_days: DataFrame, window_days: int) -> DataFrame:
-    """The stored sightings of the cards of ``new_days``, on the days that their windows reach."""
+    """The stored sightings on the days that the windows around ``new_days`` reach."""
     reach = F.sequence(F.date_sub("day", window_days - 1), F.date_add("day", window_days - 1))
     days = new_days.select("day").distinct().select(F.explode(reach).alias("day")).distinct()
-    return (
-        ledger.read(SIGHTINGS, ledger.partitions_of(SIGHTINGS, days))
-        .filter(on_days("day", [row["day"] for row in days.collect()]))
-        .join(lookup_table(new_days.select("card_no").distinct()), "card_no", "left_semi")
-    )
+    stored = ledger.read(SIGHTINGS, ledger.partitions_of(SIGHTINGS, days))
+    return stored.filter(on_days("day", [row["day"] for row in days.collect()]))
 
 
-def _roaming_cards(sightings: DataFrame, min_stores: int) -> DataFrame:
-    """The few cards that are seen in enough stores to raise an alert at all."""
+def _roaming_cards(sightings: DataFrame, min_stores: int, n_tasks: int) -> DataFrame:
+    """The cards that are seen in enough stores to raise an alert at all."""
     return (
-        sightings.groupBy("card_no")
-        .agg(F.count_distinct("store_id").alias("n_stores"))
-        .filter(F.col("n_stores") >= min_stores)
+        sightings.select("card_no", "store_id")
+        .repartition(n_tasks, "card_no", "store_id")
+        .distinct()
+        .repartition(n_tasks, "card_no")
+        .groupBy("card_no")
+        .count()
+        .filter(F.col("count") >= min_stores)
+        .select("card_no")
     )
