@@ -9,6 +9,7 @@ from tests.test_against_sql import STATEMENTS
 from tests.warehouses import PRODUCTS, STORES, line, receipt, write_warehouse
 from tests.work import work_of
 from tillroll import streaming
+from tillroll.plans import sales
 
 N_ROWS = 45_000
 ROWS_PER_TASK = 2500
@@ -47,3 +48,7 @@ def assert_small_tasks(spark, lopsided, settings, monkeypatch, tmp_path):
 
 def test_card_alerts_keep_their_tasks_small(assert_small_tasks):
     assert_small_tasks(streaming.stream_shared_card_alerts)
+
+
+def test_the_rollup_keeps_its_tasks_small(assert_small_tasks):
+    assert_small_tasks(sales.sales_rollup)

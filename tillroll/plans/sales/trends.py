@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.dates import month_index, month_start, week_start
 from tillroll.functions.money import growth, line_margin, share, total, total_margin, total_or_zero
 from tillroll.functions.retail import has_card
+from tillroll.operators.placement import key_load
 from tillroll.operators.selection import dated, filled
 from tillroll.sources.warehouse import Source, read_tables
 
@@ -20,40 +21,48 @@ def sales_rollup(spark: SparkSession, source: Source) -> DataFrame:
     within each row, so they do not add up to the subtotals.
     """
     lines, stores, products = read_tables(spark, source, "receipt_lines", "stores", "products")
-    labelled = lines.join(stores, "store_id", "left").join(products, "product_id", "left")
-    depths = F.lit(list(range(len(ROLLUP_LEVELS) + 1)))
-    n_shown = F.coalesce("depth", F.lit(len(ROLLUP_LEVELS)))
-    shown = (F.when(n_shown > n, F.col(name)) for n, name in enumerate(ROLLUP_LEVELS))
-    row = ["depth", *map(Column.alias, shown, ROLLUP_LEVELS)]
-
-    # One scan and one large shuffle. Only a line's receipt id is copied to each depth; its money
-    # goes to a group without a depth, per product, and is rolled up from that small table.
-    by_product = F.col("depth").isNull()
-    groups = (
-        labelled.withColumn("depth", F.explode(F.array_append(depths, None)))
-        .groupBy(
-            *row,
-            F.when(~by_product, F.col("txn_id")).alias("txn_id"),
-            F.when(by_product, F.col("product_id")).alias("product_id"),
-        )
-        .agg(
-            total(F.when(by_product, F.col("revenue"))).alias("revenue"),
-            total_margin(F.when(by_product, line_margin())).alias("margin"),
-        )
+    ordinary, crowded = (
+        part.join(stores, "store_id", "left")
+        .join(products, "product_id", "left")
+        .select("txn_id", *ROLLUP_LEVELS, "product_id", "revenue", line_margin())
+        for part in key_load(lines, "txn_id").split(lines)
+    )
+    money = total().alias("revenue"), total_margin().alias("margin")
+    crowded = crowded.groupBy("txn_id", *ROLLUP_LEVELS, "product_id").agg(*money)
+    in_receipt = Window.partitionBy("txn_id").orderBy(*ROLLUP_LEVELS)
+    previous = F.lag(F.struct(*ROLLUP_LEVELS)).over(in_receipt).alias("previous")
+    labelled = ordinary.select("*", previous).union(crowded.select("*", previous))
+
+    # One large shuffle. A receipt is counted on its first line in each row of the report, so its
+    # counts add up like money, and all depths are rolled up from a small table per product.
+    depths = range(len(ROLLUP_LEVELS) + 1)
+    firsts = {f"first_{depth}": _first_of_receipt(ROLLUP_LEVELS[:depth]) for depth in depths}
+    by_product = (
+        labelled.withColumns(firsts)
+        .groupBy(*ROLLUP_LEVELS, "product_id")
+        .agg(*money, F.array(*map(F.count_if, firsts)).alias("by_depth"))
     )
+    shown = (F.when(F.col("depth") > n, F.col(name)) for n, name in enumerate(ROLLUP_LEVELS))
     return (
-        groups.unionByName(spark.sql("SELECT 0 AS depth"), allowMissingColumns=True)
-        .withColumn("depth", F.explode(F.when(by_product, depths).otherwise(F.array("depth"))))
-        .groupBy(*row)
+        by_product.select("*", F.posexplode("by_depth").alias("depth", "n_receipts"))
+        .unionByName(spark.sql("SELECT 0 AS depth, 0L AS n_receipts"), allowMissingColumns=True)
+        .groupBy("depth", *map(Column.alias, shown, ROLLUP_LEVELS))
         .agg(
-            total().alias("revenue"),
-            total_margin().alias("margin"),
-            F.count("txn_id").alias("n_receipts"),
+            *money,
+            F.sum("n_receipts").alias("n_receipts"),
             F.count_distinct("product_id").alias("n_products"),
         )
     )
 
 
+def _first_of_receipt(levels: tuple[str, ...]) -> Column:
+    """Whether a line has a receipt id, and no ``previous`` line with the same ``levels``."""
+    follows = F.col("previous").isNotNull()
+    for name in levels:
+        follows &= F.col("previous")[name].eqNullSafe(F.col(name))
+    return F.col("txn_id").isNotNull() & ~follows
+
+
 def category_weekly_growth(spark: SparkSession, source: Source) -> DataFrame:
     """Compare each store's weekly category revenue with one week and 52 weeks earlier.
 
