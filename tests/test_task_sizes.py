@@ -9,7 +9,7 @@ from tests.test_against_sql import STATEMENTS
 from tests.warehouses import PRODUCTS, STORES, line, receipt, write_warehouse
 from tests.work import work_of
 from tillroll import streaming
-from tillroll.plans import sales
+from tillroll.plans import quality, sales
 
 N_ROWS = 45_000
 ROWS_PER_TASK = 2500
@@ -52,3 +52,7 @@ def test_card_alerts_keep_their_tasks_small(assert_small_tasks):
 
 def test_the_rollup_keeps_its_tasks_small(assert_small_tasks):
     assert_small_tasks(sales.sales_rollup)
+
+
+def test_the_reconciliation_keeps_its_tasks_small(assert_small_tasks):
+    assert_small_tasks(quality.receipt_line_reconciliation)

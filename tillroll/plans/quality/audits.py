@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.dates import Period, week_start
 from tillroll.functions.money import line_margin, share, total, total_margin, total_or_zero
 from tillroll.functions.retail import has_card, mentions
+from tillroll.operators.placement import key_load
 from tillroll.operators.selection import dated, filled, within_ids_of
 from tillroll.plans.defaults import REPORT_FORMATS, REPORT_KEYWORD, REPORT_PERIOD
 from tillroll.plans.sales.weekly import SALES_TABLES
@@ -21,14 +22,10 @@ def receipt_line_reconciliation(spark: SparkSession, source: Source) -> DataFram
     counts and never multiplies the other side.
     """
     receipts, lines = read_tables(spark, source, "receipts", "receipt_lines")
-    headers = receipts.selectExpr("txn_id", "1 AS n_headers", "revenue AS header_revenue")
-    # One bit per line number, 64 to a word: most receipts shuffle a single row for all their lines.
-    n_numbers = F.bit_count(F.bit_or(F.expr("shiftleft(1L, line_no & 63)")))
-    contents = lines.groupBy("txn_id", F.shiftright("line_no", 6).alias("word")).agg(
-        F.count("*").alias("n_lines"),
-        total().alias("line_revenue"),
-        (F.count("line_no") > n_numbers).alias("line_repeats"),
-    )
+    headers = receipts.selectExpr("txn_id", "true AS is_header", "revenue")
+    contents = lines.selectExpr("txn_id", "false AS is_header", "revenue", "line_no")
+    entries = filled(headers.unionByName(contents, allowMissingColumns=True), "txn_id")
+    ordinary, crowded = map(_receipt_totals, key_load(entries, "txn_id").split(entries))
     difference = F.col("header_revenue") - F.col("line_revenue")
     problem = (
         F.when(F.col("n_headers") == 0, "no_header")
@@ -39,18 +36,36 @@ def receipt_line_reconciliation(spark: SparkSession, source: Source) -> DataFram
         .when(difference != 0, "amount_differs")
     )
     return (
-        filled(headers.unionByName(contents, allowMissingColumns=True), "txn_id")
+        ordinary.union(crowded)
+        .withColumn("problem", problem)
+        .filter(F.col("problem").isNotNull())
+        .select("txn_id", "problem", "n_headers", "n_lines", "header_revenue", "line_revenue")
+    )
+
+
+def _receipt_totals(entries: DataFrame) -> DataFrame:
+    """The count and the amount of each receipt's headers and lines, and whether a line repeats."""
+    is_header = F.col("is_header")
+    # One bit per line number, 64 to a word: most receipts have a single row for all their lines.
+    word = F.coalesce(F.shiftright("line_no", 6), F.lit(0))
+    n_numbers = F.bit_count(F.bit_or(F.expr("shiftleft(1L, line_no & 63)")))
+    return (
+        entries.groupBy("txn_id", word)
+        .agg(
+            F.count_if(is_header).alias("n_headers"),
+            F.count_if(~is_header).alias("n_lines"),
+            total(F.when(is_header, F.col("revenue"))).alias("header_revenue"),
+            total(F.when(~is_header, F.col("revenue"))).alias("line_revenue"),
+            (F.count("line_no") > n_numbers).alias("line_repeats"),
+        )
         .groupBy("txn_id")
         .agg(
-            F.count("n_headers").alias("n_headers"),
-            F.coalesce(F.sum("n_lines"), F.lit(0)).alias("n_lines"),
+            F.sum("n_headers").alias("n_headers"),
+            F.sum("n_lines").alias("n_lines"),
             total("header_revenue").alias("header_revenue"),
             total("line_revenue").alias("line_revenue"),
             F.bool_or("line_repeats").alias("line_repeats"),
         )
-        .withColumn("problem", problem)
-        .filter(F.col("problem").isNotNull())
-        .select("txn_id", "problem", "n_headers", "n_lines", "header_revenue", "line_revenue")
     )
 
 
