@@ -9,7 +9,7 @@ from tests.test_against_sql import STATEMENTS
 from tests.warehouses import PRODUCTS, STORES, line, receipt, write_warehouse
 from tests.work import work_of
 from tillroll import streaming
-from tillroll.plans import quality, sales
+from tillroll.plans import customers, quality, sales
 
 N_ROWS = 45_000
 ROWS_PER_TASK = 2500
@@ -56,3 +56,21 @@ def test_the_rollup_keeps_its_tasks_small(assert_small_tasks):
 
 def test_the_reconciliation_keeps_its_tasks_small(assert_small_tasks):
     assert_small_tasks(quality.receipt_line_reconciliation)
+
+
+def test_recommendations_shuffle_the_facts_once(spark, warehouse, settings, monkeypatch, tmp_path):
+    monkeypatch.setattr("tillroll.operators.placement.ROWS_PER_TASK", ROWS_PER_TASK)
+    settings("spark.sql.autoBroadcastJoinThreshold", "2k")
+    ids = [*range(1, 9001), *[0] * 1000]
+    folder = warehouse(
+        receipts=[receipt(n, "2019-05-01", 1, f"card {n % 2}", 1) for n in ids],
+        receipt_lines=[line(n, None, 1, 10 + n % 4 if n else 14, 1) for n in ids],
+        products=PRODUCTS,
+    )
+    with work_of(spark, tmp_path) as work:
+        offered = customers.product_recommendations(spark, folder, min_products=2).collect()
+    assert sorted(offered) == [
+        *[("card 0", 1, 11), ("card 0", 2, 13)],
+        *[("card 1", 1, 10), ("card 1", 2, 12), ("card 1", 3, 14)],
+    ]
+    assert work.rows_shuffled < 2 * len(ids)

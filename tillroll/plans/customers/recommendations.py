@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.dates import Period
 from tillroll.operators.frequency import top_rows
-from tillroll.operators.placement import join_side, lookup_table, measured
+from tillroll.operators.placement import join_side, key_load, lookup_table, measured, tasks_for
 from tillroll.operators.selection import card_receipts, filled
 from tillroll.plans.defaults import LOYALTY_YEAR
 from tillroll.sources.scratch import stage
@@ -62,15 +62,21 @@ def _purchases(lines: DataFrame, receipts: DataFrame, shelved: DataFrame) -> Dat
     A receipt meets its cards as a bitmap too, so an id that is on many cards and many lines makes
     a row for each card and shelf, not for each card and product.
     """
-    holders = filled(receipts, "txn_id").select("txn_id", "card_no").distinct()
-    contents = (
-        filled(lines, "txn_id")
-        .join(shelved, "product_id")
-        .groupBy("txn_id", *SHELF)
-        .agg(F.bit_or(F.expr("shiftleft(1L, bit)")).alias("bits"))
-    )
-    by_card = contents.join(holders, "txn_id").groupBy("card_no", *SHELF)
-    return by_card.agg(F.bit_or("bits").alias("bits"))
+    holders = filled(receipts, "txn_id").select("txn_id", "card_no")
+    items = filled(lines, "txn_id").select("txn_id", "product_id")
+    # Dealt out by receipt id, both sides are grouped and joined without a further shuffle.
+    load = key_load(holders.select("txn_id").union(items.select("txn_id")), "txn_id")
+
+    def meet(holders: DataFrame, items: DataFrame) -> DataFrame:
+        contents = (
+            items.join(shelved, "product_id")
+            .groupBy("txn_id", *SHELF)
+            .agg(F.bit_or(F.expr("shiftleft(1L, bit)")).alias("bits"))
+        )
+        return contents.join(holders.distinct().hint("merge"), "txn_id")
+
+    ordinary, crowded = map(meet, load.split(holders), load.split(items))
+    return ordinary.union(crowded).groupBy("card_no", *SHELF).agg(F.bit_or("bits").alias("bits"))
 
 
 def _where_bought(per_bit: Column) -> Column:
@@ -102,9 +108,10 @@ def _histories(bought: DataFrame, catalogue: DataFrame, top: int) -> DataFrame:
     n_bought = F.size("ranks")
     unbought = F.slice(F.array_except(F.sequence(F.lit(1), n_bought + top), "ranks"), 1, top)
     history = F.struct(n_bought.alias("n_bought"), unbought.alias("unbought"))
-    # The shelves bound the rows of even a shared till card.
+    # The shelves bound the rows of even a shared till card. The same tasks go on to sort the cards'
+    # candidates, which are several times as many.
     return (
-        bought.repartition("card_no")
+        bought.repartition(tasks_for(bought, weight=1 + top // 2), "card_no")
         .join(shelves, SHELF)
         .groupBy("card_no", "aisle")
         .agg(ranks.alias("ranks"))
