@@ -100,6 +100,31 @@ def test_ten_more_rows_move_few_rows_however_long_the_history(spark, warehouse,
     assert_matches_sql(stored, folder, STATEMENTS[job])
 
 
+def test_landing_passes_over_a_batch_only_as_often_as_it_must(spark, warehouse, tmp_path_factory):
+    folder, output = warehouse(), tmp_path_factory.mktemp("output")
+    passes = []
+    for ids in ([1, 2, None], [2, 3, None]):
+        add_file(folder, "receipts", [receipt(n, "2019-01-02", 1, "A", 5) for n in ids])
+        with work_of(spark, tmp_path_factory.mktemp("log")) as work:
+            streaming.stream_receipt_dedup(spark, folder, output=output)
+        passes.append(work.cache_scans)
+    assert passes == [2, 4]
+
+
+def test_landing_keeps_odd_deliveries_once_and_every_row_without_an_id(spark, warehouse, tmp_path):
+    # Made-up receipts with missing values, an empty card and a correction.
+    nameless = [receipt(None, "2019-01-02", 1, "A", 5)] * 2
+    odd = [receipt(1, None, None, None, None), receipt(2, "2019-01-02", 1, "", 5)] * 2
+    later = [receipt(2, "2019-01-02", 1, None, 5), receipt(3, "2021-03-04", 1, "A", 5)]
+    folder = warehouse()
+    for batch in (nameless, odd, nameless, [], odd + later):
+        add_file(folder, "receipts", batch)
+        stored = streaming.stream_receipt_dedup(spark, folder, output=tmp_path)
+    assert assert_matches_sql(stored, folder, STATEMENTS[streaming.stream_receipt_dedup]) == 4
+    set_aside = Ledger(spark, str(tmp_path)).read(QUARANTINE)
+    assert assert_matches_sql(set_aside, folder, "FROM receipts WHERE txn_id IS NULL") == 4
+
+
 def test_a_stream_leaves_the_callers_settings_alone(spark, warehouse, settings, monkeypatch):
     settings("spark.sql.shuffle.partitions", "3")
     monkeypatch.setattr(spark.conf, "set", lambda *_: pytest.fail("a setting was changed"))

@@ -12,6 +12,7 @@ from pyspark.sql import SparkSession
 @dataclass
 class Work:
     jobs: int = 0
+    cache_scans: int = 0
     rows_shuffled: int = 0
     rows_written: int = 0
     most_rows_dealt_to_a_task: int = 0
@@ -37,6 +38,9 @@ def work_of(spark: SparkSession, log_folder: Path) -> Iterator[Work]:
         writer.stop()
     for event in map(json.loads, (log_folder / "events").read_text().splitlines()):
         work.jobs += event["Event"] == "SparkListenerJobStart"
+        if event["Event"] == "SparkListenerStageCompleted":
+            steps = [rdd.get("Scope", "") for rdd in event["Stage Info"]["RDD Info"]]
+            work.cache_scans += any("InMemoryTableScan" in step for step in steps)
         if task := event.get("Task Metrics"):
             work.rows_shuffled += task["Shuffle Write Metrics"]["Shuffle Records Written"]
             work.rows_written += task["Output Metrics"]["Records Written"]

stream_receipt_dedup: pass over each batch fewer times

Symptom: A batch was scanned five or six times, and its ids were shuffled and checkpointed even when nothing was stored to compare them with.
Evidence: Landing 3.0 million receipts took 5 scans of the cached batch, 17 stages and 6 exchanges; 30 MB of shuffle built an id list for a join with an empty table.
Fix: Skip the lookup while the table is empty, take a batch's weeks from its list of days, and let streams count a batch only when it is a replay.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 593 -> 432 s, shuffle 1.92 -> 1.67 GB, spill 0.00 -> 0.00 GB, read 4.92 -> 2.46 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 2284 -> 2018 s, shuffle 11.53 -> 9.97 GB, spill 6.88 -> 3.42 GB, read 29.58 -> 14.88 GB, longest task 25 -> 28 s, peak JVM execution memory of a task 638 -> 470 MB; with hot keys, at 1 GB of input CPU 582 -> 422 s, shuffle 1.87 -> 1.62 GB, spill 0.00 -> 0.00 GB, read 4.93 -> 2.46 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -85,6 +85,10 @@ class Ledger:
         ]
         return self._read_folders(table, folders)
 
+    def is_empty(self, table: StoredTable) -> bool:
+        """Whether the table has no rows. The ledger knows this without reading any."""
+        return not any(self._partitions(table).values())
+
     def partitions_of(self, table: StoredTable, rows: DataFrame) -> list[str]:
         """The stored partitions that ``rows`` may fall into."""
         if not self._partitions(table):

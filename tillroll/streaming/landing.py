@@ -35,10 +35,19 @@ def stream_receipt_dedup(
 def _land(ledger: Ledger, batch: DataFrame) -> None:
     ledger.append(QUARANTINE, batch.filter(F.col("txn_id").isNull()))
     deliveries = filled(batch, "txn_id").drop("loaded_at")
-    days = [row["txn_date"] for row in deliveries.select("txn_date").distinct().collect()]
-    known = (
-        ledger.read(DELIVERIES, ledger.partitions_of(DELIVERIES, deliveries))
-        .filter(F.col("txn_date").isNull() | on_days("txn_date", filter(None, days)))
+    new = deliveries.distinct()
+    if not ledger.is_empty(DELIVERIES):
+        new = new.subtract(_possible_copies(ledger, deliveries))
+    ledger.append(DELIVERIES, new)
+
+
+def _possible_copies(ledger: Ledger, deliveries: DataFrame) -> DataFrame:
+    """The stored rows that have the purchase days and ids of ``deliveries``."""
+    days = deliveries.select("txn_date").distinct().toArrow()
+    weeks = ledger.partitions_of(DELIVERIES, ledger.spark.createDataFrame(days))
+    dates = days["txn_date"].drop_null().to_pylist()
+    return (
+        ledger.read(DELIVERIES, weeks)
+        .filter(F.col("txn_date").isNull() | on_days("txn_date", dates))
         .join(lookup_table(deliveries.select("txn_id").distinct()), "txn_id", "left_semi")
     )
-    ledger.append(DELIVERIES, deliveries.distinct().subtract(known))

@@ -36,16 +36,20 @@ def follow_rows(rows: DataFrame, ledger: Ledger, store: Store, pace: Pace) -> No
 
 
 def follow_totals(totals: DataFrame, ledger: Ledger, store: Store, pace: Pace) -> None:
-    """Like ``follow_rows``, for a streaming aggregation: a batch is the totals that changed."""
+    """Like ``follow_rows``, for a streaming aggregation: a batch is the totals that changed.
+
+    ``store`` must read the whole batch, since Spark updates its state as the batch is computed.
+    """
     _wait_for(_start(totals, "update", ledger, store, pace))
 
 
 def _start(rows: DataFrame, mode: str, ledger: Ledger, store: Store, pace: Pace) -> StreamingQuery:
     def take(batch: DataFrame, number: int) -> None:
-        # Even a replayed batch has to be computed, for Spark to bring its own state up to date.
-        batch.persist().count()
+        batch.persist()
         try:
-            ledger.apply(Load("stream", number), store, batch)
+            if not ledger.apply(Load("stream", number), store, batch):
+                # Even a replayed batch has to be computed, for Spark to bring its state up to date.
+                batch.count()
         finally:
             batch.unpersist()
 
