@@ -64,6 +64,21 @@ def test_the_null_category_can_win_but_loses_ties(spark, warehouse):
     assert rows(favourites) == [("A", None, 2, 2 / 3), ("B", "Snacks", 1, 0.5)]
 
 
+def test_favourite_categories_count_repeats_and_pass_over_missing_keys(spark, warehouse):
+    # Made-up rows: repeated headers and products, a receipt on two cards, missing ids and cards.
+    holders = [(1, "A"), (1, "A"), (1, " "), (2, "B"), (3, ""), (3, None), (None, "C"), (4, "D")]
+    items = [(1, 1), (1, 2), (1, 2), (1, None), (2, 3), (2, 99), (3, 1), (None, 1), (5, 1)]
+    categories = [(1, "b"), (2, ""), (3, "я"), (3, "Я"), (None, "a")]
+    folder = warehouse(
+        receipts=[receipt(n, "2019-05-01", 1, card, 1) for n, card in holders]
+        + [receipt(5, day, 1, "E", 1) for day in (None, "2020-01-01")],
+        receipt_lines=[line(n, None, None, product, None) for n, product in items],
+        products=[(*product, None) for product in categories],
+    )
+    favourites = customers.customer_favourite_category(spark, folder)
+    assert rows(favourites) == [(" ", "", 2, 0.5), ("A", "", 4, 0.5), ("B", "Я", 1, 1 / 3)]
+
+
 def test_reach_is_close_and_follows_from_the_stored_sketches(spark, large, tmp_path):
     exact = duck(large).sql(
         """

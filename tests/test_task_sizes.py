@@ -58,6 +58,27 @@ def test_the_reconciliation_keeps_its_tasks_small(assert_small_tasks):
     assert_small_tasks(quality.receipt_line_reconciliation)
 
 
+@pytest.mark.parametrize("n_hot", [0, 20_000])
+def test_favourite_categories_deal_the_lines_out_once_to_small_tasks(
+    spark, warehouse, settings, monkeypatch, tmp_path, n_hot
+):
+    monkeypatch.setattr("tillroll.operators.placement.ROWS_PER_TASK", ROWS_PER_TASK)
+    settings("spark.sql.autoBroadcastJoinThreshold", "2k")
+    settings("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    lines = [line(n, None, 1, product, 1) for n in range(3000) for product in range(10)]
+    folder = warehouse(
+        receipts=[receipt(n, "2019-05-01", 1, "A", 1) for n in [*range(3000), 7]],
+        receipt_lines=lines + [line(7, None, 1, 0, 1)] * n_hot,
+        products=[(product, f"aisle {product}", None) for product in range(10)],
+    )
+    with work_of(spark, tmp_path) as work:
+        favourites = customers.customer_favourite_category(spark, folder).collect()
+    n_best, n_all = 3001 + 2 * n_hot, 30_010 + 2 * n_hot
+    assert favourites == [("A", "aisle 0", n_best, n_best / n_all)]
+    assert work.rows_shuffled < 2 * len(lines)
+    assert work.most_rows_dealt_to_a_task < 1.5 * ROWS_PER_TASK
+
+
 def test_recommendations_shuffle_the_facts_once(spark, warehouse, settings, monkeypatch, tmp_path):
     monkeypatch.setattr("tillroll.operators.placement.ROWS_PER_TASK", ROWS_PER_TASK)
     settings("spark.sql.autoBroadcastJoinThreshold", "2k")

customer_favourite_category: shuffle receipt lines once

Symptom: The job shuffled 2.66 times its input, most of it receipt lines.
Evidence: On 9.4 million lines, counting per receipt and category shuffled 97 MB and removed few rows; the join then shuffled 99 MB again, each time with the category text.
Fix: Deal lines out by receipt id once, with a number for the category, to tasks of a fixed size that count and join them; very frequent ids are still counted before their shuffle.
Effect: at 1 GB of input CPU 668 -> 562 s, shuffle 3.32 -> 1.93 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.80 GB, longest task 14 -> 7 s, peak JVM execution memory of a task 671 -> 336 MB; at 6 GB of input CPU 2678 -> 2185 s, shuffle 20.82 -> 12.17 GB, spill 0.00 -> 0.00 GB, read 2.92 -> 4.82 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 638 -> 671 MB; with hot keys, at 1 GB of input CPU 582 -> 538 s, shuffle 3.15 -> 1.79 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.84 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 671 -> 336 MB.

@@ -80,13 +80,17 @@ class KeyLoad:
         return rows.filter(~crowded).repartition(self.n_tasks, *self.key), rows.filter(crowded)
 
 
-def key_load(rows: DataFrame, *key: str) -> KeyLoad:
-    """Estimate the load from a sample of keys. It decides where rows go, never which ones count."""
-    share = min(PROBES_PER_TASK / ROWS_PER_TASK, 1.0)
+def key_load(rows: DataFrame, *key: str, weight: int = 1) -> KeyLoad:
+    """Estimate the load from a sample of keys. It decides where rows go, never which ones count.
+
+    A row counts ``weight`` times, for a task that holds it in several hash tables or sorts.
+    """
+    task_rows = ROWS_PER_TASK / weight
+    share = min(PROBES_PER_TASK / task_rows, 1.0)
     probes = rows.select(*key).sample(share, seed=0).groupBy(F.xxhash64(*key).alias("hash")).count()
-    crowded = F.when(F.col("count") > share * ROWS_PER_TASK / 4, F.col("hash"))
+    crowded = F.when(F.col("count") > share * task_rows / 4, F.col("hash"))
     n_probes, hashes = probes.agg(F.sum("count"), F.collect_list(crowded)).first()
-    return KeyLoad(key, _n_tasks(rows.sparkSession, (n_probes or 0) / share), hashes)
+    return KeyLoad(key, _n_tasks(rows.sparkSession, weight * (n_probes or 0) / share), hashes)
 
 
 def _n_tasks(spark: SparkSession, n_rows: float) -> int:

@@ -13,8 +13,12 @@ from pyspark.sql import functions as F
 from tillroll.functions.columns import ColumnOrName
 from tillroll.functions.money import line_margin, total, total_margin
 from tillroll.functions.retail import channel_label
+from tillroll.operators.placement import key_load
 from tillroll.operators.selection import filled
 
+# One task counts lines per receipt in two steps, joins them to headers and sums them per card.
+STEPS_PER_LINE = 4
+
 
 def count_headers(receipts: DataFrame, *columns: ColumnOrName) -> DataFrame:
     """``copies``, the number of header rows, per receipt id and value of ``columns``."""
@@ -56,15 +60,28 @@ def category_totals(labelled: DataFrame, key: Sequence[str]) -> DataFrame:
 
 
 def card_category_lines(lines: DataFrame, receipts: DataFrame, products: DataFrame) -> DataFrame:
-    """``n_lines`` per card and broad category; an unknown product has the category null."""
-    per_receipt = (
+    """``n_lines`` per card and broad category; an unknown product has the category null.
+
+    Lines are dealt out by receipt id once, to be counted and joined where they land. In shuffles
+    a category goes by its position in the list of categories, which is narrower than its text.
+    """
+    categories = products.agg(F.sort_array(F.collect_set("category_l2"))).scalar()
+    position = F.array_position(categories, F.col("category_l2")).cast("int").alias("position")
+    category = F.element_at(categories, F.col("position")).alias("category_l2")
+    items = (
         filled(lines, "txn_id")
-        .join(products, "product_id", "left")
-        .groupBy("txn_id", "category_l2")
-        .count()
+        .join(products.select("product_id", position), "product_id", "left")
+        .select("txn_id", "position")
     )
+    ids = filled(lines.select("txn_id").union(receipts.select("txn_id")), "txn_id")
+    load = key_load(ids, "txn_id", weight=STEPS_PER_LINE)
+    counts, crowded_counts = (part.groupBy(*items.columns).count() for part in load.split(items))
+    headers, crowded_headers = load.split(count_headers(receipts, "card_no"))
+    # Without the crowded ids, a task's headers are few enough to be hashed at any input size.
     return (
-        per_receipt.join(count_headers(receipts, "card_no"), "txn_id")
-        .groupBy("card_no", "category_l2")
+        counts.join(headers.hint("shuffle_hash"), "txn_id")
+        .union(crowded_counts.join(crowded_headers, "txn_id"))
+        .groupBy("card_no", "position")
         .agg(F.sum(F.col("count") * F.col("copies")).alias("n_lines"))
+        .select("card_no", category, "n_lines")
     )
