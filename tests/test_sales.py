@@ -231,3 +231,17 @@ def test_promotion_uplift_finds_nothing_in_a_period_without_a_promotion(spark, p
     for row in found:
         assert abs(row.extra_revenue) < 3 * row.extra_revenue_error < 300
         assert abs(row.net_revenue) < 3 * row.net_revenue_error
+
+
+def test_top_products_count_repeats_and_returns_and_skip_incomplete_lines(spark, warehouse):
+    # Made-up lines: a repeat, a tie, a month of net returns, and one null in each column used.
+    sold = [("2019-05-01", 1, 11, 2)] * 2 + [("2019-05-31", 1, 10, 4), ("2019-05-02", 1, 12, 2)]
+    returned = [("2019-06-01", 1, 10, 1), ("2019-06-02", 1, 10, -3)]
+    incomplete = [(None, 1, 10, 9), ("2019-05-01", None, 10, 9), ("2019-05-01", 1, None, 9)]
+    incomplete.append(("2019-05-01", 2, 10, None))
+    folder = warehouse(receipt_lines=[line(None, *row) for row in sold + returned + incomplete])
+    assert rows(sales.top_products_per_store(spark, folder, top=2)) == [
+        (1, date(2019, 5, 1), 1, 10, 4, 0.4),
+        (1, date(2019, 5, 1), 2, 11, 4, 0.4),
+        (1, date(2019, 6, 1), 1, 10, -2, None),
+    ]

@@ -79,6 +79,22 @@ def test_favourite_categories_deal_the_lines_out_once_to_small_tasks(
     assert work.most_rows_dealt_to_a_task < 1.5 * ROWS_PER_TASK
 
 
+@pytest.mark.parametrize("n_hot", [0, 20_000])
+def test_top_products_deal_the_lines_out_once_to_small_tasks(
+    spark, warehouse, settings, monkeypatch, tmp_path, n_hot
+):
+    monkeypatch.setattr("tillroll.operators.placement.ROWS_PER_TASK", ROWS_PER_TASK)
+    settings("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    lines = [line(n, "2019-05-01", n // 50, n % 50, n % 7) for n in range(15_000)]
+    folder = warehouse(receipt_lines=lines + [line(7, "2019-05-02", 1, 1, 1)] * n_hot)
+    with work_of(spark, tmp_path) as work:
+        found = sales.top_products_per_store(spark, folder).toArrow()
+    expected = duck(folder).sql(STATEMENTS[sales.top_products_per_store])
+    assert_same_table(found, expected.to_arrow_table())
+    assert work.rows_shuffled < 1.5 * len(lines)
+    assert work.most_rows_dealt_to_a_task < 1.5 * ROWS_PER_TASK
+
+
 def test_recommendations_shuffle_the_facts_once(spark, warehouse, settings, monkeypatch, tmp_path):
     monkeypatch.setattr("tillroll.operators.placement.ROWS_PER_TASK", ROWS_PER_TASK)
     settings("spark.sql.autoBroadcastJoinThreshold", "2k")

top_products_per_store: shuffle receipt lines once

Symptom: The job shuffled about three times its input.
Evidence: On 9.4 million lines, summing per store, month and product shuffled 140 MB and left 6.9 million rows; ranking shuffled those again, 121 MB, and sorted them twice.
Fix: Deal lines out by store and month once, to tasks of a fixed size that sum them and rank them in one sort; very large store months are still summed before their shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 654 -> 642 s, shuffle 2.14 -> 1.12 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.93 GB, longest task 19 -> 8 s, peak JVM execution memory of a task 805 -> 369 MB; at 6 GB of input CPU 2208 -> 2096 s, shuffle 10.48 -> 6.74 GB, spill 0.00 -> 0.00 GB, read 2.59 -> 5.54 GB, longest task 18 -> 9 s, peak JVM execution memory of a task 772 -> 369 MB; with hot keys, at 1 GB of input CPU 504 -> 507 s, shuffle 1.58 -> 0.96 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 1.00 GB, longest task 15 -> 6 s, peak JVM execution memory of a task 537 -> 268 MB.

@@ -10,10 +10,15 @@ from pyspark.sql import functions as F
 from tillroll.functions.dates import Period, month_start
 from tillroll.functions.money import line_margin, ratio, share, total, total_margin
 from tillroll.operators.frequency import top_rows
+from tillroll.operators.placement import key_load
 from tillroll.operators.selection import dated, filled
 from tillroll.plans.defaults import LOYALTY_YEAR
 from tillroll.sources.warehouse import Source, read_table
 
+SHELF = ("store_id", "month")
+# A task holds wide decimal sums in two hash tables, a sort and a window, so it takes fewer lines.
+LINE_WEIGHT = 8
+
 
 def top_products_per_store(spark: SparkSession, source: Source, *, top: int = 10) -> DataFrame:
     """List each store's best-selling products of every month, with their share of its revenue.
@@ -21,15 +26,30 @@ def top_products_per_store(spark: SparkSession, source: Source, *, top: int = 10
     Returns subtract from a product's revenue, and ties go to the lowest product id.
     """
     lines = read_table(spark, source, "receipt_lines")
-    shelf = ["store_id", "month"]
+    sold = filled(lines, "txn_date", "store_id", "product_id", "revenue").select(
+        "store_id", month_start(), "product_id", "revenue"
+    )
+    # Dealt out by store and month, lines are summed and ranked without a further shuffle.
+    load = key_load(lines.select("store_id", month_start()), *SHELF, weight=LINE_WEIGHT)
+    ordinary, crowded = (_best_sellers(part, top) for part in load.split(sold))
+    return ordinary.union(crowded)
+
+
+def _best_sellers(sold: DataFrame, top: int) -> DataFrame:
+    best_first = [F.desc("revenue"), "product_id"]
+    # The total is taken in the order of the ranking, so that one sort serves both.
+    whole_shelf = (
+        Window.partitionBy(*SHELF)
+        .orderBy(*best_first)
+        .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    )
     sales = (
-        filled(lines, "txn_date", "store_id", "product_id", "revenue")
-        .groupBy("store_id", month_start(), "product_id")
+        sold.groupBy(*SHELF, "product_id")
         .agg(total().alias("revenue"))
-        .withColumn("whole", F.sum("revenue").over(Window.partitionBy(*shelf)))
+        .withColumn("whole", F.sum("revenue").over(whole_shelf))
     )
-    return top_rows(sales, shelf, [F.desc("revenue"), "product_id"], top, "product_rank").select(
-        *shelf, "product_rank", "product_id", "revenue", share("revenue", "whole").alias("share")
+    return top_rows(sales, SHELF, best_first, top, "product_rank").select(
+        *SHELF, "product_rank", "product_id", "revenue", share("revenue", "whole").alias("share")
     )
 
 
